@@ -27,9 +27,10 @@ def register_function(
     """Make a Python function or a SQL rule callable by name, in batch and streaming SQL."""
     if not re.fullmatch(r"[A-Za-z_]\w*", name, re.ASCII):
         raise ValueError(f"{name!r} is not a valid function name")
+    spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
     if isinstance(rule, SqlRule):
         spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({rule.parameters}) "
+            f"CREATE TEMPORARY FUNCTION {name}({rule.parameters}) "
             f"RETURNS {return_type} RETURN {rule.body}"
         )
     else:

@@ -1,5 +1,6 @@
 """Cleaning and tokenising text with native expressions."""
 
+import string
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
@@ -26,7 +27,11 @@ def matches(text: Column | str, pattern: str) -> Column:
 
 def tab_field(line: Column | str, position: int) -> Column:
     """A tab-separated field, counted from 0; null on a short line. Quotes mean nothing."""
-    return F.get(F.split(line, "\t", position + 2), position)
+    field = F.substring_index(F.substring_index(line, "\t", position + 1), "\t", -1)
+    if position == 0:
+        return field
+    before = F.substring_index(line, "\t", position)
+    return F.when(F.octet_length(before) < F.octet_length(line), field)
 
 
 def replace_commas(text: Column | str) -> Column:
@@ -54,21 +59,40 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(text, F.lit(WORD))
 
 
-def remove_stop_words(tokens: Column, stop_words: Collection[str]) -> Column:
-    """Drop the listed words, keeping the order and the repeats of all others."""
-    if not stop_words:
-        return tokens
-    return F.filter(tokens, lambda token: ~token.isin(list(stop_words)))
-
-
-def lower_words(text: Column | str, stop_words: Collection[str]) -> Column:
+def lower_words(column: str, stop_words: Collection[str]) -> Column:
     """Lower-cased pieces between white space, without stop words. Punctuation stays."""
-    return remove_stop_words(matches(F.lower(text), WORD), stop_words)
+    return _lower_matches(column, WORD, stop_words)
 
 
-def index_terms(text: Column | str, stop_words: Collection[str]) -> Column:
+def index_terms(column: str, stop_words: Collection[str]) -> Column:
     """The terms of single-term search: as `lower_words`, but commas separate too."""
-    return remove_stop_words(matches(F.lower(text), INDEX_TERM), stop_words)
+    return _lower_matches(column, INDEX_TERM, stop_words)
+
+
+def classifier_tokens_sql(column: str, stop_words: Collection[str]) -> str:
+    """The tokens of the sentiment classifier, as SQL that can be saved with a model.
+
+    These are the tokens of MLlib's Tokenizer and StopWordsRemover: every white-space character
+    splits, empty pieces stay unless they trail, and the empty text is one empty token.
+    """
+    trimmed = f"trim(TRAILING {_sql_string(string.whitespace)} FROM `{column}`)"
+    pieces = f"split(lower({trimmed}), r'\\s')"
+    return _without(f"if({trimmed} = '' AND `{column}` != '', array(), {pieces})", stop_words)
+
+
+def _lower_matches(column: str, pattern: str, stop_words: Collection[str]) -> Column:
+    return F.expr(_without(f"regexp_extract_all(lower(`{column}`), r'{pattern}', 0)", stop_words))
+
+
+def _without(tokens: str, stop_words: Collection[str]) -> str:
+    """SQL that drops the listed words from an array, keeping the order and repeats of the rest."""
+    if not stop_words:
+        return tokens
+    return f"filter({tokens}, token -> token NOT IN ({', '.join(map(_sql_string, stop_words))}))"
+
+
+def _sql_string(text: str) -> str:
+    return "'" + "".join(c if c.isalnum() else f"\\U{ord(c):08x}" for c in text) + "'"
 
 
 def cosine_terms(text: Column | str) -> Column:

@@ -21,7 +21,7 @@ def listed_mentions(lines: DataFrame, names: DataFrame) -> DataFrame:
     """
     names = names.select("entity").where(F.col("entity") != "")
     initials, after_space, punctuation, max_parts = _spelling(names)
-    name_start = f"(?<![{_ALNUM}])(?=[\\n{_escaped(initials)}])"
+    name_start = f"(?=[\\n{_escaped(initials)}])(?<![{_ALNUM}])"
     outside_names = (
         f"{GAP}(?=[{_ALNUM}&&[^\\n{_escaped(after_space)}]])"
         f"|[^{_ALNUM} \\n{_escaped(punctuation)}]"

@@ -15,7 +15,8 @@ from corvane.operators.books.passages import GAP, SENTENCE_END, passages, plain
 # A recogniser takes a batch of texts and returns the mentions of each.
 Recogniser = Callable[[Sequence[str]], Iterable[Iterable[str]]]
 
-_LETTERS_OR_BREAK = re.compile(r"[^\W\d_]+| {2,}|[^ ]")
+# Runs of whole words that do not start with a small ASCII letter, which rules out most of a text.
+_CANDIDATE_RUN = re.compile(r"\b[^\W\d_a-z][^\W\d_]*(?: [^\W\d_a-z][^\W\d_]*)*")
 
 
 def recognised_mentions(lines: DataFrame, load_model: Callable[[], Recogniser]) -> DataFrame:
@@ -72,8 +73,7 @@ def lexicon_loader(lexicon: DataFrame) -> Callable[[], Recogniser]:
     return load
 
 
-def _name_runs(text: str, names: frozenset[str]) -> list[str]:
-    runs = groupby(
-        _LETTERS_OR_BREAK.findall(text), lambda token: token.istitle() and token.lower() in names
-    )
-    return [" ".join(tokens) for is_name, tokens in runs if is_name]
+def _name_runs(text: str, names: frozenset[str]) -> Iterator[str]:
+    for candidate in _CANDIDATE_RUN.findall(text):
+        runs = groupby(candidate.split(" "), lambda word: word.istitle() and word.lower() in names)
+        yield from (" ".join(words) for is_name, words in runs if is_name)

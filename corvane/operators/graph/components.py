@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from corvane import settings
 from corvane.operators.graph.model import Graph, NotConverged, at_both_ends
-from corvane.operators.skew import HotKeys, find_hot_keys, salted_join
+from corvane.operators.skew import HotKeys, co_partitioned, find_hot_keys, join_evenly, salted_join
 from corvane.workspace import Stored
 
 FOLDING_HOPS = 2
@@ -38,17 +38,15 @@ def strong_components(graph: Graph, max_steps: int = 1_000) -> DataFrame:
     cores = Stored(_fold_cores(graph), "cores")
     between = (
         at_both_ends(graph.edges, cores.frame, graph.hubs)
-        .where(F.col("src_core") != F.col("dst_core"))
+        .where("src_core != dst_core")
         .selectExpr("src_core AS src", "dst_core AS dst", "0L AS part")
         .distinct()
     )
-    cycles = _cycles(Stored(between, "edges"), max_steps)
-    large_cores = find_hot_keys(cores.frame, ["core"], at_most=cores.rows)
-    grouped = salted_join(cores.frame, cycles, ["core"], large_cores, "left")
+    leaders = _leaders(Stored(between, "edges"), max_steps)
+    grouped = join_evenly(cores, leaders, ["core"], "left")
     members = Stored(grouped.selectExpr("id", "coalesce(leader, core) AS leader"), "members")
     names = members.frame.groupBy("leader").agg(F.min("id").alias("component"))
-    large = find_hot_keys(members.frame, ["leader"], at_most=members.rows)
-    return salted_join(members.frame, names, ["leader"], large).select("id", "component")
+    return join_evenly(members, names, ["leader"]).select("id", "component")
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
@@ -72,11 +70,13 @@ def component_ties(graph: Graph, components: DataFrame) -> DataFrame:
 
 def _fold_cores(graph: Graph) -> DataFrame:
     """(id, core): the vertex's own number, or that of a vertex known to share its component."""
-    main_hub = graph.vertices.agg(F.max_by("serial", F.least("in_degree", "out_degree"))).scalar()
+    main_hub = graph.vertices.agg(F.max_by("serial", F.least("in_degree", "out_degree"))).first()[0]
     # The hash of a single long is one-to-one, so the numbers are as unique as the serials.
     number = F.when(F.col("serial") == main_hub, _SMALLEST_NUMBER).otherwise(F.xxhash64("serial"))
     labels = _own_labels(graph.vertices.select("id", number.alias("own")))
-    labels = _hop(_arcs(graph.edges, graph.vertices), labels, graph.hubs, FOLDING_HOPS)
+    arcs = _arcs(graph.edges, graph.vertices)
+    for _ in range(FOLDING_HOPS):
+        labels = _hop(arcs, co_partitioned(labels, graph.n_vertices), graph.hubs)
     return labels.selectExpr("id", "if(ancestor = descendant, ancestor, own) AS core")
 
 
@@ -90,41 +90,34 @@ def _arcs(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     return both_ways.unionByName(vertices.selectExpr("id", "id AS target", "0 AS way"))
 
 
-def _hop(arcs: DataFrame, labels: DataFrame, hubs: HotKeys, hops: int) -> DataFrame:
-    """Pass ancestors forward and descendants backward; ``changed`` describes the last hop."""
-    ancestor = F.expr("min(ancestor) FILTER (WHERE way >= 0)")
-    descendant = F.expr("min(descendant) FILTER (WHERE way <= 0)")
-    own, old_ancestor, old_descendant = (
-        F.expr(f"min({label}) FILTER (WHERE way = 0)") for label in ("own", "ancestor", "descendant")
+def _hop(arcs: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Pass ancestors one edge forward and descendants one edge backward."""
+    received = salted_join(arcs, labels, ["id"], hubs).groupBy(F.col("target").alias("id"))
+    return received.agg(
+        F.expr("min(own) FILTER (WHERE way = 0) AS own"),
+        F.expr("min(ancestor) FILTER (WHERE way >= 0) AS ancestor"),
+        F.expr("min(descendant) FILTER (WHERE way <= 0) AS descendant"),
+        F.expr("min(ancestor) FILTER (WHERE way = 0) AS old_ancestor"),
+        F.expr("min(descendant) FILTER (WHERE way = 0) AS old_descendant"),
     )
-    columns = (
-        own.alias("own"),
-        ancestor.alias("ancestor"),
-        descendant.alias("descendant"),
-        ((ancestor < old_ancestor) | (descendant < old_descendant)).alias("changed"),
-    )
-    for _ in range(hops):
-        sent = salted_join(arcs, labels, ["id"], hubs)
-        labels = sent.groupBy(F.col("target").alias("id")).agg(*columns)
-    return labels
 
 
-def _cycles(edges: Stored, max_steps: int) -> DataFrame:
+def _leaders(edges: Stored, max_steps: int) -> DataFrame:
     """(core, leader), equal leaders marking one component, from edges (src, dst, part)."""
     limit = settings.task_rows(edges.frame.sparkSession)
+    is_small, is_complete = F.col("count") <= limit, F.col("ancestor") == F.col("descendant")
     found = []
     for _ in range(max_steps):
         if edges.rows <= limit:
             return reduce(DataFrame.unionByName, found, _finish_parts(edges.frame, tasks=1))
-        sizes = edges.frame.groupBy("part").count()
-        sized = salted_join(edges.frame, sizes, ["part"], find_hot_keys(edges.frame, ["part"], edges.rows))
-        found.append(_finish_parts(sized.where(F.col("count") <= limit), math.ceil(edges.rows / limit)))
-        large = Stored(sized.where(F.col("count") > limit).select("src", "dst"), "edges")
+        sized = join_evenly(edges, edges.frame.groupBy("part").count(), ["part"])
+        found.append(_finish_parts(sized.where(is_small), math.ceil(edges.rows / limit)))
+
+        large = Stored(sized.where(~is_small).select("src", "dst"), "edges")
         labels, hubs = _settle(large, max_steps)
-        complete = F.col("ancestor") == F.col("descendant")
-        found.append(labels.where(complete).selectExpr("id AS core", "ancestor AS leader"))
-        parts = labels.where(~complete).select("id", F.xxhash64("ancestor", "descendant").alias("part"))
-        inner = at_both_ends(large.frame, parts, hubs).where(F.col("src_part") == F.col("dst_part"))
+        found.append(labels.where(is_complete).selectExpr("id AS core", "ancestor AS leader"))
+        parts = labels.where(~is_complete).selectExpr("id", "xxhash64(ancestor, descendant) part")
+        inner = at_both_ends(large.frame, parts, hubs).where("src_part = dst_part")
         edges = Stored(inner.selectExpr("src", "dst", "src_part AS part"), "edges")
         large.release()
     raise NotConverged(f"Components are unfinished after {max_steps} cuts")
@@ -132,13 +125,16 @@ def _cycles(edges: Stored, max_steps: int) -> DataFrame:
 
 def _settle(edges: Stored, max_steps: int) -> tuple[DataFrame, HotKeys]:
     """The final ancestor and descendant of every vertex, and the hubs among the vertices."""
-    vertices = edges.frame.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    arcs = Stored(_arcs(edges.frame, vertices), "arcs")
+    vertices = edges.frame.selectExpr("explode(array(src, dst)) AS id").distinct()
+    arcs = Stored(_arcs(edges.frame, vertices), "arcs", n_vertices=F.count_if(F.col("way") == 0))
     hubs = find_hot_keys(arcs.frame, ["id"], at_most=arcs.rows)
     labels = _own_labels(arcs.frame.where("way = 0").selectExpr("id", "id AS own"))
+    moved = F.expr("bool_or(ancestor < old_ancestor OR descendant < old_descendant)")
     previous = None
     for _ in range(max_steps):
-        step = Stored(_hop(arcs.frame, labels, hubs, HOPS_PER_STEP), "labels", moved=F.max("changed"))
+        for _ in range(HOPS_PER_STEP):
+            labels = _hop(arcs.frame, co_partitioned(labels, arcs["n_vertices"]), hubs)
+        step = Stored(labels, "labels", moved=moved)
         if previous:
             previous.release()
         if not step["moved"]:
@@ -150,7 +146,7 @@ def _settle(edges: Stored, max_steps: int) -> tuple[DataFrame, HotKeys]:
 
 def _jump(step: Stored) -> DataFrame:
     """Adopt the ancestor's ancestor and the descendant's descendant, to cross long paths fast."""
-    labels = step.frame
+    labels = step.frame.drop("old_ancestor", "old_descendant")
     for label in ("ancestor", "descendant"):
         further = step.frame.selectExpr(f"id AS {label}", f"{label} AS further")
         popular = find_hot_keys(step.frame, [label], at_most=step.rows)

@@ -18,13 +18,14 @@ class Graph:
     """``vertices`` (id, name, in_degree, out_degree, serial) and ``edges`` (src, dst, weight).
 
     ``serial`` is a unique number without meaning. A pair of vertices may have several edge rows,
-    whose weights add up. ``hubs`` are the vertices with too many edge rows for one task.
+    whose weights add up. No vertex has more than ``peak_load`` edge rows, and ``hubs`` are those
+    with too many for one task.
     """
 
     vertices: DataFrame
     edges: DataFrame
     n_vertices: int
-    n_edge_rows: int
+    peak_load: int
     hubs: HotKeys
 
     @classmethod
@@ -34,12 +35,11 @@ class Graph:
         Every non-null end is a vertex, named by its smallest name. A row with both is an edge.
         """
         collapsed = Stored(collapse(rows), "edges")
-        weight = F.when(F.col("is_edge"), F.col("weight")).otherwise(0)
         per_vertex = edge_ends(collapsed.frame).groupBy("id").agg(
-            F.min("name").alias("name"),
-            F.sum(F.when(~F.col("is_source"), weight).otherwise(0)).alias("in_degree"),
-            F.sum(F.when(F.col("is_source"), weight).otherwise(0)).alias("out_degree"),
-            F.count("*").alias("load"),
+            F.expr("min(name) AS name" if "src_name" in rows.columns else "string(NULL) AS name"),
+            F.expr("sum(if(is_edge AND NOT is_source, weight, 0)) AS in_degree"),
+            F.expr("sum(if(is_edge AND is_source, weight, 0)) AS out_degree"),
+            F.expr("count(*) AS load"),
         )
         numbered = per_vertex.withColumn("serial", F.monotonically_increasing_id())
         vertices = Stored(numbered, "vertices", peak=F.max("load"))
@@ -47,7 +47,7 @@ class Graph:
             vertices=vertices.frame.drop("load"),
             edges=collapsed.frame.select("src", "dst", "weight").dropna(),
             n_vertices=vertices.rows,
-            n_edge_rows=collapsed.rows,
+            peak_load=vertices["peak"] or 0,
             hubs=find_hot_keys(vertices.frame, ["id"], vertices["peak"], weight="load"),
         )
 

@@ -8,8 +8,8 @@ values are scaled, once, to a mean of 1.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corvane.operators.graph.model import Graph, NotConverged, edge_shares
-from corvane.operators.skew import HotKeys, find_hot_keys, salted_join
+from corvane.operators.graph.model import Graph, NotConverged, at_both_ends
+from corvane.operators.skew import co_partitioned, find_hot_keys, salted_join
 from corvane.workspace import Stored
 
 # This many iterations run as one plan, which shuffles the links once, before values are stored.
@@ -26,78 +26,87 @@ def pagerank(
     """
     if iterations < 1:
         raise ValueError("PageRank needs at least one iteration")
-    links, values = _links(graph), None
+    flow = _Flow(graph, reset)
     for done in range(0, iterations, ITERATIONS_PER_STORE):
-        values = _advance(graph, links, values, reset, min(ITERATIONS_PER_STORE, iterations - done))
-    links.release()
-    return _scaled(values) if within is None else _scaled_within(values, within)
+        flow.advance(min(ITERATIONS_PER_STORE, iterations - done))
+    ranks = flow.finish()
+    return ranks if within is None else _scaled_within(ranks, within, graph.n_vertices)
 
 
 def converged_pagerank(
     graph: Graph, tolerance: float = 1e-3, reset: float = 0.15, max_iterations: int = 400
 ) -> DataFrame:
-    """(id, pagerank), every value provably within the relative ``tolerance`` of its limit.
-
-    The limit is what the iteration accumulates from ``reset`` at every vertex, and the error is
-    what it accumulates from the latest changes. So no value is off by a greater share than
-    ``largest change / reset``. Scaling adds the error of the sum, which is bounded alike.
-    """
-    links, values = _links(graph), None
+    """(id, pagerank), every value provably within the relative ``tolerance`` of its limit."""
+    flow = _Flow(graph, reset)
     for _ in range(0, max_iterations, ITERATIONS_PER_STORE):
-        values = _advance(graph, links, values, reset, ITERATIONS_PER_STORE)
-        if not values.rows or _is_settled(values, reset, tolerance):
-            links.release()
-            return _scaled(values)
+        flow.advance(ITERATIONS_PER_STORE)
+        if flow.error_bound() <= tolerance:
+            return flow.finish()
     raise NotConverged(f"PageRank has not settled after {max_iterations} iterations")
 
 
-def _is_settled(values: Stored, reset: float, tolerance: float) -> bool:
-    value_error = values["largest_change"] / reset
-    sum_error = values["mean_change"] / reset / values["mean"]
-    return (1 + value_error) * (1 + sum_error) <= 1 + tolerance
-
-
-def _links(graph: Graph) -> Stored:
-    """(id, dst, share). A loop of share 0 keeps every vertex in the sums without an outer join."""
-    flows = edge_shares(graph).selectExpr("src AS id", "dst", "share")
-    loops = graph.vertices.selectExpr("id", "id AS dst", "0D AS share")
-    return Stored(flows.unionByName(loops), "links")
-
-
-def _advance(
-    graph: Graph, links: Stored, start: Stored | None, reset: float, iterations: int
-) -> Stored:
-    values = start.frame if start else graph.vertices.selectExpr("id", "1D AS value")
-    result = Stored(
-        _iterate(links.frame, values, graph.hubs, reset, iterations),
-        "pagerank",
-        mean=F.avg("value"),
-        mean_change=F.avg("change"),
-        largest_change=F.max("change"),
-    )
-    if start:
-        start.release()
-    return result
-
-
-def _iterate(
-    links: DataFrame, values: DataFrame, hubs: HotKeys, reset: float, iterations: int
-) -> DataFrame:
-    target = F.col("dst").alias("id")
-    value = reset + (1 - reset) * F.sum(F.col("share") * F.col("value"))
-    previous = F.max(F.when(F.col("id") == F.col("dst"), F.col("value")))
-    columns = value.alias("value"), F.abs(value - previous).alias("change")
-    for _ in range(iterations):
-        values = salted_join(links, values, ["id"], hubs).groupBy(target).agg(*columns)
-    return values
-
-
-def _scaled(values: Stored) -> DataFrame:
-    return values.frame.select("id", (F.col("value") / (values["mean"] or 1.0)).alias("pagerank"))
-
-
-def _scaled_within(values: Stored, within: Column) -> DataFrame:
-    grouped = values.frame.select("id", "value", within.alias("graph"))
-    means = grouped.groupBy("graph").agg(F.avg("value").alias("mean"))
-    large = find_hot_keys(grouped, ["graph"], at_most=values.rows)
-    return salted_join(grouped, means, ["graph"], large).selectExpr("id", "value / mean AS pagerank")
+class _Flow:
+    """The links and the latest values, both keyed by the vertices' serial numbers."""
+
+    def __init__(self, graph: Graph, reset: float) -> None:
+        if not 0 < reset <= 1:
+            raise ValueError(f"The reset probability must lie above 0 and up to 1, not {reset}")
+        ends = graph.vertices.select("id", "serial", "out_degree")
+        flows = at_both_ends(graph.edges, ends, graph.hubs).selectExpr(
+            "src_serial AS serial", "dst_serial AS target", "weight / src_out_degree AS share"
+        )
+        # A loop of share 0 keeps every vertex in the sums without an outer join.
+        loops = graph.vertices.selectExpr("serial", "serial AS target", "0D AS share")
+        self._links = Stored(flows.unionByName(loops), "links")
+        self._hubs = find_hot_keys(self._links.frame, ["serial"], at_most=graph.peak_load)
+        self._graph, self._reset = graph, reset
+        self._values: Stored | None = None
+
+    def advance(self, iterations: int) -> None:
+        """Run some iterations, at one shuffle each, and store the values in place of the last."""
+        value = self._reset + (1 - self._reset) * F.expr("sum(share * value)")
+        previous = F.expr("max(value) FILTER (WHERE serial = target)")
+        columns = value.alias("value"), F.abs(value - previous).alias("change")
+        target = F.col("target").alias("serial")
+
+        start = self._values
+        values = start.frame if start else self._graph.vertices.selectExpr("serial", "1D AS value")
+        for _ in range(iterations):
+            sources = co_partitioned(values, self._graph.n_vertices)
+            sent = salted_join(self._links.frame, sources, ["serial"], self._hubs)
+            values = sent.groupBy(target).agg(*columns)
+        self._values = Stored(
+            values,
+            "pagerank",
+            mean=F.coalesce(F.avg("value"), F.lit(1.0)),
+            mean_change=F.avg("change"),
+            largest_change=F.max("change"),
+        )
+        if start:
+            start.release()
+
+    def error_bound(self) -> float:
+        """The greatest share by which any scaled value can differ from its limit.
+
+        The limit is what the iteration accumulates from ``reset`` at every vertex, and the error
+        is what it accumulates from the latest changes, so their ratio bounds the relative error.
+        Scaling adds the error of the mean.
+        """
+        if not self._values.rows:
+            return 0.0
+        value_error = self._values["largest_change"] / self._reset
+        mean_error = self._values["mean_change"] / self._reset / self._values["mean"]
+        return (1 + value_error) * (1 + mean_error) - 1
+
+    def finish(self) -> DataFrame:
+        self._links.release()
+        scaled = (F.col("value") / self._values["mean"]).alias("pagerank")
+        return self._graph.vertices.join(self._values.frame, "serial").select("id", scaled)
+
+
+def _scaled_within(ranks: DataFrame, within: Column, n_vertices: int) -> DataFrame:
+    grouped = ranks.withColumn("graph", within)
+    means = grouped.groupBy("graph").agg(F.avg("pagerank").alias("mean"))
+    large = find_hot_keys(grouped, ["graph"], at_most=n_vertices)
+    beside_mean = salted_join(grouped, means, ["graph"], large)
+    return beside_mean.selectExpr("id", "pagerank / mean AS pagerank")

@@ -17,7 +17,7 @@ from corvane.workspace import Stored
 def triangle_counts(graph: Graph) -> DataFrame:
     """(id, triangles) for every vertex, zeros included."""
     links = _pointed_links(graph)
-    closed = _close(graph, links.frame, _targets(links.frame))
+    closed = _close(graph, links.frame, _targets(links).frame)
     corners = closed.selectExpr(
         "size(thirds) AS n", "posexplode(concat(array(src, dst), thirds)) AS (corner, id)"
     ).selectExpr("id", "if(corner < 2, n, 1) AS triangles")
@@ -35,7 +35,7 @@ def estimate_triangles(
     triangles thus ends up being counted exactly.
     """
     links = _pointed_links(graph)
-    targets = Stored(_targets(links.frame), "targets", widest=F.max(F.size("targets")))
+    targets = _targets(links)
     enough = (targets["widest"] or 0) / standard_error**2
     share = min(1.0, first_sample / max(links.rows, 1))
     while True:
@@ -64,8 +64,10 @@ def _pointed_links(graph: Graph) -> Stored:
     return Stored(pointed, "links")
 
 
-def _targets(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("targets"))
+def _targets(links: Stored) -> Stored:
+    per_source = links.frame.groupBy(F.col("src").alias("id"))
+    targets = per_source.agg(F.collect_list("dst").alias("targets"))
+    return Stored(targets, "targets", widest=F.max(F.size("targets")))
 
 
 def _close(graph: Graph, links: DataFrame, targets: DataFrame) -> DataFrame:

@@ -4,15 +4,16 @@ Examples are rows with ``text`` and a label column. Scoring adds ``probability``
 class in the order of ``classes``, and ``prediction``, the likeliest class.
 """
 
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 from statistics import fmean
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StopWordsRemover, Tokenizer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from corvane import settings
 from corvane.concurrency import run_together
+from corvane.functions.text import classifier_tokens_sql
 from corvane.operators.learning import metrics
 from corvane.operators.ordering import number_rows
 from corvane.operators.search import cosine
@@ -29,6 +31,8 @@ from corvane.sources.tables import local_table
 from corvane.workspace import Stored
 
 MAX_ITERATIONS = 10
+# A pass over fewer vectors than this takes less time than starting the task that makes it.
+_MIN_TASK_VECTORS = 50_000
 
 
 @dataclass(frozen=True)
@@ -45,13 +49,8 @@ GRID = tuple(Setting(buckets, strength) for buckets in (10, 100, 1000) for stren
 
 def hashing_stages(stop_words: Collection[str], num_features: int) -> list[Transformer]:
     """The stages from ``text`` to ``tokens`` without stop words, and on to hashed ``features``."""
-    return [
-        Tokenizer(inputCol="text", outputCol="pieces"),
-        StopWordsRemover(
-            inputCol="pieces", outputCol="tokens", stopWords=list(stop_words), caseSensitive=True
-        ),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
-    ]
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
+    return [_tokeniser(stop_words), hasher]
 
 
 def fit(
@@ -64,7 +63,10 @@ def fit(
     """A model that holds its own text preparation and class names, so it can be saved alone."""
     preparation = hashing_stages(stop_words, setting.num_features)
     hashed = PipelineModel(preparation).transform(examples)
-    return PipelineModel(preparation + _deciding_stages(hashed, label, classes, setting.reg_param))
+    vectors = Stored(hashed.select("features", _class_no(label, classes)), "features")
+    regression = _regression(vectors.frame, vectors.rows, len(classes), setting.reg_param)
+    vectors.release()
+    return PipelineModel([*preparation, regression, _naming(classes)])
 
 
 def predict(model: PipelineModel, frame: DataFrame) -> DataFrame:
@@ -76,42 +78,9 @@ def predict(model: PipelineModel, frame: DataFrame) -> DataFrame:
     return scored.select(*frame.columns, probability.alias("probability"), "prediction")
 
 
-def save_and_reload(model: PipelineModel, location: str) -> PipelineModel:
-    """Save a model, replacing an earlier one, and return it as loaded from those files alone."""
+def save(model: PipelineModel, location: str) -> None:
+    """Save a model for ``PipelineModel.load``, replacing an earlier one."""
     model.write().overwrite().save(location)
-    return PipelineModel.load(location)
-
-
-def _class_no(label: str, classes: Sequence[str]) -> Column:
-    """The label as a number. Its metadata keeps a class in the model even if no row has it."""
-    position = F.array_position(F.lit(list(classes)).cast("array<string>"), F.col(label))
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    return (position - 1).cast("double").alias("class_no", metadata=nominal)
-
-
-def _regression(vectors: DataFrame, n_classes: int, reg_param: float, has_rows: bool) -> Transformer:
-    """A fitted regression; with no rows or no choice of class, a stage that gives even odds."""
-    if has_rows and n_classes > 1:
-        regression = LogisticRegression(
-            labelCol="class_no",
-            predictionCol="predicted_no",
-            maxIter=MAX_ITERATIONS,
-            regParam=reg_param,
-        )
-        return regression.fit(vectors)
-    odds = f"array_repeat(try_divide(1D, {n_classes}), {n_classes})"
-    return SQLTransformer(statement=f"SELECT *, {odds} AS probability, 0D AS predicted_no FROM __THIS__")
-
-
-def _deciding_stages(
-    vectors: DataFrame, label: str, classes: Sequence[str], reg_param: float
-) -> list[Transformer]:
-    numbered = vectors.select("features", _class_no(label, classes))
-    regression = _regression(numbered, len(classes), reg_param, not vectors.isEmpty())
-    if not classes:
-        return [regression, SQLTransformer(statement="SELECT *, string(NULL) prediction FROM __THIS__")]
-    naming = IndexToString(inputCol="predicted_no", outputCol="prediction", labels=list(classes))
-    return [regression, naming]
 
 
 def cross_validate(
@@ -125,34 +94,39 @@ def cross_validate(
     """Each setting's weighted F1 on every fold, under a model fitted on the other folds.
 
     Examples need a column ``fold``. The texts are tokenised and hashed once for all fits, the
-    fits run side by side, and one more pass scores them all. An empty fold scores 0.
+    fits run side by side, and one more job scores them all. An empty fold scores 0.
     """
-    sizes = sorted({setting.num_features for setting in grid})
-    hashers = [HashingTF(inputCol="tokens", outputCol=f"hashed_{n}", numFeatures=n) for n in sizes]
-    tokenising = hashing_stages(stop_words, sizes[0])[:-1]
-    hashed = PipelineModel(tokenising + hashers).transform(examples)
-    table = Stored(
-        hashed.select("fold", _class_no(label, classes), *[f"hashed_{n}" for n in sizes]),
-        "features",
-        **{f"without_{fold}": F.count_if(F.col("fold") != fold) for fold in range(folds)},
+    spark = examples.sparkSession
+    columns = {setting.num_features: f"hashed_{setting.num_features}" for setting in grid}
+    hashers = [HashingTF(inputCol="tokens", outputCol=columns[n], numFeatures=n) for n in columns]
+    hashed = PipelineModel([_tokeniser(stop_words), *hashers]).transform(examples)
+    hashed = hashed.select("fold", _class_no(label, classes), *columns.values())
+    parts = run_together(
+        spark, [partial(Stored, hashed.where(F.col("fold") == no), "fold") for no in range(folds)]
     )
 
-    def trial(setting: Setting, fold: int) -> DataFrame:
-        rows = table.frame.withColumnRenamed(f"hashed_{setting.num_features}", "features")
-        training = rows.where(F.col("fold") != fold)
-        model = _regression(training, len(classes), setting.reg_param, table[f"without_{fold}"] > 0)
-        scored = model.transform(rows.where(F.col("fold") == fold))
-        return scored.select(F.lit(grid.index(setting)).alias("setting"), "fold", "class_no", "predicted_no")
-
-    trials = [partial(trial, setting, fold) for setting, fold in product(grid, range(folds))]
-    first, *others = run_together(examples.sparkSession, trials)
-    for other in others:
-        first = first.union(other)
-    cells = metrics.confusion_cells(first, "class_no", "predicted_no", ["setting", "fold"])
+    def trial(setting_no: int, held_out: Stored) -> DataFrame:
+        setting, others = grid[setting_no], [part for part in parts if part is not held_out]
+        training, testing = (
+            _union([part.frame for part in side]).withColumnRenamed(
+                columns[setting.num_features], "features"
+            )
+            for side in (others, [held_out])
+        )
+        rows = sum(part.rows for part in others)
+        model = _regression(training, rows, len(classes), setting.reg_param)
+        scored = model.transform(_in_few_tasks(testing, held_out.rows))
+        return scored.selectExpr(f"{setting_no} AS setting_no", "fold", "class_no", "predicted_no")
+
+    trials = [partial(trial, *case) for case in product(range(len(grid)), parts)]
+    groups = ["setting_no", "fold"]
+    predictions = _union(run_together(spark, trials))
+    cells = metrics.confusion_cells(predictions, "class_no", "predicted_no", groups)
     scores = {setting: [0.0] * folds for setting in grid}
-    for row in metrics.overall_scores(cells, ["setting", "fold"]).collect():
-        scores[grid[row.setting]][row.fold] = row.weighted_f1
-    table.release()
+    for row in metrics.overall_scores(cells, groups).collect():
+        scores[grid[row.setting_no]][row.fold] = row.weighted_f1
+    for part in parts:
+        part.release()
     return scores
 
 
@@ -179,34 +153,41 @@ def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
 def classify_by_tfidf(
     examples: Stored, trains: Column, label: str, classes: Sequence[str], reg_param: float = 0.01
 ) -> DataFrame:
-    """Fit a vocabulary and a regression on the rows where ``trains`` holds, and score all rows.
+    """Fit a vocabulary and a regression on the rows where ``trains`` holds, and score all rows."""
+    vectors = Stored(_with_tfidf_features(examples, trains), "features", n=F.count_if(trains))
+    training = vectors.frame.where(trains).select("features", _class_no(label, classes))
+    regression = _regression(training, vectors["n"], len(classes), reg_param)
+    return predict(PipelineModel([regression, _naming(classes)]), vectors.frame).drop("features")
+
 
-    Every task holds a copy of the model's weights. Should the vocabulary outgrow the broadcast
+def _with_tfidf_features(examples: Stored, trains: Column) -> DataFrame:
+    """Add unit-length ``features``, computed once per distinct text.
+
+    Every task holds a copy of a model's weights. Should the vocabulary outgrow the broadcast
     limit, its rarest terms therefore share coordinates with others.
     """
-    rows = examples.frame.withColumn("text_id", F.md5("text"))
+    rows = examples.frame.withColumn("text_id", F.unhex(F.md5("text")))
     vocabulary = cosine.fit_vocabulary(rows.where(trains))
-    coordinates = number_rows(vocabulary.terms.drop("idf"), [F.desc("df"), "term"], "index", start=0)
-    width = max(1, min(vocabulary.terms.count(), settings.broadcast_rows(rows.sparkSession)))
+    indexes = number_rows(vocabulary.terms.drop("idf"), [F.desc("df"), "term"], "index", start=0)
+    width = max(1, min(indexes.count(), settings.broadcast_rows(rows.sparkSession)))
 
     weights = cosine.unit_vectors(rows.select("text_id", "text").distinct(), "text_id", vocabulary)
     entries = (
-        salted_join(weights, coordinates, ["term"], vocabulary.hot)
+        salted_join(weights, indexes, ["term"], vocabulary.hot)
         .groupBy("text_id", (F.col("index") % width).cast("int").alias("index"))
         .agg(F.sum("weight").alias("weight"))
         .groupBy("text_id")
         .agg(F.sort_array(F.collect_list(F.struct("index", "weight"))).alias("entries"))
     )
     repeated = find_hot_keys(rows, ["text_id"], at_most=examples.rows)
-    joined = salted_join(rows, entries, ["text_id"], repeated, "left")
+    placed = rows.select("*", "_metadata.file_name", "_metadata.row_index")
     features = _sparse_vector(width, F.col("entries.index"), F.col("entries.weight"))
-    vectors = Stored(joined.select(*examples.frame.columns, features.alias("features")), "features")
-    stages = _deciding_stages(vectors.frame.where(trains), label, classes, reg_param)
-    return predict(PipelineModel(stages), vectors.frame).drop("features")
+    joined = salted_join(placed, entries, ["text_id"], repeated, "left")
+    return joined.select(*examples.frame.columns, features.alias("features"))
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An MLlib sparse vector, by way of JSON: the only constructor that needs no Python worker."""
+    """An MLlib sparse vector, by way of JSON, which needs no Python worker."""
     fields = F.struct(
         F.lit(0).alias("type"),
         F.lit(size).alias("size"),
@@ -215,3 +196,49 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     )
     wrapped = F.to_json(F.struct(fields.alias("vector")))
     return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _adding(columns: str) -> Transformer:
+    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+
+
+def _tokeniser(stop_words: Collection[str]) -> Transformer:
+    return _adding(f"{classifier_tokens_sql('text', stop_words)} AS tokens")
+
+
+def _class_no(label: str, classes: Sequence[str]) -> Column:
+    """The label as a number. Its metadata keeps a class in the model even if no row has it."""
+    position = F.array_position(F.lit(list(classes)).cast("array<string>"), F.col(label))
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
+    return (position - 1).cast("double").alias("class_no", metadata=nominal)
+
+
+def _regression(vectors: DataFrame, rows: int, n_classes: int, reg_param: float) -> Transformer:
+    """A fitted regression; with no rows or no choice of class, a stage that gives even odds."""
+    if not rows or n_classes < 2:
+        odds = f"array_repeat(try_divide(1D, {n_classes}), {n_classes})"
+        return _adding(f"{odds} AS probability, 0D AS predicted_no")
+    model = LogisticRegression(
+        labelCol="class_no",
+        predictionCol="predicted_no",
+        maxIter=MAX_ITERATIONS,
+        regParam=reg_param,
+    ).fit(_in_few_tasks(vectors, rows))
+    # The training summary holds the session, which Spark 4.1 cannot send to tasks once that
+    # session has observed a metric.
+    model._java_obj.setSummary(vectors.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
+def _naming(classes: Sequence[str]) -> Transformer:
+    if not classes:
+        return _adding("string(NULL) AS prediction")
+    return IndexToString(inputCol="predicted_no", outputCol="prediction", labels=list(classes))
+
+
+def _in_few_tasks(vectors: DataFrame, rows: int) -> DataFrame:
+    return vectors.coalesce(max(1, math.ceil(rows / _MIN_TASK_VECTORS)))
+
+
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, frames)

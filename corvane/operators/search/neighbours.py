@@ -12,6 +12,7 @@ Only step 2 is approximate. It can miss a neighbour, but never reports a wrong s
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ MAX_PATH_STEPS = 5
 CHANCE_MEMBERS = 0.5
 _SCORE_SLACK = 1e-12
 _DOCS_PER_DRAW = 256
+_PATHS_PER_PACK = 128
 _TERMS_PER_PRODUCT = 4096
 
 
@@ -40,37 +42,48 @@ def nearest_neighbours(
     tile: int = 512,
     seed: int = 1,
 ) -> DataFrame:
-    """(doc_id, neighbour_id, rank, score): up to ``k`` others with a cosine of ``min_score``.
+    """(doc_id, neighbour_id, rank, score): up to ``k`` others scoring at least ``min_score``.
 
     More ``paths`` per document find more of the weak neighbours. ``tile`` is the number of bucket
     members on each side of one matrix product.
     """
-    bags = docs.select("doc_id", term_counts(cosine_terms("text")).alias("bag"))
-    bag_id = F.when(F.size("bag") > 0, F.md5(F.to_json("bag")))
-    table = Stored(bags.withColumn("bag_id", bag_id), "bags")
-    members = table.frame.select("bag_id", "doc_id").dropna()
+    counted = docs.select("doc_id", term_counts(cosine_terms("text")).alias("bag"))
+    bag_id = F.when(F.size("bag") > 0, F.array(F.xxhash64("bag"), F.xxhash64(F.lit(1), "bag")))
+    bags = Stored(counted.withColumn("bag_id", bag_id), "bags")
+    members = bags.frame.select("bag_id", "doc_id").dropna()
     # No list of k neighbours can hold any but the first k + 1 copies of a text.
-    copies = Stored(top_k_per_group(members, ["bag_id"], ["doc_id"], k + 1), "copies").frame
-    originals = copies.where(F.col("rank") == 1).drop("rank")
-
-    vectors = Stored(_vectors(table, originals), "vectors")
-    tiles = _tiles(Stored(_draw_paths(vectors.frame, paths, seed), "paths"), vectors.rows, tile)
-    pairs = _score_tiles(tiles.join(vectors.frame, "doc_id"), k, min_score).distinct()
-    selves = originals.select("doc_id", F.col("doc_id").alias("partner"), F.lit(1.0).alias("score"))
-
-    partners = originals.withColumnRenamed("doc_id", "partner").join(
-        copies.select("bag_id", F.col("doc_id").alias("neighbour_id")), "bag_id"
-    )
-    candidates = pairs.unionByName(selves).join(partners.drop("bag_id"), "partner")
-    scored = candidates.groupBy("doc_id", "neighbour_id").agg(F.max("score").alias("score"))
-    order = [best_first("score"), "neighbour_id"]
-    shared = top_k_per_group(scored, ["doc_id"], order, k + 1).join(originals, "doc_id")
-    many_copies = find_hot_keys(members, ["bag_id"], at_most=table.rows)
-    offered = salted_join(members, shared.drop("doc_id", "rank"), ["bag_id"], many_copies)
-    others = offered.where(F.col("doc_id") != F.col("neighbour_id"))
-    return top_k_per_group(others, ["doc_id"], order, k).select(
-        "doc_id", "neighbour_id", "rank", "score"
+    leading = top_k_per_group(members, ["bag_id"], ["doc_id"], k + 1).groupBy("bag_id")
+    originals = Stored(
+        leading.agg(F.min("doc_id").alias("doc_id"), F.collect_list("doc_id").alias("copies")),
+        "originals",
+    ).frame
+
+    vectors = Stored(_vectors(bags, originals), "vectors")
+    drawn = Stored(_draw_paths(vectors.frame, bags.rows, paths, seed), "paths")
+    tiles = _tiles(drawn, vectors.rows, tile).join(vectors.frame, "doc_id")
+    lists = _shared_lists(_score_tiles(tiles, k, min_score), originals, k + 1)
+
+    many_copies = find_hot_keys(members, ["bag_id"], at_most=bags.rows)
+    offered = salted_join(members, lists, ["bag_id"], many_copies).where("doc_id != neighbour_id")
+    return _closest(offered, k).select("doc_id", "neighbour_id", "rank", "score")
+
+
+def _closest(candidates: DataFrame, k: int) -> DataFrame:
+    return top_k_per_group(candidates, ["doc_id"], [best_first("score"), "neighbour_id"], k)
+
+
+def _shared_lists(pairs: DataFrame, originals: DataFrame, length: int) -> DataFrame:
+    """(bag_id, neighbour_id, score): the documents closest to a text, its own copies included."""
+    selves = originals.selectExpr("doc_id", "doc_id AS partner", "1D AS score")
+    copies = originals.selectExpr("doc_id AS partner", "explode(copies) AS neighbour_id")
+    candidates = (
+        pairs.unionByName(selves)
+        .join(copies, "partner")
+        .groupBy("doc_id", "neighbour_id")
+        .agg(F.max("score").alias("score"))
     )
+    closest = _closest(candidates, length).join(originals, "doc_id")
+    return closest.select("bag_id", "neighbour_id", "score")
 
 
 def _vectors(bags: Stored, originals: DataFrame) -> DataFrame:
@@ -88,53 +101,52 @@ def _vectors(bags: Stored, originals: DataFrame) -> DataFrame:
         vocabulary.attach(distinct)
         .select("doc_id", entry.alias("entry"))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("entry")).alias("vector"))
-        .withColumn("n_docs", F.lit(bags.rows))
+        .agg(F.collect_list("entry").alias("vector"))
     )
 
 
-def _draw_paths(vectors: DataFrame, paths: int, seed: int) -> DataFrame:
+def _draw_paths(vectors: DataFrame, n_docs: int, paths: int, seed: int) -> DataFrame:
     """(doc_id, bucket), once for each of a document's paths."""
-    salts = np.random.default_rng(seed).integers(2**64, size=MAX_PATH_STEPS * paths, dtype="uint64")
+    salts = np.random.default_rng(seed).integers(2**64, size=MAX_PATH_STEPS * paths, dtype="u8") | 1
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _DOCS_PER_DRAW):
                 docs = batch.slice(start, _DOCS_PER_DRAW)
-                buckets = _path_keys(docs["vector"], docs["n_docs"][0].as_py(), salts)
                 doc_ids = np.repeat(docs["doc_id"].to_numpy(), paths)
-                yield pa.record_batch([doc_ids, buckets.ravel()], ["doc_id", "bucket"])
+                buckets = _path_keys(docs["vector"], n_docs, salts).ravel()
+                yield pa.record_batch([doc_ids, buckets], ["doc_id", "bucket"])
 
     return vectors.mapInArrow(draw, "doc_id long, bucket long")
 
 
 def _path_keys(vectors: pa.ListArray, n_docs: int, salts: np.ndarray) -> np.ndarray:
-    """One key per document and path. At each step the terms race, at a speed of their weight."""
+    """One key per document and path.
+
+    Each step is a race. Its salt gives every term a distance, the same in all documents, which
+    the term covers at the speed of its weight.
+    """
     terms, weights, chances = (field.to_numpy() for field in vectors.flatten().flatten())
-    distinct, term_no = np.unique(terms.view("uint64"), return_inverse=True)
-    hashes = _mix(distinct[:, None] ^ salts)
-    times = -np.log(((hashes >> 40).astype("float32") + 1) / (2**24 + 2))
-    speeds = weights.astype("float32")[:, None]
-    offsets = vectors.offsets.to_numpy() - vectors.offsets[0].as_py()
-    winners = np.array(
-        [a + (times[term_no[a:b]] / speeds[a:b]).argmin(0) for a, b in zip(offsets, offsets[1:])]
-    )
-    shape = (len(vectors), MAX_PATH_STEPS, -1)
-    drawn = hashes[term_no[winners], np.arange(len(salts))].reshape(shape)
-    chance = chances[winners].reshape(shape)
-    needed = n_docs * chance.cumprod(axis=1) / chance > CHANCE_MEMBERS
-    return (drawn * needed).sum(axis=1).view("int64")
+    terms, speeds = terms.view("u8"), weights.astype("f4")
+    short_terms, short_salts = terms.astype("u4") | 1, salts.astype("u4")
 
+    def race(start: int, stop: int) -> np.ndarray:
+        lots = np.outer(short_salts, short_terms[start:stop]).astype("f4") / 2**32
+        return start + (-np.log(lots) / speeds[start:stop]).argmin(axis=1)
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    offsets = vectors.offsets.to_numpy() - vectors.offsets[0].as_py()
+    winners = np.array([race(start, stop) for start, stop in pairwise(offsets)])
+    shape = (len(vectors), MAX_PATH_STEPS, -1)
+    steps, chance = (terms[winners] * salts).reshape(shape), chances[winners].reshape(shape)
+    is_needed = n_docs * chance.cumprod(axis=1) / chance > CHANCE_MEMBERS
+    return (steps * is_needed).sum(axis=1).view("i8")
 
 
 def _tiles(drawn: Stored, n_docs: int, tile: int) -> DataFrame:
-    """(doc_id, tiles): for each of its buckets, the pairs of shards that include its own."""
+    """(doc_id, pack, low, high): a document meets every shard of each of its buckets.
+
+    Most buckets have two or three members, so several are packed into one matrix product.
+    """
     sizes = drawn.frame.groupBy("bucket").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members")
     )
@@ -148,12 +160,12 @@ def _tiles(drawn: Stored, n_docs: int, tile: int) -> DataFrame:
     crowded = find_hot_keys(drawn.frame, ["bucket"], at_most=n_docs)
     placed = salted_join(drawn.frame, buckets, ["bucket"], crowded).selectExpr(
         "doc_id",
-        "bucket",
+        f"pmod(xxhash64(bucket), {drawn.rows // _PATHS_PER_PACK + 1}) AS pack",
         "pmod(xxhash64(doc_id), shards) AS own",
         "explode(sequence(0, shards - 1)) AS other",
     )
     return placed.selectExpr(
-        "doc_id", "bucket", "least(own, other) AS low", "greatest(own, other) AS high"
+        "doc_id", "pack", "least(own, other) AS low", "greatest(own, other) AS high"
     )
 
 
@@ -169,14 +181,14 @@ def _score_tiles(placed: DataFrame, k: int, min_score: float) -> DataFrame:
     member = F.struct(
         "doc_id", F.col("vector.term").alias("terms"), F.col("vector.weight").alias("weights")
     )
-    tiles = placed.groupBy("bucket", "low", "high").agg(F.collect_list(member).alias("members"))
+    tiles = placed.groupBy("pack", "low", "high").agg(F.collect_list(member).alias("members"))
     return tiles.select("members").mapInArrow(score, "doc_id long, partner long, score double")
 
 
 def _best_partners(members: pa.StructArray, k: int, min_score: float) -> tuple[np.ndarray, ...]:
-    doc_ids, terms, weights = members.flatten()
-    doc_ids, row = doc_ids.to_numpy(), terms.value_parent_indices().to_numpy()
-    weights = weights.flatten().to_numpy()
+    doc_ids, firsts = np.unique(members.field("doc_id").to_numpy(), return_index=True)
+    _, terms, weights = members.take(firsts).flatten()
+    row, weights = terms.value_parent_indices().to_numpy(), weights.flatten().to_numpy()
     weights = weights / np.sqrt(np.bincount(row, weights**2))[row]
     _, term_no, holders = np.unique(
         terms.flatten().to_numpy(), return_inverse=True, return_counts=True

@@ -38,13 +38,9 @@ def _tfidf() -> Column:
     return (F.col("tf") * F.col("idf")).alias("tfidf")
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` best index rows, with ``rank``, for each row of ``queries`` by its ``term``.
-
-    A term is ranked once, however many queries ask for it. Ties go to the lower ``doc_id``.
-    """
-    asked = index.join(queries, "term", "left_semi")
-    return top_k_per_group(asked, ["term"], [best_first("tfidf"), "doc_id"], k).join(queries, "term")
+def best_per_term(index: DataFrame, k: int = 10) -> DataFrame:
+    """Each term's ``k`` best index rows, with ``rank``. Ties go to the lower ``doc_id``."""
+    return top_k_per_group(index, ["term"], [best_first("tfidf"), "doc_id"], k)
 
 
 def term_search(
@@ -54,8 +50,11 @@ def term_search(
     k: int = 10,
     n_docs: int | None = None,
 ) -> DataFrame:
-    """As `search_index`, straight from the texts: one scan that counts the asked terms only."""
-    asked = queries.where(~F.col("term").isin(list(stop_words)))
+    """The best index rows for each row of ``queries`` by its ``term``, without a stored index.
+
+    One scan counts the asked terms only, and each is ranked once, however often it is asked.
+    """
+    asked = queries.where(F.size(index_terms("term", stop_words)) > 0)
     occurrences = docs.withColumn("term", F.explode(index_terms("text", ()))).drop("text")
     counts = (
         occurrences.join(asked, "term", "left_semi")
@@ -66,4 +65,4 @@ def term_search(
     totals = term_totals(hits.frame, corpus_size(docs, n_docs), plain_idf)
     common = find_hot_keys(hits.frame, ["term"], at_most=hits.rows)
     index = salted_join(hits.frame, totals, ["term"], common)
-    return search_index(index.select(*counts.columns, "idf", _tfidf()), queries, k)
+    return best_per_term(index.select(*counts.columns, "idf", _tfidf()), k).join(queries, "term")

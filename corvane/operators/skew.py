@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corvane import settings
+from corvane.workspace import Stored
 
 MAX_HOT_KEYS = 1_000
 MAX_SHARDS = 2_000
@@ -64,6 +65,25 @@ def salted_join(
     return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
+def join_evenly(
+    facts: Stored, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `salted_join` on whichever keys are hot in a stored table."""
+    hot = find_hot_keys(facts.frame, keys, at_most=facts.rows)
+    return salted_join(facts.frame, lookup, keys, hot, how)
+
+
+def co_partitioned(lookup: DataFrame, rows: int) -> DataFrame:
+    """Have a lookup of known size joined partition by partition, hashed if that fits in memory.
+
+    Left to itself, the planner may broadcast well-compressed facts to a lookup whose size it
+    cannot see, and then run the whole join in the lookup's few tasks.
+    """
+    spark = lookup.sparkSession
+    per_task = rows / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return lookup.hint("shuffle_hash" if per_task <= settings.broadcast_rows(spark) else "merge")
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal a few small files over all cores before costly per-row work.
 

@@ -15,6 +15,8 @@ from corvane.sources.lines import read_books
 from corvane.sources.tables import read_table, write_table
 from corvane.workspace import Stored
 
+RECOUNT = "SELECT entity, count(entity) AS n FROM {found} GROUP BY entity"
+
 
 def count_book_entities(spark: SparkSession, books: str) -> DataFrame:
     """List the entities of the books at a location, commonest first: (entity, n, rank).
@@ -23,8 +25,7 @@ def count_book_entities(spark: SparkSession, books: str) -> DataFrame:
     """
     found = entities.mentions(read_books(spark, books))
     counts = Stored(found.groupBy("entity").agg(F.count("*").alias("n")), "counts", sum=_checksum())
-    recount = spark.sql("SELECT entity, count(entity) AS n FROM {found} GROUP BY 1", found=found)
-    if recount.agg(_checksum()).first()[0] != counts["sum"]:
+    if spark.sql(RECOUNT, found=found).agg(_checksum()).first()[0] != counts["sum"]:
         raise RuntimeError("The DataFrame and SQL counts of the mentions differ")
     return _ranked(counts.frame)
 

@@ -71,7 +71,7 @@ def price_bars_quarantine(
 def ticker_trend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each ticker rises, with the majority and the entropy a tree starts from."""
     n_bars, n_rising = F.count("*"), F.sum("trend")
-    labelled = _bars(spark, data_dir).withColumn("trend", trend()).dropna(subset=list(PRICE_FEATURES))
+    labelled = _bars(spark, data_dir).withColumn("trend", trend()).dropna(subset="trend")
     return labelled.groupBy("ticker").agg(
         n_bars.alias("n_bars"),
         n_rising.alias("n_rising"),

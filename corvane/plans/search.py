@@ -102,7 +102,10 @@ def term_spot_lookup(
     """Look up the caller's own terms, without a query file, and show how each hit is scored."""
     asked = local_table(spark, sorted({(term.lower(),) for term in terms}), "term string")
     stop_words = read_stop_words(spark, data_dir)
-    hits = term_index.term_search(_corpus(spark, data_dir), asked, stop_words, k)
+    return _explained(term_index.term_search(_corpus(spark, data_dir), asked, stop_words, k))
+
+
+def _explained(hits: DataFrame) -> DataFrame:
     return _by_line(hits).select("rank", "term", "line_id", "tf", "idf", "tfidf")
 
 
@@ -124,8 +127,9 @@ def summary_token_strings(
     ``clean`` and ``join`` may be the caller's own: column functions, or plain Python functions
     wrapped in `corvane.functions.custom.column_function`.
     """
-    terms = text.index_terms(clean(F.col("text")), read_stop_words(spark, data_dir))
-    tokenised = _by_line(_corpus(spark, data_dir)).select("line_id", terms.alias("terms"))
+    cleaned = _by_line(_corpus(spark, data_dir)).withColumn("text", clean(F.col("text")))
+    terms = text.index_terms("text", read_stop_words(spark, data_dir))
+    tokenised = cleaned.select("line_id", terms.alias("terms"))
     return tokenised.select(
         "line_id",
         join(F.col("terms")).alias("tokens"),
@@ -158,8 +162,7 @@ def search_stored_index(
 ) -> DataFrame:
     """Look up terms in a stored TF-IDF index; the filter on them reaches the Parquet scan."""
     asked = spark.read.parquet(index).where(F.col("term").isin([term.lower() for term in terms]))
-    hits = top_k_per_group(asked, ["term"], [best_first("tfidf"), "line_id"], k)
-    return hits.select("rank", "term", "line_id", "tf", "idf", "tfidf")
+    return _explained(term_index.best_per_term(asked.withColumnRenamed("line_id", "doc_id"), k))
 
 
 def summary_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

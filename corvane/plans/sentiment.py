@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from corvane.operators.learning import metrics
 from corvane.operators.learning import text_classifier as classifier
 from corvane.operators.sampling import random_split
+from corvane.operators.skew import use_all_cores
 from corvane.plans.tweets import LABEL, labelled
 from corvane.sources.csv_files import read_csv_with_header, write_report
 from corvane.sources.tables import local_table, read_stop_words, read_table, write_table
@@ -54,7 +55,7 @@ def train_sentiment_model(
         stop_words = StopWordsRemover.loadDefaultStopWords("english")
     examples = _Examples(read_csv_with_header(spark, tweets), TEST_SHARE, seed)
     best = examples.fit_tuned(stop_words)
-    best.write().overwrite().save(model)
+    classifier.save(best, model)
     scored = classifier.predict(best, examples.test.drop("split", "fold"))
     predictions = write_table(scored, f"{output}/predictions")
     cells = metrics.confusion_cells(predictions, LABEL, "prediction")
@@ -67,7 +68,7 @@ def fit_on_all_labels(spark: SparkSession, data_dir: str) -> PipelineModel:
     """A classifier with the default setting, fitted on every labelled tweet of a data folder."""
     tweets = labelled(read_table(spark, data_dir, "tweets"))
     classes = metrics.class_names(tweets, LABEL)
-    return classifier.fit(tweets, LABEL, classes, read_stop_words(spark, data_dir))
+    return classifier.fit(use_all_cores(tweets), LABEL, classes, read_stop_words(spark, data_dir))
 
 
 def sentiment_grid_scores(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
@@ -101,7 +102,9 @@ def sentiment_saved_model_scoring(
     The job fails unless the loaded model scores these tweets exactly as the fitted one does.
     """
     fitted = fit_on_all_labels(spark, data_dir)
-    loaded = classifier.save_and_reload(fitted, model or new_folder(spark, "model"))
+    model = model or new_folder(spark, "model")
+    classifier.save(fitted, model)
+    loaded = PipelineModel.load(model)
     tweets = read_table(spark, data_dir, "tweets")
     unlabelled = tweets.where(F.col("text").isNotNull() & F.col(LABEL).isNull())
     before, after = (

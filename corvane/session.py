@@ -14,6 +14,8 @@ RECOMMENDED = {
     # Iterative jobs repeat the same stages, which can then share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds code to its session, and isolation makes every compilation look for some.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

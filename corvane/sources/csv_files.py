@@ -21,24 +21,20 @@ WRITE_OPTIONS = {
 _NULL_MARKER = f"null-{uuid.uuid4().hex}"
 
 
-def read_options(multi_line: bool = True, record_end: str = "\n") -> dict[str, str]:
+def read_options(header: bool, multi_line: bool = True) -> dict[str, object]:
     """Reader options for the dialect.
 
-    ``multi_line`` keeps quoted line breaks in their record; a file is then read by one task, so
-    large inputs should come as many files. Pass ``record_end="\\r\\n"`` for such files from Windows.
+    ``multi_line`` keeps quoted line breaks in their record. A file is then read by one task, so
+    large inputs should come as many files. Its records end as its header does, or else with LF;
+    where they end with CRLF, a quoted CRLF is read as LF.
     """
-    options = {"escape": '"', "nullValue": _NULL_MARKER}
-    if multi_line:
-        options |= {"multiLine": "true", "lineSep": record_end}
-    return options
+    options = {"escape": '"', "nullValue": _NULL_MARKER, "header": header, "multiLine": multi_line}
+    return options | {"lineSep": "\n"} if multi_line and not header else options
 
 
-def read_csv_with_header(
-    spark: SparkSession, location: str, multi_line: bool = True, record_end: str = "\n"
-) -> DataFrame:
-    """CSV files with the same header, all columns as strings."""
-    reader = spark.read.options(**read_options(multi_line, record_end))
-    return reader.csv(location, header=True)
+def read_csv_with_header(spark: SparkSession, location: str, multi_line: bool = True) -> DataFrame:
+    """CSV files with all columns as strings. A file whose header differs fails the job."""
+    return spark.read.csv(location, enforceSchema=False, **read_options(True, multi_line))
 
 
 def read_csv_by_position(
@@ -47,7 +43,7 @@ def read_csv_by_position(
     """Headerless CSV files, named and typed by position. Text that does not convert fails."""
     fields = StructType.fromDDL(schema).fields
     as_text = ", ".join(f"`{field.name}` string" for field in fields)
-    records = spark.read.options(**read_options(multi_line)).schema(as_text).csv(location)
+    records = spark.read.csv(location, as_text, **read_options(False, multi_line))
     return records.select(*[_convert(field.name, field.dataType.simpleString()) for field in fields])
 
 
@@ -67,8 +63,7 @@ def write_csv(frame: DataFrame, location: str, header: bool = True) -> None:
 def write_report(report: DataFrame, location: str) -> DataFrame:
     """Write a short report as one headed CSV file, replacing an earlier one, and read it back."""
     write_csv(report.coalesce(1).sortWithinPartitions(report.columns[0]), location)
-    reader = report.sparkSession.read.options(**read_options()).schema(report.schema)
-    return reader.csv(location, header=True)
+    return report.sparkSession.read.csv(location, report.schema, **read_options(header=True))
 
 
 def file_manifest(scan: DataFrame, *partitions: str, **measures: Column) -> DataFrame:

@@ -13,10 +13,10 @@ def stream_price_files(
     spark: SparkSession, location: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Watch a folder of headed price files; None takes all waiting files in one batch."""
-    reader = spark.readStream.schema(PRICE_FIELDS).options(**read_options())
+    reader = spark.readStream.schema(PRICE_FIELDS).options(**read_options(header=True))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(location, header=True)
+    return reader.csv(location)
 
 
 def labelled_bar_sink(bars: DataFrame, location: str) -> DataStreamWriter:

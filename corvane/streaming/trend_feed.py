@@ -56,8 +56,9 @@ def trend_sink_manifest(
     target = target or Target.fresh(spark)
     bars = _with_trend(stream_table(spark, data_dir, "price_bars").drop("arrival_id"))
     run_stream(labelled_bar_sink(bars, target.output).partitionBy("delivery_no"), target)
-    reader = spark.read.schema(f"{LABELLED_FIELDS}, delivery_no int").options(**read_options())
-    files = file_manifest(reader.csv(target.output), "delivery_no", n_rising=_n_rising())
+    schema = f"{LABELLED_FIELDS}, delivery_no int"
+    written = spark.read.csv(target.output, schema, **read_options(header=False))
+    files = file_manifest(written, "delivery_no", n_rising=_n_rising())
     return write_table(files, manifest).groupBy("delivery_no").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_rising").alias("n_rising"),

@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvane.operators.learning.text_classifier import predict
+from corvane.operators.learning.text_classifier import predict, save
 from corvane.plans.sentiment import fit_on_all_labels
 from corvane.plans.tweets import LABEL, with_text
 from corvane.sources.tables import stream_table
@@ -19,7 +19,7 @@ def stream_sentiment_scoring(
     target = target or Target.fresh(spark)
 
     def fit(location: str) -> None:
-        fit_on_all_labels(spark, data_dir).write().overwrite().save(location)
+        save(fit_on_all_labels(spark, data_dir), location)
 
     loaded = PipelineModel.load(model or prepare_once(spark, target, "model", fit))
     scored = predict(loaded, with_text(stream_table(spark, data_dir, "tweets")))

@@ -10,6 +10,8 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -41,10 +43,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def release_all(spark: SparkSession) -> None:
-    """Delete the folders that this process made. Results that still read them become invalid."""
-    for folder in list(_made_here):
-        _release(spark, folder)
+@contextmanager
+def cleaned_up(spark: SparkSession) -> Iterator[None]:
+    """Delete the folders that this process makes during a block, when the block ends.
+
+    Results read those folders lazily, so they must be used or saved inside the block.
+    """
+    earlier = set(_made_here)
+    try:
+        yield
+    finally:
+        for folder in _made_here - earlier:
+            _release(spark, folder)
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:

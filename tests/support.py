@@ -4,11 +4,13 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from corvane.plans.prices_sql import BARS_WITH_TREND
 from corvane.sources.tables import SCHEMAS, table_path
 
 
@@ -22,6 +24,29 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(query))
 
 
+class Bar(NamedTuple):
+    arrival_id: int
+    delivery_no: int
+    ticker: str | None
+    bar_date: str | None
+    open_price: float
+    close_price: float
+    trend: int
+
+    @property
+    def point(self) -> tuple[float, float, int]:
+        return self.open_price, self.close_price, self.trend
+
+
+def usable_bars(data_dir: str, condition: str = "true") -> list[Bar]:
+    """The bars with finite prices, in order of arrival."""
+    query = f"""
+        SELECT {", ".join(Bar._fields)} FROM ({BARS_WITH_TREND})
+        WHERE isfinite(open_price) AND isfinite(close_price) AND {condition} ORDER BY arrival_id
+    """
+    return [Bar(**bar) for bar in run_sql(query, data_dir).to_pylist()]
+
+
 def rows_of(table: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """The rows in a canonical order: by their exact values first, then by their floats."""
     if isinstance(table, DataFrame):
