@@ -51,7 +51,7 @@ def _mentions_with_lines() -> Column:
 
     def on_line(line: Column, index: Column) -> Column:
         line_no = F.col("line_nos")[index].alias("line_no")
-        return F.transform(entities_in(line), lambda found: F.struct(line_no, found.alias("entity")))
+        return F.transform(entities_in(line), lambda name: F.struct(line_no, name.alias("entity")))
 
     outline = F.array_join(F.transform(matches("text", _MENTION_OR_LINE_END), unwrapped), "")
     return F.flatten(F.transform(F.split(outline, "\n"), on_line))

@@ -66,7 +66,7 @@ def _phrases(book_passages: DataFrame, name_start: str, max_parts: int) -> DataF
 
     def prefixes(parts: Column) -> Column:
         complete = F.slice(parts, 1, F.size(parts) - 1)
-        return F.transform(complete, lambda _, index: F.array_join(F.slice(parts, 1, index + 1), ""))
+        return F.transform(complete, lambda _, last: F.array_join(F.slice(parts, 1, last + 1), ""))
 
     starts = book_passages.select(
         "book_id",

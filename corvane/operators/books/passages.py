@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corvane import settings
 from corvane.operators.ordering import running_totals
+from corvane.operators.skew import broadcast_if_few
 from corvane.workspace import Stored
 
 GAP = r"[ \n]"
@@ -108,5 +109,7 @@ def _cut_blocks(book_blocks: DataFrame, cuts: tuple[str, ...]) -> DataFrame:
 def with_offset(table: Stored, order: str, count: str) -> DataFrame:
     """Add ``<count>_before``, the sum over the book's earlier rows; only the counts are sorted."""
     key = ["book_id", order]
-    sums = running_totals(table.frame.select(*key, count), ["book_id"], [order], [count], table.rows)
-    return table.frame.join(sums.select(*key, f"{count}_before"), key)
+    counts = table.frame.select(*key, count)
+    sums = running_totals(counts, ["book_id"], [order], [count], at_most=table.rows)
+    offsets = sums.select(*key, f"{count}_before")
+    return table.frame.join(broadcast_if_few(offsets, table.rows), key)

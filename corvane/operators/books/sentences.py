@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from corvane.functions.text import matches
 from corvane.operators.books.passages import SENTENCE_END, blocks
 from corvane.operators.ordering import running_totals
+from corvane.operators.skew import broadcast_if_few
 from corvane.workspace import Stored
 
 # A run of letters, marks and numbers, or one punctuation or symbol character.
@@ -28,7 +29,8 @@ def sentence_tokens(lines: DataFrame) -> DataFrame:
         F.regexp_count(F.element_at(sentences, -1), F.lit(TOKEN)).alias("open_tokens"),
     )
     table = Stored(counted, "blocks")
-    parts = table.frame.join(_block_starts(table), ["book_id", "block"]).select(
+    starts = broadcast_if_few(_block_starts(table), table.rows)
+    parts = table.frame.join(starts, ["book_id", "block"]).select(
         "book_id", "first_sentence", "first_pos", F.posexplode(sentences).alias("part", "sentence")
     )
     tokens = parts.select("*", F.posexplode(matches("sentence", TOKEN)).alias("index", "token"))
@@ -43,7 +45,8 @@ def sentence_tokens(lines: DataFrame) -> DataFrame:
 
 def _block_starts(table: Stored) -> DataFrame:
     """The sentence number and the token position at which each block starts."""
-    numbered = running_totals(table.frame.drop("text"), ["book_id"], ["block"], ["ends"], table.rows)
+    counts = table.frame.drop("text")
+    numbered = running_totals(counts, ["book_id"], ["block"], ["ends"], at_most=table.rows)
     # A block enters one sentence, and leaves its open tokens in the same or a later one.
     marks = numbered.selectExpr(
         "book_id",

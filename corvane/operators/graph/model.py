@@ -70,8 +70,8 @@ def edge_ends(rows: DataFrame) -> DataFrame:
 
 def vertex_names(rows: DataFrame) -> DataFrame:
     """(id, name, n_names): each vertex's smallest name, and how many different ones it has."""
-    spellings = edge_ends(rows).select("id", "name").distinct()
-    return spellings.groupBy("id").agg(F.min("name").alias("name"), F.count("name").alias("n_names"))
+    spellings = edge_ends(rows).select("id", "name").distinct().groupBy("id")
+    return spellings.agg(F.min("name").alias("name"), F.count("name").alias("n_names"))
 
 
 def degrees(rows: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def degrees(rows: DataFrame) -> DataFrame:
 
 
 def at_end(edges: DataFrame, end: str, values: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Give each edge the columns of its vertex at ``end`` ('src' or 'dst') as ``<end>_<column>``."""
+    """Give each edge the columns of its 'src' or 'dst' vertex, as ``<end>_<column>``."""
     names = [end if column == "id" else f"{end}_{column}" for column in values.columns]
     return salted_join(edges, values.toDF(*names), [end], hubs)
 

@@ -1,4 +1,4 @@
-"""Class distributions and prediction quality, all from counts that are summed in each task first."""
+"""Class distributions and prediction quality, from counts that each task sums first."""
 
 from collections.abc import Sequence
 
@@ -63,7 +63,7 @@ def confusion_cells(
     frame: DataFrame, actual: str, predicted: str, groups: Sequence[str] = ()
 ) -> DataFrame:
     """(actual, predicted, n) per group, for the pairs that occur. Rows with a null are left out."""
-    pairs = frame.select(*groups, F.col(actual).alias("actual"), F.col(predicted).alias("predicted"))
+    pairs = frame.select(*groups, actual, predicted).toDF(*groups, "actual", "predicted")
     judged = pairs.dropna(subset=["actual", "predicted"])
     return judged.groupBy(*pairs.columns).agg(F.count("*").alias("n"))
 
@@ -81,12 +81,12 @@ def wide_matrix(cells: DataFrame, classes: Sequence[str], other: str | None = No
 
     A class that is only ever predicted gets a row of zeros.
     """
-    predicted = F.col("predicted")
+    predicted, n = F.col("predicted"), F.col("n")
     columns = {name: predicted == name for name in classes}
     if other:
         columns[other] = ~predicted.isin(list(classes))
     rows = cells.selectExpr("predicted", "stack(2, actual, n, predicted, 0L) AS (actual, n)")
-    sums = [F.sum(F.when(hit, F.col("n")).otherwise(0)).alias(name) for name, hit in columns.items()]
+    sums = [F.sum(F.when(hit, n).otherwise(0)).alias(name) for name, hit in columns.items()]
     return rows.groupBy("actual").agg(*sums) if sums else rows.select("actual").distinct()
 
 

@@ -95,5 +95,5 @@ def _window_sums(groups: Sequence[str], order: Order, values: Sequence[str]) ->
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """The row with the greatest ``version`` of each key, reduced in each task before the shuffle."""
+    """Each key's row with the greatest ``version``, reduced in each task before the shuffle."""
     return top_k_per_group(frame, keys, [F.desc(version)], 1).drop("rank")

@@ -67,4 +67,5 @@ class CosineIndex:
 
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """The ``k`` best of `scores` per query, with ``rank``. Ties go to the lower ``doc_id``."""
-        return top_k_per_group(self.scores(queries), ["query_id"], [best_first("score"), "doc_id"], k)
+        order = [best_first("score"), "doc_id"]
+        return top_k_per_group(self.scores(queries), ["query_id"], order, k)

@@ -73,6 +73,11 @@ def join_evenly(
     return salted_join(facts.frame, lookup, keys, hot, how)
 
 
+def broadcast_if_few(lookup: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a lookup of a few numbers per row if its known row count is within the limit."""
+    return F.broadcast(lookup) if rows <= settings.broadcast_rows(lookup.sparkSession) else lookup
+
+
 def co_partitioned(lookup: DataFrame, rows: int) -> DataFrame:
     """Have a lookup of known size joined partition by partition, hashed if that fits in memory.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from corvane import settings
 from corvane.operators.ordering import running_totals
-from corvane.operators.trees.large_nodes import split_large_nodes
+from corvane.operators.trees.large_nodes import TreeTops
 from corvane.operators.trees.points import NO_SPLIT, Rules, grow_subtrees
 from corvane.sources.tables import local_table
 from corvane.workspace import Stored
@@ -126,7 +126,8 @@ def _weighted_points(
     class_no = _checked(F.col(label), is_class, f"{label} must lie between 0 and {n_classes - 1}")
     slot = class_no if held_out is None else class_no + F.when(held_out, n_classes).otherwise(0)
     slots = range(n_classes if held_out is None else 2 * n_classes)
-    rows = examples.where(tree.isNotNull()).select(tree.alias("tree"), *coordinates, slot.alias("slot"))
+    grouped = examples.where(tree.isNotNull())
+    rows = grouped.select(tree.alias("tree"), *coordinates, slot.alias("slot"))
     counts = [F.count_if(F.col("slot") == no).alias(f"count{no}") for no in slots]
     return Stored(rows.groupBy(*rows.columns[:-1]).agg(*counts), "points")
 
@@ -140,13 +141,12 @@ def _grow(points: Stored, rules: Rules) -> DataFrame:
     task_points = min(settings.task_rows(spark), max(MIN_SHARED_POINTS, points.rows // 2))
     tasks = max(math.ceil(points.rows / task_points), spark.sparkContext.defaultParallelism)
     at_roots = points.frame.select(F.lit("").alias("path"), "*")
-    large = {}
-    if points.rows > task_points:
-        large = dict(points.frame.groupBy("tree").count().where(F.col("count") > task_points).collect())
+    sizes = points.frame.groupBy("tree").count().where(F.col("count") > task_points)
+    large = dict(sizes.collect()) if points.rows > task_points else {}
     if not large:
         return _finish_subtrees(at_roots, rules, tasks)
     is_large = F.col("tree").isin(list(large))
-    tops, handed_down = split_large_nodes(points.frame.where(is_large), large, rules, task_points)
+    tops, handed_down = TreeTops(points.frame.where(is_large), large, rules, task_points).grow()
     remaining = reduce(DataFrame.unionByName, handed_down, at_roots.where(~is_large))
     return _finish_subtrees(remaining, rules, tasks).unionByName(local_table(spark, tops, _GROWN))
 

@@ -1,303 +1,95 @@
-"""Exact splits for nodes with too many points for one task.
-
-As in SPRINT (Shafer et al., 1996), the points are sorted once per feature and cut into blocks,
-and are not shuffled again. A node is a box in feature space. One scan counts each box's points
-per block; that tells every block what lies before it, so a second scan can try every threshold.
+"""Splitting the tops of large trees until every open node fits a task.
 
 Deep trees mostly peel thin slices off the ends of a large node, which would cost two scans per
-level. So a task first guesses the next levels from the points at the node's ends, and the same
-two scans search all guessed boxes too. A wrong guess is never used: it only costs time.
+level. So the next levels are first guessed from the points at the node's ends, and the same two
+scans search all guessed boxes too. A wrong guess is never used: it only costs time.
 """
 
-import io
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections import deque
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from corvane import settings
-from corvane.functions.information import GAIN_TOLERANCE
-from corvane.operators.trees.points import NO_SPLIT, Rules, follow_point, split_gains
-from corvane.workspace import Stored
+from corvane.operators.trees.points import NO_SPLIT, Rules
+from corvane.operators.trees.sorted_blocks import Box, Outcome, SortedBlocks
 
 # The slices of a node with more task loads than this are too thick to be guessed from its ends.
 MAX_GUESSED_LOADS = 64
 
 
-@dataclass(frozen=True)
-class Box:
-    """A node: the points of one tree with ``low < x <= high`` in every feature."""
-
-    tree: str
-    path: str
-    low: tuple[float, ...]
-    high: tuple[float, ...]
-
-    def child(self, feature: int, threshold: float, right: bool) -> "Box":
-        bounds = list(self.low if right else self.high)
-        bounds[feature] = threshold
-        moved = {"low" if right else "high": tuple(bounds)}
-        return replace(self, path=self.path + "01"[right], **moved)
+class _Waiting(NamedTuple):
+    box: Box
+    n_points: int
+    most_blocks: int
 
 
-class Share(NamedTuple):
-    """A block's points within one box, in the order of the block's feature.
+class TreeTops:
+    """The nodes with over ``task_points`` points, and their children.
 
-    The last row of ``counts`` is all ones, so sums of counts also count distinct points.
+    A level has no more such nodes than the input has task loads. Only their counts per block are
+    collected, and no more of those at a time than the broadcast limit allows.
     """
 
-    box_no: int
-    block: int
-    feature: int
-    x: np.ndarray
-    counts: np.ndarray
-
-
-class Position(NamedTuple):
-    """Where a share lies in its box: the counts before it and in all, and the value after it."""
-
-    before: np.ndarray
-    whole: np.ndarray
-    next_value: float
-
-
-class Outcome(NamedTuple):
-    """A box's counts, the number of its shares, and its best split if it has one."""
-
-    counts: np.ndarray
-    shares: int
-    split: Row | None
-
-
-class SortedBlocks:
-    """The points (tree, features..., counts...) of the large trees, sorted by each feature."""
-
-    def __init__(self, points: DataFrame, n_points: int, rules: Rules, task_points: int) -> None:
-        self._rules, self._task_points, self._schema = rules, task_points, points.schema
-        self._spark = points.sparkSession
-        features = points.columns[1 : 1 + rules.n_features]
-        count_names = points.columns[1 + rules.n_features :]
-
-        def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            frames = list(frames)
-            runs = pd.concat(frames).assign(one=1).groupby(["tree", "feature"]) if frames else []
-            for (tree, feature), run in runs:
-                packed = _pack(run[features].to_numpy().T, run[[*count_names, "one"]].to_numpy().T)
-                yield pd.DataFrame([(run["block"].iloc[0], tree, feature, packed)])
-
-        ranges = max(
-            math.ceil(n_points * rules.n_features / task_points),
-            self._spark.sparkContext.defaultParallelism,
-        )
-        order = ["tree", "feature", "value", *features]
-        lists = points.select("*", F.posexplode(F.array(*features)).alias("feature", "value"))
-        ranged = lists.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
-        blocks = ranged.withColumn("block", F.monotonically_increasing_id()).mapInPandas(
-            pack, "block long, tree string, feature int, points binary"
-        )
-        self._blocks = Stored(blocks, "blocks").frame
-
-    def search(self, boxes: Sequence[Box]) -> dict[Box, Outcome]:
-        """The exact best split of every box that holds points."""
-        positions = self._locate(boxes)
-        n_classes = self._rules.n_classes
-
-        def contenders(share: Share) -> list[tuple]:
-            before, whole, next_value = positions[share.box_no, share.block]
-            values = share.x[share.feature]
-            cuts = np.flatnonzero(values != np.append(values[1:], next_value))
-            left = share.counts.cumsum(axis=1).take(cuts, axis=1) + before[:, None]
-            gains = split_gains(left[:n_classes], whole[:n_classes, None])
-            # Whatever the other blocks offer, the winner beats all lower values of its own block.
-            records = np.maximum.accumulate(np.append(-np.inf, gains))
-            best = np.flatnonzero((gains > records[:-1]) & (gains >= records[-1] - GAIN_TOLERANCE))
-            return [(share.box_no, share.feature, values[cuts[i]], gains[i], left[:, i]) for i in best]
-
-        offers = defaultdict(list)
-        schema = "box_no int, feature int, threshold double, gain double, left array<long>"
-        for offer in self._scan(boxes, contenders, schema).collect():
-            offers[offer.box_no].append(offer)
-        shares = defaultdict(list)
-        for (box_no, _), position in positions.items():
-            shares[box_no].append(position)
-        return {
-            boxes[no]: Outcome(found[0].whole, len(found), _winner(offers[no]))
-            for no, found in shares.items()
-        }
-
-    def guess(self, boxes: Sequence[Box], steps: int) -> list[Box]:
-        """The likely descendants of each box, if its splits only peel points off its ends."""
-        positions, rules = self._locate(boxes), self._rules
-        reach = max(1, self._task_points // (2 * rules.n_features))
-
-        def ends(share: Share) -> list[tuple]:
-            before, whole, _ = positions[share.box_no, share.block]
-            rank = before[-1] + np.arange(share.x.shape[1])
-            near = (rank < reach) | (rank >= whole[-1] - reach)
-            if not near.any():
-                return []
-            return [(share.box_no, whole, _pack(share.x[:, near], share.counts[:, near]))]
-
-        def peel(parts: pd.DataFrame) -> pd.DataFrame:
-            box_no, whole, _ = parts.iloc[0]
-            x, counts = map(np.hstack, zip(*map(_unpack, parts["points"])))
-            once = ~pd.DataFrame(x.T).duplicated().to_numpy()
-            x, counts = x[:, once], counts[:, once]
-            # All points between the ends stand in as one, whose way down is the guess.
-            x = np.column_stack([np.median(x, axis=1), x])
-            classes = np.column_stack([whole - counts.sum(axis=1), counts])[: rules.n_classes]
-            levels = min(steps, rules.max_depth - len(boxes[box_no].path) - 1)
-            way = follow_point(np.ascontiguousarray(x), np.ascontiguousarray(classes), 0, levels)
-            return pd.DataFrame([(box_no, step, *split) for step, split in enumerate(way)])
-
-        parts = self._scan(boxes, ends, "box_no int, whole array<long>, points binary")
-        ways = parts.groupBy("box_no").applyInPandas(
-            peel, "box_no int, step int, feature int, threshold double, right boolean"
+    def __init__(
+        self, points: DataFrame, sizes: dict[str, int], rules: Rules, task_points: int
+    ) -> None:
+        self._rules, self._task_points = rules, task_points
+        self._budget = settings.broadcast_rows(points.sparkSession)
+        self._blocks = SortedBlocks(points, sum(sizes.values()), rules, task_points)
+        self._waiting = deque(
+            _Waiting(Box.root(tree, rules.n_features), size, self._blocks.n_blocks)
+            for tree, size in sizes.items()
         )
-        guessed = []
-        for box_no, step, *split in sorted(ways.collect()):
-            guessed.append((guessed[-1] if step else boxes[box_no]).child(*split))
-        return guessed
-
-    def points(self, boxes: Sequence[Box]) -> DataFrame:
-        """The points of some boxes as rows again, each with its box's ``path`` in front."""
-
-        def rows(share: Share) -> pd.DataFrame:
-            box = boxes[share.box_no]
-            return pd.DataFrame(dict(enumerate([box.path, box.tree, *share.x, *share.counts[:-1]])))
-
-        return self._scan(boxes, rows, f"path string, {self._schema.toDDL()}", only_feature=0)
-
-    def _locate(self, boxes: Sequence[Box]) -> dict[tuple[int, int], Position]:
-        def summary(share: Share) -> list[tuple]:
-            lowest = share.x[share.feature, 0]
-            return [(share.box_no, share.feature, share.block, lowest, share.counts.sum(axis=1))]
-
-        lists = defaultdict(list)
-        schema = "box_no int, feature int, block long, lowest double, counts array<long>"
-        for box_no, feature, *share in sorted(self._scan(boxes, summary, schema).collect()):
-            lists[box_no, feature].append(share)
-        positions = {}
-        for (box_no, _), shares in lists.items():
-            blocks, lowest, counts = zip(*shares)
-            running = np.cumsum(counts, axis=0)
-            for block, before, next_value in zip(blocks, running - counts, [*lowest[1:], np.inf]):
-                positions[box_no, block] = Position(before, running[-1], next_value)
-        return positions
-
-    def _scan(
-        self,
-        boxes: Sequence[Box],
-        visit: Callable[[Share], list[tuple] | pd.DataFrame],
-        schema: str,
-        only_feature: int | None = None,
-    ) -> DataFrame:
-        """The rows that ``visit`` returns for every non-empty share, without any shuffle."""
-        trees = np.array([box.tree for box in boxes], dtype=object)
-        lows, highs = np.array([box.low for box in boxes]), np.array([box.high for box in boxes])
-
-        def shares(block: int, tree: str, feature: int, packed: bytes) -> Iterator[Share]:
-            x, counts = _unpack(packed)
-            starts = x[feature].searchsorted(lows[:, feature], side="right")
-            stops = x[feature].searchsorted(highs[:, feature], side="right")
-            for no in np.flatnonzero((starts < stops) & (trees == tree)):
-                span = x[:, starts[no] : stops[no]]
-                inside = ((lows[no, :, None] < span) & (span <= highs[no, :, None])).all(axis=0)
-                if inside.any():
-                    held = starts[no] + np.flatnonzero(inside)
-                    yield Share(no, block, feature, x.take(held, axis=1), counts.take(held, axis=1))
-
-        def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                for block in frame.itertuples(index=False):
-                    found = [pd.DataFrame(rows) for rows in map(visit, shares(*block)) if len(rows)]
-                    if found:
-                        yield pd.concat(found)
-
-        blocks = self._blocks
-        if only_feature is not None:
-            blocks = blocks.where(F.col("feature") == only_feature)
-        return blocks.mapInPandas(scan, schema)
-
-
-def _pack(x: np.ndarray, counts: np.ndarray) -> bytes:
-    buffer = io.BytesIO()
-    np.save(buffer, np.ascontiguousarray(x))
-    np.save(buffer, np.ascontiguousarray(counts, dtype=np.min_scalar_type(counts.max())))
-    return buffer.getvalue()
-
-
-def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    buffer = io.BytesIO(packed)
-    return np.load(buffer), np.load(buffer).astype("int64")
-
-
-def _winner(offers: Sequence[Row]) -> Row | None:
-    bar = max((offer.gain for offer in offers), default=0.0) - GAIN_TOLERANCE
-    tied = [offer for offer in offers if offer.gain >= bar]
-    return min(tied, key=lambda offer: (offer.feature, offer.threshold), default=None)
-
-
-def split_large_nodes(
-    points: DataFrame, sizes: dict[str, int], rules: Rules, task_points: int
-) -> tuple[list[tuple], list[DataFrame]]:
-    """Split the trees in ``sizes`` until every open node has at most ``task_points`` points.
-
-    Returns the finished nodes as (tree, path, feature, threshold, counts), and the points of the
-    open ones. A level has no more large nodes than the input has task loads.
-    """
-    blocks = SortedBlocks(points, sum(sizes.values()), rules, task_points)
-    budget = settings.broadcast_rows(points.sparkSession)
-    everywhere = (-math.inf,) * rules.n_features, (math.inf,) * rules.n_features
-    # Each large node, with the number of its points and a bound on the number of its shares.
-    waiting = {
-        Box(tree, "", *everywhere): (size, rules.n_features * math.ceil(size / task_points))
-        for tree, size in sizes.items()
-    }
-    finished, small = [], []
-    while waiting:
-        batch, shares = _take(waiting, budget)
-        peeling = [box for box in batch if waiting.pop(box)[0] <= MAX_GUESSED_LOADS * task_points]
-        steps = budget // shares - 1
-        outcomes = blocks.search(batch + (blocks.guess(peeling, steps) if peeling and steps > 0 else []))
-        while batch:
-            box = batch.pop()
-            counts, shares, split = outcomes[box]
-            if not (split and rules.may_split(counts, len(box.path))):
-                finished.append(_node(box, counts))
-                continue
-            finished.append(_node(box, counts, split.feature, split.threshold))
-            for right, part in ((False, np.array(split.left)), (True, counts - split.left)):
-                child = box.child(split.feature, split.threshold, right)
-                if not rules.may_split(part, len(child.path)):
-                    finished.append(_node(child, part))
-                elif child in outcomes:
-                    batch.append(child)
-                elif part[-1] <= task_points:
-                    small.append(child)
-                else:
-                    waiting[child] = (part[-1], shares)
-    return finished, [blocks.points(small[i : i + budget]) for i in range(0, len(small), budget)]
-
-
-def _take(waiting: dict[Box, tuple[int, int]], budget: int) -> tuple[list[Box], int]:
-    """As many boxes, and at least one, as keep the collected share summaries within the budget."""
-    batch, total = [], 0
-    for box, (_, shares) in waiting.items():
-        if batch and total + shares > budget:
-            break
-        batch.append(box)
-        total += shares
-    return batch, total
-
-
-def _node(
-    box: Box, counts: Iterable[int], feature: int = NO_SPLIT, threshold: float = 0.0
-) -> tuple:
-    return box.tree, box.path, feature, threshold, [int(count) for count in counts][:-1]
+        self._finished: list[tuple] = []
+        self._small: list[Box] = []
+
+    def grow(self) -> tuple[list[tuple], list[DataFrame]]:
+        """The finished nodes (tree, path, feature, threshold, counts), and the others' points."""
+        while self._waiting:
+            batch, spare_levels = self._next_batch()
+            reach = MAX_GUESSED_LOADS * self._task_points if spare_levels > 0 else 0
+            peeling = [node.box for node in batch if node.n_points <= reach]
+            boxes = [node.box for node in batch]
+            guessed = self._blocks.guess(peeling, spare_levels) if peeling else []
+            outcomes = self._blocks.search(boxes + guessed)
+            while boxes:
+                boxes += self._split(boxes.pop(), outcomes)
+        starts = range(0, len(self._small), self._budget)
+        handed_down = [self._blocks.points(self._small[at : at + self._budget]) for at in starts]
+        return self._finished, handed_down
+
+    def _next_batch(self) -> tuple[list[_Waiting], int]:
+        """At least one waiting node, and how many guessed levels the budget leaves room for."""
+        batch = [self._waiting.popleft()]
+        load = batch[0].most_blocks
+        while self._waiting and load + self._waiting[0].most_blocks <= self._budget:
+            batch.append(self._waiting.popleft())
+            load += batch[-1].most_blocks
+        return batch, self._budget // load - 1
+
+    def _split(self, box: Box, outcomes: dict[Box, Outcome]) -> list[Box]:
+        """Record a searched node and sort out its children. Returns those guessed rightly."""
+        counts, n_blocks, split = outcomes[box]
+        if not (split and self._rules.may_split(counts, len(box.path))):
+            self._record(box, counts)
+            return []
+        self._record(box, counts, split.feature, split.threshold)
+        searched = []
+        for right, part in ((False, np.array(split.left)), (True, counts - split.left)):
+            child, n_points = box.child(split.feature, split.threshold, right), part[-1]
+            if not self._rules.may_split(part, len(child.path)):
+                self._record(child, part)
+            elif child in outcomes:
+                searched.append(child)
+            elif n_points <= self._task_points:
+                self._small.append(child)
+            else:
+                self._waiting.append(_Waiting(child, n_points, n_blocks))
+        return searched
+
+    def _record(
+        self, box: Box, counts: np.ndarray, feature: int = NO_SPLIT, threshold: float = 0.0
+    ) -> None:
+        self._finished.append((box.tree, box.path, feature, threshold, counts[:-1].tolist()))

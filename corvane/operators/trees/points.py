@@ -36,8 +36,11 @@ def split_gains(left: np.ndarray, whole: np.ndarray) -> np.ndarray:
 
 
 def _entropy_mass(counts: np.ndarray) -> np.ndarray:
-    size = counts.sum(axis=0)
-    return size * np.log2(np.maximum(size, 1)) - (counts * np.log2(np.maximum(counts, 1))).sum(axis=0)
+    return _n_log_n(counts.sum(axis=0)) - _n_log_n(counts).sum(axis=0)
+
+
+def _n_log_n(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log2(np.maximum(counts, 1))
 
 
 def best_splits(
@@ -59,7 +62,8 @@ def best_splits(
         running = classes.take(order, axis=1).cumsum(axis=1)
         whole = np.diff(running[:, ends - 1], prepend=0)
         left = running.take(cuts, axis=1) - (running[:, ends - 1] - whole).repeat(widths, axis=1)
-        scans.append((split_gains(left, whole.repeat(widths, axis=1)), ordered[cuts], firsts, widths))
+        gains = split_gains(left, whole.repeat(widths, axis=1))
+        scans.append((gains, ordered[cuts], firsts, widths))
 
     best = np.max([np.maximum.reduceat(gains, firsts) for gains, _, firsts, _ in scans], axis=0)
     bar = np.where(np.isfinite(best), best - GAIN_TOLERANCE, np.inf)

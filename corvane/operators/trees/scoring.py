@@ -29,18 +29,19 @@ class TreeScorer:
         limit = settings.broadcast_rows(nodes.sparkSession)
         top = self._nodes.where(F.col("node_id") < limit).fillna(-1).toArrow().sort_by("node_id")
         columns = {name: top[name].to_numpy() for name in top.column_names}
-        self._is_empty = not top.num_rows
+        self.is_empty = not top.num_rows
         self._is_whole = columns["left_id"].max(initial=-1) + 1 < top.num_rows
         self._top = nodes.sparkSession.sparkContext.broadcast(columns)
 
     def predict(self, frame: DataFrame) -> DataFrame:
-        """Add ``prediction`` and ``leaf_depth``; null if a feature is not finite or no tree exists."""
-        if self._is_empty:
+        """Add ``prediction`` and ``leaf_depth``; null for non-finite features or an empty tree."""
+        if self.is_empty:
             return frame.selectExpr("*", "int(NULL) AS prediction", "int(NULL) AS leaf_depth")
         placed = frame.withColumn("_at", self._descend())
         if not self._is_whole:
             placed = self._walk_on(Stored(placed, "walk"))
-        return placed.select(*frame.columns, "_at.prediction", F.col("_at.depth").alias("leaf_depth"))
+        leaf_depth = F.col("_at.depth").alias("leaf_depth")
+        return placed.select(*frame.columns, "_at.prediction", leaf_depth)
 
     def _descend(self) -> Column:
         """The leaf that a row reaches, or else the ``node_id`` at which it leaves the top."""
@@ -56,7 +57,8 @@ class TreeScorer:
             moving = np.flatnonzero(is_finite)
             while len(moving := moving[top["feature"][node[moving]] >= 0]):
                 at = node[moving]
-                node[moving] = top["left_id"][at] + (x[top["feature"][at], moving] > top["threshold"][at])
+                goes_right = x[top["feature"][at], moving] > top["threshold"][at]
+                node[moving] = top["left_id"][at] + goes_right
                 moving = moving[node[moving] < size]
             no_leaf = ~is_finite | (node >= size)
             fields = {"node_id": pa.array(node, mask=node < size)}

@@ -41,7 +41,7 @@ def threshold_gains(
 def best_split(
     examples: DataFrame, features: Sequence[str], label: str, n_classes: int = 2
 ) -> DataFrame:
-    """The row of `threshold_gains` on which a tree would split; none if no value divides the rows."""
+    """The row of `threshold_gains` on which a tree would split, if any value divides the rows."""
     gains = threshold_gains(examples, features, label, n_classes).where(F.col("n_right") > 0)
     candidates = Stored(gains, "gains", best=F.coalesce(F.max("gain"), F.lit(0.0)))
     tied = candidates.frame.where(F.col("gain") >= candidates["best"] - GAIN_TOLERANCE)

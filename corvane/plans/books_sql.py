@@ -14,7 +14,8 @@ mentions AS (SELECT book_id, unnest(regexp_extract_all(text, {_MENTION})) AS ent
 _SENTENCES = rf"""{_TEXTS},
 split AS (
     SELECT book_id,
-           string_split(regexp_replace(text, '([.!?])[\s\v]', '\1' || chr(10), 'g'), chr(10)) AS parts
+           string_split(regexp_replace(text, '([.!?])[\s\v]', '\1' || chr(10), 'g'), chr(10))
+               AS parts
     FROM texts
 ),
 sentences AS (

@@ -92,13 +92,17 @@ def bar_holdout_split(
 def trend_split_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the information gain of every possible threshold on the open and the close."""
     gains = threshold_gains(usable_bars(_bars(spark, data_dir)), PRICE_FEATURES, "trend")
-    return gains.drop("left_counts", "right_counts").withColumn("gain", F.round("gain", GAIN_DECIMALS))
+    return _reported(gains).drop("left_counts", "right_counts")
+
+
+def _reported(gains: DataFrame) -> DataFrame:
+    return gains.withColumn("gain", F.round("gain", GAIN_DECIMALS))
 
 
 def trend_best_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the one price threshold that best separates rising bars, and describe its two sides."""
     best = best_split(usable_bars(_bars(spark, data_dir)), PRICE_FEATURES, "trend")
-    sides = best.withColumn("gain", F.round("gain", GAIN_DECIMALS)).selectExpr(
+    sides = _reported(best).selectExpr(
         "*",
         """stack(2, 'left', n_left, left_counts[1], 'right', n_right, right_counts[1])
            AS (side, n_bars, n_rising)""",

@@ -15,7 +15,8 @@ SELECT arrival_id, ticker, bar_date, open_price, close_price, trend FROM ({BARS_
 REJECTED_BARS = """
 SELECT arrival_id, ticker, bar_date,
        CASE WHEN open_price IS NULL OR close_price IS NULL THEN 'missing_price'
-            WHEN NOT (isfinite(open_price) AND isfinite(close_price)) THEN 'not_finite' END AS reason
+            WHEN NOT (isfinite(open_price) AND isfinite(close_price)) THEN 'not_finite'
+       END AS reason
 FROM price_bars WHERE reason IS NOT NULL
 """
 

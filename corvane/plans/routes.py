@@ -44,9 +44,14 @@ def named_route_ends(segments: DataFrame) -> DataFrame:
     )
 
 
+def _city_ends(segments: DataFrame) -> DataFrame:
+    return segments.selectExpr("origin_city_name AS src", "dest_city_name AS dst")
+
+
 def in_flight_terms(frame: DataFrame) -> DataFrame:
     """Rename a graph result's columns to airports, cities and routes."""
-    return frame.withColumnsRenamed({"id": "airport", "name": "city", "src": "origin", "dst": "dest"})
+    names = {"id": "airport", "name": "city", "src": "origin", "dst": "dest"}
+    return frame.withColumnsRenamed(names)
 
 
 def report_route_graph(spark: SparkSession, segments: str, k: int = 5) -> DataFrame:
@@ -90,11 +95,11 @@ def load_segments(spark: SparkSession, segments: str, output: str | None = None)
     A value that is not a plain number becomes null, and ``n_bad`` counts those of each row.
     """
     numbers = {name: _number(name, *rule) for name, rule in _NUMBER_COLUMNS.items()}
-    lost = [(F.col(name).isNotNull() & value.isNull()).cast("int") for name, value in numbers.items()]
+    lost = [F.col(name).isNotNull() & value.isNull() for name, value in numbers.items()]
     typed = read_csv_with_header(spark, segments).select(
         *_TEXT_COLUMNS,
         *[value.alias(name) for name, value in numbers.items()],
-        total(lost).alias("n_bad"),
+        total(is_lost.cast("int") for is_lost in lost).alias("n_bad"),
     )
     return write_table(typed, output)
 
@@ -146,7 +151,7 @@ def airport_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_degree_leaders(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Find the cities with the most outgoing and incoming segments, over all their airports."""
-    trips = _segments(spark, data_dir).selectExpr("origin_city_name AS src", "dest_city_name AS dst")
+    trips = _city_ends(_segments(spark, data_dir))
     counts = model.degrees(trips).unpivot("id", ["out_degree", "in_degree"], "measure", "degree")
     leaders = top_k_per_group(counts.where("degree > 0"), ["measure"], [F.desc("degree"), "id"], k)
     return leaders.selectExpr("measure", "rank", "id AS city", "degree")
@@ -231,7 +236,8 @@ def sampled_strong_components(
 ) -> DataFrame:
     """Find the components of an edge sample: a quick view of the well-served network."""
     graph = Graph.build(route_ends(segment_sample(spark, data_dir, fraction, seed)))
-    return model.at_both_ends(graph.edges, components.strong_components(graph), graph.hubs).selectExpr(
+    groups = components.strong_components(graph)
+    return model.at_both_ends(graph.edges, groups, graph.hubs).selectExpr(
         "src AS origin",
         "dst AS dest",
         "weight AS n_sampled",

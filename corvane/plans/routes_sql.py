@@ -89,7 +89,8 @@ AIRPORT_VERTICES = f"WITH {_GRAPH} SELECT airport, city, n_names FROM airports"
 
 ROUTE_EDGE_WEIGHTS = f"""
 WITH {_GRAPH}
-SELECT origin, dest, count(*) AS n_edges, count(*) / sum(count(*)) OVER (PARTITION BY origin) AS share
+SELECT origin, dest, count(*) AS n_edges,
+       count(*) / sum(count(*)) OVER (PARTITION BY origin) AS share
 FROM edges GROUP BY origin, dest
 """
 
@@ -177,7 +178,8 @@ WITH scores AS (
     UNION ALL
     SELECT 'component_size', component, count(*) FROM ({AIRPORT_STRONG_COMPONENTS}) GROUP BY 2
 )
-SELECT measure, row_number() OVER (PARTITION BY measure ORDER BY round(score, 6) DESC, airport) AS rank,
+SELECT measure,
+       row_number() OVER (PARTITION BY measure ORDER BY round(score, 6) DESC, airport) AS rank,
        airport, city, score
 FROM scores JOIN ({AIRPORT_VERTICES}) USING (airport) QUALIFY rank <= 5
 """

@@ -41,7 +41,8 @@ doc_terms AS (
     SELECT line_id, unnest(regexp_extract_all(lower(text), '[\pL\pN_]{{2,}}')) AS term FROM docs
 ),
 query_terms AS (
-    SELECT query_id, unnest(regexp_extract_all(lower(query), '[\pL\pN_]{{2,}}')) AS term FROM queries
+    SELECT query_id, unnest(regexp_extract_all(lower(query), '[\pL\pN_]{{2,}}')) AS term
+    FROM queries
 ),
 terms AS (
     SELECT term, ln((1 + (SELECT count(*) FROM docs)) / (1 + count(DISTINCT line_id))) + 1 AS idf
@@ -62,7 +63,8 @@ scores AS (
     FROM query_vectors q JOIN doc_vectors d USING (term) GROUP BY 1, 2
 ),
 hits AS (
-    SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, line_id) AS rank
+    SELECT *,
+           row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, line_id) AS rank
     FROM scores QUALIFY rank <= 10
 ),
 phrases AS (FROM queries WHERE len(words) > 1)"""
@@ -98,7 +100,8 @@ FROM search_lines QUALIFY pos BETWEEN 5 AND 9
 
 SUMMARY_TOKEN_STRINGS = f"""
 WITH {_INDEX}
-SELECT line_id, coalesce(string_agg(term, ',' ORDER BY piece), '') AS tokens, count(term) AS n_tokens
+SELECT line_id, coalesce(string_agg(term, ',' ORDER BY piece), '') AS tokens,
+       count(term) AS n_tokens
 FROM docs LEFT JOIN occurrences USING (line_id) GROUP BY line_id
 """
 
@@ -114,7 +117,8 @@ TFIDF_INDEX = f"WITH {_INDEX} SELECT line_id, term, tf, idf, tfidf FROM entries"
 
 SUMMARY_KEYWORDS = f"""
 WITH {_INDEX}
-SELECT line_id, row_number() OVER (PARTITION BY line_id ORDER BY round(tfidf, 6) DESC, term) AS rank,
+SELECT line_id,
+       row_number() OVER (PARTITION BY line_id ORDER BY round(tfidf, 6) DESC, term) AS rank,
        term, tfidf
 FROM entries QUALIFY rank <= 10
 """

@@ -48,8 +48,8 @@ def train_sentiment_model(
 ) -> DataFrame:
     """Tune a classifier on tweet CSV files, save it, and judge it on a held-out fifth.
 
-    The saved model's scores for the test rows go to ``<output>/predictions`` and the wide
-    confusion matrix to ``<output>/confusion``. The matrix is returned as (actual, predicted, n).
+    The scores of the test rows go to ``<output>/predictions`` and the wide confusion matrix
+    to ``<output>/confusion``. The matrix is returned as (actual, predicted, n).
     """
     if stop_words is None:
         stop_words = StopWordsRemover.loadDefaultStopWords("english")
@@ -90,7 +90,8 @@ def sentiment_grid_scores(spark: SparkSession, data_dir: str, seed: int = 1) ->
 def sentiment_holdout_predictions(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Fit on four fifths of the labelled tweets and give class probabilities for all of them."""
     examples = _Examples(read_table(spark, data_dir, "tweets"), TEST_SHARE, seed)
-    model = classifier.fit(examples.train, LABEL, examples.classes, read_stop_words(spark, data_dir))
+    stop_words = read_stop_words(spark, data_dir)
+    model = classifier.fit(examples.train, LABEL, examples.classes, stop_words)
     return classifier.predict(model, examples.table.frame.drop("fold"))
 
 

@@ -6,15 +6,20 @@ diagonal, not forecasting skill. `next_bar_trend_forecast` tests the latter.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvane.functions.prices import PRICE_FEATURES, is_iso_date, is_usable
 from corvane.operators.ordering import running_totals, top_k
 from corvane.operators.sampling import holdout_split, number_copies
 from corvane.operators.trees.binning import snap_to_bins
-from corvane.operators.trees.fitting import MAX_DEPTH, all_classes, fit_tree, grow_trees, judge_trees
+from corvane.operators.trees.fitting import (
+    MAX_DEPTH,
+    all_classes,
+    fit_tree,
+    grow_trees,
+    judge_trees,
+)
 from corvane.operators.trees.scoring import TreeScorer
 from corvane.plans.prices import usable_bars
 from corvane.sources.tables import read_table, write_table
@@ -41,7 +46,9 @@ def store_trend_tree(
 
 
 def _scored(nodes: DataFrame, bars: DataFrame) -> DataFrame:
-    return TreeScorer(nodes, PRICE_FEATURES).predict(bars)
+    """The bars with the tree's predictions; none if there was nothing to fit a tree on."""
+    scorer = TreeScorer(nodes, PRICE_FEATURES)
+    return scorer.predict(bars).where(F.lit(not scorer.is_empty))
 
 
 def train_trend_tree(
@@ -57,7 +64,9 @@ def train_trend_tree(
 
     Returns every usable bar with its split and prediction, and the holdout's ``accuracy_pct``.
     """
-    output = label_price_files(spark, prices, labelled, checkpoint, files_per_batch=None, interval=None)
+    output = label_price_files(
+        spark, prices, labelled, checkpoint, files_per_batch=None, interval=None
+    )
     usable = output.where(is_usable()).select("bar_date", "ticker", *PRICE_FEATURES, "trend")
     bars = Stored(number_copies(usable), "bars").frame
     split = holdout_split(bars, bars.columns, 0.2, seed).drop("copy_no")
@@ -65,7 +74,8 @@ def train_trend_tree(
     nodes = store_trend_tree(split.where(~is_test), tree, max_depth)
     correct = F.count_if(is_test & (F.col("prediction") == F.col("trend")))
     accuracy = F.try_divide(100 * correct, F.count_if(is_test))
-    scored = Stored(_scored(nodes, split).drop("leaf_depth"), "predictions", accuracy=accuracy)
+    predictions = TreeScorer(nodes, PRICE_FEATURES).predict(split).drop("leaf_depth")
+    scored = Stored(predictions, "predictions", accuracy=accuracy)
     return scored.frame.withColumn("accuracy_pct", F.lit(scored["accuracy"]).cast("double"))
 
 
@@ -73,7 +83,8 @@ def trend_tree_nodes(
     spark: SparkSession, data_dir: str, output: str | None = None, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
     """Fit the exact tree on all usable bars and store it as a table that can score bars later."""
-    return store_trend_tree(usable_bars(read_table(spark, data_dir, "price_bars")), output, max_depth)
+    bars = usable_bars(read_table(spark, data_dir, "price_bars"))
+    return store_trend_tree(bars, output, max_depth)
 
 
 def trend_tree_binned(
@@ -99,7 +110,7 @@ def trend_tree_predictions(
     bars = read_table(spark, data_dir, "price_bars")
     usable, is_newest = usable_bars(bars), _is_newest(bars)
     scored = _scored(store_trend_tree(usable.where(~is_newest), tree), usable.where(is_newest))
-    return scored.select("arrival_id", "trend", "prediction", "leaf_depth").dropna()
+    return scored.select("arrival_id", "trend", "prediction", "leaf_depth")
 
 
 def trend_tree_depth_tuning(
@@ -139,7 +150,7 @@ def ticker_trend_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_bar_trend_forecast(
     spark: SparkSession, data_dir: str, test_from: str = "2022-08-01", max_depth: int = 5
 ) -> DataFrame:
-    """Predict whether a ticker's next bar rises from the bar before, learning only from the past."""
+    """Predict from each bar whether its ticker's next one rises, learning only from the past."""
     bars = usable_bars(read_table(spark, data_dir, "price_bars"))
     daily = (
         bars.where(F.col("ticker").isNotNull() & is_iso_date("bar_date"))
@@ -148,9 +159,12 @@ def next_bar_trend_forecast(
     )
     # With one bar per day left, the calendar bounds the size of a ticker's window.
     by_date = Window.partitionBy("ticker").orderBy("bar_date")
-    following = {"next_date": F.lead("bar_date").over(by_date), "next_trend": F.lead("trend").over(by_date)}
+    following = {
+        "next_date": F.lead("bar_date").over(by_date),
+        "next_trend": F.lead("trend").over(by_date),
+    }
     pairs = Stored(daily.withColumns(following), "pairs").frame
     trains = F.col("next_date") < test_from
     nodes = store_trend_tree(pairs.where(trains), None, max_depth, "next_trend")
     scored = _scored(nodes, pairs.where(~trains))
-    return scored.select("ticker", "bar_date", *following, "prediction").dropna()
+    return scored.select("ticker", "bar_date", *following, "prediction")

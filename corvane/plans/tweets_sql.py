@@ -8,7 +8,8 @@ classes AS (SELECT airline_sentiment, count(*) AS n FROM labelled GROUP BY 1)"""
 
 SENTIMENT_LABEL_INDEX = f"""
 WITH {_LABELLED}
-SELECT airline_sentiment, (row_number() OVER (ORDER BY n DESC, airline_sentiment) - 1)::INT AS label,
+SELECT airline_sentiment,
+       (row_number() OVER (ORDER BY n DESC, airline_sentiment) - 1)::INT AS label,
        n, n / sum(n) OVER () AS share
 FROM classes
 """

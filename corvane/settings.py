@@ -13,7 +13,7 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def broadcast_rows(spark: SparkSession) -> int:
-    """The most rows of a word list or a model that may be copied to every executor."""
+    """The most rows of a word list, model or lookup that may be copied to every executor."""
     return _positive(spark, BROADCAST_ROWS, 1_000_000)
 
 

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 WRITE_OPTIONS = {
     "escape": '"',
@@ -44,10 +44,11 @@ def read_csv_by_position(
     fields = StructType.fromDDL(schema).fields
     as_text = ", ".join(f"`{field.name}` string" for field in fields)
     records = spark.read.csv(location, as_text, **read_options(False, multi_line))
-    return records.select(*[_convert(field.name, field.dataType.simpleString()) for field in fields])
+    return records.select(*map(_converted, fields))
 
 
-def _convert(name: str, data_type: str) -> Column:
+def _converted(field: StructField) -> Column:
+    name, data_type = field.name, field.dataType.simpleString()
     text = F.col(name)
     if data_type == "string":
         return text

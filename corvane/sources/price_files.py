@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from corvane.sources.csv_files import WRITE_OPTIONS, read_csv_by_position, read_options
-from corvane.sources.tables import PRICE_FIELDS
+from corvane.sources.tables import PRICE_FIELDS, file_stream
 
 LABELLED_FIELDS = f"{PRICE_FIELDS}, trend int"
 
@@ -13,7 +13,7 @@ def stream_price_files(
     spark: SparkSession, location: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Watch a folder of headed price files; None takes all waiting files in one batch."""
-    reader = spark.readStream.schema(PRICE_FIELDS).options(**read_options(header=True))
+    reader = file_stream(spark, PRICE_FIELDS).options(**read_options(header=True))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(location)
@@ -21,7 +21,8 @@ def stream_price_files(
 
 def labelled_bar_sink(bars: DataFrame, location: str) -> DataStreamWriter:
     """Append headerless CSV. The sink's commit log hides the files of failed batches."""
-    return bars.writeStream.format("csv").options(**WRITE_OPTIONS, path=location).outputMode("append")
+    writer = bars.writeStream.format("csv").outputMode("append")
+    return writer.options(**WRITE_OPTIONS, path=location)
 
 
 def read_labelled_bars(spark: SparkSession, location: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from corvane import settings
@@ -46,6 +47,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader for which no file is too late; by default Spark skips those a week old."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = 64 << 30
 ) -> DataFrame:
@@ -53,7 +59,7 @@ def stream_table(
 
     A backlog is worked off in batches of ``bytes_per_batch``; None takes all that is waiting.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = file_stream(spark, SCHEMAS[name])
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
@@ -72,7 +78,7 @@ def write_table(frame: DataFrame, location: str | None) -> DataFrame:
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few local values as a table. They travel as Arrow, so reading them needs no Python worker."""
+    """A few local values as a table, sent as Arrow so that reading it needs no Python worker."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -13,7 +13,7 @@ def entity_counts_table(location: str) -> BatchTable:
     """The table that `stream_entity_counts` keeps; anyone can read it while the stream runs."""
 
     def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("entity").agg(F.sum("n").alias("n"), F.sum("n_books").alias("n_books"))
+        return counts.groupBy("entity").agg(*[F.sum(name).alias(name) for name in ("n", "n_books")])
 
     return BatchTable(location, "entity string, n long, n_books long", add_up)
 

@@ -90,7 +90,9 @@ def maintain_aggregate(aggregate: DataFrame, keys: Sequence[str], target: Target
     return table.read(aggregate.sparkSession).drop("batch_id")
 
 
-def prepare_once(spark: SparkSession, target: Target, name: str, save: Callable[[str], object]) -> str:
+def prepare_once(
+    spark: SparkSession, target: Target, name: str, save: Callable[[str], None]
+) -> str:
     """The location of a model or index that is saved before a stream's first run.
 
     It lies with the checkpoint, so a restarted stream scores with the very same one.

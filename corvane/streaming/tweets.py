@@ -15,7 +15,7 @@ from corvane.streaming.sinks import maintain_aggregate, prepare_once
 def stream_sentiment_scoring(
     spark: SparkSession, data_dir: str, target: Target | None = None, model: str | None = None
 ) -> DataFrame:
-    """Label arriving tweets with a saved ``model``, by default one fitted on all labelled tweets."""
+    """Label arriving tweets with a saved ``model``, by default one fitted on all labels so far."""
     target = target or Target.fresh(spark)
 
     def fit(location: str) -> None:

@@ -9,6 +9,7 @@ import atexit
 import re
 import shutil
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_DELIVERY_SECONDS = 10
 
 _made_here: set[str] = set()
 
@@ -81,11 +83,11 @@ class Stored:
         spark = frame.sparkSession
         self._folder = new_folder(spark, purpose)
         observation = Observation()
-        named = [measure.alias(name) for name, measure in measures.items()]
-        frame.observe(observation, F.count("*").alias("rows"), *named).write.parquet(self._folder)
-        self._measures = observation.get
-        self.rows: int = self._measures["rows"]
+        named = [F.count("*").alias("rows"), *(m.alias(name) for name, m in measures.items())]
+        frame.observe(observation, *named).write.parquet(self._folder)
         self.frame: DataFrame = spark.read.schema(frame.schema).parquet(self._folder)
+        self._measures = _delivered(observation) or self.frame.agg(*named).first().asDict()
+        self.rows: int = self._measures["rows"]
 
     def __getitem__(self, measure: str) -> Any:
         return self._measures[measure]
@@ -93,3 +95,13 @@ class Stored:
     def release(self) -> None:
         """Delete the files, once nothing reads ``frame`` any more."""
         _release(self.frame.sparkSession, self._folder)
+
+
+def _delivered(observation: Observation) -> dict[str, Any] | None:
+    """The observed values, or None if they are lost: a busy cluster may drop listener events."""
+    arrival, deadline = observation._jo.future(), time.monotonic() + _DELIVERY_SECONDS
+    while not arrival.isCompleted():
+        if time.monotonic() > deadline:
+            return None
+        time.sleep(0.005)
+    return observation.get

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All names, posts and damaged values are made up for the tests."""
+"""Small tables of awkward rows. All names, posts and damaged values are made up for the tests."""
 
 import math
 from datetime import datetime

@@ -23,7 +23,8 @@ def library() -> dict[int, list[str]]:
 
     def line() -> str:
         parts = draw.choices(FRAGMENTS, k=draw.choice([0, 1, 1, 1, 2, 3, 6]))
-        return "".join(draw.choice([" "] * 6 + ["", "  "]) + part for part in parts).removeprefix(" ")
+        gaps = [" "] * 6 + ["", "  "]
+        return "".join(draw.choice(gaps) + part for part in parts).removeprefix(" ")
 
     books_by_id = {book: [line() for _ in range(size)] for book, size in enumerate([400, 60, 1])}
     return books_by_id | {7: ["Ana"] * 31, 8: ["Bo of", "Éz"]}

@@ -24,6 +24,11 @@ def graph_of(spark, edges) -> Graph:
     return Graph.build(local_table(spark, edges, "src long, dst long"))
 
 
+def route_folder(tmp_path, edges) -> str:
+    segments = [(src, None, dst, *[None] * 7) for src, dst in edges]
+    return write_tables(tmp_path, flight_segments=segments)
+
+
 def ring(vertices) -> list[tuple]:
     return list(zip(vertices, [*vertices[1:], vertices[0]]))
 
@@ -41,8 +46,7 @@ def test_pagerank_continues_from_stored_values(spark):
 
 def test_converged_pagerank_is_near_its_limit(spark, tmp_path):
     edges = [(str(a), str(b)) for a, b in ring(range(9)) + [(source, 0) for source in range(9, 40)]]
-    segments = [(src, None, dst, *[None] * 7) for src, dst in edges]
-    ranks = routes.airport_pagerank_converged(spark, write_tables(tmp_path, flight_segments=segments))
+    ranks = routes.airport_pagerank_converged(spark, route_folder(tmp_path, edges))
     assert dict(rows_of(ranks)) == pytest.approx(brute_force.pagerank(edges, 500), rel=1e-3)
 
 
@@ -106,8 +110,7 @@ def test_many_triangles_are_estimated_from_a_growing_sample(spark):
 
 def test_destination_estimates_are_within_a_tenth(spark, tmp_path):
     pairs = [("hub", str(no % 20_000)) for no in range(30_000)] + [("a", ""), ("a", None)]
-    segments = [(src, None, dst, *[None] * 7) for src, dst in pairs]
-    found = routes.airport_destinations_approx(spark, write_tables(tmp_path, flight_segments=segments))
+    found = routes.airport_destinations_approx(spark, route_folder(tmp_path, pairs))
     assert rows_of(found) == [("a", 1, 1), ("hub", 30_000, pytest.approx(20_000, rel=0.1))]
 
 

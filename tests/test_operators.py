@@ -39,7 +39,7 @@ def test_a_hot_key_is_dealt_over_tasks_without_changing_the_join(spark, skewed,
     assert (len(hot.hashes), hot.shards) == (1, 50)
     joined = skew.salted_join(skewed, lookup, ["key"], hot, "left")
     assert_same_rows(joined, skewed.join(lookup, "key", "left"))
-    loads = Counter(row.task for row in joined.select(F.spark_partition_id().alias("task")).collect())
+    loads = Counter(joined.select(F.spark_partition_id()).collect())
     assert max(loads.values()) < 0.25 * loads.total()
 
 
@@ -86,7 +86,7 @@ def test_folds_divide_the_training_rows_evenly(skewed):
 @pytest.mark.parametrize(("n", "n_test"), [(0, 0), (1, 1), (11, 3), (15, 3), (60_001, 12_001)])
 def test_the_holdout_has_an_exact_size(spark, tight_limits, n, n_test):
     split = sampling.holdout_split(spark.range(n), ["id"])
-    assert tuple(split.agg(F.count("*"), F.count_if(F.col("split") == "test")).first()) == (n, n_test)
+    assert split.agg(F.count("*"), F.count_if(F.col("split") == "test")).first() == (n, n_test)
 
 
 def test_the_holdout_depends_on_the_seed_and_not_on_the_layout(skewed):

@@ -117,7 +117,9 @@ def test_neighbours_among_many_copies_and_remakes(spark, tmp_path, tight_limits)
     draw = random.Random(3)
     words = [f"w{no}" for no in range(400)]
     original = draw.sample(words, 20)
-    remakes = [[draw.choice([word] * 5 + [draw.choice(words)]) for word in original] for _ in range(40)]
+    remakes = [
+        [draw.choice([word] * 5 + [draw.choice(words)]) for word in original] for _ in range(40)
+    ]
     unrelated = [draw.choices(words, k=draw.choice([1, 2, 20])) for _ in range(60)]
     texts = [original] * 50 + [original[::-1], [], []] + remakes + unrelated
     draw.shuffle(texts)

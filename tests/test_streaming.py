@@ -1,3 +1,4 @@
+import os
 import random
 from pathlib import Path
 
@@ -119,6 +120,7 @@ def test_the_feed_takes_a_file_per_batch_and_resumes(spark, tmp_path, target):
     committed = {file: file.stat().st_mtime_ns for file in Path(target.output).glob("*.csv")}
     Path(target.output, "part-of-a-failed-batch.csv").write_text("d9,1,,,2,,A,1\n")
     (feed / "c.csv").write_text(f"{HEADER}d1,1,,,2,,A\n")
+    os.utime(feed / "c.csv", (1e9, 1e9))
     assert trend_feed.catch_up(spark, *locations, n_before=5) == (1, 6, 2)
     assert trend_feed.catch_up(spark, *locations, n_before=6) == (0, 6, 2)
     assert committed == {file: file.stat().st_mtime_ns for file in committed}

@@ -8,8 +8,8 @@ from pyspark.errors import PySparkException
 from corvane import settings
 from corvane.functions.prices import PRICE_FEATURES
 from corvane.operators.trees.fitting import fit_tree
-from corvane.operators.trees.large_nodes import SortedBlocks
 from corvane.operators.trees.scoring import TreeScorer
+from corvane.operators.trees.sorted_blocks import SortedBlocks
 from corvane.plans import prices, trees
 from corvane.sources.csv_files import write_csv
 from corvane.sources.tables import local_table, read_table, write_table
@@ -120,7 +120,8 @@ def test_the_stored_trend_tree(spark, small_dir):
 def by_delivery(data_dir):
     bars = usable_bars(data_dir)
     newest = max(bar.delivery_no for bar in bars)
-    return [[bar for bar in bars if (bar.delivery_no == newest) == tests] for tests in (False, True)]
+    earlier = [bar for bar in bars if bar.delivery_no < newest]
+    return earlier, [bar for bar in bars if bar.delivery_no == newest]
 
 
 def test_predictions_for_the_newest_delivery(spark, small_dir):
@@ -151,7 +152,7 @@ def test_a_single_delivery_leaves_nothing_to_train_on(spark, tmp_path, job):
 def test_a_large_ticker_gets_its_tree_beside_the_small_ones(spark, tmp_path):
     draw = random.Random(6)
     bars = [
-        (1_000 + no, 1, None, draw.randrange(30) / 2, None, None, draw.randrange(30) / 2, None, name)
+        (500 + no, 1, None, draw.randrange(30) / 2, None, None, draw.randrange(30) / 2, None, name)
         for no, name in enumerate(draw.choices(["hot"] * 8 + list("ABCD"), k=400))
     ]
     data_dir = write_tables(tmp_path, price_bars=bars + ROWS["price_bars"])
@@ -217,8 +218,8 @@ def test_the_binned_tree_counts_the_original_bars(spark, medium_dir):
 
 def test_from_price_files_to_holdout_accuracy(spark, small_dir, odd_dir, tmp_path):
     feed, labelled, checkpoint = (str(tmp_path / name) for name in ("feed", "out", "checkpoint"))
-    bars = read_table(spark, small_dir, "price_bars").union(read_table(spark, odd_dir, "price_bars"))
-    write_csv(bars.drop("arrival_id", "delivery_no"), feed)
+    bars, odd_bars = (read_table(spark, folder, "price_bars") for folder in (small_dir, odd_dir))
+    write_csv(bars.union(odd_bars).drop("arrival_id", "delivery_no"), feed)
     rows = trees.train_trend_tree(spark, feed, labelled, checkpoint).collect()
     points = [bar.point for bar in usable_bars(small_dir) + usable_bars(odd_dir)]
     assert sorted(row[2:5] for row in rows) == sorted(points)

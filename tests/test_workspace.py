@@ -22,11 +22,18 @@ def test_tables_are_stored_in_the_configured_folder(spark):
     assert folders(spark) == before
 
 
+def test_lost_measures_are_recomputed(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "_delivered", lambda observation: None)
+    stored = workspace.Stored(spark.range(10), "numbers", largest=F.max("id"))
+    assert (stored.rows, stored["largest"]) == (10, 9)
+
+
 def test_cleaning_up_spares_everything_that_was_not_made_in_the_block(spark, tmp_path):
     workspace.Stored(spark.range(1), "earlier")
     before = folders(spark)
     with workspace.cleaned_up(spark):
-        result = write_table(workspace.Stored(spark.range(3), "inside").frame, str(tmp_path / "kept"))
+        inside = workspace.Stored(spark.range(3), "inside")
+        result = write_table(inside.frame, str(tmp_path / "kept"))
     assert folders(spark) == before and result.count() == 3
 
 
