@@ -1,6 +1,7 @@
 """Mentions of listed names, found by a join, so the list can be of any length."""
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from corvane.operators.books.passages import GAP, passages, plain
 
 # Java looks behind by whole code points only if the pattern holds a supplementary character.
 _ALNUM = "\\p{L}\\p{N}\U00010000"
-_NAME_END = f"(?=[^{_ALNUM}])"
+# A name is a chain of parts: any character, and the letters and numbers that follow it.
+_PART = f"(?s:.[{_ALNUM}]*+)"
 
 
 def listed_mentions(lines: DataFrame, names: DataFrame) -> DataFrame:
@@ -20,69 +22,79 @@ def listed_mentions(lines: DataFrame, names: DataFrame) -> DataFrame:
     longest name wins, and the search goes on behind it, so mentions never overlap.
     """
     names = names.select("entity").where(F.col("entity") != "")
-    initials, after_space, punctuation, max_parts = _spelling(names)
-    name_start = f"(?=[\\n{_escaped(initials)}])(?<![{_ALNUM}])"
-    outside_names = (
-        f"{GAP}(?=[{_ALNUM}&&[^\\n{_escaped(after_space)}]])"
-        f"|[^{_ALNUM} \\n{_escaped(punctuation)}]"
-    )
-    phrases = _phrases(passages(lines, outside_names), name_start, max_parts)
-    occurrences = phrases.join(names, "entity", "left_semi")
-    return _drop_overlaps(occurrences, name_start)
-
-
-def _spelling(names: DataFrame) -> tuple[list[str], list[str], list[str], int]:
-    """The names' first characters, those after a space, their punctuation, and their most parts."""
-    characters = F.create_map(
-        F.lit("initial"), F.array(F.left("entity", F.lit(1))),
-        F.lit("after_space"), matches("entity", "(?s)(?<= )."),
-        F.lit("punctuation"), matches("entity", f"[^{_ALNUM}]"),
-    )
-    uses = names.select(
-        F.size(F.split("entity", _NAME_END)).alias("parts"),
-        F.explode(characters).alias("role", "characters"),
-    ).withColumn("character", F.explode("characters"))
-    alphabets = [
-        F.collect_set(F.when(F.col("role") == role, F.col("character")))
-        for role in ("initial", "after_space", "punctuation")
-    ]
-    return tuple(uses.agg(*alphabets, F.coalesce(F.max("parts"), F.lit(1))).first())
+    spelling = _Spelling.of(names)
+    phrases = _phrases(passages(lines, spelling.outside_names), spelling)
+    return _drop_overlaps(phrases.join(names, "entity", "left_semi"), spelling)
+
+
+class _Spelling(NamedTuple):
+    """What the names look like. Its size is bounded by the alphabet, not by the list."""
+
+    initials: list[str]
+    after_space: list[str]
+    punctuation: list[str]
+    part_counts: list[int]
+
+    @classmethod
+    def of(cls, names: DataFrame) -> "_Spelling":
+        roles = [r"(?s)\A.", "(?s)(?<= ).", f"[^{_ALNUM}]"]
+        by_role = F.array(*[matches("entity", role) for role in roles])
+        uses = names.select(
+            F.regexp_count("entity", F.lit(_PART)).alias("parts"),
+            F.posexplode(by_role).alias("role", "all"),
+        ).withColumn("character", F.explode("all"))
+        alphabets = [
+            F.collect_set(F.when(F.col("role") == no, F.col("character")))
+            for no in range(len(roles))
+        ]
+        *characters, part_counts = uses.agg(*alphabets, F.collect_set("parts")).first()
+        return cls(*characters, part_counts or [1])
+
+    @property
+    def name_start(self) -> str:
+        """A pattern for the places where a name could start."""
+        return f"(?=[\\n{_escaped(self.initials)}])(?<![{_ALNUM}])"
+
+    @property
+    def outside_names(self) -> str:
+        """A pattern for characters that no mention can include."""
+        return (
+            f"{GAP}(?=[{_ALNUM}&&[^\\n{_escaped(self.after_space)}]])"
+            f"|[^{_ALNUM} \\n{_escaped(self.punctuation)}]"
+        )
 
 
 def _escaped(characters: Iterable[str]) -> str:
     return "".join(f"\\x{{{ord(character):x}}}" for character in sorted(characters))
 
 
-def _phrases(book_passages: DataFrame, name_start: str, max_parts: int) -> DataFrame:
+def _phrases(book_passages: DataFrame, spelling: _Spelling) -> DataFrame:
     """Every stretch of text that starts and ends where a name could, as ``entity``.
 
     ``start`` counts the possible starts before it in its passage.
     """
+    reach = max(spelling.part_counts) * 2 + 1
 
     def windows(pieces: Column) -> Column:
-        return F.transform(
-            pieces, lambda _, index: F.array_join(F.slice(pieces, index + 1, max_parts + 2), "")
-        )
-
-    def prefixes(parts: Column) -> Column:
-        complete = F.slice(parts, 1, F.size(parts) - 1)
-        return F.transform(complete, lambda _, last: F.array_join(F.slice(parts, 1, last + 1), ""))
+        return F.transform(pieces, lambda _, no: F.array_join(F.slice(pieces, no + 1, reach), ""))
 
+    pieces = F.split(plain("text"), spelling.name_start)
     starts = book_passages.select(
-        "book_id",
-        "passage_no",
-        F.posexplode(bind(F.split(plain("text"), name_start), windows)).alias("start", "window"),
+        "book_id", "passage_no", F.posexplode(bind(pieces, windows)).alias("start", "window")
     )
-    phrase = F.explode(bind(F.split("window", _NAME_END, max_parts + 1), prefixes))
-    return starts.select("book_id", "passage_no", "start", phrase.alias("entity"))
+    prefixes = [
+        F.regexp_extract("window", rf"(?s)\A{_PART}{{{count}}}+(?=.)", 0)
+        for count in spelling.part_counts
+    ]
+    return starts.withColumn("entity", F.explode(F.array(*prefixes))).drop("window")
 
 
-def _drop_overlaps(occurrences: DataFrame, name_start: str) -> DataFrame:
+def _drop_overlaps(occurrences: DataFrame, spelling: _Spelling) -> DataFrame:
     """Walk each passage's occurrences from the left, longest first, and keep those still free."""
     span = F.struct(
         "start",
         (-F.length("entity")).alias("shortness"),
-        (F.col("start") + F.size(F.split("entity", name_start))).alias("end"),
+        (F.col("start") + F.regexp_count("entity", F.lit(spelling.name_start))).alias("end"),
         "entity",
     )
 

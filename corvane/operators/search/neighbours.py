@@ -5,47 +5,50 @@
    2018). Similar documents tend to draw the same path. A path grows until so few documents would
    draw it by chance that it is a selective bucket key (McCauley, Mikkelsen and Pagh, 2018):
    one rare name is enough, while common words need several steps.
-3. The members of a bucket are scored exactly, as a matrix product that emits only each member's
-   best partners. A large bucket is not trimmed; it is cut into tiles for many tasks.
+3. The members of a bucket are scored exactly, and only each one's best partners leave the task.
+   A large bucket is not trimmed; it is cut into tiles for many tasks.
+4. A sample of documents is searched exhaustively. If step 2 missed too many of their neighbours,
+   as it can where texts are alike in their common words only, it is repeated with wider buckets.
 
-Only step 2 is approximate. It can miss a neighbour, but never reports a wrong score.
+A neighbour can be missed, but a reported score is always exact.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corvane import settings
 from corvane.functions.text import cosine_terms, term_counts
-from corvane.operators.ordering import SCORE_DECIMALS, best_first, top_k_per_group
+from corvane.operators.ordering import best_first, top_k_per_group
+from corvane.operators.search.sparse_vectors import PAIR_SCHEMA, InvertedIndex, path_keys
 from corvane.operators.search.vocabulary import Vocabulary, smooth_idf, term_totals
 from corvane.operators.skew import find_hot_keys, salted_join
 from corvane.workspace import Stored
 
+PATHS = 32
 MAX_PATH_STEPS = 5
-# A path ends once fewer unrelated documents than this are expected to share it.
-CHANCE_MEMBERS = 0.5
-_SCORE_SLACK = 1e-12
-_DOCS_PER_DRAW = 256
-_PATHS_PER_PACK = 128
-_TERMS_PER_PRODUCT = 4096
+# The number of unrelated documents expected in a bucket at first, and its growth per attempt.
+FIRST_BUCKET_WIDTH = 1.5
+WIDENING = 30
+SAMPLED_DOCUMENTS = 500
+_PATHS_PER_PACK = 256
 
 
 def nearest_neighbours(
     docs: DataFrame,
     k: int = 10,
     min_score: float = 0.5,
-    paths: int = 32,
+    recall: float = 0.95,
     tile: int = 512,
     seed: int = 1,
 ) -> DataFrame:
     """(doc_id, neighbour_id, rank, score): up to ``k`` others scoring at least ``min_score``.
 
-    More ``paths`` per document find more of the weak neighbours. ``tile`` is the number of bucket
-    members on each side of one matrix product.
+    ``recall`` is the share of the sampled documents' true neighbours that must be found. A task
+    compares about ``tile`` members of a large bucket with as many others at a time.
     """
     counted = docs.select("doc_id", term_counts(cosine_terms("text")).alias("bag"))
     bag_id = F.when(F.size("bag") > 0, F.array(F.xxhash64("bag"), F.xxhash64(F.lit(1), "bag")))
@@ -58,94 +61,75 @@ def nearest_neighbours(
         "originals",
     ).frame
 
-    vectors = Stored(_vectors(bags, originals), "vectors")
-    drawn = Stored(_draw_paths(vectors.frame, bags.rows, paths, seed), "paths")
-    tiles = _tiles(drawn, vectors.rows, tile).join(vectors.frame, "doc_id")
-    lists = _shared_lists(_score_tiles(tiles, k, min_score), originals, k + 1)
+    vectors = Stored(_vectors(bags, originals), "vectors", longest=F.max(F.size("terms")))
+    pairs = _close_pairs(vectors, k, min_score, recall, tile, seed)
+    lists = _shared_lists(pairs, originals, k + 1)
 
     many_copies = find_hot_keys(members, ["bag_id"], at_most=bags.rows)
-    offered = salted_join(members, lists, ["bag_id"], many_copies).where("doc_id != neighbour_id")
-    return _closest(offered, k).select("doc_id", "neighbour_id", "rank", "score")
+    offered = salted_join(members, lists, ["bag_id"], many_copies).where("doc_id != partner")
+    return _closest(offered, k).selectExpr("doc_id", "partner AS neighbour_id", "rank", "score")
 
 
-def _closest(candidates: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(candidates, ["doc_id"], [best_first("score"), "neighbour_id"], k)
-
-
-def _shared_lists(pairs: DataFrame, originals: DataFrame, length: int) -> DataFrame:
-    """(bag_id, neighbour_id, score): the documents closest to a text, its own copies included."""
-    selves = originals.selectExpr("doc_id", "doc_id AS partner", "1D AS score")
-    copies = originals.selectExpr("doc_id AS partner", "explode(copies) AS neighbour_id")
-    candidates = (
-        pairs.unionByName(selves)
-        .join(copies, "partner")
-        .groupBy("doc_id", "neighbour_id")
-        .agg(F.max("score").alias("score"))
-    )
-    closest = _closest(candidates, length).join(originals, "doc_id")
-    return closest.select("bag_id", "neighbour_id", "score")
+def _closest(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k_per_group(pairs, ["doc_id"], [best_first("score"), "partner"], k)
 
 
 def _vectors(bags: Stored, originals: DataFrame) -> DataFrame:
-    """(doc_id, vector) of (term hash, weight, chance that a random draw gives this term)."""
+    """(doc_id, terms, weights, chances).
+
+    A term's chance is that of another document drawing it too, which about half its holders do.
+    """
     counts = bags.frame.select("doc_id", F.inline("bag"))
     vocabulary = Vocabulary.store(term_totals(counts, F.lit(bags.rows), smooth_idf))
-    mass = F.col("n") * F.col("idf")
     entry = F.struct(
-        F.xxhash64("term").alias("term"),
-        (F.col("tf") * F.col("idf")).alias("weight"),
-        (mass / vocabulary.terms.agg(F.sum(mass)).scalar()).alias("chance"),
+        F.xxhash64("term").alias("terms"),
+        (F.col("tf") * F.col("idf")).alias("weights"),
+        (F.col("df") / (2 * bags.rows)).alias("chances"),
     )
     distinct = bags.frame.join(originals, "doc_id", "left_semi").select("doc_id", F.inline("bag"))
     return (
         vocabulary.attach(distinct)
         .select("doc_id", entry.alias("entry"))
         .groupBy("doc_id")
-        .agg(F.collect_list("entry").alias("vector"))
+        .agg(F.collect_list("entry").alias("entries"))
+        .select("doc_id", "entries.terms", "entries.weights", "entries.chances")
     )
 
 
-def _draw_paths(vectors: DataFrame, n_docs: int, paths: int, seed: int) -> DataFrame:
+def _close_pairs(
+    vectors: Stored, k: int, min_score: float, recall: float, tile: int, seed: int
+) -> DataFrame:
+    width = FIRST_BUCKET_WIDTH
+    while True:
+        drawn = Stored(_draw_paths(vectors.frame, width / max(vectors.rows, 1), seed), "paths")
+        tiles = _tiles(drawn, vectors.rows, tile).join(vectors.frame, "doc_id")
+        pairs = Stored(_score_tiles(tiles, k, min_score), "pairs")
+        drawn.release()
+        is_exhaustive = width >= vectors.rows
+        if is_exhaustive or _sampled_recall(vectors, pairs.frame, k, min_score, seed) >= recall:
+            return pairs.frame
+        pairs.release()
+        width *= WIDENING
+
+
+def _draw_paths(vectors: DataFrame, final_chance: float, seed: int) -> DataFrame:
     """(doc_id, bucket), once for each of a document's paths."""
-    salts = np.random.default_rng(seed).integers(2**64, size=MAX_PATH_STEPS * paths, dtype="u8") | 1
+    shape = (MAX_PATH_STEPS, PATHS)
+    salts = np.random.default_rng(seed).integers(2**64, size=shape, dtype="u8") | 1
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _DOCS_PER_DRAW):
-                docs = batch.slice(start, _DOCS_PER_DRAW)
-                doc_ids = np.repeat(docs["doc_id"].to_numpy(), paths)
-                buckets = _path_keys(docs["vector"], n_docs, salts).ravel()
-                yield pa.record_batch([doc_ids, buckets], ["doc_id", "bucket"])
+        for docs in batches:
+            buckets = path_keys(docs, salts, final_chance)
+            doc_ids = docs["doc_id"].to_numpy().repeat(PATHS)
+            yield pa.record_batch({"doc_id": doc_ids, "bucket": buckets})
 
     return vectors.mapInArrow(draw, "doc_id long, bucket long")
 
 
-def _path_keys(vectors: pa.ListArray, n_docs: int, salts: np.ndarray) -> np.ndarray:
-    """One key per document and path.
-
-    Each step is a race. Its salt gives every term a distance, the same in all documents, which
-    the term covers at the speed of its weight.
-    """
-    terms, weights, chances = (field.to_numpy() for field in vectors.flatten().flatten())
-    terms, speeds = terms.view("u8"), weights.astype("f4")
-    short_terms, short_salts = terms.astype("u4") | 1, salts.astype("u4")
-
-    def race(start: int, stop: int) -> np.ndarray:
-        lots = np.outer(short_salts, short_terms[start:stop]).astype("f4") / 2**32
-        return start + (-np.log(lots) / speeds[start:stop]).argmin(axis=1)
-
-    offsets = vectors.offsets.to_numpy() - vectors.offsets[0].as_py()
-    winners = np.array([race(start, stop) for start, stop in pairwise(offsets)])
-    shape = (len(vectors), MAX_PATH_STEPS, -1)
-    steps, chance = (terms[winners] * salts).reshape(shape), chances[winners].reshape(shape)
-    is_needed = n_docs * chance.cumprod(axis=1) / chance > CHANCE_MEMBERS
-    return (steps * is_needed).sum(axis=1).view("i8")
-
-
 def _tiles(drawn: Stored, n_docs: int, tile: int) -> DataFrame:
     """(doc_id, pack, low, high): a document meets every shard of each of its buckets.
 
-    Most buckets have two or three members, so several are packed into one matrix product.
+    Most buckets have two or three members, so several are packed into one tile.
     """
     sizes = drawn.frame.groupBy("bucket").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members")
@@ -174,36 +158,47 @@ def _score_tiles(placed: DataFrame, k: int, min_score: float) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_best_partners(members.values, k, min_score) for members in batch["members"]]
-            columns = [np.concatenate(column) for column in zip(*found)]
-            yield pa.record_batch(columns, ["doc_id", "partner", "score"])
-
-    member = F.struct(
-        "doc_id", F.col("vector.term").alias("terms"), F.col("vector.weight").alias("weights")
-    )
-    tiles = placed.groupBy("pack", "low", "high").agg(F.collect_list(member).alias("members"))
-    return tiles.select("members").mapInArrow(score, "doc_id long, partner long, score double")
+            for members in batch["members"]:
+                docs = pa.RecordBatch.from_struct_array(members.values)
+                docs = docs.take(np.unique(docs["doc_id"].to_numpy(), return_index=True)[1])
+                yield InvertedIndex(docs).best_partners(docs, k, min_score)
+
+    members = F.collect_list(F.struct("doc_id", "terms", "weights")).alias("members")
+    tiles = placed.groupBy("pack", "low", "high").agg(members)
+    return tiles.select("members").mapInArrow(score, PAIR_SCHEMA)
+
+
+def _sampled_recall(
+    vectors: Stored, pairs: DataFrame, k: int, min_score: float, seed: int
+) -> float:
+    """The share of some documents' true neighbours that are among ``pairs``, from one scan."""
+    spark = pairs.sparkSession
+    size = min(SAMPLED_DOCUMENTS, max(1, settings.broadcast_rows(spark) // vectors["longest"]))
+    sample = vectors.frame.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(size).toArrow()
+    shared = spark.sparkContext.broadcast(pa.concat_batches(sample.to_batches()))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = InvertedIndex(shared.value)
+        return (index.best_partners(docs, size, min_score) for docs in batches)
+
+    similar = vectors.frame.drop("chances").mapInArrow(compare, PAIR_SCHEMA)
+    truth = _closest(similar.toDF("partner", "doc_id", "score"), k).select("doc_id", "partner")
+    offered = pairs.join(spark.createDataFrame(sample.select(["doc_id"])), "doc_id", "left_semi")
+    found = offered.select("doc_id", "partner", F.lit(1).alias("found")).distinct()
+    checked = truth.join(found, ["doc_id", "partner"], "left")
+    n_true, n_found = checked.agg(F.count("*"), F.count("found")).first()
+    return n_found / n_true if n_true else 1.0
 
 
-def _best_partners(members: pa.StructArray, k: int, min_score: float) -> tuple[np.ndarray, ...]:
-    doc_ids, firsts = np.unique(members.field("doc_id").to_numpy(), return_index=True)
-    _, terms, weights = members.take(firsts).flatten()
-    row, weights = terms.value_parent_indices().to_numpy(), weights.flatten().to_numpy()
-    weights = weights / np.sqrt(np.bincount(row, weights**2))[row]
-    _, term_no, holders = np.unique(
-        terms.flatten().to_numpy(), return_inverse=True, return_counts=True
+def _shared_lists(pairs: DataFrame, originals: DataFrame, length: int) -> DataFrame:
+    """(bag_id, partner, score): the documents closest to a text, its own copies included."""
+    selves = originals.selectExpr("doc_id", "doc_id AS partner", "1D AS score")
+    copies = originals.selectExpr("doc_id AS partner", "explode(copies) AS copy")
+    candidates = (
+        pairs.unionByName(selves)
+        .join(copies, "partner")
+        .groupBy("doc_id", F.col("copy").alias("partner"))
+        .agg(F.max("score").alias("score"))
     )
-    # Only terms with several holders add to a score, so only they get a matrix column.
-    column = np.where(holders > 1, np.cumsum(holders > 1) - 1, -1)[term_no]
-    scores = np.zeros((len(doc_ids), len(doc_ids)))
-    for first in range(0, column.max() + 1, _TERMS_PER_PRODUCT):
-        inside = (first <= column) & (column < first + _TERMS_PER_PRODUCT)
-        matrix = np.zeros((len(doc_ids), column[inside].max() + 1 - first))
-        matrix[row[inside], column[inside] - first] = weights[inside]
-        scores += matrix @ matrix.T
-    np.fill_diagonal(scores, -1)
-    ties = np.broadcast_to(doc_ids, scores.shape)
-    best = np.lexsort((ties, -scores.round(SCORE_DECIMALS)))[:, :k]
-    best_scores = np.take_along_axis(scores, best, axis=1)
-    doc, place = np.nonzero(best_scores >= min_score - _SCORE_SLACK)
-    return doc_ids[doc], doc_ids[best[doc, place]], best_scores[doc, place].clip(min_score, 1)
+    closest = _closest(candidates, length).join(originals, "doc_id")
+    return closest.select("bag_id", "partner", "score")

@@ -1,0 +1,68 @@
+"""What one task does with sparse vectors: Arrow lists of term hashes and of their weights."""
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+
+from corvane.operators.ordering import SCORE_DECIMALS
+
+PAIR_SCHEMA = "doc_id long, partner long, score double"
+_SCORE_SLACK = 1e-12
+
+
+def _rows(*columns: pa.ListArray) -> Iterator[list[np.ndarray]]:
+    values = [column.flatten().to_numpy() for column in columns]
+    offsets = columns[0].offsets.to_numpy()
+    for start, stop in pairwise(offsets - offsets[0]):
+        yield [column[start:stop] for column in values]
+
+
+def path_keys(docs: pa.RecordBatch, salts: np.ndarray, final_chance: float) -> np.ndarray:
+    """One key per document and path, for odd ``salts`` with a row per step and a column per path.
+
+    Each step is a race. Its salt gives every term a distance, the same in all documents, which
+    the term covers at the speed of its weight. A path ends once the chance that an unrelated
+    document has the same winners is down to ``final_chance``.
+    """
+    short_salts, keys = salts.astype("u4"), []
+    for terms, weights, chances in _rows(docs["terms"], docs["weights"], docs["chances"]):
+        lots = np.multiply.outer(short_salts, terms.astype("u4") | 1).astype("f4") / 2**32
+        winners = (np.log(lots) / weights.astype("f4")).argmax(axis=2)
+        is_needed = chances[winners].cumprod(axis=0) / chances[winners] > final_chance
+        keys.append(salts[0] + (terms.view("u8")[winners] * salts * is_needed).sum(axis=0))
+    return np.concatenate(keys).view("i8")
+
+
+class InvertedIndex:
+    """A bounded set of documents (doc_id, terms, weights), to be scored against exactly."""
+
+    def __init__(self, docs: pa.RecordBatch) -> None:
+        owners = docs["terms"].value_parent_indices().to_numpy()
+        terms, weights = (docs[name].flatten().to_numpy() for name in ("terms", "weights"))
+        weights = weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+        order = terms.argsort()
+        self._doc_ids = docs["doc_id"].to_numpy()
+        self._terms, self._weights, self._owners = terms[order], weights[order], owners[order]
+
+    def best_partners(self, docs: pa.RecordBatch, k: int, min_score: float) -> pa.RecordBatch:
+        """(doc_id, partner, score): for each of ``docs``, its best ``k`` others in the index."""
+        found = []
+        vectors = _rows(docs["terms"], docs["weights"])
+        for doc_id, (terms, weights) in zip(docs["doc_id"].to_numpy(), vectors):
+            scores = self._cosines(terms, weights)
+            close = np.flatnonzero((scores >= min_score - _SCORE_SLACK) & (self._doc_ids != doc_id))
+            if len(close):
+                partners, scores = self._doc_ids[close], scores[close].clip(min_score, 1)
+                best = np.lexsort((partners, -scores.round(SCORE_DECIMALS)))[:k]
+                found += [(doc_id, partners[no], scores[no]) for no in best]
+        fields = {"doc_id": pa.int64(), "partner": pa.int64(), "score": pa.float64()}
+        return pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(fields)))
+
+    def _cosines(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        stops = self._terms.searchsorted(terms, side="right")
+        holders = stops - self._terms.searchsorted(terms)
+        entries = np.arange(holders.sum()) + (stops - holders.cumsum()).repeat(holders)
+        products = self._weights[entries] * (weights / np.sqrt(weights @ weights)).repeat(holders)
+        return np.bincount(self._owners[entries], products, len(self._doc_ids))

@@ -4,14 +4,12 @@ Every non-null origin or destination code is an airport, and every report with b
 directed edge; repeats and loops count. Codes and names compare exactly.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvane.concurrency import run_together
 from corvane.functions.information import total
 from corvane.operators.graph import components, model, triangles
+from corvane.operators.graph.leaders import leading_vertices
 from corvane.operators.graph.model import Graph
 from corvane.operators.graph.pagerank import converged_pagerank, pagerank
 from corvane.operators.ordering import best_first, number_rows, top_k_per_group
@@ -54,49 +52,28 @@ def in_flight_terms(frame: DataFrame) -> DataFrame:
     return frame.withColumnsRenamed(names)
 
 
-def report_route_graph(spark: SparkSession, segments: str, k: int = 5) -> DataFrame:
+def report_route_graph(
+    spark: SparkSession, segments: str, k: int = 5, multi_line: bool = True
+) -> DataFrame:
     """Rank the leading airports of the segment CSV files at a location by five measures.
 
-    The files are scanned once. Components are represented by their smallest airport.
+    The files are scanned once. If no field holds a line break, turn ``multi_line`` off, so that
+    several tasks can share a large file.
     """
-    graph = Graph.build(named_route_ends(read_csv_with_header(spark, segments)))
-    unknown, ranks, groups, corners = run_together(
-        spark,
-        [
-            lambda: model.unknown_endpoints(graph.edges, graph.vertices).count(),
-            lambda: pagerank(graph),
-            lambda: components.strong_components(graph),
-            lambda: triangles.triangle_counts(graph),
-        ],
-    )
-    if unknown:
-        raise RuntimeError(f"{unknown} edge endpoints are not among the airports")
-    measures = {
-        "out_degree": graph.vertices.select("id", "out_degree").where("out_degree > 0"),
-        "in_degree": graph.vertices.select("id", "in_degree").where("in_degree > 0"),
-        "pagerank": ranks,
-        "component_size": components.component_sizes(groups),
-        "triangles": corners,
-    }
-    scores = reduce(
-        DataFrame.unionByName,
-        (
-            values.toDF("id", "score").withColumn("measure", F.lit(measure))
-            for measure, values in measures.items()
-        ),
-    )
-    leaders = top_k_per_group(scores, ["measure"], [best_first("score"), "id"], k)
-    return _with_city(leaders, graph).select("measure", "rank", "airport", "city", "score")
+    graph = Graph.build(named_route_ends(read_csv_with_header(spark, segments, multi_line)))
+    return in_flight_terms(leading_vertices(graph, k))
 
 
-def load_segments(spark: SparkSession, segments: str, output: str | None = None) -> DataFrame:
+def load_segments(
+    spark: SparkSession, segments: str, output: str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Store all-text segment CSV files as a typed table.
 
     A value that is not a plain number becomes null, and ``n_bad`` counts those of each row.
     """
     numbers = {name: _number(name, *rule) for name, rule in _NUMBER_COLUMNS.items()}
     lost = [F.col(name).isNotNull() & value.isNull() for name, value in numbers.items()]
-    typed = read_csv_with_header(spark, segments).select(
+    typed = read_csv_with_header(spark, segments, multi_line).select(
         *_TEXT_COLUMNS,
         *[value.alias(name) for name, value in numbers.items()],
         total(is_lost.cast("int") for is_lost in lost).alias("n_bad"),
@@ -157,6 +134,12 @@ def city_degree_leaders(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     return leaders.selectExpr("measure", "rank", "id AS city", "degree")
 
 
+def city_graph_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Rank cities by all five graph measures, so that a city's airports count together."""
+    graph = Graph.build(_city_ends(_segments(spark, data_dir)))
+    return leading_vertices(graph, k).selectExpr("measure", "rank", "id AS city", "score")
+
+
 def carrier_top_airports(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Find each carrier's main airports by outgoing segments."""
     flown = _segments(spark, data_dir).select("carrier", "origin", "dest").dropna()

@@ -183,3 +183,10 @@ SELECT measure,
        airport, city, score
 FROM scores JOIN ({AIRPORT_VERTICES}) USING (airport) QUALIFY rank <= 5
 """
+
+CITY_GRAPH_REPORT = f"""
+WITH flight_segments AS (
+    SELECT * REPLACE (origin_city_name AS origin, dest_city_name AS dest) FROM main.flight_segments
+)
+SELECT measure, rank, airport AS city, score FROM ({ROUTE_GRAPH_REPORT})
+"""

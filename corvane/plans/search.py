@@ -44,12 +44,7 @@ def search_by_term(
     if stop_words is None:
         stop_words = StopWordsRemover.loadDefaultStopWords("english")
     docs = documents(read_numbered_lines(spark, summaries, "line_id"))
-    lines = read_numbered_lines(spark, queries, "query_id")
-    asked = lines.where(text.word_count("line") == 1).select(
-        "query_id",
-        F.col("line").alias("query"),
-        F.lower(F.regexp_substr("line", F.lit(text.WORD))).alias("term"),
-    )
+    asked = _single_terms(read_numbered_lines(spark, queries, "query_id"))
     hits = term_index.term_search(docs, asked, stop_words, k).withColumnRenamed("tfidf", "score")
     return _answers(spark, hits, catalogue)
 
@@ -65,6 +60,14 @@ def search_by_cosine(
     return _answers(spark, hits.join(docs.drop("text"), "doc_id"), catalogue)
 
 
+def _single_terms(lines: DataFrame) -> DataFrame:
+    return lines.where(text.word_count("line") == 1).select(
+        "query_id",
+        F.col("line").alias("query"),
+        F.lower(F.regexp_substr("line", F.lit(text.WORD))).alias("term"),
+    )
+
+
 def _phrases(lines: DataFrame) -> DataFrame:
     return lines.where(text.word_count("line") > 1).withColumnRenamed("line", "text")
 
@@ -109,6 +112,29 @@ def _explained(hits: DataFrame) -> DataFrame:
     return _by_line(hits).select("rank", "term", "line_id", "tf", "idf", "tfidf")
 
 
+def unanswered_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the queries for which their search finds nothing, with the reason."""
+    lines, docs = read_table(spark, data_dir, "search_lines"), _corpus(spark, data_dir)
+    stop_words = read_stop_words(spark, data_dir)
+
+    def answered(asked: DataFrame, terms: Column) -> DataFrame:
+        held = docs.select(F.explode(terms).alias("term")).join(asked, "term", "left_semi")
+        return asked.join(held.distinct(), "term").select("query_id")
+
+    cosine_terms = text.cosine_terms("text")
+    by_term = answered(_single_terms(lines), text.index_terms("text", stop_words))
+    by_cosine = answered(_phrases(lines).withColumn("term", F.explode(cosine_terms)), cosine_terms)
+    words = text.word_count("line")
+    reason = (
+        F.when(words == 0, "blank")
+        .when((words == 1) & (F.size(text.lower_words("line", stop_words)) == 0), "stop_word")
+        .when((words > 1) & (F.size(text.cosine_terms("line")) == 0), "no_terms")
+        .otherwise("unknown_terms")
+    )
+    without_hits = lines.join(by_term.union(by_cosine), "query_id", "left_anti")
+    return without_hits.withColumn("reason", reason)
+
+
 def search_lines_slice(
     spark: SparkSession, data_dir: str, offset: int = 5, limit: int = 5
 ) -> DataFrame:
@@ -191,10 +217,10 @@ def query_document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_movies_approx(
-    spark: SparkSession, data_dir: str, k: int = 10, min_score: float = 0.5, paths: int = 32
+    spark: SparkSession, data_dir: str, k: int = 10, min_score: float = 0.5, recall: float = 0.95
 ) -> DataFrame:
     """More like this: find each summary's closest other summaries, such as copies and remakes."""
-    found = nearest_neighbours(_corpus(spark, data_dir), k, min_score, paths)
+    found = nearest_neighbours(_corpus(spark, data_dir), k, min_score, recall)
     return _by_line(found).withColumnRenamed("neighbour_id", "neighbour_line_id")
 
 

@@ -93,6 +93,18 @@ SELECT row_number() OVER (ORDER BY round(tfidf, 6) DESC, line_id) AS rank,
 FROM entries WHERE term = 'action' QUALIFY rank <= 10
 """
 
+UNANSWERED_QUERIES = rf"""
+WITH {_QUERIES}
+SELECT query_id, query AS line,
+       CASE WHEN len(words) = 0 THEN 'blank'
+            WHEN len(words) = 1 AND lower(words[1]) IN (FROM stop_words) THEN 'stop_word'
+            WHEN len(words) > 1 AND NOT regexp_matches(query, '[\pL\pN_]{{2}}') THEN 'no_terms'
+            ELSE 'unknown_terms' END AS reason
+FROM queries
+ANTI JOIN ({MOVIE_TERM_SEARCH}) by_term USING (query_id)
+ANTI JOIN ({MOVIE_COSINE_SEARCH}) by_cosine USING (query_id)
+"""
+
 SEARCH_LINES_SLICE = """
 SELECT row_number() OVER (ORDER BY query_id) - 1 AS pos, query_id, line
 FROM search_lines QUALIFY pos BETWEEN 5 AND 9

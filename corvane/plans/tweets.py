@@ -9,7 +9,7 @@ from corvane.functions.text import lower_words
 from corvane.operators.books.entities import entities_in
 from corvane.operators.learning import metrics
 from corvane.operators.learning.text_classifier import hashing_stages
-from corvane.operators.ordering import number_rows
+from corvane.operators.ordering import number_rows, top_k_per_group
 from corvane.operators.sampling import random_split
 from corvane.operators.skew import use_all_cores
 from corvane.sources.csv_files import read_csv_with_header
@@ -63,6 +63,19 @@ def tweet_hashed_features(spark: SparkSession, data_dir: str, buckets: int = 100
     )
 
 
+def sentiment_bucket_tokens(
+    spark: SparkSession, data_dir: str, buckets: int = 1000, k: int = 3
+) -> DataFrame:
+    """Name the commonest tokens of each hash bucket, to make a model's weights readable."""
+    tokeniser, hasher = hashing_stages(read_stop_words(spark, data_dir), buckets)
+    tweets = tokeniser.transform(use_all_cores(labelled(read_table(spark, data_dir, "tweets"))))
+    counts = tweets.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    hashed = hasher.transform(counts.withColumn("tokens", F.array("token")))
+    placed = hashed.withColumn("bucket", F.unwrap_udt("features")["indices"][0])
+    top = top_k_per_group(placed, ["bucket"], [F.desc("count"), "token"], k)
+    return top.selectExpr("bucket", "rank", "token", "count AS n")
+
+
 def airline_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each airline's labels: how many classes, the commonest, and how mixed they are."""
     return metrics.class_profile(read_table(spark, data_dir, "tweets"), "airline", LABEL)

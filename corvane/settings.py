@@ -1,4 +1,4 @@
-"""Size limits, read from the Spark session. They change how a job runs, never what it returns."""
+"""Size limits, read from the Spark session. They change how a job runs, not an exact result."""
 
 from pyspark.sql import SparkSession
 

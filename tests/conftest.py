@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,16 +13,15 @@ from tests.support import configured
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = build_session(
-        "tests",
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        },
-    )
+    local = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    # Started elsewhere, the workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("tests", local)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

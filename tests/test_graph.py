@@ -93,6 +93,11 @@ def test_unknown_endpoints_are_reported_at_either_end(spark):
     assert rows_of(unknown) == [(2, 3, 2), (6, 1, 1)]
 
 
+def test_the_city_report(spark, small_dir):
+    expected = run_sql(routes_sql.CITY_GRAPH_REPORT, small_dir)
+    assert_same_rows(routes.city_graph_report(spark, small_dir), expected)
+
+
 def test_few_triangles_are_counted_exactly(spark, small_dir):
     exact = rows_of(run_sql(routes_sql.EXACT_TRIANGLE_TOTAL, small_dir))
     assert rows_of(routes.triangle_total_approx(spark, small_dir)) == exact

@@ -32,6 +32,7 @@ STATED = {
     search.movie_term_search: search_sql.MOVIE_TERM_SEARCH,
     search.movie_cosine_search: search_sql.MOVIE_COSINE_SEARCH,
     search.term_spot_lookup: search_sql.TERM_SPOT_LOOKUP,
+    search.unanswered_queries: search_sql.UNANSWERED_QUERIES,
     search.search_lines_slice: search_sql.SEARCH_LINES_SLICE,
     search.summary_token_strings: search_sql.SUMMARY_TOKEN_STRINGS,
     search.summary_term_positions: search_sql.SUMMARY_TERM_POSITIONS,

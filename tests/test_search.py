@@ -127,3 +127,11 @@ def test_neighbours_among_many_copies_and_remakes(spark, tmp_path, tight_limits)
     data_dir = write_tables(tmp_path, plot_lines=lines)
     docs = search.documents(read_table(spark, data_dir, "plot_lines"))
     assert_good_neighbours(nearest_neighbours(docs, tile=8), data_dir)
+
+
+def test_buckets_widen_where_texts_share_only_common_words(spark, tmp_path):
+    draw = random.Random(7)
+    words = [f"w{no}" for no in range(30)]
+    lines = [(no, "1\t" + " ".join(draw.choices(words, k=12))) for no in range(80)]
+    data_dir = write_tables(tmp_path, plot_lines=lines)
+    assert_good_neighbours(search.similar_movies_approx(spark, data_dir), data_dir)

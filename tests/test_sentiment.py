@@ -64,6 +64,18 @@ def test_hashed_features_count_every_token(spark, tmp_path):
     assert rows["The x y x"][3:] == rows["X\tx\ny"][3:]
 
 
+def test_bucket_tokens_explain_the_hashed_features(spark, tmp_path):
+    counts = {f"w{no}": no % 4 + 1 for no in range(20)}
+    posts = [(token, "neutral") for token in Counter(counts).elements()]
+    data_dir = tweet_folder(tmp_path, *posts, ("the", "neutral"), ("w1", None))
+    hashed = tweets.tweet_hashed_features(spark, data_dir, buckets=3).where("n_tokens = 1")
+    buckets, expected = {row.text: row.buckets[0] for row in hashed.collect()}, []
+    for bucket in range(3):
+        ordered = sorted((-n, token) for token, n in counts.items() if buckets[token] == bucket)
+        expected += [(bucket, rank, token, -n) for rank, (n, token) in enumerate(ordered[:3], 1)]
+    assert_same_rows(tweets.sentiment_bucket_tokens(spark, data_dir, buckets=3), expected)
+
+
 def test_tokens_equal_those_of_mllib(spark):
     texts = ["", " ", " It's  THE ${x}\\\tend \n", "a\x0bb\x0c\r\nc\u00a0d", "the", "Σ İ"]
     frame = local_table(spark, [(text,) for text in texts], "text string")
