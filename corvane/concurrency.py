@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -9,9 +10,12 @@ from pyspark.sql import SparkSession
 
 
 def run_together(
-    spark: SparkSession, steps: Sequence[Callable[[], Any]], parallelism: int = 6
+    spark: SparkSession, steps: Sequence[Callable[[], Any]], parallelism: int = 9
 ) -> list[Any]:
-    """The results of all steps, in order. Each keeps the caller's job group and pool."""
+    """The results of all steps, in order. Each keeps the caller's job group and clean-up block."""
     with ThreadPoolExecutor(parallelism) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
         return [step.result() for step in running]

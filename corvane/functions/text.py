@@ -100,21 +100,22 @@ def cosine_terms(text: Column | str) -> Column:
     return matches(F.lower(text), COSINE_TERM)
 
 
-def term_counts(terms: Column | str) -> Column:
-    """A term array as (term, tf) structs in term order.
+def term_counts(column: str) -> Column:
+    """A column of term arrays as (term, tf) structs in term order.
 
-    Counting the runs of the sorted array inside the row saves shuffling every occurrence.
+    Counting the runs of the sorted array inside the row saves shuffling every occurrence. The
+    one-element arrays name a value once, as in `bind`.
     """
-
-    def count_runs(ordered: Column) -> Column:
-        def ends_run(end: Column) -> Column:
-            return ~F.get(ordered, end - 1).eqNullSafe(F.get(ordered, end))
-
-        def run(ends: Column, index: Column) -> Column:
-            end, start = ends[index], F.coalesce(F.get(ends, index - 1), F.lit(0))
-            return F.struct(ordered[end - 1].alias("term"), (end - start).cast("long").alias("tf"))
-
-        run_ends = F.filter(F.transform(ordered, lambda _, index: index + 1), ends_run)
-        return bind(run_ends, lambda ends: F.transform(ends, lambda _, index: run(ends, index)))
-
-    return bind(F.sort_array(terms), count_runs)
+    return F.expr(
+        f"""
+        transform(array(sort_array(`{column}`)), sorted -> transform(
+            array(filter(
+                transform(sorted, (term, no) -> no + 1),
+                stop -> sorted[stop - 1] IS DISTINCT FROM get(sorted, stop)
+            )),
+            stops -> transform(stops, (stop, no) -> named_struct(
+                'term', sorted[stop - 1], 'tf', stop - coalesce(get(stops, no - 1), 0L)
+            ))
+        )[0])[0]
+        """
+    )

@@ -13,6 +13,7 @@ from statistics import fmean
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -23,7 +24,6 @@ from pyspark.sql.types import StructType
 from corvane import settings
 from corvane.concurrency import run_together
 from corvane.functions.text import classifier_tokens_sql
-from corvane.operators.learning import metrics
 from corvane.operators.ordering import number_rows
 from corvane.operators.search import cosine
 from corvane.operators.skew import find_hot_keys, salted_join
@@ -93,9 +93,11 @@ def cross_validate(
 ) -> dict[Setting, list[float]]:
     """Each setting's weighted F1 on every fold, under a model fitted on the other folds.
 
-    Examples need a column ``fold``. The texts are tokenised and hashed once for all fits, the
-    fits run side by side, and one more job scores them all. An empty fold scores 0.
+    Examples need a column ``fold``. The texts are tokenised and hashed once for all fits, and the
+    fits run side by side. An empty fold scores 0.
     """
+    if folds < 2:
+        raise ValueError("Cross-validation needs at least two folds")
     spark = examples.sparkSession
     columns = {setting.num_features: f"hashed_{setting.num_features}" for setting in grid}
     hashers = [HashingTF(inputCol="tokens", outputCol=columns[n], numFeatures=n) for n in columns]
@@ -105,29 +107,26 @@ def cross_validate(
         spark, [partial(Stored, hashed.where(F.col("fold") == no), "fold") for no in range(folds)]
     )
 
-    def trial(setting_no: int, held_out: Stored) -> DataFrame:
-        setting, others = grid[setting_no], [part for part in parts if part is not held_out]
-        training, testing = (
-            _union([part.frame for part in side]).withColumnRenamed(
-                columns[setting.num_features], "features"
-            )
-            for side in (others, [held_out])
+    def trial(setting: Setting, held_out: Stored) -> float:
+        if not held_out.rows:
+            return 0.0
+        features = F.col(columns[setting.num_features])
+        others = [part for part in parts if part is not held_out]
+        training = reduce(DataFrame.union, [part.frame for part in others])
+        model = _regression(
+            training.withColumn("features", features),
+            sum(part.rows for part in others),
+            len(classes),
+            setting.reg_param,
         )
-        rows = sum(part.rows for part in others)
-        model = _regression(training, rows, len(classes), setting.reg_param)
-        scored = model.transform(_in_few_tasks(testing, held_out.rows))
-        return scored.selectExpr(f"{setting_no} AS setting_no", "fold", "class_no", "predicted_no")
-
-    trials = [partial(trial, *case) for case in product(range(len(grid)), parts)]
-    groups = ["setting_no", "fold"]
-    predictions = _union(run_together(spark, trials))
-    cells = metrics.confusion_cells(predictions, "class_no", "predicted_no", groups)
-    scores = {setting: [0.0] * folds for setting in grid}
-    for row in metrics.overall_scores(cells, groups).collect():
-        scores[grid[row.setting_no]][row.fold] = row.weighted_f1
+        f1 = MulticlassClassificationEvaluator(labelCol="class_no", predictionCol="predicted_no")
+        testing = _in_few_tasks(held_out.frame, held_out.rows).withColumn("features", features)
+        return f1.evaluate(model.transform(testing))
+
+    scores = iter(run_together(spark, [partial(trial, *case) for case in product(grid, parts)]))
     for part in parts:
         part.release()
-    return scores
+    return {setting: [next(scores) for _ in parts] for setting in grid}
 
 
 def best_setting(scores: dict[Setting, list[float]]) -> Setting:
@@ -238,7 +237,3 @@ def _naming(classes: Sequence[str]) -> Transformer:
 
 def _in_few_tasks(vectors: DataFrame, rows: int) -> DataFrame:
     return vectors.coalesce(max(1, math.ceil(rows / _MIN_TASK_VECTORS)))
-
-
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, frames)

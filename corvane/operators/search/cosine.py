@@ -3,9 +3,9 @@
 Documents are rows with ``doc_id`` and ``text``, and queries rows with ``query_id`` and ``text``.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvane.functions.text import cosine_terms
@@ -23,49 +23,77 @@ def fit_vocabulary(docs: DataFrame) -> Vocabulary:
 
 def unit_vectors(texts: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
     """(key, term, weight). Unknown terms are dropped before each vector is scaled to length 1."""
-    counts = vocabulary.attach(postings(texts.select(key, "text"), cosine_terms("text")))
-    raw = counts.select(key, "term", (F.col("tf") * F.col("idf")).alias("weight"))
-    weight = F.col("weight")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
-    return raw.withColumn("weight", weight / length)
+    counts = postings(texts.select(key, "text"), cosine_terms("text"))
+    return _scaled(vocabulary.attach(counts), key, F.lit(0.0))
+
+
+def cosine_scores(docs: DataFrame, queries: DataFrame) -> DataFrame:
+    """(query_id, doc_id, score) for every query and document with a term in common.
+
+    Nearly all postings belong to common terms that no query asks for. Those only add to their
+    document's length, so they are summed where the document is read and are never shuffled.
+    """
+    vocabulary = fit_vocabulary(docs)
+    asked = _query_vectors(queries, vocabulary)
+    unasked = vocabulary.common_terms().select("term", "idf").join(asked, "term", "left_anti")
+    per_document = (
+        postings(docs.select("doc_id", "text"), cosine_terms("text"))
+        .join(F.broadcast(unasked), "term", "left")
+        .selectExpr("doc_id", "tf * idf AS weight", "if(idf IS NULL, (term, tf), NULL) AS posting")
+        .groupBy("doc_id")
+        .agg(F.expr("sum(weight * weight) AS summed"), F.collect_list("posting").alias("others"))
+    )
+    others = vocabulary.attach(per_document.select("doc_id", "summed", F.inline("others")))
+    vectors = _scaled(others, "doc_id", F.coalesce("summed", F.lit(0.0)))
+    return _dot_products(vectors, asked, vocabulary)
+
+
+def best_hits(scores: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best scores per query, with ``rank``. Ties go to the lower ``doc_id``."""
+    return top_k_per_group(scores, ["query_id"], [best_first("score"), "doc_id"], k)
 
 
 @dataclass(frozen=True)
 class CosineIndex:
-    """A vocabulary and the documents' vectors (doc_id, term, weight)."""
+    """A stored vocabulary and the documents' stored vectors (doc_id, term, weight)."""
 
     vocabulary: Vocabulary
     vectors: DataFrame
 
     @classmethod
-    def fit(cls, docs: DataFrame) -> "CosineIndex":
-        """Fit the vocabulary once; the vectors stay a lazy plan until they are used or saved."""
+    def build(cls, docs: DataFrame, location: str) -> "CosineIndex":
+        """Fit and store both tables, replacing earlier ones."""
         vocabulary = fit_vocabulary(docs)
-        return cls(vocabulary, unit_vectors(docs, "doc_id", vocabulary))
+        terms = write_table(vocabulary.terms, f"{location}/vocabulary")
+        vectors = write_table(unit_vectors(docs, "doc_id", vocabulary), f"{location}/vectors")
+        return cls(replace(vocabulary, terms=terms), vectors)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "CosineIndex":
-        """Open a saved index."""
+        """Open an index that was built earlier."""
         vocabulary = Vocabulary.from_table(spark.read.parquet(f"{location}/vocabulary"))
         return cls(vocabulary, spark.read.parquet(f"{location}/vectors"))
 
-    def save(self, location: str) -> "CosineIndex":
-        """Store both tables, replacing earlier ones, and return the index that reads them."""
-        terms = write_table(self.vocabulary.terms, f"{location}/vocabulary")
-        vectors = write_table(self.vectors, f"{location}/vectors")
-        return CosineIndex(Vocabulary(terms, self.vocabulary.hot), vectors)
-
     def scores(self, queries: DataFrame) -> DataFrame:
-        """(query_id, doc_id, score) for every query and document with a term in common."""
-        asked = Stored(unit_vectors(queries, "query_id", self.vocabulary), "queries").frame
-        asked = asked.withColumnRenamed("weight", "query_weight")
-        return (
-            salted_join(self.vectors, asked, ["term"], self.vocabulary.hot)
-            .groupBy("query_id", "doc_id")
-            .agg(F.least(F.expr("sum(weight * query_weight)"), F.lit(1.0)).alias("score"))
-        )
-
-    def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
-        """The ``k`` best of `scores` per query, with ``rank``. Ties go to the lower ``doc_id``."""
-        order = [best_first("score"), "doc_id"]
-        return top_k_per_group(self.scores(queries), ["query_id"], order, k)
+        """As `cosine_scores`, without reading the documents again."""
+        asked = _query_vectors(queries, self.vocabulary)
+        return _dot_products(self.vectors, asked, self.vocabulary)
+
+
+def _scaled(counts: DataFrame, key: str, other_squares: Column) -> DataFrame:
+    weight = F.col("tf") * F.col("idf")
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)) + other_squares)
+    return counts.select(key, "term", (weight / length).alias("weight"))
+
+
+def _query_vectors(queries: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    vectors = unit_vectors(queries, "query_id", vocabulary)
+    return Stored(vectors.withColumnRenamed("weight", "query_weight"), "queries").frame
+
+
+def _dot_products(vectors: DataFrame, asked: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    return (
+        salted_join(vectors, asked, ["term"], vocabulary.hot)
+        .groupBy("query_id", "doc_id")
+        .agg(F.least(F.expr("sum(weight * query_weight)"), F.lit(1.0)).alias("score"))
+    )

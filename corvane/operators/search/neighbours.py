@@ -50,7 +50,8 @@ def nearest_neighbours(
     ``recall`` is the share of the sampled documents' true neighbours that must be found. A task
     compares about ``tile`` members of a large bucket with as many others at a time.
     """
-    counted = docs.select("doc_id", term_counts(cosine_terms("text")).alias("bag"))
+    tokenised = docs.withColumn("terms", cosine_terms("text"))
+    counted = tokenised.select("doc_id", term_counts("terms").alias("bag"))
     bag_id = F.when(F.size("bag") > 0, F.array(F.xxhash64("bag"), F.xxhash64(F.lit(1), "bag")))
     bags = Stored(counted.withColumn("bag_id", bag_id), "bags")
     members = bags.frame.select("bag_id", "doc_id").dropna()

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corvane import settings
 from corvane.functions.text import term_counts
 from corvane.operators.skew import HotKeys, find_hot_keys, salted_join
 from corvane.workspace import Stored
@@ -13,6 +14,8 @@ from corvane.workspace import Stored
 # From the number of documents and a term's document frequency to the term's weight.
 IdfRule = Callable[[Column, Column], Column]
 
+_COMMON_TERM_BYTES = 64
+
 
 def plain_idf(n_docs: Column, df: Column) -> Column:
     """``log10(N / df)``: 0 for a term that every document holds."""
@@ -31,7 +34,7 @@ def corpus_size(docs: DataFrame, n_docs: int | None = None) -> Column:
 
 def postings(docs: DataFrame, terms: Column) -> DataFrame:
     """One row per document and distinct term: ``term`` and ``tf`` replace ``text``. No shuffle."""
-    return docs.select("*", F.inline(term_counts(terms))).drop("text")
+    return docs.withColumn("text", terms).select("*", F.inline(term_counts("text"))).drop("text")
 
 
 def term_totals(counts: DataFrame, n_docs: Column, idf: IdfRule) -> DataFrame:
@@ -44,11 +47,12 @@ def term_totals(counts: DataFrame, n_docs: Column, idf: IdfRule) -> DataFrame:
 class Vocabulary:
     """A table with ``term``, ``df`` and ``idf``, and the terms too common for one task.
 
-    It grows with the corpus, so it is never broadcast by hint.
+    It grows with the corpus, so only its `common_terms` are ever broadcast by hint.
     """
 
     terms: DataFrame
     hot: HotKeys
+    n_postings: int
 
     @classmethod
     def fit(
@@ -62,14 +66,23 @@ class Vocabulary:
     @classmethod
     def store(cls, terms: DataFrame) -> "Vocabulary":
         """Compute a term table once, for several uses."""
-        table = Stored(terms, "vocabulary", peak=F.max("df"))
-        return cls(table.frame, find_hot_keys(table.frame, ["term"], table["peak"], weight="df"))
+        table = Stored(terms, "vocabulary", peak=F.max("df"), postings=F.sum("df"))
+        return cls._measured(table.frame, table["peak"], table["postings"])
 
     @classmethod
     def from_table(cls, terms: DataFrame) -> "Vocabulary":
         """Use a term table that was stored earlier."""
-        peak = terms.agg(F.max("df")).first()[0]
-        return cls(terms, find_hot_keys(terms, ["term"], peak, weight="df"))
+        return cls._measured(terms, *terms.agg(F.max("df"), F.sum("df")).first())
+
+    @classmethod
+    def _measured(cls, terms: DataFrame, peak: int | None, n_postings: int | None) -> "Vocabulary":
+        return cls(terms, find_hot_keys(terms, ["term"], peak, weight="df"), n_postings or 0)
+
+    def common_terms(self) -> DataFrame:
+        """The short terms with a share of all postings so great that they fit a broadcast."""
+        least_df = self.n_postings / settings.broadcast_rows(self.terms.sparkSession)
+        is_short = F.octet_length("term") <= _COMMON_TERM_BYTES
+        return self.terms.where((F.col("df") > max(least_df, 1)) & is_short)
 
     def attach(self, counts: DataFrame) -> DataFrame:
         """Give postings the columns of their term. Unknown terms drop out."""

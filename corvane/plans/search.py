@@ -55,7 +55,7 @@ def search_by_cosine(
     """Answer each longer line of a query file with the most similar summaries, with titles."""
     docs = documents(read_numbered_lines(spark, summaries, "line_id"))
     asked = _phrases(read_numbered_lines(spark, queries, "query_id"))
-    hits = cosine.CosineIndex.fit(docs).search(asked, k)
+    hits = cosine.best_hits(cosine.cosine_scores(docs, asked), k)
     hits = hits.join(asked.withColumnRenamed("text", "query"), "query_id")
     return _answers(spark, hits.join(docs.drop("text"), "doc_id"), catalogue)
 
@@ -200,8 +200,8 @@ def summary_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 def tfidf_unit_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the vocabulary and a unit-length TF-IDF vector per summary, for later queries."""
-    index = cosine.CosineIndex.fit(_corpus(spark, data_dir))
-    return _by_line(index.save(output or new_folder(spark, "index")).vectors)
+    index = cosine.CosineIndex.build(_corpus(spark, data_dir), output or new_folder(spark, "index"))
+    return _by_line(index.vectors)
 
 
 def query_unit_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +213,7 @@ def query_unit_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every multi-term query against every summary that shares a term with it."""
     asked = _phrases(read_table(spark, data_dir, "search_lines"))
-    return _by_line(cosine.CosineIndex.fit(_corpus(spark, data_dir)).scores(asked))
+    return _by_line(cosine.cosine_scores(_corpus(spark, data_dir), asked))
 
 
 def similar_movies_approx(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corvane.functions.text import index_terms, term_counts
 from corvane.operators.ordering import latest_per_key
-from corvane.operators.search.cosine import CosineIndex
+from corvane.operators.search.cosine import CosineIndex, best_hits
 from corvane.operators.search.term_index import score_postings
 from corvane.operators.search.vocabulary import Vocabulary, corpus_size, plain_idf, term_totals
 from corvane.plans.movies import parse_summaries
@@ -20,10 +20,11 @@ def stream_index_upsert(
 ) -> DataFrame:
     """Keep a TF-IDF index with one summary per movie: the one with the greatest line id."""
     target = target or Target.fresh(spark)
-    terms = term_counts(index_terms("summary", read_stop_words(spark, data_dir)))
+    terms = index_terms("summary", read_stop_words(spark, data_dir))
 
     def count_terms(summaries: DataFrame) -> DataFrame:
-        return _latest(summaries).select("movie_id", "line_id", terms.alias("terms"))
+        tokenised = _latest(summaries).withColumn("tokens", terms)
+        return tokenised.select("movie_id", "line_id", term_counts("tokens").alias("terms"))
 
     summaries = parse_summaries(stream_table(spark, data_dir, "plot_lines"))
     sound = summaries.where((F.col("movie_id") != "") & F.col("summary").isNotNull())
@@ -66,12 +67,12 @@ def stream_search_answers(
     target = target or Target.fresh(spark)
 
     def build(location: str) -> None:
-        CosineIndex.fit(documents(read_table(spark, data_dir, "plot_lines"))).save(location)
+        CosineIndex.build(documents(read_table(spark, data_dir, "plot_lines")), location)
 
     stored = CosineIndex.load(spark, index or prepare_once(spark, target, "index", build))
 
     def answer(lines: DataFrame) -> DataFrame:
-        hits = stored.search(lines.withColumnRenamed("line", "text"), k)
+        hits = best_hits(stored.scores(lines.withColumnRenamed("line", "text")), k)
         return hits.selectExpr("query_id", "rank", "doc_id AS line_id", "score")
 
     answers = BatchTable(target.output, "query_id long, rank long, line_id long, score double")

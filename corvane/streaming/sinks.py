@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from corvane.operators.ordering import latest_per_key
 from corvane.streaming.runner import Target, run_stream
-from corvane.workspace import hadoop_path
+from corvane.workspace import cleaned_up, hadoop_path
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -68,8 +68,12 @@ class BatchTable:
 
 def maintain(stream: DataFrame, table: BatchTable, target: Target, step: Step) -> DataFrame:
     """Run ``step`` on every batch of a stream, apply it to the table, and return the table."""
-    writer = stream.writeStream.foreachBatch(lambda batch, no: table.write(step(batch), no))
-    run_stream(writer, target)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cleaned_up(batch.sparkSession):
+            table.write(step(batch), batch_id)
+
+    run_stream(stream.writeStream.foreachBatch(apply), target)
     return table.read(stream.sparkSession)
 
 

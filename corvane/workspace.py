@@ -13,6 +13,7 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DELIVERY_SECONDS = 10
 
-_made_here: set[str] = set()
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,22 +42,24 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location in the shared folder."""
     folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    _made_here.add(folder)
+    _made_in_block.get([]).append(folder)
     return folder
 
 
 @contextmanager
 def cleaned_up(spark: SparkSession) -> Iterator[None]:
-    """Delete the folders that this process makes during a block, when the block ends.
+    """When a block ends, delete the folders that `new_folder` made for it, and no others.
 
     Results read those folders lazily, so they must be used or saved inside the block.
     """
-    earlier = set(_made_here)
+    made: list[str] = []
+    token = _made_in_block.set(made)
     try:
         yield
     finally:
-        for folder in _made_here - earlier:
-            _release(spark, folder)
+        _made_in_block.reset(token)
+        for folder in made:
+            _delete(spark, folder)
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
@@ -65,11 +68,9 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _release(spark: SparkSession, folder: str) -> None:
-    if folder in _made_here:
-        file_system, path = hadoop_path(spark, folder)
-        file_system.delete(path, True)
-        _made_here.discard(folder)
+def _delete(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = hadoop_path(spark, own_folder)
+    file_system.delete(path, True)
 
 
 class Stored:
@@ -94,7 +95,7 @@ class Stored:
 
     def release(self) -> None:
         """Delete the files, once nothing reads ``frame`` any more."""
-        _release(self.frame.sparkSession, self._folder)
+        _delete(self.frame.sparkSession, self._folder)
 
 
 def _delivered(observation: Observation) -> dict[str, Any] | None:

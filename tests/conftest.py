@@ -5,16 +5,15 @@ from contextlib import chdir
 import pytest
 from pyspark.sql import SparkSession
 
-from corvane import settings
 from corvane.session import build_session
 from tests.odd_tables import ROWS, write_tables
-from tests.support import configured
+from tests.support import TIGHT_LIMITS, configured
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     local = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -44,12 +43,5 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def tight_limits(spark: SparkSession) -> Iterator[None]:
-    """Limits so low that a few rows take the paths meant for huge and skewed inputs."""
-    limits = {
-        settings.TASK_ROWS: 6,
-        settings.BLOCK_LINES: 2,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with configured(spark, limits):
+    with configured(spark, TIGHT_LIMITS):
         yield

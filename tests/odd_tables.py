@@ -27,7 +27,7 @@ _BOOKS = {
         "Road men. Mira Tolk left! Did Osk Brel? Mira",
         "",
         "Tolk  Osk Brel and McNair Quist, ",
-        "Émile Ån Osk 漢字 3.14 é Троло Мета...",
+        "Émile Ån\u00a0Osk 漢字 3.14 e\u0301 Троло Мета...",
         "\tMira Tolk saw Osk Brel and Osk",
         "Brel.",
     ],
@@ -46,7 +46,7 @@ _PLOTS = [
     "\taction without an id",
     "2\tdog   bird. ACTION action",
     "5\tthe of a",
-    "1\tRevised: ТРОЛО war zone snake_case 42 x",
+    "1\tRevised: ТРОЛО war\u00a0zone snake_case 42 x",
     "6 \tcat\x0bdog war",
     "7\tfish fish bird war",
 ]

@@ -10,9 +10,18 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from corvane import settings
 from corvane.plans.prices_sql import BARS_WITH_TREND
 from corvane.sources.tables import SCHEMAS, table_path
 
+# Limits so low that a few rows take the paths meant for huge and skewed inputs.
+TIGHT_LIMITS = {
+    settings.TASK_ROWS: 6,
+    settings.BLOCK_LINES: 2,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def run_sql(query: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:

@@ -1,5 +1,7 @@
 """Every batch job that SQL can state, against that statement run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from corvane.plans import (
@@ -18,7 +20,7 @@ from corvane.plans import (
     tweets,
     tweets_sql,
 )
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import TIGHT_LIMITS, assert_same_rows, configured, physical_plan, run_sql
 
 STATED = {
     books.book_texts: books_sql.BOOK_TEXTS,
@@ -69,17 +71,29 @@ STATED = {
     prices.trend_best_split: prices_sql.TREND_BEST_SPLIT,
 }
 
-every_job = pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
+def data_dir(spark, request):
+    """The supplied tables, then the odd rows with every key treated as a large one."""
+    with configured(spark, TIGHT_LIMITS if request.param == "odd_dir" else {}):
+        yield request.getfixturevalue(request.param)
 
-@every_job
-def test_on_the_supplied_tables(spark, small_dir, job):
-    result = job(spark, small_dir)
-    for slow_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert slow_step not in physical_plan(result)
-    assert_same_rows(result, run_sql(STATED[job], small_dir))
 
+@pytest.fixture(scope="module")
+def runs(spark, data_dir):
+    """Each job's plan and rows. The jobs mostly wait on tiny stages, so they run side by side."""
+
+    def run(job):
+        result = job(spark, data_dir)
+        return physical_plan(result), result.toArrow()
 
-@every_job
-def test_on_odd_rows_with_every_key_treated_as_large(spark, odd_dir, tight_limits, job):
-    assert_same_rows(job(spark, odd_dir), run_sql(STATED[job], odd_dir))
+    with ThreadPoolExecutor(6) as pool:
+        yield {job: pool.submit(run, job) for job in STATED}
+
+
+@pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
+def test_a_job_matches_its_statement_without_slow_steps(runs, data_dir, job):
+    plan, rows = runs[job].result()
+    assert_same_rows(rows, run_sql(STATED[job], data_dir))
+    for slow_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+        assert slow_step not in plan

@@ -2,12 +2,14 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from corvane import settings
 from corvane.functions import text
 from corvane.operators import ordering, sampling, skew
 from corvane.sources.tables import local_table
+from corvane.workspace import Stored
 from tests.support import assert_same_rows, configured, physical_plan, rows_of
 
 
@@ -18,10 +20,11 @@ def skewed(spark):
 
 
 def test_text_functions(spark):
-    row = local_table(spark, [("The cat,  CAT\tdog.   é_1 x",)], "text string").select(
+    frame = local_table(spark, [("The cat,  CAT\tdog.   é_1 x",)], "text string")
+    row = frame.withColumn("terms", text.cosine_terms("text")).select(
         text.clean_summary("text"),
         text.index_terms("text", ["the"]),
-        text.term_counts(text.cosine_terms("text")),
+        text.term_counts("terms"),
         F.array(*[text.tab_field("text", position) for position in range(3)]),
     )
     assert tuple(row.first()) == (
@@ -93,3 +96,15 @@ def test_the_holdout_depends_on_the_seed_and_not_on_the_layout(skewed):
     split = rows_of(sampling.holdout_split(skewed, ["id"]))
     assert rows_of(sampling.holdout_split(skewed.repartition(3), ["id"])) == split
     assert rows_of(sampling.holdout_split(skewed, ["id"], seed=2)) != split
+
+
+def test_retried_tasks_change_no_count_number_or_draw(skewed, tight_limits):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    flaky = skewed.mapInArrow(die_on_the_first_attempt, skewed.schema)
+    assert Stored(flaky, "flaky").rows == 3_000
+    assert ordering.number_rows(flaky, ["id"], "no", start=0).where("no = id").count() == 3_000
+    assert_same_rows(sampling.sample_rows(flaky), sampling.sample_rows(skewed))

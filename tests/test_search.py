@@ -3,14 +3,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from corvane import settings
 from corvane.functions.custom import column_function
-from corvane.operators.search.cosine import CosineIndex
+from corvane.operators.search.cosine import CosineIndex, cosine_scores, fit_vocabulary
 from corvane.operators.search.neighbours import nearest_neighbours
 from corvane.operators.search.term_index import build_index
 from corvane.plans import search, search_sql
 from corvane.sources.tables import local_table, read_table
 from tests.odd_tables import write_tables
-from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
+from tests.support import assert_same_rows, configured, physical_plan, rows_of, run_sql
 
 TEXTS = ["The cat, cat dog", "dog   bird.", "bird fish", ""]
 
@@ -71,9 +72,15 @@ def test_a_stored_index_is_replaced_and_searched_with_a_pushed_filter(
 
 def test_saved_vectors_answer_as_fresh_ones(spark, docs, tmp_path):
     queries = local_table(spark, [(1, "bird CAT")], "query_id long, text string")
-    fresh = CosineIndex.fit(docs)
-    fresh.save(str(tmp_path))
-    assert_same_rows(CosineIndex.load(spark, str(tmp_path)).search(queries), fresh.search(queries))
+    CosineIndex.build(docs, str(tmp_path))
+    stored = CosineIndex.load(spark, str(tmp_path))
+    assert_same_rows(stored.scores(queries), cosine_scores(docs, queries))
+
+
+def test_the_broadcast_terms_never_exceed_the_limit(spark, small_dir):
+    vocabulary = fit_vocabulary(search.documents(read_table(spark, small_dir, "plot_lines")))
+    with configured(spark, {settings.BROADCAST_ROWS: 300}):
+        assert 0 < vocabulary.common_terms().count() <= 300 < vocabulary.terms.count()
 
 
 def test_python_functions_clean_and_join(spark, tmp_path):

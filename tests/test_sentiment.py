@@ -55,7 +55,7 @@ def test_exporting_twice_leaves_one_report(spark, small_dir, odd_dir, tmp_path):
 
 
 def test_hashed_features_count_every_token(spark, tmp_path):
-    sizes = {"": 1, "  ": 0, " a  b ": 4, "The x y x": 3, "X\tx\ny": 3, "a b": 1, "the": 0}
+    sizes = {"": 1, "  ": 0, " a  b ": 4, "The x y x": 3, "X\tx\ny": 3, "a\u00a0b": 1, "the": 0}
     data_dir = tweet_folder(tmp_path, *[(text, None) for text in [*sizes, None]])
     rows = {row.text: row for row in tweets.tweet_hashed_features(spark, data_dir).collect()}
     assert {text: row.n_tokens for text, row in rows.items()} == sizes

@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corvane import workspace
+from corvane.concurrency import run_together
 from corvane.sources.tables import write_table
 
 
@@ -28,13 +30,18 @@ def test_lost_measures_are_recomputed(spark, monkeypatch):
     assert (stored.rows, stored["largest"]) == (10, 9)
 
 
-def test_cleaning_up_spares_everything_that_was_not_made_in_the_block(spark, tmp_path):
-    workspace.Stored(spark.range(1), "earlier")
+def test_cleaning_up_spares_everything_that_was_not_made_for_the_block(spark, tmp_path):
+    def store(purpose):
+        return workspace.Stored(spark.range(3), purpose)
+
+    store("earlier")
     before = folders(spark)
-    with workspace.cleaned_up(spark):
-        inside = workspace.Stored(spark.range(3), "inside")
+    with workspace.cleaned_up(spark), ThreadPoolExecutor() as another_job:
+        another_job.submit(store, "unrelated").result()
+        (inside,) = run_together(spark, [lambda: store("inside")])
         result = write_table(inside.frame, str(tmp_path / "kept"))
-    assert folders(spark) == before and result.count() == 3
+    assert [folder.name.split("-")[0] for folder in folders(spark) ^ before] == ["unrelated"]
+    assert result.count() == 3
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
