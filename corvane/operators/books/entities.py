@@ -12,8 +12,10 @@ from corvane.workspace import Stored
 _WORD = r"\p{Lu}\p{Ll}++"
 MENTION = rf"{_WORD}(?: {_WORD})++"
 _MENTION_OR_LINE_END = rf"{_WORD}(?:{GAP}{_WORD})++|\n"
-# A gap inside a mention always lies between a small letter and a capital.
-_OUTSIDE_MENTION = rf"{GAP}(?=\P{{Lu}})|\P{{Ll}}{GAP}"
+# Neighbouring characters that can belong to one mention or one sentence end. A text may be cut
+# between any others, and after an empty line.
+_INSEPARABLE = rf"\p{{Lu}}\p{{Ll}}|\p{{Ll}}\p{{Ll}}|\p{{Ll}}{GAP}|{GAP}\p{{Lu}}|{SENTENCE_END}"
+_OUTSIDE_MENTION = rf"(?!{_INSEPARABLE}).(?=.)|\A\n"
 
 
 def entities_in(text: Column | str) -> Column:

@@ -53,7 +53,8 @@ def passages(lines: DataFrame, *cuts: str) -> DataFrame:
     ``cuts`` are patterns after whose matches a text may be cut, the preferred one first. Each
     block is cut at its first and its last match. The middle is a passage that needs no further
     shuffle, and the loose ends of neighbouring blocks are joined into a passage of their own.
-    In ``passage_no`` order, a book's passages spell its text and one final line feed.
+    So a passage outgrows two blocks only where the text offers no cut for that long. In
+    ``passage_no`` order, a book's passages spell its text and one final line feed.
     """
     pieces = Stored(_cut_blocks(blocks(lines), cuts), "blocks")
     ends = running_totals(

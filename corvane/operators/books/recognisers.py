@@ -41,7 +41,7 @@ def recognised_mentions(lines: DataFrame, load_model: Callable[[], Recogniser])
     )
 
 
-def fit_name_lexicon(lines: DataFrame, size: int = 500_000) -> DataFrame:
+def fit_name_lexicon(lines: DataFrame, size: int = 200_000) -> DataFrame:
     """Learn which words are names: (word, evidence) for the ``size`` best attested.
 
     A capital at the start of a sentence says nothing, so a word counts as a name if it is

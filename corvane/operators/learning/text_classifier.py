@@ -179,6 +179,7 @@ def _with_tfidf_features(examples: Stored, trains: Column) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("index", "weight"))).alias("entries"))
     )
     repeated = find_hot_keys(rows, ["text_id"], at_most=examples.rows)
+    # Their place in the stored files tells equal rows apart, so the join can deal them out.
     placed = rows.select("*", "_metadata.file_name", "_metadata.row_index")
     features = _sparse_vector(width, F.col("entries.index"), F.col("entries.weight"))
     joined = salted_join(placed, entries, ["text_id"], repeated, "left")

@@ -22,7 +22,7 @@ from corvane.sources.tables import local_table
 from corvane.workspace import Stored
 
 MAX_DEPTH = 80
-# A tree over this few points is finished in less time than it takes to schedule one Spark job.
+# One task finishes a tree over this few points sooner than several could share out the work.
 MIN_SHARED_POINTS = 20_000
 _GROWN = "tree string, path string, feature int, threshold double, counts array<long>"
 

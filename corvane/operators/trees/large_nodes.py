@@ -17,6 +17,8 @@ from corvane.operators.trees.sorted_blocks import Box, Outcome, SortedBlocks
 
 # The slices of a node with more task loads than this are too thick to be guessed from its ends.
 MAX_GUESSED_LOADS = 64
+# A core checks about this many points in the time that it takes to launch another two scans.
+_CHEAP_CHECKS_PER_CORE = 2_000_000
 
 
 class _Waiting(NamedTuple):
@@ -36,7 +38,9 @@ class TreeTops:
         self, points: DataFrame, sizes: dict[str, int], rules: Rules, task_points: int
     ) -> None:
         self._rules, self._task_points = rules, task_points
-        self._budget = settings.broadcast_rows(points.sparkSession)
+        spark = points.sparkSession
+        self._budget = settings.broadcast_rows(spark)
+        self._cheap_checks = _CHEAP_CHECKS_PER_CORE * spark.sparkContext.defaultParallelism
         self._blocks = SortedBlocks(points, sum(sizes.values()), rules, task_points)
         self._waiting = deque(
             _Waiting(Box.root(tree, rules.n_features), size, self._blocks.n_blocks)
@@ -47,15 +51,15 @@ class TreeTops:
 
     def grow(self) -> tuple[list[tuple], list[DataFrame]]:
         """The finished nodes (tree, path, feature, threshold, counts), and the others' points."""
+        gained = 0
         while self._waiting:
             batch, spare_levels = self._next_batch()
-            reach = MAX_GUESSED_LOADS * self._task_points if spare_levels > 0 else 0
-            peeling = [node.box for node in batch if node.n_points <= reach]
             boxes = [node.box for node in batch]
-            guessed = self._blocks.guess(peeling, spare_levels) if peeling else []
-            outcomes = self._blocks.search(boxes + guessed)
+            outcomes = self._blocks.search(boxes + self._guess(batch, spare_levels, gained))
+            gained = 0
             while boxes:
-                boxes += self._split(boxes.pop(), outcomes)
+                boxes = [child for box in boxes for child in self._split(box, outcomes)]
+                gained += 1
         starts = range(0, len(self._small), self._budget)
         handed_down = [self._blocks.points(self._small[at : at + self._budget]) for at in starts]
         return self._finished, handed_down
@@ -69,6 +73,15 @@ class TreeTops:
             load += batch[-1].most_blocks
         return batch, self._budget // load - 1
 
+    def _guess(self, batch: list[_Waiting], spare_levels: int, gained: int) -> list[Box]:
+        """Guess three times as far as the last scans got, or further where checking is cheap."""
+        peeling = [node for node in batch if node.n_points <= MAX_GUESSED_LOADS * self._task_points]
+        if not peeling or spare_levels < 1:
+            return []
+        cheap_levels = self._cheap_checks // sum(node.n_points for node in peeling)
+        levels = min(spare_levels, max(3 * gained, cheap_levels, 1))
+        return self._blocks.guess([node.box for node in peeling], levels)
+
     def _split(self, box: Box, outcomes: dict[Box, Outcome]) -> list[Box]:
         """Record a searched node and sort out its children. Returns those guessed rightly."""
         counts, n_blocks, split = outcomes[box]

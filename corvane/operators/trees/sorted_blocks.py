@@ -83,20 +83,22 @@ class SortedBlocks:
 
         def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             frames = [frame.assign(points=1) for frame in frames]
-            for key, run in pd.concat(frames).groupby(["tree", "feature"]) if frames else ():
+            if not frames:
+                return
+            ordered = pd.concat(frames).sort_values("value")
+            for key, run in ordered.groupby(["block", "tree", "feature"]):
                 packed = _pack(run[features].to_numpy().T, run[counts].to_numpy().T)
-                yield pd.DataFrame([(run["place"].iloc[0], *key, packed)])
+                yield pd.DataFrame([(*key, packed)])
 
         ranges = max(
             math.ceil(n_points * rules.n_features / task_points),
             points.sparkSession.sparkContext.defaultParallelism,
         )
-        order = ["tree", "feature", "value", *features]
-        lists = points.select("*", F.posexplode(F.array(*features)).alias("feature", "value"))
+        # The other features break ties, so that even one very common value is cut into blocks.
         blocks = Stored(
-            lists.repartitionByRange(ranges, *order)
-            .sortWithinPartitions(*order)
-            .withColumn("place", F.monotonically_increasing_id())
+            points.select("*", F.posexplode(F.array(*features)).alias("feature", "value"))
+            .repartitionByRange(ranges, "tree", "feature", "value", *features)
+            .withColumn("block", F.spark_partition_id() * rules.n_features + F.col("feature"))
             .mapInPandas(pack, "block long, tree string, feature int, points binary"),
             "blocks",
         )

@@ -36,7 +36,7 @@ def _checksum() -> Column:
 
 
 def _ranked(counts: DataFrame) -> DataFrame:
-    return number_rows(counts, [F.desc("n"), "entity"], "rank")
+    return number_rows(counts, [F.desc("n"), "entity"], "rank").orderBy("rank")
 
 
 def book_entity_counts_pretrained(

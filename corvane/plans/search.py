@@ -74,7 +74,8 @@ def _phrases(lines: DataFrame) -> DataFrame:
 
 def _answers(spark: SparkSession, hits: DataFrame, catalogue: str) -> DataFrame:
     titled = with_titles(_by_line(hits), parse_catalogue(read_lines(spark, catalogue)))
-    return titled.select("query_id", "rank", "query", "line_id", "movie_id", "title", "score")
+    answers = titled.select("query_id", "rank", "query", "line_id", "movie_id", "title", "score")
+    return answers.orderBy("query_id", "rank")
 
 
 def _by_line(frame: DataFrame) -> DataFrame:

@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+# Left unset, the second option makes the parser swallow NUL characters next to quotes.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 WRITE_OPTIONS = {
-    "escape": '"',
+    **_QUOTING,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
@@ -28,7 +31,7 @@ def read_options(header: bool, multi_line: bool = True) -> dict[str, object]:
     large inputs should come as many files. Its records end as its header does, or else with LF;
     where they end with CRLF, a quoted CRLF is read as LF.
     """
-    options = {"escape": '"', "nullValue": _NULL_MARKER, "header": header, "multiLine": multi_line}
+    options = {**_QUOTING, "nullValue": _NULL_MARKER, "header": header, "multiLine": multi_line}
     return options | {"lineSep": "\n"} if multi_line and not header else options
 
 

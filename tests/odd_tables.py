@@ -149,10 +149,11 @@ def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
-    """Add one more file of rows to each named table of a data folder."""
+    """Add one more complete file of rows to each named table of a data folder."""
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         file = table / f"part-{len(list(table.iterdir()))}.parquet"
-        pq.write_table(arrow_table(name, rows), file)
+        pq.write_table(arrow_table(name, rows), table / "_unfinished")
+        (table / "_unfinished").rename(file)
     return str(folder)

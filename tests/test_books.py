@@ -91,6 +91,20 @@ def test_a_very_long_mention_is_found_whole(spark):
     assert rows_of(entities.mentions(lines).select(F.length("entity"))) == [(7 * 20_000 - 1,)]
 
 
+def test_a_book_without_small_words_or_sentence_ends_is_not_gathered(spark, monkeypatch):
+    lines = spark.range(20_000).selectExpr("1L AS book_id", "id AS line_no", "'Ana-Bo' AS line")
+    lengths = []
+
+    def measured(*arguments):
+        cut = passages.passages(*arguments)
+        lengths.extend(cut.agg(F.max(F.length("text"))).first())
+        return cut
+
+    monkeypatch.setattr(entities, "passages", measured)
+    assert rows_of(entities.count_mentions(entities.mentions(lines))) == [("Bo Ana", 19_999, 1)]
+    assert lengths[0] <= 7 * settings.block_lines(spark)
+
+
 def test_frequent_entities_keep_their_error_bounds(spark):
     entity = "CASE WHEN id % 3 = 0 THEN 'Hot' WHEN id % 600 = 1 THEN 'Warm' "
     entity += "WHEN id % 2400 = 2 THEN 'Cool' ELSE string(id) END AS entity"

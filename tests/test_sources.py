@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, configured, rows_of, run_sql
 
 def test_any_text_survives_being_written_as_csv_and_read_back(spark, tmp_path):
     # Made-up strings of the characters that CSV readers tend to get wrong.
-    pieces = [*'",\\\n\r\t #a\'', "\r\n", '""', "\u00a0", "\u2028", "\ufeff", "\U0001f642", "null"]
+    pieces = [*'",\\\n\r\t\0 #a\'\u00a0\u2028\ufeff\U0001f642', "\r\n", '""', "null"]
     draw = random.Random(9)
 
     def text() -> str | None:

@@ -1,5 +1,8 @@
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -126,6 +129,29 @@ def test_the_feed_takes_a_file_per_batch_and_resumes(spark, tmp_path, target):
     assert committed == {file: file.stat().st_mtime_ns for file in committed}
 
 
+def test_a_following_stream_keeps_a_readable_table_current(spark, tmp_path, target):
+    first, correction = ROWS["price_bars"][1:3]
+    data_dir = write_tables(tmp_path / "data", price_bars=[first])
+    table = prices.latest_bars_table(target.output)
+
+    def wait_for(bar):
+        deadline = time.monotonic() + 60
+        while rows_of(table.read(spark).select("arrival_id")) != [bar[:1]]:
+            assert time.monotonic() < deadline and not running.done()
+
+    with ThreadPoolExecutor() as pool:
+        following = replace(target, follow=True)
+        running = pool.submit(prices.stream_latest_bars, spark, data_dir, following)
+        try:
+            wait_for(first)
+            write_tables(tmp_path / "data", price_bars=[correction])
+            wait_for(correction)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert running.result().count() == 1
+
+
 def test_a_failing_stream_is_stopped(spark, odd_dir, target):
     def broken(batch):
         raise ValueError("this step is broken")
