@@ -25,15 +25,13 @@ def entities_in(text: Column | str) -> Column:
 
 def mentions(lines: DataFrame) -> DataFrame:
     """(book_id, entity) for every mention, including those that cross a line end."""
-    entity = F.explode(entities_in(plain("text")))
-    return passages(lines, _OUTSIDE_MENTION).select("book_id", entity.alias("entity"))
+    found = passages(lines, [_OUTSIDE_MENTION], [entities_in(plain("text")).alias("found")])
+    return found.select("book_id", F.explode("found").alias("entity"))
 
 
 def located_mentions(lines: DataFrame) -> DataFrame:
     """(book_id, mention_no, line_no, entity), with the line on which the mention starts."""
-    found = passages(lines, _OUTSIDE_MENTION).select(
-        "book_id", "passage_no", _mentions_with_lines().alias("found")
-    )
+    found = passages(lines, [_OUTSIDE_MENTION], [_mentions_with_lines().alias("found")])
     table = Stored(found.withColumn("n", F.size("found")), "mentions")
     rows = with_offset(table, "passage_no", "n").select(
         "book_id", "n_before", F.posexplode("found").alias("index", "mention")
@@ -64,9 +62,7 @@ def sentence_entities(lines: DataFrame) -> DataFrame:
     per_sentence = F.transform(
         F.split(plain("text"), SENTENCE_END), lambda text: F.array_distinct(entities_in(text))
     )
-    found = passages(lines, _OUTSIDE_MENTION).select(
-        "book_id", "passage_no", per_sentence.alias("sentences")
-    )
+    found = passages(lines, [_OUTSIDE_MENTION], [per_sentence.alias("sentences")])
     table = Stored(found.withColumn("ends", F.size("sentences") - 1), "sentences")
     sentences = with_offset(table, "passage_no", "ends").select(
         "book_id", "ends_before", F.posexplode("sentences").alias("index", "entities")

@@ -23,7 +23,7 @@ def listed_mentions(lines: DataFrame, names: DataFrame) -> DataFrame:
     """
     names = names.select("entity").where(F.col("entity") != "")
     spelling = _Spelling.of(names)
-    phrases = _phrases(passages(lines, spelling.outside_names), spelling)
+    phrases = _phrases(passages(lines, [spelling.outside_names]), spelling)
     return _drop_overlaps(phrases.join(names, "entity", "left_semi"), spelling)
 
 

@@ -4,6 +4,8 @@ A book's text is its lines in ``line_no`` order, joined by one space. Here a lin
 for that space, since no line holds one, so that every character can be traced to its line.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,18 +49,23 @@ def whole_texts(lines: DataFrame) -> DataFrame:
     return books.select("book_id", "n_lines", "n_chars", text.alias("text"))
 
 
-def passages(lines: DataFrame, *cuts: str) -> DataFrame:
-    """Books cut only where it is safe: (book_id, passage_no, text, line_nos).
+def passages(
+    lines: DataFrame, cuts: Sequence[str], keep: Sequence[Column | str] = ("text",)
+) -> DataFrame:
+    """Books cut only where it is safe: (book_id, passage_no) and the columns to ``keep``.
 
     ``cuts`` are patterns after whose matches a text may be cut, the preferred one first. Each
     block is cut at its first and its last match. The middle is a passage that needs no further
     shuffle, and the loose ends of neighbouring blocks are joined into a passage of their own.
-    So a passage outgrows two blocks only where the text offers no cut for that long. In
-    ``passage_no`` order, a book's passages spell its text and one final line feed.
+    So a passage outgrows two blocks only where the text offers no cut for that long.
+
+    ``keep`` is computed from a passage's ``text`` and ``line_nos`` before anything is stored. In
+    ``passage_no`` order, the texts spell the book and one final line feed.
     """
-    pieces = Stored(_cut_blocks(blocks(lines), cuts), "blocks")
+    cut = _cut_blocks(blocks(lines), cuts)
+    pieces = Stored(cut.withColumn("kept", F.struct(*keep)).drop("text", "line_nos"), "blocks")
     ends = running_totals(
-        pieces.frame.drop("body"), ["book_id"], ["block"], ["is_cut"], at_most=pieces.rows
+        pieces.frame.drop("kept"), ["book_id"], ["block"], ["is_cut"], at_most=pieces.rows
     )
     seam, place = F.col("is_cut_before"), F.col("block") * 3
     loose = F.array(
@@ -69,19 +76,16 @@ def passages(lines: DataFrame, *cuts: str) -> DataFrame:
         ends.select("book_id", F.inline(F.slice(loose, 1, F.col("is_cut") + 1)))
         .groupBy("book_id", "seam")
         .agg(F.sort_array(F.collect_list(F.struct("place", "end.*"))).alias("ends"))
-        .select(
-            "book_id",
-            F.col("ends")[0]["place"].alias("passage_no"),
-            F.array_join("ends.text", "").alias("text"),
-            F.flatten("ends.line_nos").alias("line_nos"),
-        )
+        .withColumn("text", F.array_join("ends.text", ""))
+        .withColumn("line_nos", F.flatten("ends.line_nos"))
+        .select("book_id", F.col("ends")[0]["place"].alias("passage_no"), *keep)
     )
-    bodies = pieces.frame.select("book_id", (place + 1).alias("passage_no"), "body.*")
-    return bodies.unionByName(seams).where(F.col("text") != "")
+    middles = pieces.frame.select("book_id", (place + 1).alias("passage_no"), "kept.*")
+    return middles.unionByName(seams)
 
 
-def _cut_blocks(book_blocks: DataFrame, cuts: tuple[str, ...]) -> DataFrame:
-    """Each block as head, body and tail; one that offers no cut is all head."""
+def _cut_blocks(book_blocks: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Split ``head`` and ``tail`` off each block's text; one that offers no cut is all head."""
     length = F.length("text")
 
     def match_end(skip: str) -> Column:
@@ -102,9 +106,9 @@ def _cut_blocks(book_blocks: DataFrame, cuts: tuple[str, ...]) -> DataFrame:
         "block",
         F.col("first_cut").isNotNull().cast("int").alias("is_cut"),
         piece(F.lit(0), first_cut).alias("head"),
-        piece(first_cut, last_cut).alias("body"),
+        piece(first_cut, last_cut).alias("middle"),
         piece(last_cut, length).alias("tail"),
-    )
+    ).select("book_id", "block", "is_cut", "head", "middle.*", "tail")
 
 
 def with_offset(table: Stored, order: str, count: str) -> DataFrame:

@@ -33,9 +33,10 @@ def recognised_mentions(lines: DataFrame, load_model: Callable[[], Recogniser])
             entities = pa.array(found, pa.list_(pa.string()))
             yield pa.record_batch([batch["book_id"], entities], ["book_id", "entities"])
 
-    texts = passages(lines, SENTENCE_END, rf"\p{{Ll}}{GAP}(?=\p{{Ll}})", GAP)
+    cuts = [SENTENCE_END, rf"\p{{Ll}}{GAP}(?=\p{{Ll}})", GAP]
     return (
-        texts.select("book_id", plain("text").alias("text"))
+        passages(lines, cuts, [plain("text").alias("text")])
+        .where(F.col("text") != "")
         .mapInArrow(recognise, "book_id long, entities array<string>")
         .select("book_id", F.explode("entities").alias("entity"))
     )

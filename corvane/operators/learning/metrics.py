@@ -82,12 +82,24 @@ def wide_matrix(cells: DataFrame, classes: Sequence[str], other: str | None = No
     A class that is only ever predicted gets a row of zeros.
     """
     predicted, n = F.col("predicted"), F.col("n")
-    columns = {name: predicted == name for name in classes}
+    columns = [(name, predicted == name) for name in classes]
     if other:
-        columns[other] = ~predicted.isin(list(classes))
+        columns.append((other, ~predicted.isin(list(classes))))
+    headings = _distinct_headings(["actual", *(name for name, _ in columns)])
     rows = cells.selectExpr("predicted", "stack(2, actual, n, predicted, 0L) AS (actual, n)")
-    sums = [F.sum(F.when(hit, n).otherwise(0)).alias(name) for name, hit in columns.items()]
-    return rows.groupBy("actual").agg(*sums) if sums else rows.select("actual").distinct()
+    sums = [F.sum(F.when(hit, n).otherwise(0)) for _, hit in columns]
+    wide = rows.groupBy("actual").agg(*sums) if sums else rows.select("actual").distinct()
+    return wide.toDF(*headings)
+
+
+def _distinct_headings(names: Sequence[str]) -> list[str]:
+    """Spark cannot store columns that differ in case only, so later ones gain underscores."""
+    headings = {}
+    for name in names:
+        while not name or name.lower() in headings:
+            name += "_"
+        headings[name.lower()] = name
+    return list(headings.values())
 
 
 def class_scores(cells: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

@@ -24,27 +24,28 @@ def fit_vocabulary(docs: DataFrame) -> Vocabulary:
 def unit_vectors(texts: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
     """(key, term, weight). Unknown terms are dropped before each vector is scaled to length 1."""
     counts = postings(texts.select(key, "text"), cosine_terms("text"))
-    return _scaled(vocabulary.attach(counts), key, F.lit(0.0))
+    return _scaled(vocabulary.attach(counts), [key], F.lit(0.0))
 
 
 def cosine_scores(docs: DataFrame, queries: DataFrame) -> DataFrame:
-    """(query_id, doc_id, score) for every query and document with a term in common.
+    """``query_id``, a document's columns but ``text``, and ``score``, where they share a term.
 
     Nearly all postings belong to common terms that no query asks for. Those only add to their
     document's length, so they are summed where the document is read and are never shuffled.
     """
+    identity = docs.drop("text").columns
     vocabulary = fit_vocabulary(docs)
     asked = _query_vectors(queries, vocabulary)
     unasked = vocabulary.common_terms().select("term", "idf").join(asked, "term", "left_anti")
     per_document = (
-        postings(docs.select("doc_id", "text"), cosine_terms("text"))
+        postings(docs, cosine_terms("text"))
         .join(F.broadcast(unasked), "term", "left")
-        .selectExpr("doc_id", "tf * idf AS weight", "if(idf IS NULL, (term, tf), NULL) AS posting")
-        .groupBy("doc_id")
+        .selectExpr("*", "tf * idf AS weight", "if(idf IS NULL, (term, tf), NULL) AS posting")
+        .groupBy(*identity)
         .agg(F.expr("sum(weight * weight) AS summed"), F.collect_list("posting").alias("others"))
     )
-    others = vocabulary.attach(per_document.select("doc_id", "summed", F.inline("others")))
-    vectors = _scaled(others, "doc_id", F.coalesce("summed", F.lit(0.0)))
+    others = vocabulary.attach(per_document.select(*identity, "summed", F.inline("others")))
+    vectors = _scaled(others, identity, F.coalesce("summed", F.lit(0.0)))
     return _dot_products(vectors, asked, vocabulary)
 
 
@@ -80,10 +81,10 @@ class CosineIndex:
         return _dot_products(self.vectors, asked, self.vocabulary)
 
 
-def _scaled(counts: DataFrame, key: str, other_squares: Column) -> DataFrame:
+def _scaled(counts: DataFrame, keys: list[str], other_squares: Column) -> DataFrame:
     weight = F.col("tf") * F.col("idf")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)) + other_squares)
-    return counts.select(key, "term", (weight / length).alias("weight"))
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*keys)) + other_squares)
+    return counts.select(*keys, "term", (weight / length).alias("weight"))
 
 
 def _query_vectors(queries: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -94,6 +95,6 @@ def _query_vectors(queries: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _dot_products(vectors: DataFrame, asked: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return (
         salted_join(vectors, asked, ["term"], vocabulary.hot)
-        .groupBy("query_id", "doc_id")
+        .groupBy("query_id", *vectors.drop("term", "weight").columns)
         .agg(F.least(F.expr("sum(weight * query_weight)"), F.lit(1.0)).alias("score"))
     )

@@ -57,7 +57,7 @@ def search_by_cosine(
     asked = _phrases(read_numbered_lines(spark, queries, "query_id"))
     hits = cosine.best_hits(cosine.cosine_scores(docs, asked), k)
     hits = hits.join(asked.withColumnRenamed("text", "query"), "query_id")
-    return _answers(spark, hits.join(docs.drop("text"), "doc_id"), catalogue)
+    return _answers(spark, hits, catalogue)
 
 
 def _single_terms(lines: DataFrame) -> DataFrame:
@@ -226,15 +226,18 @@ def similar_movies_approx(
 
 
 def vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the vocabulary size under both token rules from sketches, before indexing."""
-    docs = _corpus(spark, data_dir)
-
-    def size(rule: str, terms: Column) -> DataFrame:
-        return docs.select(F.explode(terms).alias("term")).agg(
-            F.lit(rule).alias("rule"),
-            F.count("*").alias("n_tokens"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("term", _SKETCH_BITS)).alias("n_terms_estimate"),
-        )
-
-    by_index = size("index", text.index_terms("text", read_stop_words(spark, data_dir)))
-    return by_index.unionByName(size("cosine", text.cosine_terms("text")))
+    """Estimate the vocabulary size under both token rules, in one scan, before indexing."""
+    rules = {
+        "index": text.index_terms("text", read_stop_words(spark, data_dir)),
+        "cosine": text.cosine_terms("text"),
+    }
+    # One more, empty, text gives both rules a row even if there are no summaries.
+    texts = _corpus(spark, data_dir).select("text").union(spark.sql("SELECT ''"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("term", _SKETCH_BITS))
+    return (
+        texts.withColumns(rules)
+        .unpivot([], list(rules), "rule", "terms")
+        .select("rule", F.explode_outer("terms").alias("term"))
+        .groupBy("rule")
+        .agg(F.count("term").alias("n_tokens"), estimate.alias("n_terms_estimate"))
+    )

@@ -7,12 +7,13 @@ from corvane.functions.text import index_terms, term_counts
 from corvane.operators.ordering import latest_per_key
 from corvane.operators.search.cosine import CosineIndex, best_hits
 from corvane.operators.search.term_index import score_postings
-from corvane.operators.search.vocabulary import Vocabulary, corpus_size, plain_idf, term_totals
+from corvane.operators.search.vocabulary import Vocabulary, plain_idf, term_totals
 from corvane.plans.movies import parse_summaries
 from corvane.plans.search import documents
 from corvane.sources.tables import read_stop_words, read_table, stream_table
 from corvane.streaming.runner import Target
 from corvane.streaming.sinks import BatchTable, maintain, prepare_once
+from corvane.workspace import Stored
 
 
 def stream_index_upsert(
@@ -38,9 +39,9 @@ def read_current_index(spark: SparkSession, index: str) -> DataFrame:
     Only term counts are stored, one row per movie, so a revision replaces all of a movie's terms
     at once. The weights are applied on reading, since every new movie changes all of them.
     """
-    movies = _movie_terms(index).read(spark)
-    counts = movies.select("movie_id", F.inline("terms"))
-    vocabulary = Vocabulary.store(term_totals(counts, corpus_size(movies), plain_idf))
+    movies = Stored(_movie_terms(index).read(spark), "movies")
+    counts = movies.frame.select("movie_id", F.inline("terms"))
+    vocabulary = Vocabulary.store(term_totals(counts, F.lit(movies.rows), plain_idf))
     return score_postings(counts, vocabulary)
 
 

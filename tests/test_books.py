@@ -49,7 +49,7 @@ def short_blocks(spark, request):
 
 
 def test_passages_spell_each_book_and_stay_short(spark, library, library_dir, short_blocks):
-    cut = passages.passages(read_table(spark, library_dir, "book_lines"), r"[.,!]")
+    cut = passages.passages(read_table(spark, library_dir, "book_lines"), ["[.,!]"])
     rows = sorted(cut.select("book_id", "passage_no", "text").collect())
     for book, lines in library.items():
         assert "".join(row.text for row in rows if row.book_id == book) == "\n".join(lines) + "\n"
@@ -95,8 +95,8 @@ def test_a_book_without_small_words_or_sentence_ends_is_not_gathered(spark, monk
     lines = spark.range(20_000).selectExpr("1L AS book_id", "id AS line_no", "'Ana-Bo' AS line")
     lengths = []
 
-    def measured(*arguments):
-        cut = passages.passages(*arguments)
+    def measured(book_lines, cuts, keep):
+        cut = passages.passages(book_lines, cuts, [*keep, "text"])
         lengths.extend(cut.agg(F.max(F.length("text"))).first())
         return cut
 

@@ -11,7 +11,7 @@ from corvane import settings
 from corvane.operators.learning import metrics
 from corvane.operators.learning import text_classifier as classifier
 from corvane.plans import ratings, sentiment, tweets, tweets_sql
-from corvane.sources.csv_files import write_csv
+from corvane.sources.csv_files import write_csv, write_report
 from corvane.sources.tables import local_table, read_table
 from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, configured, rows_of, run_sql
@@ -43,6 +43,15 @@ def test_scores_of_a_known_confusion(spark):
     assert_same_rows(scores, [(5, 2, 0.4, 0.46)])
 
 
+def test_classes_with_awkward_names_get_their_own_columns(spark, tmp_path):
+    classes = ["", "A.b", "a.B", "actual"]
+    schema = "actual string, predicted string, n long"
+    cells = local_table(spark, [("x", name, n) for n, name in enumerate(classes, start=1)], schema)
+    report = write_report(metrics.wide_matrix(cells, classes), str(tmp_path / "report"))
+    assert report.columns == ["actual", "_", "A.b", "a.B_", "actual_"]
+    assert ("x", 1, 2, 3, 4) in report.collect()
+
+
 def test_exporting_twice_leaves_one_report(spark, small_dir, odd_dir, tmp_path):
     for data_dir in (small_dir, odd_dir):
         ratings.rating_confusion_export(spark, data_dir, str(tmp_path / "report"))
