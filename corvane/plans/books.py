@@ -93,6 +93,9 @@ def entity_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_entities_approx(
     spark: SparkSession, data_dir: str, min_share: float = 0.001
 ) -> DataFrame:
-    """Estimate the counts of the entities that dominate a library, without counting all."""
+    """Estimate the counts of the entities that dominate a library, without counting all.
+
+    Each entity with ``min_share`` of all mentions is listed, off by under a quarter of that share.
+    """
     found = entities.mentions(read_table(spark, data_dir, "book_lines"))
     return entities.frequent_entities(found, min_share)

@@ -111,6 +111,9 @@ def trend_best_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_cut_points_approx(spark: SparkSession, data_dir: str, bins: int = 32) -> DataFrame:
-    """Find cut points that divide each price into equally filled bins, as split candidates."""
+    """Find cut points that divide each price into equally filled bins, as split candidates.
+
+    Each is an observed price whose rank is off by at most 0.02% of all bars.
+    """
     cuts = cut_points(usable_bars(_bars(spark, data_dir)), PRICE_FEATURES, bins)
     return cuts.withColumnRenamed("n_rows", "n_bars")

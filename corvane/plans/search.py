@@ -220,13 +220,19 @@ def query_document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_movies_approx(
     spark: SparkSession, data_dir: str, k: int = 10, min_score: float = 0.5, recall: float = 0.95
 ) -> DataFrame:
-    """More like this: find each summary's closest other summaries, such as copies and remakes."""
+    """More like this: find each summary's closest other summaries, such as copies and remakes.
+
+    Scores are exact. The search widens until it finds ``recall`` of a sample's true neighbours.
+    """
     found = nearest_neighbours(_corpus(spark, data_dir), k, min_score, recall)
     return _by_line(found).withColumnRenamed("neighbour_id", "neighbour_line_id")
 
 
 def vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the vocabulary size under both token rules, in one scan, before indexing."""
+    """Estimate the vocabulary size under both token rules, in one scan, before indexing.
+
+    The token counts are exact, and the estimates have a standard error of 0.8%.
+    """
     rules = {
         "index": text.index_terms("text", read_stop_words(spark, data_dir)),
         "cosine": text.cosine_terms("text"),
