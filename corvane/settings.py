@@ -9,20 +9,21 @@ BLOCK_LINES = "spark.corvane.blockLines"
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one key, subgraph or subtree that a single task is asked to handle."""
-    return _positive(spark, TASK_ROWS, 200_000)
+    return positive(spark, TASK_ROWS, 200_000)
 
 
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows of a word list, model or lookup that may be copied to every executor."""
-    return _positive(spark, BROADCAST_ROWS, 1_000_000)
+    return positive(spark, BROADCAST_ROWS, 1_000_000)
 
 
 def block_lines(spark: SparkSession) -> int:
     """The most consecutive lines of a book that are read together as one string."""
-    return _positive(spark, BLOCK_LINES, 256)
+    return positive(spark, BLOCK_LINES, 256)
 
 
-def _positive(spark: SparkSession, name: str, default: int) -> int:
+def positive(spark: SparkSession, name: str, default: int) -> int:
+    """A whole-number setting that must be at least 1."""
     value = int(spark.conf.get(name, str(default)))
     if value < 1:
         raise ValueError(f"{name} must be at least 1, not {value}")

@@ -9,18 +9,17 @@ import atexit
 import re
 import shutil
 import tempfile
-import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_DELIVERY_SECONDS = 10
 
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
@@ -77,32 +76,28 @@ class Stored:
     """A DataFrame computed once and kept in the shared folder.
 
     ``frame`` reads it back and ``rows`` is its row count. Keyword arguments are aggregates that
-    are measured during the write, at no extra pass, and are available as ``stored[name]``.
+    are available as ``stored[name]``. All are measured together on first use, by a scan of only
+    the columns that they name.
     """
 
     def __init__(self, frame: DataFrame, purpose: str, **measures: Column) -> None:
         spark = frame.sparkSession
         self._folder = new_folder(spark, purpose)
-        observation = Observation()
-        named = [F.count("*").alias("rows"), *(m.alias(name) for name, m in measures.items())]
-        frame.observe(observation, *named).write.parquet(self._folder)
+        self._aggregates = [measure.alias(name) for name, measure in measures.items()]
+        frame.write.parquet(self._folder)
         self.frame: DataFrame = spark.read.schema(frame.schema).parquet(self._folder)
-        self._measures = _delivered(observation) or self.frame.agg(*named).first().asDict()
-        self.rows: int = self._measures["rows"]
+
+    @cached_property
+    def _measures(self) -> Row:
+        return self.frame.agg(F.count("*").alias("rows"), *self._aggregates).collect()[0]
+
+    @property
+    def rows(self) -> int:
+        return self["rows"]
 
     def __getitem__(self, measure: str) -> Any:
         return self._measures[measure]
 
     def release(self) -> None:
-        """Delete the files, once nothing reads ``frame`` any more."""
+        """Delete the files, once nothing reads or measures ``frame`` any more."""
         _delete(self.frame.sparkSession, self._folder)
-
-
-def _delivered(observation: Observation) -> dict[str, Any] | None:
-    """The observed values, or None if they are lost: a busy cluster may drop listener events."""
-    arrival, deadline = observation._jo.future(), time.monotonic() + _DELIVERY_SECONDS
-    while not arrival.isCompleted():
-        if time.monotonic() > deadline:
-            return None
-        time.sleep(0.005)
-    return observation.get

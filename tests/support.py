@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corvane import settings
 from corvane.plans.prices_sql import BARS_WITH_TREND
-from corvane.sources.tables import SCHEMAS, table_path
 
 # Limits so low that a few rows take the paths meant for huge and skewed inputs.
 TIGHT_LIMITS = {
@@ -25,11 +24,9 @@ TIGHT_LIMITS = {
 
 def run_sql(query: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(query))
 
 

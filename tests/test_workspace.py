@@ -3,10 +3,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from corvane import workspace
 from corvane.concurrency import run_together
+from corvane.plans import routes
 from corvane.sources.tables import write_table
 
 
@@ -24,10 +27,12 @@ def test_tables_are_stored_in_the_configured_folder(spark):
     assert folders(spark) == before
 
 
-def test_lost_measures_are_recomputed(spark, monkeypatch):
-    monkeypatch.setattr(workspace, "_delivered", lambda observation: None)
-    stored = workspace.Stored(spark.range(10), "numbers", largest=F.max("id"))
-    assert (stored.rows, stored["largest"]) == (10, 9)
+def test_a_job_leaves_the_session_fit_for_the_callers_own_models(spark, small_dir):
+    assert not routes.airport_pagerank(spark, small_dir).isEmpty()
+    rows = [(float(x > 2), Vectors.dense([x])) for x in range(6)]
+    examples = spark.createDataFrame(rows, ["label", "features"])
+    scored = LogisticRegression(maxIter=5).fit(examples).transform(examples).collect()
+    assert all(row.prediction == row.label for row in scored)
 
 
 def test_cleaning_up_spares_everything_that_was_not_made_for_the_block(spark, tmp_path):
