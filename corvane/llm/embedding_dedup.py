@@ -119,14 +119,15 @@ def link_vectors(
     distinct = Stored(folded.withColumn("node", F.monotonically_increasing_id()), "vectors")
     found = Stored(_links(distinct, search), "links")
     own = distinct.frame.select("node", "digest", (F.col("copies") - 1).alias("n_links"))
-    degrees = (
+    sums = (
         own.unionByName(found.frame.drop("root"), allowMissingColumns=True)
         .groupBy("node")
         .agg(F.max("digest").alias("digest"), F.sum("n_links").alias("n_links"))
     )
-    members = Stored(join_evenly(copies, degrees, ["digest"]).drop("digest"), "members")
+    degrees = Stored(sums, "degrees")
+    members = Stored(join_evenly(copies, degrees.frame, ["digest"]).drop("digest"), "members")
     grouped = with_components(members, found.frame.where("root IS NOT NULL"), "vec_id")
-    for spent in (copies, distinct, found, members):
+    for spent in (copies, distinct, found, degrees, members):
         spent.release()
     alone = rows.where(~is_usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     is_kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
@@ -155,14 +156,14 @@ def _links(distinct: Stored, search: Search) -> DataFrame:
 
     group = ["group", "dimensions"]
     plans = distinct.frame.groupBy(*group).agg(_sign_bits(F.count("*"), search).alias("sign_bits"))
-    planned = join_evenly(distinct, plans, group)
+    planned = join_evenly(distinct, Stored(plans, "groups").frame, group)
     deals = F.posexplode(cells("embedding", "sign_bits")).alias("deal", "cell")
     placed = Stored(planned.select("node", *group, "sign_bits", deals), "cells")
 
     cell = [*group, "deal", "cell"]
     sizes = placed.frame.groupBy(*cell).count().where("count > 1")
     tiled = sizes.select(*cell, F.ceil(F.col("count") / search.tile_rows).alias("n_tiles"))
-    visits = join_evenly(placed, tiled, cell).withColumns(
+    visits = join_evenly(placed, Stored(tiled, "cells").frame, cell).withColumns(
         {
             "tile": F.pmod(F.xxhash64("node"), F.col("n_tiles")),
             "other": F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)),
