@@ -1,55 +1,33 @@
-"""Each document's most similar other documents, without comparing all pairs.
+"""Each document's most similar other documents, by exact prefix filtering.
 
 1. Documents with the same term counts are folded into one, so copies cost nothing.
-2. Each document draws short paths of its own terms by weighted min-hashing (Moulton and Jiang,
-   2018). Similar documents tend to draw the same path. A path grows until so few documents would
-   draw it by chance that it is a selective bucket key (McCauley, Mikkelsen and Pagh, 2018):
-   one rare name is enough, while common words need several steps.
-3. The members of a bucket are scored exactly, and only each one's best partners leave the task.
-   A large bucket is not trimmed; it is cut into tiles for many tasks.
-4. A sample of documents is searched exhaustively. If step 2 missed too many of their neighbours,
-   as it can where texts are alike in their common words only, it is repeated with wider buckets.
-
-A neighbour can be missed, but a reported score is always exact.
-"""
+2. Each unit vector lists its terms from rare to common. Its tail is the common end that is too
+   short to give the least score alone, and its prefix is the rest (Bayardo et al., 2007).
+3. Only prefixes are joined, and their products are summed per pair. Tails can add no more than the
+   length of the longer one, so pairs that would still fall short are dropped.
+4. The few others are scored on all their terms.
 
-from collections.abc import Iterator
+No neighbour is missed. The work grows with the number of pairs that share a prefix term.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corvane import settings
 from corvane.functions.text import cosine_terms, term_counts
 from corvane.operators.ordering import best_first, top_k_per_group
-from corvane.operators.search.sparse_vectors import PAIR_SCHEMA, InvertedIndex, path_keys
 from corvane.operators.search.vocabulary import Vocabulary, smooth_idf, term_totals
-from corvane.operators.skew import find_hot_keys, salted_join
+from corvane.operators.skew import find_hot_keys, join_evenly, salted_join
 from corvane.workspace import Stored
 
-PATHS = 32
-MAX_PATH_STEPS = 5
-# The number of unrelated documents expected in a bucket at first, and its growth per attempt.
-FIRST_BUCKET_WIDTH = 1.5
-WIDENING = 30
-SAMPLED_DOCUMENTS = 500
-_PATHS_PER_PACK = 256
-
-
-def nearest_neighbours(
-    docs: DataFrame,
-    k: int = 10,
-    min_score: float = 0.5,
-    recall: float = 0.95,
-    tile: int = 512,
-    seed: int = 1,
-) -> DataFrame:
-    """(doc_id, neighbour_id, rank, score): up to ``k`` others scoring at least ``min_score``.
-
-    ``recall`` is the share of the sampled documents' true neighbours that must be found. A task
-    compares about ``tile`` members of a large bucket with as many others at a time.
-    """
+# A tail's greatest length, as a share of the least score. What it leaves is the bar of step 3.
+_TAIL_SHARE = 0.85
+_SCORE_SLACK = 1e-12
+
+
+def nearest_neighbours(docs: DataFrame, k: int = 10, min_score: float = 0.5) -> DataFrame:
+    """(doc_id, neighbour_id, rank, score): up to ``k`` others scoring at least ``min_score``."""
+    if not 0 < min_score <= 1:
+        raise ValueError(f"The least score must be above 0 and at most 1, not {min_score}")
     tokenised = docs.withColumn("terms", cosine_terms("text"))
     counted = tokenised.select("doc_id", term_counts("terms").alias("bag"))
     bag_id = F.when(F.size("bag") > 0, F.array(F.xxhash64("bag"), F.xxhash64(F.lit(1), "bag")))
@@ -62,8 +40,10 @@ def nearest_neighbours(
         "originals",
     ).frame
 
-    vectors = Stored(_vectors(bags, originals), "vectors", longest=F.max(F.size("terms")))
-    pairs = _close_pairs(vectors, k, min_score, recall, tile, seed)
+    vectors = Stored(_vectors(bags, originals, _TAIL_SHARE * min_score), "vectors").frame
+    candidates = Stored(_candidates(vectors, bags.rows, min_score), "candidates")
+    pairs = Stored(_close_pairs(candidates, vectors, min_score), "pairs").frame
+    candidates.release()
     lists = _shared_lists(pairs, originals, k + 1)
 
     many_copies = find_hot_keys(members, ["bag_id"], at_most=bags.rows)
@@ -75,120 +55,53 @@ def _closest(pairs: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(pairs, ["doc_id"], [best_first("score"), "partner"], k)
 
 
-def _vectors(bags: Stored, originals: DataFrame) -> DataFrame:
-    """(doc_id, terms, weights, chances).
-
-    A term's chance is that of another document drawing it too, which about half its holders do.
-    """
+def _vectors(bags: Stored, originals: DataFrame, longest_tail: float) -> DataFrame:
+    """(doc_id, term, weight, in_prefix, tail), where ``tail`` is the length of the document's."""
     counts = bags.frame.select("doc_id", F.inline("bag"))
     vocabulary = Vocabulary.store(term_totals(counts, F.lit(bags.rows), smooth_idf))
-    entry = F.struct(
-        F.xxhash64("term").alias("terms"),
-        (F.col("tf") * F.col("idf")).alias("weights"),
-        (F.col("df") / (2 * bags.rows)).alias("chances"),
-    )
     distinct = bags.frame.join(originals, "doc_id", "left_semi").select("doc_id", F.inline("bag"))
-    return (
-        vocabulary.attach(distinct)
-        .select("doc_id", entry.alias("entry"))
-        .groupBy("doc_id")
-        .agg(F.collect_list("entry").alias("entries"))
-        .select("doc_id", "entries.terms", "entries.weights", "entries.chances")
+    document, weight = Window.partitionBy("doc_id"), F.col("tf") * F.col("idf")
+    length, so_far = (
+        F.sqrt(F.sum(weight * weight).over(terms))
+        for terms in (document, document.orderBy(F.desc("df"), "term"))
     )
+    scaled = vocabulary.attach(distinct).select(
+        "doc_id", "term", (weight / length).alias("weight"), (so_far / length).alias("end")
+    )
+    in_prefix = F.col("end") > longest_tail
+    tail = F.max(F.when(in_prefix, 0.0).otherwise(F.col("end"))).over(document)
+    return scaled.withColumns({"in_prefix": in_prefix, "tail": tail}).drop("end")
 
 
-def _close_pairs(
-    vectors: Stored, k: int, min_score: float, recall: float, tile: int, seed: int
-) -> DataFrame:
-    width = FIRST_BUCKET_WIDTH
-    while True:
-        drawn = Stored(_draw_paths(vectors.frame, width / max(vectors.rows, 1), seed), "paths")
-        tiles = _tiles(drawn, vectors.rows, tile).join(vectors.frame, "doc_id")
-        pairs = Stored(_score_tiles(tiles, k, min_score), "pairs")
-        drawn.release()
-        is_exhaustive = width >= vectors.rows
-        if is_exhaustive or _sampled_recall(vectors, pairs.frame, k, min_score, seed) >= recall:
-            return pairs.frame
-        pairs.release()
-        width *= WIDENING
-
-
-def _draw_paths(vectors: DataFrame, final_chance: float, seed: int) -> DataFrame:
-    """(doc_id, bucket), once for each of a document's paths."""
-    shape = (MAX_PATH_STEPS, PATHS)
-    salts = np.random.default_rng(seed).integers(2**64, size=shape, dtype="u8") | 1
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in batches:
-            buckets = path_keys(docs, salts, final_chance)
-            doc_ids = docs["doc_id"].to_numpy().repeat(PATHS)
-            yield pa.record_batch({"doc_id": doc_ids, "bucket": buckets})
-
-    return vectors.mapInArrow(draw, "doc_id long, bucket long")
-
-
-def _tiles(drawn: Stored, n_docs: int, tile: int) -> DataFrame:
-    """(doc_id, pack, low, high): a document meets every shard of each of its buckets.
-
-    Most buckets have two or three members, so several are packed into one tile.
-    """
-    sizes = drawn.frame.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members")
-    )
-    # Close documents meet in many buckets; one bucket per set of members is enough.
-    buckets = (
-        sizes.where(F.col("size") > 1)
-        .groupBy("size", "members")
-        .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", F.ceil(F.col("size") / tile).alias("shards"))
-    )
-    crowded = find_hot_keys(drawn.frame, ["bucket"], at_most=n_docs)
-    placed = salted_join(drawn.frame, buckets, ["bucket"], crowded).selectExpr(
-        "doc_id",
-        f"pmod(xxhash64(bucket), {drawn.rows // _PATHS_PER_PACK + 1}) AS pack",
-        "pmod(xxhash64(doc_id), shards) AS own",
-        "explode(sequence(0, shards - 1)) AS other",
-    )
-    return placed.selectExpr(
-        "doc_id", "pack", "least(own, other) AS low", "greatest(own, other) AS high"
+def _candidates(vectors: DataFrame, n_docs: int, min_score: float) -> DataFrame:
+    """The (doc_id, partner) pairs that their tails could still lift to the least score."""
+    prefixes = vectors.where("in_prefix").drop("in_prefix")
+    sizes = prefixes.groupBy("term").agg((F.count("*") * F.count("*")).alias("pairs"))
+    crowded = find_hot_keys(sizes, ["term"], at_most=n_docs**2, weight="pairs")
+    partners = prefixes.toDF("partner", "term", "partner_weight", "partner_tail")
+    return (
+        salted_join(prefixes, partners, ["term"], crowded)
+        .where("doc_id < partner")
+        .groupBy("doc_id", "partner")
+        .agg(F.expr("sum(weight * partner_weight) + max(greatest(tail, partner_tail)) AS bound"))
+        .where(F.col("bound") >= min_score - _SCORE_SLACK)
+        .drop("bound")
     )
 
 
-def _score_tiles(placed: DataFrame, k: int, min_score: float) -> DataFrame:
-    """(doc_id, partner, score): each document's best partners within each of its tiles."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for members in batch["members"]:
-                docs = pa.RecordBatch.from_struct_array(members.values)
-                docs = docs.take(np.unique(docs["doc_id"].to_numpy(), return_index=True)[1])
-                yield InvertedIndex(docs).best_partners(docs, k, min_score)
-
-    members = F.collect_list(F.struct("doc_id", "terms", "weights")).alias("members")
-    tiles = placed.groupBy("pack", "low", "high").agg(members)
-    return tiles.select("members").mapInArrow(score, PAIR_SCHEMA)
-
-
-def _sampled_recall(
-    vectors: Stored, pairs: DataFrame, k: int, min_score: float, seed: int
-) -> float:
-    """The share of some documents' true neighbours that are among ``pairs``, from one scan."""
-    spark = pairs.sparkSession
-    size = min(SAMPLED_DOCUMENTS, max(1, settings.broadcast_rows(spark) // vectors["longest"]))
-    sample = vectors.frame.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(size).toArrow()
-    shared = spark.sparkContext.broadcast(pa.concat_batches(sample.to_batches()))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = InvertedIndex(shared.value)
-        return (index.best_partners(docs, size, min_score) for docs in batches)
-
-    similar = vectors.frame.drop("chances").mapInArrow(compare, PAIR_SCHEMA)
-    truth = _closest(similar.toDF("partner", "doc_id", "score"), k).select("doc_id", "partner")
-    offered = pairs.join(spark.createDataFrame(sample.select(["doc_id"])), "doc_id", "left_semi")
-    found = offered.select("doc_id", "partner", F.lit(1).alias("found")).distinct()
-    checked = truth.join(found, ["doc_id", "partner"], "left")
-    n_true, n_found = checked.agg(F.count("*"), F.count("found")).first()
-    return n_found / n_true if n_true else 1.0
+def _close_pairs(candidates: Stored, vectors: DataFrame, min_score: float) -> DataFrame:
+    """(doc_id, partner, score) in both directions."""
+    own = vectors.select("doc_id", "term", "weight")
+    scored = (
+        join_evenly(candidates, own, ["doc_id"])
+        .join(own.toDF("partner", "term", "partner_weight"), ["partner", "term"])
+        .groupBy("doc_id", "partner")
+        .agg(F.expr("sum(weight * partner_weight) AS score"))
+        .where(F.col("score") >= min_score - _SCORE_SLACK)
+    )
+    score = F.least(F.greatest("score", F.lit(min_score)), F.lit(1.0)).alias("score")
+    both_ways = F.expr("stack(2, doc_id, partner, partner, doc_id) AS (doc_id, partner)")
+    return scored.select(both_ways, score)
 
 
 def _shared_lists(pairs: DataFrame, originals: DataFrame, length: int) -> DataFrame:

@@ -179,9 +179,9 @@ def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build and store the inverted TF-IDF index, for `search_stored_index` to read later."""
+    """Store the inverted TF-IDF index, in term order per file, for `search_stored_index`."""
     index = term_index.build_index(_corpus(spark, data_dir), read_stop_words(spark, data_dir))
-    return write_table(_by_line(index), output)
+    return write_table(_by_line(index).sortWithinPartitions("term"), output)
 
 
 def search_stored_index(
@@ -218,13 +218,13 @@ def query_document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_movies_approx(
-    spark: SparkSession, data_dir: str, k: int = 10, min_score: float = 0.5, recall: float = 0.95
+    spark: SparkSession, data_dir: str, k: int = 10, min_score: float = 0.5
 ) -> DataFrame:
     """More like this: find each summary's closest other summaries, such as copies and remakes.
 
-    Scores are exact. The search widens until it finds ``recall`` of a sample's true neighbours.
+    Scores are exact, and no neighbour is missed.
     """
-    found = nearest_neighbours(_corpus(spark, data_dir), k, min_score, recall)
+    found = nearest_neighbours(_corpus(spark, data_dir), k, min_score)
     return _by_line(found).withColumnRenamed("neighbour_id", "neighbour_line_id")
 
 

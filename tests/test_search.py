@@ -1,5 +1,8 @@
+import math
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,7 +116,7 @@ def assert_good_neighbours(found, data_dir):
         ranks[doc] = ranks.get(doc, 0) + 1
         assert score == pytest.approx(scores[doc, other], abs=1e-9)
         assert rank == ranks[doc] <= 10
-    assert len(nearest & {row[:2] for row in rows}) >= 0.95 * len(nearest) > 0
+    assert nearest and nearest == {row[:2] for row in rows}
 
 
 def test_neighbours_of_the_supplied_summaries(spark, medium_dir):
@@ -133,12 +136,35 @@ def test_neighbours_among_many_copies_and_remakes(spark, tmp_path, tight_limits)
     lines = [(no, "1\t" + " ".join(text)) for no, text in enumerate(texts)]
     data_dir = write_tables(tmp_path, plot_lines=lines)
     docs = search.documents(read_table(spark, data_dir, "plot_lines"))
-    assert_good_neighbours(nearest_neighbours(docs, tile=8), data_dir)
+    assert_good_neighbours(nearest_neighbours(docs), data_dir)
 
 
-def test_buckets_widen_where_texts_share_only_common_words(spark, tmp_path):
+def test_neighbours_that_share_only_common_words(spark, tmp_path):
     draw = random.Random(7)
     words = [f"w{no}" for no in range(30)]
     lines = [(no, "1\t" + " ".join(draw.choices(words, k=12))) for no in range(80)]
     data_dir = write_tables(tmp_path, plot_lines=lines)
     assert_good_neighbours(search.similar_movies_approx(spark, data_dir), data_dir)
+
+
+@pytest.mark.parametrize("longest", [0, 20_000])
+def test_a_few_plain_texts_find_each_other_among_many_distinctive_ones(spark, tmp_path, longest):
+    draw = random.Random(1)
+    words = [f"w{no}" for no in range(30)]
+    texts = [draw.choices(words, k=12) + [f"u{no}x{n}" for n in range(6)] for no in range(8_000)]
+    texts += [draw.choices(words, k=12) for _ in range(40)] + [[f"v{n}" for n in range(longest)]]
+    df = Counter(word for text in texts for word in set(text))
+    shared = np.zeros((len(texts), len(words)))
+    for row, text in zip(shared, texts):
+        idf = {word: math.log((1 + len(texts)) / (1 + df[word])) + 1 for word in text}
+        weights = {word: tf * idf[word] for word, tf in Counter(text).items()}
+        row += [weights.get(word, 0) for word in words]
+        row /= math.hypot(*weights.values()) or 1
+    expected = set()
+    for no, row in enumerate(shared):
+        scores = shared @ row
+        close = sorted((-round(scores[other], 6), other) for other in np.flatnonzero(scores >= 0.5))
+        expected.update([(no, other) for _, other in close if other != no][:10])
+    lines = [(no, "1\t" + " ".join(text)) for no, text in enumerate(texts)]
+    found = search.similar_movies_approx(spark, write_tables(tmp_path, plot_lines=lines))
+    assert len(expected) > 100 and {row[:2] for row in rows_of(found)} == expected
