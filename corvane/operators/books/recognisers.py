@@ -1,80 +1,141 @@
-"""Applying a trained entity model to books, and a simple model that can be trained on them."""
+"""Applying a trained entity model to texts, and measuring it against labelled mentions."""
 
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corvane import settings
+from corvane.functions.information import total
 from corvane.functions.text import matches
 from corvane.operators.books.passages import GAP, SENTENCE_END, passages, plain
+from corvane.operators.skew import broadcast_if_few
 
 # A recogniser takes a batch of texts and returns the mentions of each.
 Recogniser = Callable[[Sequence[str]], Iterable[Iterable[str]]]
+# A model takes rows of a unique key and a ``text``, and gives the key and ``entity`` per mention.
+EntityModel = Callable[[DataFrame], DataFrame]
 
-# Runs of whole words that do not start with a small ASCII letter, which rules out most of a text.
-_CANDIDATE_RUN = re.compile(r"\b[^\W\d_a-z][^\W\d_]*(?: [^\W\d_a-z][^\W\d_]*)*")
+_TOKEN = r"[\p{L}\p{M}\p{N}]++|[\p{P}\p{S}]"
+_CONTEXT = ("prev", "word", "next")
+_WEIGHTS = ("o_weight", "b_weight", "i_weight")
 
 
-def recognised_mentions(lines: DataFrame, load_model: Callable[[], Recogniser]) -> DataFrame:
-    """(book_id, entity) for every mention that a caller's model finds.
+def recognised_mentions(lines: DataFrame, model: EntityModel) -> DataFrame:
+    """(book_id, entity) for every mention that a model finds.
 
-    ``load_model`` runs once per task, so it may open a large model from shared storage. The model
-    sees whole sentences; only one that outlasts a block of lines is cut, between two small letters.
+    The model sees whole sentences; only one that outlasts a block of lines is cut, between two
+    small letters.
     """
+    cuts = [SENTENCE_END, rf"\p{{Ll}}{GAP}(?=\p{{Ll}})", GAP]
+    texts = passages(lines, cuts, [plain("text").alias("text")]).where(F.col("text") != "")
+    return model(texts).select("book_id", "entity")
+
+
+def python_model(load_model: Callable[[], Recogniser]) -> EntityModel:
+    """A caller's own recogniser. ``load_model`` runs once per task, so it may open large files."""
 
-    def recognise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<string>")
+    def recognise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load_model()
-        for batch in batches:
-            found = [list(entities) for entities in model(batch["text"].to_pylist())]
-            entities = pa.array(found, pa.list_(pa.string()))
-            yield pa.record_batch([batch["book_id"], entities], ["book_id", "entities"])
+        for texts in batches:
+            yield pa.array(map(list, model(texts.to_pylist())), pa.list_(pa.string()))
 
-    cuts = [SENTENCE_END, rf"\p{{Ll}}{GAP}(?=\p{{Ll}})", GAP]
+    return lambda texts: texts.withColumn("entity", F.explode(recognise("text"))).drop("text")
+
+
+def linear_tagger(weights: DataFrame) -> EntityModel:
+    """A model from a table of (feature, o_weight, b_weight, i_weight), of any size.
+
+    A token's features are ``prev=``, ``word=`` and ``next=`` with those tokens, and ``shape=`` with
+    an X or x for each, by whether it is capitalised. The greatest sum tags it as outside a name,
+    beginning one or inside one, the earlier on a tie.
+    """
+    lookup = broadcast_if_few(weights.select("feature", F.struct(*_WEIGHTS)), weights.count())
+    shape = [F.when(F.col(name).rlike(r"\A\p{Lu}"), "X").otherwise("x") for name in _CONTEXT]
+    features = {name: F.col(name) for name in _CONTEXT} | {"shape": F.concat(*shape)}
+
+    def find(texts: DataFrame) -> DataFrame:
+        key, tokens = texts.drop("text").columns, _tokens_in_context(texts)
+        for name, value in features.items():
+            is_own = F.col("feature") == F.concat(F.lit(f"{name}="), value)
+            own = lookup.toDF("feature", f"by_{name}")
+            tokens = tokens.join(own, is_own, "left").drop("feature")
+        outside, begins, inside = (
+            total(F.zeroifnull(f"by_{name}.{tag}").cast("long") for name in features)
+            for tag in _WEIGHTS
+        )
+        named = tokens.where(F.greatest(begins, inside) > outside)
+        return _spans(named.withColumn("begins", begins >= inside), key)
+
+    return find
+
+
+def _tokens_in_context(texts: DataFrame) -> DataFrame:
+    """A row per token: the text's key, ``pos``, the ``gap`` before it, and its context."""
+    edge = F.array(F.lit(""))
+    listed = texts.withColumn("word", matches("text", _TOKEN))
+    zipped = F.arrays_zip(
+        F.split("text", _TOKEN).alias("gap"),
+        F.concat(edge, "word").alias("prev"),
+        "word",
+        F.slice(F.concat("word", edge), 2, F.size("word")).alias("next"),
+    )
+    key = texts.drop("text").columns
+    tokens = listed.select(*key, F.posexplode(zipped)).select(*key, "pos", "col.*")
+    return tokens.where(F.col("word").isNotNull())
+
+
+def _spans(named: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join each run of name tokens, with the gaps inside it, into an ``entity``."""
+    in_order = Window.partitionBy(*key).orderBy("pos")
+    opens = F.col("begins") | (F.lag("pos", default=-2).over(in_order) != F.col("pos") - 1)
+    part = F.when(F.col("opens"), F.col("word")).otherwise(F.concat("gap", "word"))
+    parts = F.sort_array(F.collect_list(F.struct("pos", part.alias("part"))))
     return (
-        passages(lines, cuts, [plain("text").alias("text")])
-        .where(F.col("text") != "")
-        .mapInArrow(recognise, "book_id long, entities array<string>")
-        .select("book_id", F.explode("entities").alias("entity"))
+        named.withColumn("opens", opens)
+        .withColumn("mention_no", F.count_if("opens").over(in_order))
+        .groupBy(*key, "mention_no")
+        .agg(F.array_join(parts["part"], "").alias("entity"))
+        .drop("mention_no")
     )
 
 
-def fit_name_lexicon(lines: DataFrame, size: int = 200_000) -> DataFrame:
-    """Learn which words are names: (word, evidence) for the ``size`` best attested.
+def fit_name_lexicon(lines: DataFrame) -> DataFrame:
+    """Weights for `linear_tagger`, learnt without labels, whose mentions are runs of name words.
 
     A capital at the start of a sentence says nothing, so a word counts as a name if it is
     capitalised in mid-sentence more often than it is written small anywhere.
     """
     telling = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}++(?!\p{L})|(?<!\p{L})\p{Ll}++(?!\p{L})"
     forms = lines.select(F.explode(matches("line", telling)).alias("form")).groupBy("form").count()
-    vote = F.when(F.col("form").rlike(r"\A\p{Lu}"), F.col("count")).otherwise(-F.col("count"))
-    words = forms.groupBy(F.lower("form").alias("word")).agg(F.sum(vote).alias("evidence"))
-    return words.where(F.col("evidence") > 0).orderBy(F.desc("evidence"), "word").limit(size)
+    is_name = F.col("form").rlike(r"\A\p{Lu}")
+    words = forms.groupBy(F.lower("form")).agg(
+        F.sum(F.when(is_name, F.col("count")).otherwise(-F.col("count"))).alias("evidence"),
+        F.collect_list(F.when(is_name, F.concat(F.lit("word="), "form"))).alias("features"),
+    )
+    return words.where(F.col("evidence") > 0).selectExpr(
+        "explode(features) AS feature", "0 AS o_weight", "0 AS b_weight", "1 AS i_weight"
+    )
 
 
-def lexicon_loader(lexicon: DataFrame) -> Callable[[], Recogniser]:
-    """A model for `recognised_mentions` whose mentions are runs of a lexicon's words.
+def mention_scores(labelled: DataFrame, model: EntityModel) -> DataFrame:
+    """One row of counts, precision, recall and F1 on rows of (passage_id, text, mentions).
 
-    Unlike the capitalisation rule it finds one-word names, and leaves out a sentence's first
-    word where that merely stands before a name.
+    A found mention is correct as often as its passage lists that text. A ratio over nothing is 0.
     """
-    spark = lexicon.sparkSession
-    limit = settings.broadcast_rows(spark)
-    words = lexicon.select("word").limit(limit + 1).toArrow()["word"].to_pylist()
-    if len(words) > limit:
-        raise ValueError(f"The lexicon has over {limit} words; see {settings.BROADCAST_ROWS}")
-    shared = spark.sparkContext.broadcast(frozenset(words))
-
-    def load() -> Recogniser:
-        return lambda texts: [_name_runs(text, shared.value) for text in texts]
-
-    return load
-
-
-def _name_runs(text: str, names: frozenset[str]) -> Iterator[str]:
-    for candidate in _CANDIDATE_RUN.findall(text):
-        runs = groupby(candidate.split(" "), lambda word: word.istitle() and word.lower() in names)
-        yield from (" ".join(words) for is_name, words in runs if is_name)
+    found = model(labelled.select("passage_id", "text")).withColumn("is_found", F.lit(True))
+    listed = labelled.selectExpr("passage_id", "explode(mentions) AS entity", "false AS is_found")
+    counts = found.unionByName(listed.dropna()).groupBy("passage_id", "entity").agg(
+        F.count_if(~F.col("is_found")).alias("listed"), F.count_if("is_found").alias("found")
+    )
+    return counts.selectExpr(
+        "zeroifnull(sum(listed)) AS n_labelled",
+        "zeroifnull(sum(found)) AS n_found",
+        "zeroifnull(sum(least(listed, found))) AS n_correct",
+    ).selectExpr(
+        "*",
+        "zeroifnull(try_divide(n_correct, n_found)) AS precision",
+        "zeroifnull(try_divide(n_correct, n_labelled)) AS recall",
+        "zeroifnull(try_divide(2 * n_correct, n_found + n_labelled)) AS f1",
+    )

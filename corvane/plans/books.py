@@ -12,18 +12,28 @@ from corvane.operators.books.sentences import sentence_tokens
 from corvane.operators.ordering import number_rows, top_k_per_group
 from corvane.operators.skew import use_all_cores
 from corvane.sources.lines import read_books
-from corvane.sources.tables import read_table, write_table
+from corvane.sources.tables import has_table, read_table, write_table
 from corvane.workspace import Stored
 
+Loader = Callable[[], recognisers.Recogniser]
+
 RECOUNT = "SELECT entity, count(entity) AS n FROM {found} GROUP BY entity"
 
 
-def count_book_entities(spark: SparkSession, books: str) -> DataFrame:
+def count_book_entities(
+    spark: SparkSession, books: str, model: str | None = None, load_model: Loader | None = None
+) -> DataFrame:
     """List the entities of the books at a location, commonest first: (entity, n, rank).
 
-    The mentions are counted a second time in SQL, and the job fails if the two counts differ.
+    They are found by capitalisation, by the tagger whose weights are stored at ``model``, or by
+    the recogniser that ``load_model`` returns. The mentions are counted a second time in SQL, and
+    the job fails if the two counts differ.
     """
-    found = entities.mentions(read_books(spark, books))
+    lines = read_books(spark, books)
+    if trained := _given_model(spark, model, load_model):
+        found = Stored(recognisers.recognised_mentions(lines, trained), "mentions").frame
+    else:
+        found = entities.mentions(lines)
     counts = Stored(found.groupBy("entity").agg(F.count("*").alias("n")), "counts", sum=_checksum())
     if spark.sql(RECOUNT, found=found).agg(_checksum()).first()[0] != counts["sum"]:
         raise RuntimeError("The DataFrame and SQL counts of the mentions differ")
@@ -39,21 +49,51 @@ def _ranked(counts: DataFrame) -> DataFrame:
     return number_rows(counts, [F.desc("n"), "entity"], "rank").orderBy("rank")
 
 
+def _given_model(
+    spark: SparkSession, model: str | None, load_model: Loader | None
+) -> recognisers.EntityModel | None:
+    if model and load_model:
+        raise ValueError("Give either the location of a model or a loader, not both")
+    if model:
+        return recognisers.linear_tagger(spark.read.parquet(model))
+    return recognisers.python_model(load_model) if load_model else None
+
+
+def _folder_model(spark: SparkSession, data_dir: str) -> recognisers.EntityModel:
+    if has_table(spark, data_dir, "entity_model"):
+        return recognisers.linear_tagger(read_table(spark, data_dir, "entity_model"))
+    lines = use_all_cores(read_table(spark, data_dir, "book_lines"))
+    return recognisers.linear_tagger(write_table(recognisers.fit_name_lexicon(lines), None))
+
+
 def book_entity_counts_pretrained(
+    spark: SparkSession, data_dir: str, load_model: Loader | None = None, model: str | None = None
+) -> DataFrame:
+    """Count the mentions that a trained model finds, commonest first: (entity, n, rank).
+
+    The model is a recogniser that ``load_model`` returns, or tagger weights stored at ``model``.
+    By default it is the folder's entity_model or, lacking that, a lexicon learnt from the books.
+    """
+    trained = _given_model(spark, model, load_model) or _folder_model(spark, data_dir)
+    found = recognisers.recognised_mentions(read_table(spark, data_dir, "book_lines"), trained)
+    return _ranked(Stored(found.groupBy("entity").agg(F.count("*").alias("n")), "counts").frame)
+
+
+def entity_model_scores(
     spark: SparkSession,
     data_dir: str,
-    load_model: Callable[[], recognisers.Recogniser] | None = None,
+    load_model: Loader | None = None,
+    model: str | None = None,
+    floor: float = 0.8,
 ) -> DataFrame:
-    """Count the mentions that a trained model finds, commonest first: (entity, n, rank).
+    """Measure an entity model on the labelled passages, and tell whether its F1 reaches a floor.
 
-    Without a model of the caller's, a name lexicon is first learnt from the books themselves.
+    The model is chosen as for `book_entity_counts_pretrained`, and learns nothing from the labels.
     """
-    lines = read_table(spark, data_dir, "book_lines")
-    if load_model is None:
-        lexicon = write_table(recognisers.fit_name_lexicon(use_all_cores(lines)), None)
-        load_model = recognisers.lexicon_loader(lexicon)
-    found = recognisers.recognised_mentions(lines, load_model)
-    return _ranked(found.groupBy("entity").agg(F.count("*").alias("n")))
+    trained = _given_model(spark, model, load_model) or _folder_model(spark, data_dir)
+    labelled = use_all_cores(read_table(spark, data_dir, "labelled_passages").dropna())
+    scores = recognisers.mention_scores(labelled, trained)
+    return scores.withColumn("meets_floor", F.col("f1") >= floor)
 
 
 def book_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,3 +90,43 @@ SELECT a.entity AS entity_a, b.entity AS entity_b, count(*) AS n_sentences,
        count(DISTINCT book_id) AS n_books
 FROM found a JOIN found b USING (book_id, part) WHERE a.entity < b.entity GROUP BY 1, 2
 """
+
+ENTITY_MODEL_SCORES = r"""
+WITH passages AS (FROM labelled_passages WHERE text IS NOT NULL AND mentions IS NOT NULL),
+pieces AS (
+    SELECT passage_id, unnest(found) AS piece, unnest(range(len(found))) AS pos
+    FROM (SELECT passage_id, regexp_extract_all(
+        text, '[^\pL\pM\pN\pP\pS]*([\pL\pM\pN]+|[\pP\pS])') AS found FROM passages)
+),
+tokens AS (
+    SELECT *, lag(word, 1, '') OVER own AS prev, lead(word, 1, '') OVER own AS next
+    FROM (SELECT *, regexp_extract(piece, '[\pL\pM\pN\pP\pS]+') AS word FROM pieces)
+    WINDOW own AS (PARTITION BY passage_id ORDER BY pos)
+),
+features AS (
+    SELECT *, unnest(['prev=' || prev, 'word=' || word, 'next=' || next, 'shape=' || list_aggr(
+        [if(regexp_matches(t, '^\p{Lu}'), 'X', 'x') FOR t IN [prev, word, next]], 'string_agg', ''
+    )]) AS feature FROM tokens
+),
+named AS (
+    SELECT passage_id, pos, piece, word, sum(b_weight) >= sum(i_weight)
+        OR lag(pos, 1, -2) OVER (PARTITION BY passage_id ORDER BY pos) != pos - 1 AS opens
+    FROM features JOIN entity_model USING (feature) GROUP BY passage_id, pos, piece, word
+    HAVING greatest(sum(b_weight), sum(i_weight)) > sum(o_weight)
+),
+found AS (
+    SELECT passage_id, string_agg(if(opens, word, piece), '' ORDER BY pos) AS entity
+    FROM (SELECT *, count_if(opens) OVER (PARTITION BY passage_id ORDER BY pos) AS n FROM named)
+    GROUP BY passage_id, n
+),
+listed AS (SELECT passage_id, unnest(mentions) AS entity FROM passages),
+counts AS (
+    SELECT (SELECT count(entity) FROM listed) AS n_labelled,
+           (SELECT count(*) FROM found) AS n_found,
+           (SELECT count(*) FROM (FROM found INTERSECT ALL FROM listed)) AS n_correct
+)
+SELECT *, n_correct / greatest(n_found, 1) AS "precision",
+       n_correct / greatest(n_labelled, 1) AS recall,
+       2 * n_correct / greatest(n_found + n_labelled, 1) AS f1, f1 >= 0.8 AS meets_floor
+FROM counts
+"""

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from corvane import settings
-from corvane.workspace import new_folder
+from corvane.workspace import hadoop_path, new_folder
 
 PRICE_FIELDS = (
     "bar_date string, open_price double, high_price double, low_price double, "
@@ -20,6 +20,8 @@ PRICE_FIELDS = (
 SCHEMAS = {
     "book_lines": "book_id long, line_no long, line string",
     "known_names": "entity string, kind string",
+    "entity_model": "feature string, o_weight int, b_weight int, i_weight int",
+    "labelled_passages": "passage_id long, text string, mentions array<string>",
     "plot_lines": "line_id long, line string",
     "movie_lines": "line string",
     "search_lines": "query_id long, line string",
@@ -42,6 +44,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds a table."""
+    file_system, path = hadoop_path(spark, table_path(data_dir, name))
+    return file_system.exists(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from corvane.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
+    "array<string>": pa.list_(pa.string()),
     "string": pa.string(),
     "int": pa.int32(),
     "long": pa.int64(),
@@ -59,6 +60,23 @@ _ROUTES = (
 _NAN, _INF = math.nan, math.inf
 
 ROWS = {
+    "entity_model": [
+        ("shape=xXX", 0, 2, 0),
+        ("shape=XXx", 0, 0, 2),
+        ("word=Orra", 1, 3, 3),
+        ("word=-", 0, 0, 1),
+        ("word=The", 2, 0, 0),
+        ("prev=of", 0, -1, 1),
+        ("prev=", 0, 0, 0),
+        ("next=", 1, 0, 0),
+    ],
+    "labelled_passages": [
+        (1, "Orra met Ana \t Bo, Orra Orra and a man of Éz.", ["Orra", "Orra", "Ana \t Bo", None]),
+        (4, "  The Sun of\u00a07- \U0001f642 of", ["Sun", "ana "]),
+        (5, "", []),
+        (6, None, ["Orra"]),
+        (7, "Orra", None),
+    ],
     "book_lines": [
         (book_id, 2 * no - 5 + no // 4, line)
         for book_id, lines in _BOOKS.items()

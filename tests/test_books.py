@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -150,3 +151,26 @@ def test_the_learnt_lexicon_tells_names_from_sentence_starts(spark, tmp_path):
     data_dir = write_tables(tmp_path, book_lines=[(1, no, line) for no, line in enumerate(text)])
     counts = books.book_entity_counts_pretrained(spark, data_dir)
     assert_same_rows(counts, [("Orra", 3, 1), ("Mira Tolk", 2, 2)])
+
+
+def test_a_lexicon_too_large_to_broadcast_loses_no_name(spark, tmp_path, tight_limits):
+    names = ["N" + "".join(letters) for letters in product("abcdefg", repeat=3)]
+    lines = [(1, no, f"we saw {name} there.") for no, name in enumerate(names)]
+    data_dir = write_tables(tmp_path, book_lines=lines)
+    with configured(spark, {settings.BROADCAST_ROWS: 10}):
+        counts = books.book_entity_counts_pretrained(spark, data_dir)
+        assert_same_rows(counts, [(name, 1, rank) for rank, name in enumerate(names, start=1)])
+
+
+def test_text_files_are_tagged_by_a_stored_model(spark, odd_dir, tmp_path):
+    (tmp_path / "book.txt").write_text("so Orra met Ana\nBo, and Orra left.\n")
+    counts = books.count_book_entities(spark, str(tmp_path), f"{odd_dir}/entity_model.parquet")
+    assert_same_rows(counts, [("Orra", 2, 1), ("Ana Bo", 1, 2)])
+
+
+def test_a_callers_model_is_measured_against_its_own_floor(spark, odd_dir):
+    def load_model():
+        return lambda texts: [["Orra"] * text.count("Orra") for text in texts]
+
+    scores = books.entity_model_scores(spark, odd_dir, load_model, floor=0.5)
+    assert_same_rows(scores, [(5, 3, 2, 2 / 3, 0.4, 0.5, True)])
