@@ -51,7 +51,8 @@ def labelled_bars_reload(
     output = output or new_folder(spark, "labelled-bars")
     labelled = _bars(spark, data_dir).drop("arrival_id", "delivery_no").withColumn("trend", trend())
     write_csv(labelled, output, header=False)
-    return read_labelled_bars(spark, output)
+    has_breaks = F.concat_ws("", "bar_date", "ticker").rlike(r"[\r\n]")
+    return read_labelled_bars(spark, output, multi_line=not labelled.where(has_breaks).isEmpty())
 
 
 def price_bars_quarantine(

@@ -24,20 +24,37 @@ WRITE_OPTIONS = {
 _NULL_MARKER = f"null-{uuid.uuid4().hex}"
 
 
-def read_options(header: bool, multi_line: bool = True) -> dict[str, object]:
+def read_options(
+    header: bool, multi_line: bool = True, line_sep: str | None = None
+) -> dict[str, object]:
     """Reader options for the dialect.
 
     ``multi_line`` keeps quoted line breaks in their record. A file is then read by one task, so
-    large inputs should come as many files. Its records end as its header does, or else with LF;
-    where they end with CRLF, a quoted CRLF is read as LF.
+    large inputs should come as many files. Its records end with ``line_sep``, by default LF. For
+    headed files the parser finds the default out itself, but may then read a quoted CRLF as LF.
     """
     options = {**_QUOTING, "nullValue": _NULL_MARKER, "header": header, "multiLine": multi_line}
-    return options | {"lineSep": "\n"} if multi_line and not header else options
+    if multi_line and (line_sep or not header):
+        options["lineSep"] = line_sep or "\n"
+    return options
 
 
-def read_csv_with_header(spark: SparkSession, location: str, multi_line: bool = True) -> DataFrame:
-    """CSV files with all columns as strings. A file whose header differs fails the job."""
-    return spark.read.csv(location, enforceSchema=False, **read_options(True, multi_line))
+def record_ending(spark: SparkSession, location: str) -> str:
+    """LF or CRLF: whichever ends the first line at a location."""
+    first = spark.read.text(location, lineSep="\n").first()
+    return "\r\n" if first and first.value.endswith("\r") else "\n"
+
+
+def read_csv_with_header(
+    spark: SparkSession, location: str, multi_line: bool = True, line_sep: str | None = None
+) -> DataFrame:
+    """CSV files with all columns as strings. A file whose header differs fails the job.
+
+    With ``multi_line``, all records must end alike: with ``line_sep``, or as the first one does.
+    """
+    if multi_line:
+        line_sep = line_sep or record_ending(spark, location)
+    return spark.read.csv(location, enforceSchema=False, **read_options(True, multi_line, line_sep))
 
 
 def read_csv_by_position(

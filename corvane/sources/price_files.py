@@ -1,30 +1,45 @@
-"""The CSV files of the price feed, and the labelled files that are made from them."""
+"""The CSV files of the price feed, and the labelled files that are made from them.
+
+Several tasks share a large file, unless ``multi_line`` is on for fields that hold line breaks.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from corvane.sources.csv_files import WRITE_OPTIONS, read_csv_by_position, read_options
+from corvane.sources.csv_files import (
+    WRITE_OPTIONS,
+    read_csv_by_position,
+    read_options,
+    record_ending,
+)
 from corvane.sources.tables import PRICE_FIELDS, file_stream
 
 LABELLED_FIELDS = f"{PRICE_FIELDS}, trend int"
 
 
 def stream_price_files(
-    spark: SparkSession, location: str, files_per_batch: int | None = 1
+    spark: SparkSession, location: str, files_per_batch: int | None = 1, multi_line: bool = False
 ) -> DataFrame:
     """Watch a folder of headed price files; None takes all waiting files in one batch."""
-    reader = file_stream(spark, PRICE_FIELDS).options(**read_options(header=True))
+    reader = file_stream(spark, PRICE_FIELDS).options(**read_options(True, multi_line))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(location)
 
 
+def read_deliveries(spark: SparkSession, location: str, multi_line: bool = False) -> DataFrame:
+    """The headed price files of a folder that has a subfolder ``delivery_no=<n>`` per delivery."""
+    schema = f"{PRICE_FIELDS}, delivery_no int"
+    line_sep = record_ending(spark, location) if multi_line else None
+    return spark.read.csv(location, schema, **read_options(True, multi_line, line_sep))
+
+
 def labelled_bar_sink(bars: DataFrame, location: str) -> DataStreamWriter:
     """Append headerless CSV. The sink's commit log hides the files of failed batches."""
     writer = bars.writeStream.format("csv").outputMode("append")
     return writer.options(**WRITE_OPTIONS, path=location)
 
 
-def read_labelled_bars(spark: SparkSession, location: str) -> DataFrame:
+def read_labelled_bars(spark: SparkSession, location: str, multi_line: bool = False) -> DataFrame:
     """Every file of a headerless folder of labelled bars, with names and types restored."""
-    return read_csv_by_position(spark, location, LABELLED_FIELDS)
+    return read_csv_by_position(spark, location, LABELLED_FIELDS, multi_line)

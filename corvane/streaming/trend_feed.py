@@ -24,24 +24,33 @@ def label_price_files(
     files_per_batch: int | None = 1,
     interval: str | None = "5 seconds",
     follow: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Label the bars of a watched folder, each exactly once, and return all labelled so far.
 
-    A restart with the same checkpoint skips the files that are done.
+    A restart with the same checkpoint skips the files that are done. Turn ``multi_line`` on if
+    fields hold line breaks; each file is then read by one task.
     """
-    bars = _with_trend(stream_price_files(spark, prices, files_per_batch))
+    bars = _with_trend(stream_price_files(spark, prices, files_per_batch, multi_line))
     run_stream(labelled_bar_sink(bars, output), Target(output, checkpoint, interval, follow))
-    return read_labelled_bars(spark, output)
+    return read_labelled_bars(spark, output, multi_line)
 
 
 def catch_up(
-    spark: SparkSession, prices: str, output: str, checkpoint: str, n_before: int = 0
+    spark: SparkSession,
+    prices: str,
+    output: str,
+    checkpoint: str,
+    n_before: int = 0,
+    multi_line: bool = False,
 ) -> Row:
     """Label whatever has arrived, stop, and count the output: (n_added, n_total, n_rising).
 
     ``n_before`` is the total that the previous run reported.
     """
-    bars = label_price_files(spark, prices, output, checkpoint, files_per_batch=None, interval=None)
+    bars = label_price_files(
+        spark, prices, output, checkpoint, None, interval=None, multi_line=multi_line
+    )
     n_total, n_rising = bars.agg(F.count("*"), _n_rising()).first()
     return Row(n_added=n_total - n_before, n_total=n_total, n_rising=n_rising)
 
