@@ -4,11 +4,14 @@ Both files are tab-separated without quoting. Fields are taken as they are, untr
 short line gives nulls instead of failing the job.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvane.functions.text import clean_summary, tab_field
 from corvane.operators.ordering import number_rows
+from corvane.operators.skew import find_hot_keys, salted_join
 from corvane.sources.lines import read_lines, read_numbered_lines
 from corvane.sources.tables import read_table, table_path, write_table
 from corvane.workspace import Stored
@@ -62,10 +65,18 @@ def plot_summaries_load(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def movie_summaries_titled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each cleaned summary with every catalogue entry of its movie."""
+    """Pair each cleaned summary with every catalogue entry of its movie.
+
+    An id that both files repeat makes many pairs from few rows, so it is dealt over several tasks.
+    """
     summaries, catalogue = _identified(spark, data_dir)
     cleaned = summaries.withColumn("summary", clean_summary("summary"))
-    return cleaned.join(catalogue, "movie_id").select("line_id", "movie_id", "title", "summary")
+    plots, entries = (side.groupBy("movie_id").count() for side in (summaries, catalogue))
+    sizes = plots.join(entries.toDF("movie_id", "entries"), "movie_id")
+    pairs = sizes.selectExpr("movie_id", "count * entries AS pairs")
+    repeated = find_hot_keys(pairs, ["movie_id"], at_most=sys.maxsize, weight="pairs")
+    titled = salted_join(cleaned, catalogue, ["movie_id"], repeated)
+    return titled.select("line_id", "movie_id", "title", "summary")
 
 
 def movie_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:

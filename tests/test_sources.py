@@ -1,4 +1,6 @@
+import csv
 import random
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,7 +10,9 @@ from corvane.plans import movies, tweets, tweets_sql
 from corvane.sources import csv_files, lines
 from corvane.sources.price_files import read_labelled_bars
 from corvane.sources.tables import local_table, read_stop_words, read_table
-from tests.support import assert_same_rows, configured, rows_of, run_sql
+from corvane.streaming.trend_feed import label_price_files
+from tests.odd_tables import write_tables
+from tests.support import assert_same_rows, configured, physical_plan, rows_of, run_sql
 
 
 def test_any_text_survives_being_written_as_csv_and_read_back(spark, tmp_path):
@@ -26,6 +30,38 @@ def test_any_text_survives_being_written_as_csv_and_read_back(spark, tmp_path):
     assert_same_rows(csv_files.read_csv_with_header(spark, str(tmp_path / "headed")), frame)
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_quoted_line_breaks_stay_whatever_ends_the_records(spark, tmp_path, ending):
+    # Made-up texts with line breaks in every position.
+    texts = ["".join(parts) for parts in product(["\r\n", "\n", "\r", '"', " ", "a"], repeat=3)]
+    rows = [(text, None, text) for text in texts] + [("a", "b", None)]
+    with open(tmp_path / "texts.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator=ending).writerows([("a", "b", "c"), *rows])
+    assert_same_rows(csv_files.read_csv_with_header(spark, str(tmp_path)), rows)
+
+
+def test_several_tasks_share_one_price_file(spark, tmp_path):
+    feed, output = tmp_path / "feed", tmp_path / "output"
+    feed.mkdir()
+    (feed / "bars.csv").write_text("header\n" + "".join(f"d,{no},,,9,,A\n" for no in range(500)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
+        locations = map(str, (feed, output, tmp_path / "checkpoint"))
+        bars = label_price_files(spark, *locations, interval=None)
+        assert bars.rdd.getNumPartitions() > len(list(output.glob("*.csv"))) > 2
+    expected = [(float(no), int(no < 9)) for no in range(500)]
+    assert_same_rows(bars.select("open_price", "trend"), expected)
+
+
+def test_an_id_that_both_movie_files_repeat_is_dealt_over_tasks(spark, tmp_path, tight_limits):
+    plots = [(no, f"7\tplot {no}") for no in range(6)]
+    entries = [(f"7\tcode\ttitle {no % 2}",) for no in range(6)]
+    data_dir = write_tables(tmp_path, plot_lines=plots, movie_lines=entries)
+    titled = movies.movie_summaries_titled(spark, data_dir)
+    assert "_shard" in physical_plan(titled)
+    pairs = product(range(6), repeat=2)
+    assert_same_rows(titled, [(a, "7", f"title {b % 2}", f"plot {a}") for a, b in pairs])
+
+
 def test_tweets_are_loaded_unchanged(spark, odd_dir, tmp_path):
     csv_files.write_csv(read_table(spark, odd_dir, "tweets").repartition(3), str(tmp_path / "csv"))
     loaded = tweets.load_tweets(spark, str(tmp_path / "csv"))
