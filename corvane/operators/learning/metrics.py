@@ -1,18 +1,22 @@
 """Class distributions and prediction quality, from counts that each task sums first."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corvane import settings
 from corvane.functions.information import entropy_mass, n_log_n
+from corvane.operators.ordering import running_totals
+from corvane.sources.tables import local_table
 from corvane.workspace import Stored
 
 MAX_CLASSES = 10_000
 
 
 def class_names(frame: DataFrame, *columns: str) -> list[str]:
-    """The distinct values of some label columns, by code point; too many are an error."""
+    """The classes of a model to be fitted, by code point; too many are an error."""
     names = frame.select(F.explode(F.array(*columns))).dropna().distinct()
     rows = names.orderBy(names.columns).take(MAX_CLASSES + 1)
     if len(rows) > MAX_CLASSES:
@@ -68,12 +72,27 @@ def confusion_cells(
     return judged.groupBy(*pairs.columns).agg(F.count("*").alias("n"))
 
 
-def full_matrix(cells: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """The cells completed with a zero for every other ordered pair of ``classes``."""
-    each_class = F.explode(F.lit(list(classes)).cast("array<string>"))
-    rows = cells.sparkSession.range(1).select(each_class.alias("actual"))
-    zeros = rows.select("actual", each_class.alias("predicted"), F.lit(0).alias("n"))
-    return cells.unionByName(zeros).groupBy("actual", "predicted").agg(F.sum("n").alias("n"))
+def full_matrix(cells: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The cells with a zero for every other ordered pair of their classes and those in ``also``.
+
+    Each class is numbered, and spells out its own row, so many classes make many tasks.
+    """
+    spark = cells.sparkSession
+    unseen = local_table(spark, [(name, name, 0) for name in also], cells.schema.toDDL())
+    sides = cells.union(unseen).selectExpr(
+        "stack(2, actual, predicted, n, predicted, actual, 0L) AS (actual, predicted, n)"
+    )
+    known = Stored(sides, "cells", k=F.count_distinct("actual"))
+    k = known["k"]
+    classes = known.frame.selectExpr("actual", "1 AS classes").distinct()
+    numbered = running_totals(classes, [], ["actual"], ["classes"], at_most=k)
+    zeros = (
+        classes.repartition(math.ceil(k * k / settings.task_rows(spark)) or 1)
+        .selectExpr("actual", f"explode(sequence(0, {k - 1})) AS no", "0L AS n")
+        .join(numbered.selectExpr("classes_before AS no", "actual AS predicted"), "no")
+    )
+    every_cell = known.frame.unionByName(zeros.drop("no"))
+    return every_cell.groupBy("actual", "predicted").agg(F.sum("n").alias("n"))
 
 
 def wide_matrix(cells: DataFrame, classes: Sequence[str], other: str | None = None) -> DataFrame:

@@ -7,10 +7,11 @@ class in the order of ``classes``, and ``prediction``, the likeliest class.
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import product
 from statistics import fmean
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -21,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corvane import settings
 from corvane.concurrency import run_together
 from corvane.functions.text import classifier_tokens_sql
 from corvane.operators.ordering import number_rows
@@ -31,6 +31,8 @@ from corvane.sources.tables import local_table
 from corvane.workspace import Stored
 
 MAX_ITERATIONS = 10
+# MLlib holds a model as one dense array in every task.
+MAX_TERMS = 100_000_000
 # A pass over fewer vectors than this takes less time than starting the task that makes it.
 _MIN_TASK_VECTORS = 50_000
 
@@ -43,8 +45,15 @@ class Setting:
     reg_param: float = 0.1
 
 
+def grid_of(buckets: Sequence[int], strengths: Sequence[float]) -> tuple[Setting, ...]:
+    """Every combination of a number of buckets and an L2 strength."""
+    return tuple(Setting(*pair) for pair in product(buckets, strengths))
+
+
 # The settings that tuning chooses from.
-GRID = tuple(Setting(buckets, strength) for buckets in (10, 100, 1000) for strength in (0.1, 0.01))
+BUCKETS = (10, 100, 1000)
+STRENGTHS = (0.1, 0.01)
+GRID = grid_of(BUCKETS, STRENGTHS)
 
 
 def hashing_stages(stop_words: Collection[str], num_features: int) -> list[Transformer]:
@@ -78,6 +87,11 @@ def predict(model: PipelineModel, frame: DataFrame) -> DataFrame:
     return scored.select(*frame.columns, probability.alias("probability"), "prediction")
 
 
+def has_classes(model: PipelineModel) -> bool:
+    """False for a model that was fitted on no examples, and so predicts null."""
+    return isinstance(model.stages[-1], IndexToString)
+
+
 def save(model: PipelineModel, location: str) -> None:
     """Save a model for ``PipelineModel.load``, replacing an earlier one."""
     model.write().overwrite().save(location)
@@ -96,37 +110,73 @@ def cross_validate(
     Examples need a column ``fold``. The texts are tokenised and hashed once for all fits, and the
     fits run side by side. An empty fold scores 0.
     """
-    if folds < 2:
-        raise ValueError("Cross-validation needs at least two folds")
-    spark = examples.sparkSession
-    columns = {setting.num_features: f"hashed_{setting.num_features}" for setting in grid}
-    hashers = [HashingTF(inputCol="tokens", outputCol=columns[n], numFeatures=n) for n in columns]
-    hashed = PipelineModel([_tokeniser(stop_words), *hashers]).transform(examples)
-    hashed = hashed.select("fold", _class_no(label, classes), *columns.values())
-    parts = run_together(
-        spark, [partial(Stored, hashed.where(F.col("fold") == no), "fold") for no in range(folds)]
-    )
+    hashed = _HashedFolds(examples, label, classes, stop_words, grid, folds)
+    scores = hashed.scores()
+    hashed.table.release()
+    return scores
+
+
+def fit_tuned(
+    examples: DataFrame,
+    label: str,
+    classes: Sequence[str],
+    stop_words: Collection[str],
+    grid: Sequence[Setting] = GRID,
+    folds: int = 3,
+) -> PipelineModel:
+    """As `fit` with the best setting of `cross_validate`, from the vectors hashed for that."""
+    hashed = _HashedFolds(examples, label, classes, stop_words, grid, folds)
+    best = best_setting(hashed.scores())
+    regression = hashed.fit(best, range(folds))
+    hashed.table.release()
+    preparation = hashing_stages(stop_words, best.num_features)
+    return PipelineModel([*preparation, regression, _naming(classes)])
+
 
-    def trial(setting: Setting, held_out: Stored) -> float:
-        if not held_out.rows:
+class _HashedFolds:
+    """One stored table with each example's fold, its class and its vectors of all sizes."""
+
+    def __init__(
+        self,
+        examples: DataFrame,
+        label: str,
+        classes: Sequence[str],
+        stop_words: Collection[str],
+        grid: Sequence[Setting],
+        folds: int,
+    ) -> None:
+        if folds < 2:
+            raise ValueError("Cross-validation needs at least two folds")
+        names = {setting.num_features: f"hashed_{setting.num_features}" for setting in grid}
+        hashers = [HashingTF(inputCol="tokens", outputCol=names[n], numFeatures=n) for n in names]
+        hashed = PipelineModel([_tokeniser(stop_words), *hashers]).transform(examples)
+        vectors = hashed.select("fold", _class_no(label, classes), *names.values())
+        sizes = {f"n_{no}": F.count_if(F.col("fold") == no) for no in range(folds)}
+        self.table = Stored(vectors.sortWithinPartitions("fold"), "folds", **sizes)
+        self._grid, self._n_classes = grid, len(classes)
+        self._sizes = [self.table[name] for name in sizes]
+
+    def fit(self, setting: Setting, folds: Collection[int]) -> Transformer:
+        rows = sum(self._sizes[no] for no in folds)
+        return _regression(self._vectors(setting, folds), rows, self._n_classes, setting.reg_param)
+
+    def scores(self) -> dict[Setting, list[float]]:
+        folds = range(len(self._sizes))
+        trials = [partial(self._trial, *case) for case in product(self._grid, folds)]
+        scores = iter(run_together(self.table.frame.sparkSession, trials))
+        return {setting: [next(scores) for _ in folds] for setting in self._grid}
+
+    def _trial(self, setting: Setting, held_out: int) -> float:
+        if not self._sizes[held_out]:
             return 0.0
-        features = F.col(columns[setting.num_features])
-        others = [part for part in parts if part is not held_out]
-        training = reduce(DataFrame.union, [part.frame for part in others])
-        model = _regression(
-            training.withColumn("features", features),
-            sum(part.rows for part in others),
-            len(classes),
-            setting.reg_param,
-        )
+        model = self.fit(setting, set(range(len(self._sizes))) - {held_out})
+        testing = _in_few_tasks(self._vectors(setting, [held_out]), self._sizes[held_out])
         f1 = MulticlassClassificationEvaluator(labelCol="class_no", predictionCol="predicted_no")
-        testing = _in_few_tasks(held_out.frame, held_out.rows).withColumn("features", features)
         return f1.evaluate(model.transform(testing))
 
-    scores = iter(run_together(spark, [partial(trial, *case) for case in product(grid, parts)]))
-    for part in parts:
-        part.release()
-    return {setting: [next(scores) for _ in parts] for setting in grid}
+    def _vectors(self, setting: Setting, folds: Collection[int]) -> DataFrame:
+        features = F.col(f"hashed_{setting.num_features}").alias("features")
+        return self.table.frame.where(F.col("fold").isin(*folds)).select("class_no", features)
 
 
 def best_setting(scores: dict[Setting, list[float]]) -> Setting:
@@ -137,14 +187,16 @@ def best_setting(scores: dict[Setting, list[float]]) -> Setting:
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """(label, bucket, weight, intercept): the model's numbers, one row per class and bucket.
 
-    A model of two classes holds the log-odds of the second, so only that one is listed.
+    The probabilities are the softmax of the classes' scores, for two classes too.
     """
     regression, naming = model.stages[-2:]
     rows = []
     if isinstance(regression, LogisticRegressionModel):
-        weights = regression.coefficientMatrix.toArray().tolist()
-        intercepts = regression.interceptVector.toArray().tolist()
-        rows = list(zip(naming.getLabels()[-len(weights) :], weights, intercepts))
+        # A model of two classes holds only the log-odds of the second.
+        shares = np.array([-0.5, 0.5] if regression.numClasses == 2 else [1.0])
+        weights = shares[:, None] * regression.coefficientMatrix.toArray()
+        intercepts = shares * regression.interceptVector.toArray()
+        rows = list(zip(naming.getLabels(), weights.tolist(), intercepts.tolist()))
     table = local_table(spark, rows, "label string, weights array<double>, intercept double")
     return table.select("label", F.posexplode("weights").alias("bucket", "weight"), "intercept")
 
@@ -162,19 +214,18 @@ def classify_by_tfidf(
 def _with_tfidf_features(examples: Stored, trains: Column) -> DataFrame:
     """Add unit-length ``features``, computed once per distinct text.
 
-    Every task holds a copy of a model's weights. Should the vocabulary outgrow the broadcast
-    limit, its rarest terms therefore share coordinates with others.
+    Every term has its own coordinate. A vocabulary that no model could hold raises ValueError.
     """
     rows = examples.frame.withColumn("text_id", F.unhex(F.md5("text")))
     vocabulary = cosine.fit_vocabulary(rows.where(trains))
     indexes = number_rows(vocabulary.terms.drop("idf"), [F.desc("df"), "term"], "index", start=0)
-    width = max(1, min(indexes.count(), settings.broadcast_rows(rows.sparkSession)))
+    width = max(1, indexes.count())
+    if width > MAX_TERMS:
+        raise ValueError(f"A regression cannot hold {width} terms; hash them with `fit` instead")
 
     weights = cosine.unit_vectors(rows.select("text_id", "text").distinct(), "text_id", vocabulary)
     entries = (
         salted_join(weights, indexes, ["term"], vocabulary.hot)
-        .groupBy("text_id", (F.col("index") % width).cast("int").alias("index"))
-        .agg(F.sum("weight").alias("weight"))
         .groupBy("text_id")
         .agg(F.sort_array(F.collect_list(F.struct("index", "weight"))).alias("entries"))
     )
@@ -203,7 +254,8 @@ def _adding(columns: str) -> Transformer:
 
 
 def _tokeniser(stop_words: Collection[str]) -> Transformer:
-    return _adding(f"{classifier_tokens_sql('text', stop_words)} AS tokens")
+    # Hashing fails on null, and Spark may run a filter on predictions before one on null texts.
+    return _adding(f"coalesce({classifier_tokens_sql('text', stop_words)}, array()) AS tokens")
 
 
 def _class_no(label: str, classes: Sequence[str]) -> Column:
@@ -218,16 +270,12 @@ def _regression(vectors: DataFrame, rows: int, n_classes: int, reg_param: float)
     if not rows or n_classes < 2:
         odds = f"array_repeat(try_divide(1D, {n_classes}), {n_classes})"
         return _adding(f"{odds} AS probability, 0D AS predicted_no")
-    model = LogisticRegression(
+    return LogisticRegression(
         labelCol="class_no",
         predictionCol="predicted_no",
         maxIter=MAX_ITERATIONS,
         regParam=reg_param,
     ).fit(_in_few_tasks(vectors, rows))
-    # The training summary holds the session, which Spark 4.1 cannot send to tasks once that
-    # session has observed a metric.
-    model._java_obj.setSummary(vectors.sparkSession._jvm.scala.Option.empty())
-    return model
 
 
 def _naming(classes: Sequence[str]) -> Transformer:

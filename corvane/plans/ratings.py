@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corvane.operators.learning import metrics
 from corvane.sources.csv_files import write_report
 from corvane.sources.tables import read_table
-from corvane.workspace import Stored, new_folder
+from corvane.workspace import new_folder
 
 SENTIMENTS = ("negative", "neutral", "positive")
 
@@ -19,8 +19,7 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the full confusion matrix, with zeros and with classes that are only ever predicted."""
-    cells = Stored(_cells(spark, data_dir), "cells").frame
-    return metrics.full_matrix(cells, metrics.class_names(cells, "actual", "predicted"))
+    return metrics.full_matrix(_cells(spark, data_dir))
 
 
 def rating_confusion_export(

@@ -1,6 +1,6 @@
 """Jobs that tune, fit, save and apply a sentiment classifier for tweets."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from statistics import fmean
 
 from pyspark.ml import PipelineModel
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from corvane.operators.learning import metrics
 from corvane.operators.learning import text_classifier as classifier
+from corvane.operators.learning.text_classifier import BUCKETS, GRID, STRENGTHS, Setting, grid_of
 from corvane.operators.sampling import random_split
 from corvane.operators.skew import use_all_cores
 from corvane.plans.tweets import LABEL, labelled
@@ -20,22 +21,25 @@ from corvane.workspace import Stored, new_folder
 FOLDS = 3
 TEST_SHARE = 0.2
 
+Grid = Sequence[Setting]
+
 
 class _Examples:
     """The labelled tweets, split and dealt into folds once for all the passes that follow."""
 
-    def __init__(self, tweets: DataFrame, test_share: float, seed: int) -> None:
-        self.table = Stored(random_split(labelled(tweets), test_share, seed, FOLDS), "examples")
+    def __init__(self, tweets: DataFrame, test_share: float, seed: int, folds: int = FOLDS) -> None:
+        self.table = Stored(random_split(labelled(tweets), test_share, seed, folds), "examples")
         self.classes = metrics.class_names(self.table.frame, LABEL)
         self.train = self.table.frame.where(F.col("split") == "train")
         self.test = self.table.frame.where(F.col("split") == "test")
+        self._folds = folds
 
-    def tune(self, stop_words: Collection[str]) -> dict[classifier.Setting, list[float]]:
-        return classifier.cross_validate(self.train, LABEL, self.classes, stop_words, folds=FOLDS)
+    def tune(self, stop_words: Collection[str], grid: Grid) -> dict[Setting, list[float]]:
+        task = self.train, LABEL, self.classes
+        return classifier.cross_validate(*task, stop_words, grid, self._folds)
 
-    def fit_tuned(self, stop_words: Collection[str]) -> PipelineModel:
-        best = classifier.best_setting(self.tune(stop_words))
-        return classifier.fit(self.train, LABEL, self.classes, stop_words, best)
+    def fit_tuned(self, stop_words: Collection[str], grid: Grid = GRID) -> PipelineModel:
+        return classifier.fit_tuned(self.train, LABEL, self.classes, stop_words, grid, self._folds)
 
 
 def train_sentiment_model(
@@ -45,6 +49,10 @@ def train_sentiment_model(
     output: str,
     seed: int = 1,
     stop_words: Collection[str] | None = None,
+    buckets: Sequence[int] = BUCKETS,
+    strengths: Sequence[float] = STRENGTHS,
+    folds: int = FOLDS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Tune a classifier on tweet CSV files, save it, and judge it on a held-out fifth.
 
@@ -53,28 +61,54 @@ def train_sentiment_model(
     """
     if stop_words is None:
         stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    examples = _Examples(read_csv_with_header(spark, tweets), TEST_SHARE, seed)
-    best = examples.fit_tuned(stop_words)
+    examples = _Examples(read_csv_with_header(spark, tweets, multi_line), TEST_SHARE, seed, folds)
+    best = examples.fit_tuned(stop_words, grid_of(buckets, strengths))
     classifier.save(best, model)
     scored = classifier.predict(best, examples.test.drop("split", "fold"))
     predictions = write_table(scored, f"{output}/predictions")
     cells = metrics.confusion_cells(predictions, LABEL, "prediction")
-    matrix = metrics.full_matrix(cells, examples.classes)
+    matrix = write_table(metrics.full_matrix(cells, examples.classes), None)
     write_report(metrics.wide_matrix(matrix, examples.classes), f"{output}/confusion")
     return matrix
 
 
+def fit_on_labels(tweets: DataFrame, stop_words: Collection[str]) -> PipelineModel:
+    """A classifier with the default setting, fitted on those tweets that have a label."""
+    examples = labelled(tweets)
+    classes = metrics.class_names(examples, LABEL)
+    return classifier.fit(use_all_cores(examples), LABEL, classes, stop_words)
+
+
 def fit_on_all_labels(spark: SparkSession, data_dir: str) -> PipelineModel:
     """A classifier with the default setting, fitted on every labelled tweet of a data folder."""
-    tweets = labelled(read_table(spark, data_dir, "tweets"))
-    classes = metrics.class_names(tweets, LABEL)
-    return classifier.fit(use_all_cores(tweets), LABEL, classes, read_stop_words(spark, data_dir))
+    return fit_on_labels(read_table(spark, data_dir, "tweets"), read_stop_words(spark, data_dir))
 
 
-def sentiment_grid_scores(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
-    """Compare the classifier's six settings by three-fold cross-validation."""
-    examples = _Examples(read_table(spark, data_dir, "tweets"), 0.0, seed)
-    scores = examples.tune(read_stop_words(spark, data_dir))
+def score_tweet_files(
+    spark: SparkSession, model: str, tweets: str, output: str, multi_line: bool = True
+) -> DataFrame:
+    """Label the tweets of CSV files with a saved model, which is only read, and store them.
+
+    The files need ``tweet_id`` and ``text``; rows without a text are dropped. A missing model fails
+    the job, and one that was fitted on nothing labels nothing.
+    """
+    loaded = PipelineModel.load(model)
+    new = read_csv_with_header(spark, tweets, multi_line).select("tweet_id", "text")
+    scored = classifier.predict(loaded, new.where(F.col("text").isNotNull()))
+    return write_table(scored.where(F.lit(classifier.has_classes(loaded))), output)
+
+
+def sentiment_grid_scores(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = 1,
+    buckets: Sequence[int] = BUCKETS,
+    strengths: Sequence[float] = STRENGTHS,
+    folds: int = FOLDS,
+) -> DataFrame:
+    """Compare the classifier's settings by cross-validation: by default six, on three folds."""
+    examples = _Examples(read_table(spark, data_dir, "tweets"), 0.0, seed, folds)
+    scores = examples.tune(read_stop_words(spark, data_dir), grid_of(buckets, strengths))
     best = classifier.best_setting(scores)
     return local_table(
         spark,
@@ -96,14 +130,15 @@ def sentiment_holdout_predictions(spark: SparkSession, data_dir: str, seed: int
 
 
 def sentiment_saved_model_scoring(
-    spark: SparkSession, data_dir: str, model: str | None = None
+    spark: SparkSession, data_dir: str, new_model: str | None = None
 ) -> DataFrame:
     """Save a fitted model, load it again and label the tweets that have no label.
 
-    The job fails unless the loaded model scores these tweets exactly as the fitted one does.
+    It replaces what is at ``new_model``; `score_tweet_files` applies an existing one. The job
+    fails unless the loaded model scores these tweets exactly as the fitted one does.
     """
     fitted = fit_on_all_labels(spark, data_dir)
-    model = model or new_folder(spark, "model")
+    model = new_model or new_folder(spark, "model")
     classifier.save(fitted, model)
     loaded = PipelineModel.load(model)
     tweets = read_table(spark, data_dir, "tweets")

@@ -28,9 +28,9 @@ def labelled(tweets: DataFrame) -> DataFrame:
     return with_text(tweets).where(F.col(LABEL).isNotNull())
 
 
-def load_tweets(spark: SparkSession, tweets: str) -> DataFrame:
+def load_tweets(spark: SparkSession, tweets: str, multi_line: bool = True) -> DataFrame:
     """Read tweet CSV files, quoted line breaks included, and keep the rows that have a text."""
-    return with_text(read_csv_with_header(spark, tweets))
+    return with_text(read_csv_with_header(spark, tweets, multi_line))
 
 
 def tweet_random_split(

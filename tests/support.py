@@ -104,3 +104,7 @@ def configured(spark: SparkSession, values: dict[str, object]) -> Iterator[None]
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}

@@ -4,6 +4,7 @@ from collections import Counter
 from statistics import fmean
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StopWordsRemover, Tokenizer
 
@@ -13,8 +14,9 @@ from corvane.operators.learning import text_classifier as classifier
 from corvane.plans import ratings, sentiment, tweets, tweets_sql
 from corvane.sources.csv_files import write_csv, write_report
 from corvane.sources.tables import local_table, read_table
+from corvane.streaming.tweets import stream_sentiment_scoring
 from tests.odd_tables import write_tables
-from tests.support import assert_same_rows, configured, rows_of, run_sql
+from tests.support import assert_same_rows, configured, file_times, physical_plan, rows_of, run_sql
 
 LABELLED = f"{tweets_sql.TWEETS_WITH_TEXT} AND airline_sentiment IS NOT NULL"
 
@@ -107,12 +109,12 @@ def test_holdout_predictions(spark, medium_dir):
     assert_beats_the_commonest_class(rows)
 
 
-@pytest.mark.parametrize("broadcast_rows", [1_000_000, 2_000], ids=["all terms", "shared"])
-def test_the_tfidf_classifier(spark, medium_dir, broadcast_rows):
-    with configured(spark, {settings.BROADCAST_ROWS: broadcast_rows}):
-        rows = sentiment.sentiment_tfidf_classifier(spark, medium_dir).collect()
+def test_the_tfidf_classifier_predicts_alike_under_any_broadcast_limit(spark, medium_dir):
+    rows = sentiment.sentiment_tfidf_classifier(spark, medium_dir).collect()
     assert rows_of(row[:3] for row in rows) == rows_of(run_sql(LABELLED, medium_dir))
     assert_beats_the_commonest_class(rows)
+    with configured(spark, {settings.BROADCAST_ROWS: 2_000}):
+        assert_same_rows(sentiment.sentiment_tfidf_classifier(spark, medium_dir), rows)
 
 
 def test_the_tfidf_classifier_keeps_tweets_without_terms(spark, odd_dir):
@@ -169,12 +171,51 @@ def test_a_saved_model_is_replaced_and_labels_the_unlabelled(spark, odd_dir, tmp
     assert positive > negative
 
 
-def test_exported_coefficients_favour_the_class_of_a_word(spark, tmp_path):
-    posts = [("bad", "negative"), ("okay", "neutral"), ("good", "positive")]
+@pytest.mark.parametrize("n_classes", [2, 3])
+def test_exported_coefficients_favour_the_class_of_a_word(spark, tmp_path, n_classes):
+    posts = [("bad", "negative"), ("okay", "neutral"), ("good", "positive")][:n_classes]
     data_dir = tweet_folder(tmp_path, *posts * 10)
     rows = sentiment.sentiment_model_coefficients(spark, data_dir).collect()
-    hashed = tweets.tweet_hashed_features(spark, data_dir, buckets=len(rows) // 3)
+    hashed = tweets.tweet_hashed_features(spark, data_dir, buckets=len(rows) // n_classes)
     buckets = {row.text: row.buckets[0] for row in hashed.collect()}
     for word, label in posts:
         in_bucket = [row for row in rows if row.bucket == buckets[word]]
         assert max(in_bucket, key=lambda row: row.weight).airline_sentiment == label
+
+
+def test_models_of_the_supplied_tweets_reach_their_floors(spark, medium_dir):
+    grid = sentiment.sentiment_grid_scores(spark, medium_dir)
+    assert grid.where("is_best").first().mean_f1 >= 0.6
+    unlabelled = sentiment.sentiment_saved_model_scoring(spark, medium_dir).dropna().collect()
+    assert fmean(row.prediction == row.first_rating for row in unlabelled) >= 0.55
+    streamed = stream_sentiment_scoring(spark, medium_dir).dropna().collect()
+    commonest = max(Counter(row.airline_sentiment for row in streamed).values()) / len(streamed)
+    assert fmean(row.prediction == row.airline_sentiment for row in streamed) >= commonest + 0.1
+
+
+def test_the_grid_and_the_folds_are_settings(spark, odd_dir):
+    grid = sentiment.sentiment_grid_scores(spark, odd_dir, buckets=[7], strengths=[0.5], folds=2)
+    assert [(*row[:2], len(row.fold_f1)) for row in grid.collect()] == [(7, 0.5, 2)]
+
+
+def test_new_files_are_scored_without_touching_the_model(spark, tmp_path):
+    model, source, output = (tmp_path / name for name in ("model", "new.csv", "scored"))
+    source.write_text('text,tweet_id\n"so\nGOOD",1\nbad,2\n,3\n')
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        sentiment.score_tweet_files(spark, str(model), str(source), str(output))
+    data_dir = tweet_folder(tmp_path / "data", *[("good", "up"), ("bad", "down")] * 3)
+    classifier.save(sentiment.fit_on_all_labels(spark, data_dir), str(model))
+    saved = file_times(model)
+    scored = sentiment.score_tweet_files(spark, str(model), str(source), str(output))
+    assert rows_of(scored.drop("probability")) == [("1", "so\nGOOD", "up"), ("2", "bad", "down")]
+    assert file_times(model) == saved
+
+
+def test_a_matrix_of_many_classes_is_built_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(metrics, "MAX_CLASSES", 10)
+    cells = spark.range(300).selectExpr("string(id) actual", "string(id + 1) predicted", "id n")
+    with configured(spark, {settings.TASK_ROWS: 10_000}):
+        matrix = metrics.full_matrix(cells, also=["unseen"])
+    assert "RoundRobinPartitioning(10)" in physical_plan(matrix)
+    totals = matrix.selectExpr("count(*)", "count(DISTINCT actual, predicted)", "sum(n)")
+    assert totals.first() == (302**2, 302**2, sum(range(300)))
