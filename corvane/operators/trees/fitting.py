@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 
 from corvane import settings
 from corvane.operators.ordering import running_totals
-from corvane.operators.trees.large_nodes import TreeTops
+from corvane.operators.trees.large_nodes import NODES, TreeTops
 from corvane.operators.trees.points import NO_SPLIT, Rules, grow_subtrees
-from corvane.sources.tables import local_table
 from corvane.workspace import Stored
 
 MAX_DEPTH = 80
 # One task finishes a tree over this few points sooner than several could share out the work.
 MIN_SHARED_POINTS = 20_000
-_GROWN = "tree string, path string, feature int, threshold double, counts array<long>"
 
 
 def grow_trees(
@@ -146,9 +144,10 @@ def _grow(points: Stored, rules: Rules) -> DataFrame:
     if not large:
         return _finish_subtrees(at_roots, rules, tasks)
     is_large = F.col("tree").isin(list(large))
-    tops, handed_down = TreeTops(points.frame.where(is_large), large, rules, task_points).grow()
+    grower = TreeTops(points.frame.where(is_large), large, rules, task_points)
+    tops, handed_down = zip(*grower.grow())
     remaining = reduce(DataFrame.unionByName, handed_down, at_roots.where(~is_large))
-    return _finish_subtrees(remaining, rules, tasks).unionByName(local_table(spark, tops, _GROWN))
+    return reduce(DataFrame.unionByName, tops, _finish_subtrees(remaining, rules, tasks))
 
 
 def _finish_subtrees(points: DataFrame, rules: Rules, tasks: int) -> DataFrame:
@@ -167,4 +166,4 @@ def _finish_subtrees(points: DataFrame, rules: Rules, tasks: int) -> DataFrame:
         root, path, feature, threshold, totals = map(np.hstack, zip(*levels))
         yield pd.DataFrame(dict(enumerate([trees[root], path, feature, threshold, list(totals.T)])))
 
-    return points.repartition(tasks, "tree", "path").mapInPandas(finish, _GROWN)
+    return points.repartition(tasks, "tree", "path").mapInPandas(finish, NODES)

@@ -6,6 +6,7 @@ scans search all guessed boxes too. A wrong guess is never used: it only costs t
 """
 
 from collections import deque
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,10 @@ from pyspark.sql import DataFrame
 from corvane import settings
 from corvane.operators.trees.points import NO_SPLIT, Rules
 from corvane.operators.trees.sorted_blocks import Box, Outcome, SortedBlocks
+from corvane.sources.tables import local_table
+from corvane.workspace import Stored
+
+NODES = "tree string, path string, feature int, threshold double, counts array<long>"
 
 # The slices of a node with more task loads than this are too thick to be guessed from its ends.
 MAX_GUESSED_LOADS = 64
@@ -30,15 +35,15 @@ class _Waiting(NamedTuple):
 class TreeTops:
     """The nodes with over ``task_points`` points, and their children.
 
-    A level has no more such nodes than the input has task loads. Only their counts per block are
-    collected, and no more of those at a time than the broadcast limit allows.
+    A level has no more such nodes than the input has task loads, and only their best splits are
+    collected. Finished nodes go to tables whenever they reach the broadcast limit.
     """
 
     def __init__(
         self, points: DataFrame, sizes: dict[str, int], rules: Rules, task_points: int
     ) -> None:
         self._rules, self._task_points = rules, task_points
-        spark = points.sparkSession
+        self._spark = spark = points.sparkSession
         self._budget = settings.broadcast_rows(spark)
         self._cheap_checks = _CHEAP_CHECKS_PER_CORE * spark.sparkContext.defaultParallelism
         self._blocks = SortedBlocks(points, sum(sizes.values()), rules, task_points)
@@ -49,10 +54,13 @@ class TreeTops:
         self._finished: list[tuple] = []
         self._small: list[Box] = []
 
-    def grow(self) -> tuple[list[tuple], list[DataFrame]]:
-        """The finished nodes (tree, path, feature, threshold, counts), and the others' points."""
+    def grow(self) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Tables of finished nodes, each with one of the points of nodes that now fit a task."""
         gained = 0
         while self._waiting:
+            if len(self._finished) >= self._budget:
+                nodes, points = self._hand_over()
+                yield Stored(nodes, "nodes").frame, Stored(points, "points").frame
             batch, spare_levels = self._next_batch()
             boxes = [node.box for node in batch]
             outcomes = self._blocks.search(boxes + self._guess(batch, spare_levels, gained))
@@ -60,9 +68,12 @@ class TreeTops:
             while boxes:
                 boxes = [child for box in boxes for child in self._split(box, outcomes)]
                 gained += 1
-        starts = range(0, len(self._small), self._budget)
-        handed_down = [self._blocks.points(self._small[at : at + self._budget]) for at in starts]
-        return self._finished, handed_down
+        yield self._hand_over()
+
+    def _hand_over(self) -> tuple[DataFrame, DataFrame]:
+        finished, small = self._finished, self._small
+        self._finished, self._small = [], []
+        return local_table(self._spark, finished, NODES), self._blocks.points(small)
 
     def _next_batch(self) -> tuple[list[_Waiting], int]:
         """At least one waiting node, and how many guessed levels the budget leaves room for."""

@@ -3,24 +3,31 @@
 As in SPRINT (Shafer et al., 1996), the points are sorted once per feature and cut into blocks,
 and are not shuffled again. A node is a box in feature space. One scan counts each box's points
 per block; that tells every block what lies before it, so a second scan can try every threshold.
+Both scans skip the blocks that no box meets, and only each box's winning split leaves Spark.
 """
 
 import io
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from corvane.functions.information import GAIN_TOLERANCE
+from corvane.operators.skew import broadcast_if_few
 from corvane.operators.trees.points import Rules, follow_point, split_gains
 from corvane.workspace import Stored
 
+# The most value ranges per feature that a scan's filter lists.
+_MOST_RANGES = 32
+_BLOCKS = "block long, tree string, feature int, lowest double, highest double, points binary"
+
 
 @dataclass(frozen=True)
 class Box:
@@ -56,21 +63,18 @@ class Outcome(NamedTuple):
 
 
 class _Share(NamedTuple):
-    """A block's points within one box, in the order of the block's feature."""
+    """A block's points within one box, in the order of the block's feature.
+
+    In a second scan, ``position`` has the box's counts ``before`` these points and in the
+    ``whole``, its number of ``shares``, and the ``next_value`` after these points.
+    """
 
     box_no: int
     block: int
     feature: int
     x: np.ndarray
     counts: np.ndarray
-
-
-class _Position(NamedTuple):
-    """Where a share lies in its box: the counts before it and in all, and the value after it."""
-
-    before: np.ndarray
-    whole: np.ndarray
-    next_value: float
+    position: dict | None
 
 
 class SortedBlocks:
@@ -88,7 +92,7 @@ class SortedBlocks:
             ordered = pd.concat(frames).sort_values("value")
             for key, run in ordered.groupby(["block", "tree", "feature"]):
                 packed = _pack(run[features].to_numpy().T, run[counts].to_numpy().T)
-                yield pd.DataFrame([(*key, packed)])
+                yield pd.DataFrame([(*key, *run["value"].iloc[[0, -1]], packed)])
 
         ranges = max(
             math.ceil(n_points * rules.n_features / task_points),
@@ -99,17 +103,17 @@ class SortedBlocks:
             points.select("*", F.posexplode(F.array(*features)).alias("feature", "value"))
             .repartitionByRange(ranges, "tree", "feature", "value", *features)
             .withColumn("block", F.spark_partition_id() * rules.n_features + F.col("feature"))
-            .mapInPandas(pack, "block long, tree string, feature int, points binary"),
+            .mapInPandas(pack, _BLOCKS),
             "blocks",
         )
-        self._blocks, self.n_blocks = blocks.frame, blocks.rows
+        self._blocks, self.n_blocks, self._n_counts = blocks.frame, blocks.rows, len(counts)
 
     def search(self, boxes: Sequence[Box]) -> dict[Box, Outcome]:
         """The exact best split of every box that holds points. Boxes may overlap."""
-        positions, n_classes = self._locate(boxes), self._rules.n_classes
+        n_classes = self._rules.n_classes
 
         def contenders(share: _Share) -> list[tuple]:
-            before, whole, next_value = positions[share.box_no][share.block]
+            _, before, whole, n_shares, next_value = share.position.values()
             values = share.x[share.feature]
             cuts = np.flatnonzero(values != np.append(values[1:], next_value))
             left = share.counts.cumsum(axis=1).take(cuts, axis=1) + before[:, None]
@@ -117,27 +121,29 @@ class SortedBlocks:
             # Whatever the other blocks offer, the winner beats all lower values of its own block.
             records = np.maximum.accumulate(np.append(-np.inf, gains))
             can_win = (gains > records[:-1]) & (gains >= records[-1] - GAIN_TOLERANCE)
-            return [
-                (share.box_no, share.feature, values[cuts[no]], gains[no], left[:, no])
-                for no in np.flatnonzero(can_win)
-            ]
-
-        offers = defaultdict(list)
-        schema = "box_no int, feature int, threshold double, gain double, left array<long>"
-        for offer in _scan(self._blocks, boxes, contenders, schema).collect():
-            offers[offer.box_no].append(offer)
-        return {
-            boxes[no]: Outcome(next(iter(shares.values())).whole, len(shares), _winner(offers[no]))
-            for no, shares in positions.items()
-        }
+            offers = [(values[cuts[no]], gains[no], left[:, no]) for no in np.flatnonzero(can_win)]
+            box = share.box_no, whole, n_shares, share.feature
+            return [(*box, *offer) for offer in offers or [(0.0, -np.inf, whole)]]
+
+        schema = (
+            "box_no int, whole array<long>, shares long, "
+            "feature int, threshold double, gain double, left array<long>"
+        )
+        offers = _scan(self._located(boxes), boxes, contenders, schema)
+        bar = F.max("gain").over(Window.partitionBy("box_no")) - GAIN_TOLERANCE
+        split = F.when(F.col("gain") > -math.inf, F.struct("feature", "threshold", "left"))
+        tied = offers.withColumn("bar", bar).where("gain >= bar")
+        winners = tied.groupBy("box_no").agg(F.first("whole"), F.first("shares"), F.min(split))
+        rows = winners.collect()
+        return {boxes[no]: Outcome(np.array(whole), *rest) for no, whole, *rest in rows}
 
     def guess(self, boxes: Sequence[Box], levels: int) -> list[Box]:
         """The likely descendants of each box, if its splits only peel points off its ends."""
-        positions, rules = self._locate(boxes), self._rules
+        rules = self._rules
         reach = max(1, self._task_points // (2 * rules.n_features))
 
         def ends(share: _Share) -> list[tuple]:
-            before, whole, _ = positions[share.box_no][share.block]
+            before, whole = share.position["before"], share.position["whole"]
             rank = before[-1] + np.arange(share.x.shape[1])
             near = (rank < reach) | (rank >= whole[-1] - reach)
             if not near.any():
@@ -156,7 +162,8 @@ class SortedBlocks:
             way = enumerate(follow_point(x, classes, 0, steps))
             return pd.DataFrame([(box_no, step, *split) for step, split in way])
 
-        parts = _scan(self._blocks, boxes, ends, "box_no int, whole array<long>, points binary")
+        schema = "box_no int, whole array<long>, points binary"
+        parts = _scan(self._located(boxes), boxes, ends, schema)
         ways = parts.groupBy("box_no").applyInPandas(
             peel, "box_no int, step int, feature int, threshold double, right boolean"
         )
@@ -172,27 +179,46 @@ class SortedBlocks:
             box = boxes[share.box_no]
             return pd.DataFrame(dict(enumerate([box.path, box.tree, *share.x, *share.counts[:-1]])))
 
-        one_copy = self._blocks.where(F.col("feature") == 0)
+        one_copy = self._blocks.where(_meets(boxes, 0) if boxes else F.lit(False))
         return _scan(one_copy, boxes, rows, f"path string, {self._point_schema.toDDL()}")
 
-    def _locate(self, boxes: Sequence[Box]) -> dict[int, dict[int, _Position]]:
-        """The position of every share, by box number and block."""
+    def _located(self, boxes: Sequence[Box]) -> DataFrame:
+        """The blocks that hold points of the boxes, with the ``positions`` of their shares."""
 
         def summary(share: _Share) -> list[tuple]:
             lowest = share.x[share.feature, 0]
             return [(share.box_no, share.feature, share.block, lowest, share.counts.sum(axis=1))]
 
+        ranges = [_meets(boxes, feature) for feature in range(self._rules.n_features)]
+        blocks = self._blocks.where(reduce(or_, ranges))
         schema = "box_no int, feature int, block long, lowest double, counts array<long>"
-        summaries = _scan(self._blocks, boxes, summary, schema).collect()
-        in_order, positions = defaultdict(list), defaultdict(dict)
-        for box_no, feature, *share in sorted(summaries):
-            in_order[box_no, feature].append(share)
-        for (box_no, _), shares in in_order.items():
-            blocks, lowest, counts = zip(*shares)
-            running = np.cumsum(counts, axis=0)
-            for block, before, next_value in zip(blocks, running - counts, [*lowest[1:], np.inf]):
-                positions[box_no][block] = _Position(before, running[-1], next_value)
-        return positions
+        # A box has one row per block here, and so one per task load of its points.
+        summaries = _scan(blocks, boxes, summary, schema).repartition("box_no")
+        along = Window.partitionBy("box_no", "feature")
+        in_order = along.orderBy("block")
+        counts = [F.col("counts")[no] for no in range(self._n_counts)]
+        placed = summaries.select(
+            "block",
+            "box_no",
+            F.array(*[F.sum(count).over(in_order) - count for count in counts]).alias("before"),
+            F.array(*[F.sum(count).over(along) for count in counts]).alias("whole"),
+            F.count("*").over(Window.partitionBy("box_no")).alias("shares"),
+            F.lead("lowest", default=math.inf).over(in_order).alias("next_value"),
+        )
+        position = F.struct(*placed.columns[1:])
+        positions = placed.groupBy("block").agg(F.collect_list(position).alias("positions"))
+        return blocks.join(broadcast_if_few(positions, len(boxes) * self.n_blocks), "block")
+
+
+def _meets(boxes: Sequence[Box], feature: int) -> Column:
+    """A filter, simple enough for Parquet statistics, for a feature's blocks that boxes meet."""
+    lows, highs = np.array(sorted((box.low[feature], box.high[feature]) for box in boxes)).T
+    highs = np.maximum.accumulate(highs)
+    gaps = lows[1:] - highs[:-1]
+    widest = np.sort(np.argsort(-gaps)[: min(_MOST_RANGES - 1, np.count_nonzero(gaps > 0))])
+    ranges = zip(lows[np.append(0, widest + 1)].tolist(), highs[np.append(widest, -1)].tolist())
+    overlaps = [(F.col("highest") > low) & (F.col("lowest") <= high) for low, high in ranges]
+    return (F.col("feature") == feature) & reduce(or_, overlaps)
 
 
 def _scan(
@@ -205,21 +231,23 @@ def _scan(
     trees = np.array([box.tree for box in boxes], dtype=object)
     lows, highs = np.array([box.low for box in boxes]), np.array([box.high for box in boxes])
 
-    def shares(block: int, tree: str, feature: int, packed: bytes) -> Iterator[_Share]:
-        x, counts = _unpack(packed)
+    def shares(block: dict) -> Iterator[_Share]:
+        (x, counts), feature = _unpack(block["points"]), block["feature"]
+        positions = {position["box_no"]: position for position in block.get("positions", ())}
         starts = x[feature].searchsorted(lows[:, feature], side="right")
         stops = x[feature].searchsorted(highs[:, feature], side="right")
-        for no in np.flatnonzero((starts < stops) & (trees == tree)):
+        for no in np.flatnonzero((starts < stops) & (trees == block["tree"])):
             span = x[:, starts[no] : stops[no]]
             inside = ((lows[no, :, None] < span) & (span <= highs[no, :, None])).all(axis=0)
             if inside.any():
                 held = starts[no] + np.flatnonzero(inside)
-                yield _Share(no, block, feature, x.take(held, axis=1), counts.take(held, axis=1))
+                own = x.take(held, axis=1), counts.take(held, axis=1)
+                yield _Share(no, block["block"], feature, *own, positions.get(no))
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for block in frame.itertuples(index=False):
-                found = [pd.DataFrame(rows) for rows in map(visit, shares(*block)) if len(rows)]
+            for block in frame.to_dict("records"):
+                found = [pd.DataFrame(rows) for rows in map(visit, shares(block)) if len(rows)]
                 if found:
                     yield pd.concat(found)
 
@@ -236,9 +264,3 @@ def _pack(x: np.ndarray, counts: np.ndarray) -> bytes:
 def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     buffer = io.BytesIO(packed)
     return np.load(buffer), np.load(buffer).astype("int64")
-
-
-def _winner(offers: Sequence[Row]) -> Row | None:
-    bar = max((offer.gain for offer in offers), default=0.0) - GAIN_TOLERANCE
-    tied = [offer for offer in offers if offer.gain >= bar]
-    return min(tied, key=lambda offer: (offer.feature, offer.threshold), default=None)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corvane.functions.prices import PRICE_FEATURES, is_iso_date, is_usable
+from corvane.functions.prices import PRICE_FEATURES, is_iso_date, is_usable, trend
 from corvane.operators.ordering import running_totals, top_k
 from corvane.operators.sampling import holdout_split, number_copies
 from corvane.operators.trees.binning import snap_to_bins
@@ -22,16 +22,22 @@ from corvane.operators.trees.fitting import (
 )
 from corvane.operators.trees.scoring import TreeScorer
 from corvane.plans.prices import usable_bars
+from corvane.sources.price_files import read_deliveries
 from corvane.sources.tables import read_table, write_table
 from corvane.streaming.trend_feed import label_price_files
-from corvane.workspace import Stored
+from corvane.workspace import Stored, cleaned_up, new_folder
 
 
 def store_trend_tree(
-    bars: DataFrame, location: str | None, max_depth: int = MAX_DEPTH, label: str = "trend"
+    bars: DataFrame,
+    location: str | None,
+    max_depth: int = MAX_DEPTH,
+    label: str = "trend",
+    min_samples_split: int = 2,
 ) -> DataFrame:
     """Fit a tree on usable bars and store its nodes, replacing an earlier tree."""
-    nodes = fit_tree(bars, PRICE_FEATURES, label, max_depth=max_depth).select(
+    limits = {"max_depth": max_depth, "min_samples_split": min_samples_split}
+    nodes = fit_tree(bars, PRICE_FEATURES, label, **limits).select(
         "node_id",
         "depth",
         "feature",
@@ -56,35 +62,69 @@ def train_trend_tree(
     prices: str,
     labelled: str,
     checkpoint: str,
-    tree: str | None = None,
+    new_tree: str | None = None,
     max_depth: int = MAX_DEPTH,
     seed: int = 1,
+    min_samples_split: int = 2,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Label a folder of price files, fit a tree on four fifths of the bars and test it on the rest.
 
     Returns every usable bar with its split and prediction, and the holdout's ``accuracy_pct``.
     """
     output = label_price_files(
-        spark, prices, labelled, checkpoint, files_per_batch=None, interval=None
+        spark, prices, labelled, checkpoint, None, interval=None, multi_line=multi_line
     )
     usable = output.where(is_usable()).select("bar_date", "ticker", *PRICE_FEATURES, "trend")
-    bars = Stored(number_copies(usable), "bars").frame
-    split = holdout_split(bars, bars.columns, 0.2, seed).drop("copy_no")
-    is_test = F.col("split") == "test"
-    nodes = store_trend_tree(split.where(~is_test), tree, max_depth)
-    correct = F.count_if(is_test & (F.col("prediction") == F.col("trend")))
-    accuracy = F.try_divide(100 * correct, F.count_if(is_test))
-    predictions = TreeScorer(nodes, PRICE_FEATURES).predict(split).drop("leaf_depth")
-    scored = Stored(predictions, "predictions", accuracy=accuracy)
-    return scored.frame.withColumn("accuracy_pct", F.lit(scored["accuracy"]).cast("double"))
+    is_test, result = F.col("split") == "test", new_folder(spark, "predictions")
+    with cleaned_up(spark):
+        bars = Stored(number_copies(usable), "bars").frame
+        split = holdout_split(bars, bars.columns, 0.2, seed).drop("copy_no")
+        nodes = store_trend_tree(
+            split.where(~is_test), new_tree, max_depth, min_samples_split=min_samples_split
+        )
+        predictions = TreeScorer(nodes, PRICE_FEATURES).predict(split).drop("leaf_depth")
+        scored = write_table(predictions, result)
+    (accuracy,) = scored.where(is_test).agg(_accuracy_pct()).first()
+    return scored.withColumn("accuracy_pct", F.lit(accuracy).cast("double"))
+
+
+def _accuracy_pct() -> Column:
+    return F.try_divide(100 * F.count_if(F.col("prediction") == F.col("trend")), F.count("trend"))
+
+
+def score_price_files(
+    spark: SparkSession, tree: str, prices: str, output: str, multi_line: bool = False
+) -> DataFrame:
+    """Score new deliveries with a stored tree, which is only read, and report on each delivery.
+
+    ``prices`` has a folder ``delivery_no=<n>`` of headed CSV files per delivery. Every bar goes to
+    ``output`` with its trend and prediction, both null if it is unusable. A missing tree fails the
+    job, and one that was fitted on nothing scores nothing.
+    """
+    nodes = spark.read.parquet(tree)
+    bars = read_deliveries(spark, prices, multi_line)
+    labelled = bars.withColumn("trend", F.when(is_usable(), trend()))
+    scored = write_table(_scored(nodes, labelled).drop("leaf_depth"), output)
+    return scored.groupBy("delivery_no").agg(
+        F.count("*").alias("n_bars"),
+        F.count("prediction").alias("n_scored"),
+        F.count_if(F.col("prediction") == 1).alias("n_predicted_rising"),
+        F.count_if(F.col("prediction") == F.col("trend")).alias("n_correct"),
+        _accuracy_pct().alias("accuracy_pct"),
+    )
 
 
 def trend_tree_nodes(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_depth: int = MAX_DEPTH
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_depth: int = MAX_DEPTH,
+    min_samples_split: int = 2,
 ) -> DataFrame:
     """Fit the exact tree on all usable bars and store it as a table that can score bars later."""
     bars = usable_bars(read_table(spark, data_dir, "price_bars"))
-    return store_trend_tree(bars, output, max_depth)
+    return store_trend_tree(bars, output, max_depth, min_samples_split=min_samples_split)
 
 
 def trend_tree_binned(
@@ -104,12 +144,15 @@ def _is_newest(bars: DataFrame) -> Column:
 
 
 def trend_tree_predictions(
-    spark: SparkSession, data_dir: str, tree: str | None = None
+    spark: SparkSession, data_dir: str, new_tree: str | None = None
 ) -> DataFrame:
-    """Score the newest delivery with a stored tree that was fitted on all earlier deliveries."""
+    """Score the newest delivery with a tree that is fitted on all earlier ones and stored.
+
+    It replaces what is at ``new_tree``; `score_price_files` applies an existing tree.
+    """
     bars = read_table(spark, data_dir, "price_bars")
     usable, is_newest = usable_bars(bars), _is_newest(bars)
-    scored = _scored(store_trend_tree(usable.where(~is_newest), tree), usable.where(is_newest))
+    scored = _scored(store_trend_tree(usable.where(~is_newest), new_tree), usable.where(is_newest))
     return scored.select("arrival_id", "trend", "prediction", "leaf_depth")
 
 

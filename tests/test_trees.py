@@ -15,7 +15,7 @@ from corvane.sources.csv_files import write_csv
 from corvane.sources.tables import local_table, read_table, write_table
 from tests import brute_force
 from tests.odd_tables import ROWS, write_tables
-from tests.support import assert_same_rows, configured, rows_of, usable_bars
+from tests.support import assert_same_rows, configured, file_times, rows_of, usable_bars
 
 
 def examples(spark, rows):
@@ -228,3 +228,23 @@ def test_from_price_files_to_holdout_accuracy(spark, small_dir, odd_dir, tmp_pat
     hits = [row.prediction == row.trend for row in rows if row.split == "test"]
     assert len(hits) == math.ceil(len(rows) / 5)
     assert {row.accuracy_pct for row in rows} == {100 * sum(hits) / len(hits)}
+
+
+def test_new_deliveries_are_scored_without_touching_the_tree(spark, odd_dir, tmp_path):
+    tree, feed, output = (tmp_path / name for name in ("tree", "feed", "scored"))
+    for no, text in {4: "d,1,,,2,,A\nd,3,,,2,,A\nd,,,,2,,A\n", 5: "d,NaN,,,1,,B\n"}.items():
+        (feed / f"delivery_no={no}").mkdir(parents=True)
+        (feed / f"delivery_no={no}" / "bars.csv").write_text(f"D,O,H,L,C,V,N\n{text}")
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        trees.score_price_files(spark, str(tree), str(feed), str(output))
+    (root,) = trees.trend_tree_nodes(spark, odd_dir, str(tree), min_samples_split=1_000).collect()
+    stored = file_times(tree)
+    report = trees.score_price_files(spark, str(tree), str(feed), str(output))
+    assert rows_of(report) == [(4, 3, 2, 2 * root.prediction, 1, 50.0), (5, 1, 0, 0, 0, None)]
+    assert spark.read.parquet(str(output)).count() == 4 and file_times(tree) == stored
+
+
+def test_large_nodes_are_searched_in_batches_under_a_low_broadcast_limit(spark):
+    chessboard = [(float(x), float(y), (x // 4 + y // 4) % 2) for x in range(8) for y in range(8)]
+    with configured(spark, {settings.TASK_ROWS: 20, settings.BROADCAST_ROWS: 2}):
+        assert_exact_tree(spark, chessboard, max_depth=5)
