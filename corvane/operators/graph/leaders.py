@@ -43,4 +43,4 @@ def leading_vertices(graph: Graph, k: int = 5) -> DataFrame:
     order = [best_first("score"), "id"]
     leaders = top_k_per_group(reduce(DataFrame.union, scores), ["measure"], order, k)
     named = graph.vertices.join(leaders, "id").select("measure", "rank", "id", "name", "score")
-    return named.orderBy("measure", "rank")
+    return named.repartition(1).sortWithinPartitions("measure", "rank")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corvane.functions.information import total
 from corvane.operators.graph import components, model, triangles
+from corvane.operators.graph.distances import landmark_distances
 from corvane.operators.graph.leaders import leading_vertices
 from corvane.operators.graph.model import Graph
 from corvane.operators.graph.pagerank import converged_pagerank, pagerank
@@ -16,7 +17,7 @@ from corvane.operators.ordering import best_first, number_rows, top_k_per_group
 from corvane.operators.sampling import sample_rows
 from corvane.sources.csv_files import read_csv_with_header
 from corvane.sources.tables import read_table, write_table
-from corvane.workspace import Stored
+from corvane.workspace import Stored, cleaned_up, new_folder
 
 _SMALL_INTEGER = (r"\A[0-9]{1,4}\z", "int")
 _DECIMAL = (r"\A-?[0-9]+(\.[0-9]+)?\z", "double")
@@ -53,19 +54,22 @@ def in_flight_terms(frame: DataFrame) -> DataFrame:
 
 
 def report_route_graph(
-    spark: SparkSession, segments: str, k: int = 5, multi_line: bool = True
+    spark: SparkSession, segments: str, k: int = 5, multi_line: bool = False
 ) -> DataFrame:
     """Rank the leading airports of the segment CSV files at a location by five measures.
 
-    The files are scanned once. If no field holds a line break, turn ``multi_line`` off, so that
-    several tasks can share a large file.
+    The files are scanned once. Turn ``multi_line`` on if fields hold line breaks; each file is
+    then read by one task.
     """
-    graph = Graph.build(named_route_ends(read_csv_with_header(spark, segments, multi_line)))
-    return in_flight_terms(leading_vertices(graph, k))
+    output = new_folder(spark, "report")
+    with cleaned_up(spark):
+        graph = Graph.build(named_route_ends(read_csv_with_header(spark, segments, multi_line)))
+        report = write_table(in_flight_terms(leading_vertices(graph, k)), output)
+    return report.coalesce(1).sortWithinPartitions("measure", "rank")
 
 
 def load_segments(
-    spark: SparkSession, segments: str, output: str | None = None, multi_line: bool = True
+    spark: SparkSession, segments: str, output: str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Store all-text segment CSV files as a typed table.
 
@@ -203,6 +207,13 @@ def yearly_pagerank_leaders(spark: SparkSession, data_dir: str, k: int = 5) -> D
     return leaders.select("report_year", "rank", "airport", "pagerank")
 
 
+def airport_hub_distances(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Find the fewest flights from every airport to each of the busiest hubs, and back."""
+    graph = _graph(spark, data_dir)
+    hubs = graph.vertices.where("out_degree > 0").orderBy(F.desc("out_degree"), "id").limit(k)
+    return landmark_distances(graph, hubs).toDF("airport", "hub", "legs_to_hub", "legs_from_hub")
+
+
 def airport_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each airport with all those that it can reach and return from."""
     graph = _named_graph(spark, data_dir)

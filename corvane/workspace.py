@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# One task reads a column or two of this many files sooner than a second stage could start.
+_FILES_PER_MEASURING_TASK = 16
 
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
@@ -89,7 +91,9 @@ class Stored:
 
     @cached_property
     def _measures(self) -> Row:
-        return self.frame.agg(F.count("*").alias("rows"), *self._aggregates).collect()[0]
+        is_small = len(self.frame.inputFiles()) <= _FILES_PER_MEASURING_TASK
+        scan = self.frame.coalesce(1) if is_small else self.frame
+        return scan.agg(F.count("*").alias("rows"), *self._aggregates).collect()[0]
 
     @property
     def rows(self) -> int:

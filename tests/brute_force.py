@@ -101,3 +101,11 @@ def pagerank(edges: Sequence[tuple], iterations: int) -> dict:
         values = {vertex: 0.15 + 0.85 * inflow[vertex] for vertex in values}
     mean = sum(values.values()) / len(values)
     return {vertex: value / mean for vertex, value in values.items()}
+
+
+def distances(edges: Sequence[tuple], start: str) -> dict:
+    found, frontier = {}, {start}
+    while frontier:
+        found |= dict.fromkeys(frontier, max(found.values(), default=-1) + 1)
+        frontier = {dst for src, dst in edges if src in frontier} - found.keys()
+    return found

@@ -138,3 +138,17 @@ def test_segment_files_may_come_from_windows_with_upper_case_headers(spark, odd_
         csv.writer(file).writerows([header, ["A", "Aa, XX", "B", "Bb, XX", "C", 2020, 1, 2, 3, 4]])
     typed = routes.load_segments(spark, str(tmp_path))
     assert rows_of(typed) == [("A", "Aa, XX", "B", "Bb, XX", "C", 2020, 1, 2.0, 3.0, 4.0, 0)]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_hub_distances_equal_a_plain_search(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    ends = rows_of(run_sql("SELECT origin, dest FROM flight_segments", data_dir))
+    edges = [edge for edge in ends if None not in edge]
+    out_degrees, expected = Counter(src for src, _ in edges), []
+    for hub in sorted(out_degrees, key=lambda airport: (-out_degrees[airport], airport))[:5]:
+        inbound = brute_force.distances([edge[::-1] for edge in edges], hub)
+        outbound = brute_force.distances(edges, hub)
+        airports = {airport for pair in ends for airport in pair} - {None}
+        expected += [(one, hub, inbound.get(one), outbound.get(one)) for one in airports]
+    assert_same_rows(routes.airport_hub_distances(spark, data_dir), expected)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from corvane import workspace
 from corvane.concurrency import run_together
 from corvane.plans import routes
-from corvane.sources.tables import write_table
+from corvane.sources.csv_files import write_csv
+from corvane.sources.tables import read_table, write_table
 
 
 def folders(spark) -> set[Path]:
@@ -35,6 +36,13 @@ def test_a_job_leaves_the_session_fit_for_the_callers_own_models(spark, small_di
     assert all(row.prediction == row.label for row in scored)
 
 
+def test_a_whole_job_leaves_only_its_result(spark, odd_dir, tmp_path):
+    write_csv(read_table(spark, odd_dir, "flight_segments"), str(tmp_path))
+    before = folders(spark)
+    assert not routes.report_route_graph(spark, str(tmp_path), multi_line=True).isEmpty()
+    assert len(folders(spark) - before) == 1
+
+
 def test_cleaning_up_spares_everything_that_was_not_made_for_the_block(spark, tmp_path):
     def store(purpose):
         return workspace.Stored(spark.range(3), purpose)
