@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Collection, Sequence
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +29,14 @@ _STREAM_MODULES = (
     book_streams,
     search_streams,
 )
+_MODULES = _BATCH_MODULES + _STREAM_MODULES
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that take a session and return a DataFrame, by name."""
     return {
         name: job
-        for module in _BATCH_MODULES + _STREAM_MODULES
+        for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__
         and not name.startswith("_")
@@ -44,11 +45,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """One sub-command per job."""
     parser = argparse.ArgumentParser(prog="corvane", description="Run a job and show its result.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=job.__doc__)
         command.set_defaults(job=job)
@@ -69,6 +70,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         options = {"nargs": 2, "metavar": ("OUTPUT", "CHECKPOINT")}
         command.add_argument("--interval", help="start batches on a timer, such as '5 seconds'")
         command.add_argument("--follow", action="store_true", help="keep watching for new files")
+        command.add_argument("--prune", action="store_true", help="delete superseded batches")
     elif kind is bool:
         options = {"action": argparse.BooleanOptionalAction}
     elif kind in (str, int, float):
@@ -84,17 +86,17 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(flag, default=parameter.default, **options)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one job. Its intermediate tables are deleted once the result is saved and shown."""
-    parser = build_parser()
+    parser = build_parser(modules)
     arguments = vars(parser.parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
     if "target" in arguments:
-        timing = arguments.pop("interval"), arguments.pop("follow")
+        manner = [arguments.pop(name) for name in ("interval", "follow", "prune")]
         if arguments["target"]:
-            arguments["target"] = Target(*arguments["target"], *timing)
-        elif any(timing):
-            parser.error("--interval and --follow need --target")
+            arguments["target"] = Target(*arguments["target"], *manner)
+        elif any(manner):
+            parser.error("--interval, --follow and --prune need --target")
     spark = build_session(job.__name__)
     with cleaned_up(spark):
         result = job(spark, **arguments)

@@ -14,12 +14,14 @@ class Target:
 
     With an ``interval`` such as "5 seconds", batches start on a timer; without, back to back.
     A stream ends once its input is used up, unless it is to ``follow`` new files for good.
+    With ``prune``, a run deletes those of its own batch folders that snapshots have superseded.
     """
 
     output: str
     checkpoint: str
     interval: str | None = None
     follow: bool = False
+    prune: bool = False
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Target":

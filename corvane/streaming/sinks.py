@@ -19,8 +19,8 @@ class BatchTable:
 
     A batch costs only its own rows, and a replayed batch rewrites its own folder, so it changes
     nothing. Every ``snapshot_every`` batches the merged table is written whole, which keeps reads
-    short; older folders are then unused and can be left to the storage's expiry rules. ``merge``
-    must accept its own output as input. Without it, the table is append-only.
+    short; older folders are then unused; see `prune`. ``merge`` must accept its own output as
+    input. Without it, the table is append-only.
     """
 
     def __init__(
@@ -32,6 +32,7 @@ class BatchTable:
     ) -> None:
         self._location, self._schema = location.rstrip("/"), schema
         self._merge, self._snapshot_every = merge, snapshot_every
+        self._made: dict[int, str] = {}
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch; fits ``foreachBatch``."""
@@ -39,12 +40,25 @@ class BatchTable:
         parts = self._committed(spark)
         if max(parts, default=batch_id) > batch_id:
             raise RuntimeError(f"{self._location} is ahead of this stream's checkpoint")
-        kind = "changes"
+        kind, is_new = "changes", batch_id not in parts
         if self._merge and (batch_id + 1) % self._snapshot_every == 0:
             parts.pop(batch_id, None)
             kind, changes = "snapshot", self._merge(self._scan(spark, parts).unionByName(changes))
         marked = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         marked.parquet(self._folder(kind, batch_id), mode="overwrite")
+        if is_new:
+            self._made[batch_id] = kind
+
+    def prune(self, spark: SparkSession) -> None:
+        """Delete the folders that this object wrote before the last but one snapshot.
+
+        The later ones stay for running readers and for a replay of the last snapshot's batch.
+        Folders of earlier runs are never touched; leave them to the storage's expiry rules.
+        """
+        snapshots = [no for no, kind in self._made.items() if kind == "snapshot"]
+        for no in [no for no in self._made if no < max(snapshots[:-1], default=0)]:
+            file_system, folder = hadoop_path(spark, self._folder(self._made.pop(no), no))
+            file_system.delete(folder, True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of its last complete batch."""
@@ -72,6 +86,8 @@ def maintain(stream: DataFrame, table: BatchTable, target: Target, step: Step) -
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cleaned_up(batch.sparkSession):
             table.write(step(batch), batch_id)
+        if target.prune:
+            table.prune(batch.sparkSession)
 
     run_stream(stream.writeStream.foreachBatch(apply), target)
     return table.read(stream.sparkSession)
@@ -89,6 +105,8 @@ def maintain_aggregate(aggregate: DataFrame, keys: Sequence[str], target: Target
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         table.write(changed.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        if target.prune:
+            table.prune(changed.sparkSession)
 
     run_stream(aggregate.writeStream.outputMode("update").foreachBatch(upsert), target)
     return table.read(aggregate.sparkSession).drop("batch_id")

@@ -175,3 +175,17 @@ def test_snapshots_and_replays_keep_a_table_right(spark, tmp_path):
     assert len({Path(file).parent for file in table.read(spark).inputFiles()}) == 2
     with pytest.raises(RuntimeError, match="ahead"):
         table.write(change, 0)
+
+
+def test_pruning_bounds_a_runs_own_folders_and_spares_all_others(spark, tmp_path):
+    def new_run():
+        return BatchTable(str(tmp_path), "n long", lambda rows: rows.selectExpr("sum(n) n"), 3)
+
+    change = local_table(spark, [(1,)], "n long")
+    new_run().write(change, 0)
+    table = new_run()
+    for batch_id in [*range(12), 11, 12]:
+        table.write(change, batch_id)
+        table.prune(spark)
+    assert rows_of(table.read(spark)) == [(13,)]
+    assert sorted(int(folder.name[-2:]) for folder in tmp_path.iterdir()) == [0, 8, 9, 10, 11, 12]
