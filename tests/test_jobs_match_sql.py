@@ -1,8 +1,10 @@
 """Every batch job that SQL can state, against that statement run by DuckDB."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from corvane.plans import (
     books,
@@ -28,6 +30,7 @@ STATED = {
     books.book_entity_mentions: books_sql.BOOK_ENTITY_MENTIONS,
     books.top_entities_per_book: books_sql.TOP_ENTITIES_PER_BOOK,
     books.entity_pair_counts: books_sql.ENTITY_PAIR_COUNTS,
+    books.entity_model_scores: books_sql.ENTITY_MODEL_SCORES,
     movies.plot_summaries_load: movies_sql.NUMBERED_SUMMARIES,
     movies.movie_summaries_titled: movies_sql.MOVIE_SUMMARIES_TITLED,
     movies.movie_id_audit: movies_sql.MOVIE_ID_AUDIT,
@@ -81,13 +84,23 @@ def data_dir(spark, request):
 
 @pytest.fixture(scope="module")
 def runs(spark, data_dir):
-    """Each job's plan and rows. The jobs mostly wait on tiny stages, so they run side by side."""
+    """Each job's rows, and its plans: the final one and that of every table that it writes.
+
+    The jobs mostly wait on tiny stages, so they run side by side.
+    """
+    plans, write = ContextVar("plans"), DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.get().append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
 
     def run(job):
+        plans.set([])
         result = job(spark, data_dir)
-        return physical_plan(result), result.toArrow()
+        return "\n".join([*plans.get(), physical_plan(result)]), result.toArrow()
 
-    with ThreadPoolExecutor(6) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(DataFrameWriter, "parquet", recording)
         yield {job: pool.submit(run, job) for job in STATED}
 
 
