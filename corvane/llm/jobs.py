@@ -14,9 +14,9 @@ from corvane.llm.mixing import mix_sources, weights_by
 from corvane.llm.quality import classify_quality, fit_trusted_model
 from corvane.llm.simhash import find_near_copies
 from corvane.llm.substring_dedup import remove_repeats
+from corvane.llm.tables import read_corpus_table
 from corvane.llm.token_counts import count_tokens
 from corvane.operators.skew import use_all_cores
-from corvane.sources.tables import table_path
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
@@ -32,11 +32,6 @@ LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 OTHER_LANGUAGE_WEIGHT = 0.05
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables documents, embeddings, pages, benchmark and labels."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def document_token_counts(
     spark: SparkSession, data_dir: str, model_file: str | None = None, limit: int = 4096
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corvane.llm import jobs
 from corvane.llm.backoff_automaton import Smoothing, score_texts
+from corvane.llm.tables import read_corpus_table
 from tests.llm.corpora import ODD_ROWS, lower_words, prose, table, with_clashes
 from tests.support import assert_same_rows
 
@@ -46,7 +47,7 @@ class Interpolated:
 
 
 def test_the_job_equals_the_definition(spark, small_dir):
-    rows = jobs.read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect()
+    rows = read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id, _ in rows}
     model = Interpolated([text for doc_id, text in rows if not held_out[doc_id]], Smoothing())
     expected = [(doc_id, held_out[doc_id], *model.results(text)) for doc_id, text in rows]

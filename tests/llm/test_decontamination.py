@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from corvane.llm import jobs
 from corvane.llm.decontamination import Matching, find_leaks
 from corvane.llm.support.cgk import distance_within
+from corvane.llm.tables import read_corpus_table
 from tests.llm.corpora import ODD_ROWS, prose, table, with_clashes
 from tests.support import assert_same_rows
 
@@ -29,7 +30,7 @@ def test_the_edit_distance_is_exact(pattern, text):
 
 def test_the_job_finds_all_copied_items_and_only_close_ones(spark, medium_dir):
     def plain(name, key):
-        rows = jobs.read_corpus_table(spark, medium_dir, name).select(key, "text").collect()
+        rows = read_corpus_table(spark, medium_dir, name).select(key, "text").collect()
         return {number: re.findall(r"[^\W_]+", text.lower()) for number, text in rows}
 
     docs, items = plain("documents", "doc_id"), plain("benchmark", "item_id")

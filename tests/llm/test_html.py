@@ -10,6 +10,7 @@ from corvane.llm import jobs
 from corvane.llm.html import extract_text
 from corvane.llm.html.layout import render
 from corvane.llm.html.tree import parse
+from corvane.llm.tables import read_corpus_table
 from tests.llm.corpora import table, with_clashes
 from tests.support import assert_same_rows
 
@@ -76,7 +77,7 @@ def test_very_deep_and_long_pages_keep_their_text_in_bounded_space(unit):
 
 
 def test_the_job_keeps_every_visible_character(spark, small_dir):
-    pages = jobs.read_corpus_table(spark, small_dir, "pages")
+    pages = read_corpus_table(spark, small_dir, "pages")
     rows = jobs.page_texts(spark, small_dir).join(pages, "page_id").collect()
     assert len(rows) == pages.count()
     for row in rows:

@@ -5,6 +5,7 @@ import pytest
 
 from corvane.llm import jobs
 from corvane.llm.language_id import identify_languages, learn_languages
+from corvane.llm.tables import read_corpus_table
 from tests.llm.corpora import ODD_ROWS, table, with_clashes
 
 EXAMPLES = "lang string, text string"
@@ -25,7 +26,7 @@ def profiles(spark):
 
 
 def test_held_out_accuracy(spark, medium_dir):
-    docs = jobs.read_corpus_table(spark, medium_dir, "documents")
+    docs = read_corpus_table(spark, medium_dir, "documents")
     rows = jobs.document_languages(spark, medium_dir).join(docs, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     tests = [row.lang_pred == row.lang for row in rows if row.held_out]

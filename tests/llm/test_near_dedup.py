@@ -11,6 +11,7 @@ from corvane.llm.embedding_dedup import Search, link_vectors
 from corvane.llm.support.components import with_components
 from corvane.sources.tables import table_path
 from corvane.workspace import Stored
+from corvane.llm.tables import read_corpus_table
 from tests.llm.corpora import ODD_ROWS, lower_words, prose, table, with_clashes
 from tests.support import assert_same_rows, configured, run_sql
 
@@ -57,7 +58,7 @@ def test_chains_and_hubs_become_components_over_many_tasks(spark):
 
 
 def test_the_simhash_job_matches_brute_force(spark, small_dir):
-    rows = jobs.read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect()
+    rows = read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     expected = [(doc_id, f"{own:016x}", first) for doc_id, own, first in near_copies(rows)]
     assert_same_rows(jobs.near_copy_groups(spark, small_dir), expected)
     assert any(doc_id != first for doc_id, _, first in expected)

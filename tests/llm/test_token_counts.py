@@ -5,6 +5,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from corvane.llm import jobs
+from corvane.llm.tables import read_corpus_table
 from corvane.llm.token_counts import count_tokens
 from tests.llm.corpora import ODD_ROWS, table, with_clashes
 from tests.support import assert_same_rows
@@ -21,7 +22,7 @@ def encoded_whole(rows, model_file):
 
 
 def test_counts_equal_those_of_whole_texts(spark, small_dir, model_file):
-    rows = jobs.read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect()
+    rows = read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     expected = [(*row, row[2] > 4096) for row in encoded_whole(rows, model_file)]
     assert_same_rows(jobs.document_token_counts(spark, small_dir), expected)
 
