@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvane.llm.decontamination import find_leaks
-from corvane.llm.jobs import mix_by_recipe, read_corpus_table
+from corvane.llm.jobs import mix_by_recipe
 from corvane.llm.language_id import identify_languages, learn_languages
 from corvane.llm.simhash import drop_near_copies
 from corvane.llm.substring_dedup import remove_repeats
+from corvane.llm.tables import read_corpus_table
 from corvane.operators.skew import use_all_cores
 from corvane.sources.tables import write_table
 from corvane.workspace import cleaned_up, new_folder
