@@ -86,34 +86,36 @@ def leaf_budgets(
     weights = [weight.cast("double") for weight in levels.values()]
     is_weighted = reduce(and_, [(w > 0) & (w < float("inf")) for w in weights])
     supply = unused_name()
-    usable = leaves.frame.where("supply > 0").select("leaf.*", F.col("supply").alias(supply))
+    paths = leaves.frame.where("supply > 0").select("leaf.*", F.col("supply").alias(supply))
     budgets = None
     for depth, weight in enumerate(weights):
-        nodes = (
-            usable.where(is_weighted)
-            .groupBy(
-                (F.struct(*names[:depth]) if depth else F.lit(0)).alias("parent"),
-                F.struct(*names[: depth + 1]).alias("node"),
-                weight.alias("weight"),
-            )
-            .agg(F.sum(F.floor(F.col(supply) * float(max_epochs))).alias("capacity"))
+        siblings = paths.where(is_weighted).groupBy(
+            (F.struct(*names[:depth]) if depth else F.lit(0)).alias("parent"),
+            F.struct(*names[: depth + 1]).alias("node"),
+            weight.alias("weight"),
         )
-        order = [F.col("capacity") / F.col("weight"), F.col("node")]
-        filling = running_totals(nodes, ["parent"], order, ["capacity", "weight"], leaves.rows)
+        nodes = siblings.agg(F.sum(F.floor(F.col(supply) * float(max_epochs))).alias("capacity"))
         if budgets is None:
-            filling = filling.withColumn("budget", F.lit(float(total_tokens)))
+            nodes = nodes.withColumn("budget", F.lit(float(total_tokens)))
         else:
-            filling = filling.join(budgets.withColumnRenamed("node", "parent"), "parent")
-        # The tokens per unit of weight if just the scarcer siblings are exhausted. Every such
-        # guess is too low, but for the right one.
-        open_weight = F.greatest(F.col("weight_total") - F.col("weight_before"), F.col("weight"))
-        rate = F.max((F.col("budget") - F.col("capacity_before")) / open_weight)
-        rated = nodes.join(filling.groupBy("parent").agg(rate.alias("rate")), "parent")
-        budgets = rated.selectExpr("node", "least(capacity, rate * weight) AS budget")
+            nodes = nodes.join(budgets.withColumnRenamed("node", "parent"), "parent")
+        budgets = _divided(Stored(nodes, "nodes").frame, at_most=leaves.rows)
     whole = budgets.selectExpr("node AS leaf", "bigint(round(budget)) AS budget")
     return leaves.frame.join(whole, "leaf")
 
 
+def _divided(nodes: DataFrame, at_most: int) -> DataFrame:
+    """(node, budget): each parent's ``budget`` shared by ``weight``, up to each ``capacity``."""
+    order = [F.col("capacity") / F.col("weight"), F.col("node")]
+    filling = running_totals(nodes, ["parent"], order, ["capacity", "weight"], at_most)
+    # The tokens per unit of weight if just the scarcer siblings are exhausted. Every such guess
+    # is too low, but for the right one.
+    open_weight = F.greatest(F.col("weight_total") - F.col("weight_before"), F.col("weight"))
+    rate = F.max((F.col("budget") - F.col("capacity_before")) / open_weight)
+    rated = nodes.join(filling.groupBy("parent").agg(rate.alias("rate")), "parent")
+    return rated.selectExpr("node", "least(capacity, rate * weight) AS budget")
+
+
 def _draw(seed: int, epoch: Column, identity: Column) -> Column:
     return F.xxhash64(F.lit(seed), epoch.cast("long"), identity)
 
