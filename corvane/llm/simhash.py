@@ -107,7 +107,7 @@ def close_fingerprints(nodes: Stored, radius: int, tile_rows: int) -> DataFrame:
     grid = _Grid.cheapest(nodes.rows, radius)
     placed = Stored(nodes.frame.withColumn("cell", grid.cell(F.col("node"))), "cells")
     cells = placed.frame.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("n_parts"))
-    parted = join_evenly(placed, cells, ["cell"])
+    parted = join_evenly(placed, Stored(cells, "cells").frame, ["cell"])
     by_tile = parted.groupBy("cell", F.pmod(F.xxhash64("node"), F.col("n_parts")).alias("part"))
     tiles = Stored(by_tile.agg(F.collect_list("node").alias("hosts")), "tiles").frame
     placed.release()

@@ -46,7 +46,8 @@ def with_components(members: Stored, links: DataFrame, id_column: str) -> DataFr
     rooted = Stored(placed.withColumn("root", F.coalesce("root", "node")), "members")
     stars.release()
     names = rooted.frame.groupBy("root").agg(F.min(id_column).alias("component_id"))
-    return join_evenly(rooted, names, ["root"])
+    # Once stored, the names no longer tie the join to their partitioning, so Spark can split it.
+    return join_evenly(rooted, Stored(names, "components").frame, ["root"])
 
 
 def _stars(links: DataFrame) -> Stored:
