@@ -63,11 +63,12 @@ def drop_near_copies(
         F.xxhash64("text").alias("content"),
     )
     grouped = _grouped(docs, name, shingle, radius, tile_rows)
-    key = unused_name()
-    winners = grouped.where("name = component_id").select(F.col("name").alias(key)).distinct()
+    # With a plain key, the ranking and the join share one shuffle of the texts.
+    key, rank = unused_name(), unused_name()
+    winning = grouped.where("name = component_id")
+    winners = winning.select(F.col("name").cast("string").alias(key)).distinct()
+    named = docs.withColumn(key, name.cast("string"))
     # Ranking lets Spark drop the repeats of a row before the shuffle as well as after it.
-    rank = unused_name()
-    named = docs.withColumn(key, name)
     once = named.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return once.where(F.col(rank) == 1).join(winners, key, "left_semi").drop(key, rank)
 
