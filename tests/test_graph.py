@@ -129,7 +129,16 @@ def test_destination_estimates_are_within_a_tenth(spark, tmp_path):
 )
 def test_jobs_on_csv_files(spark, odd_dir, tmp_path, job, statement):
     write_csv(read_table(spark, odd_dir, "flight_segments"), str(tmp_path / "segments"))
-    assert_same_rows(job(spark, str(tmp_path / "segments")), run_sql(statement, odd_dir))
+    result = job(spark, str(tmp_path / "segments"), multi_line=True)
+    assert_same_rows(result, run_sql(statement, odd_dir))
+
+
+def test_several_tasks_share_one_segment_file(spark, small_dir, tmp_path):
+    write_csv(read_table(spark, small_dir, "flight_segments").coalesce(1), str(tmp_path))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
+        typed = routes.load_segments(spark, str(tmp_path))
+    assert len(typed.inputFiles()) > 2
+    assert_same_rows(typed, run_sql(routes_sql.TYPED_SEGMENTS, small_dir))
 
 
 def test_segment_files_may_come_from_windows_with_upper_case_headers(spark, odd_dir, tmp_path):
