@@ -14,6 +14,7 @@ from corvane.llm.mixing import mix_sources, weights_by
 from corvane.llm.quality import classify_quality, fit_trusted_model
 from corvane.llm.simhash import find_near_copies
 from corvane.llm.substring_dedup import remove_repeats
+from corvane.llm.support.batches import limit_transfers
 from corvane.llm.tables import read_corpus_table
 from corvane.llm.token_counts import count_tokens
 from corvane.operators.skew import use_all_cores
@@ -124,6 +125,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> D
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    limit_transfers(spark)
     table = read_corpus_table(spark, data_dir, "documents")
     return use_all_cores(table.select("doc_id", "text", *columns))
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from corvane import settings
 
 BATCH_BYTES = "spark.corvane.batchBytes"
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a row counts for besides its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 64
 
@@ -25,6 +26,15 @@ def batch_bytes(spark: SparkSession) -> int:
     return settings.positive(spark, BATCH_BYTES, 6 << 20)
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark send Python one batch of text at a time, unless the session sets another size.
+
+    By default it sends up to ten times as much, which both sides hold outside the JVM's heap.
+    """
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, batch_bytes(spark))
+
+
 def valid_text(column: str) -> Column:
     """A text column in which bytes that are not UTF-8 have become the replacement character."""
     return F.make_valid_utf8(F.col(column).cast("string"))
