@@ -13,6 +13,7 @@ from corvane.llm.jobs import mix_by_recipe
 from corvane.llm.language_id import identify_languages, learn_languages
 from corvane.llm.simhash import drop_near_copies
 from corvane.llm.substring_dedup import remove_repeats
+from corvane.llm.support.batches import limit_transfers
 from corvane.llm.tables import read_corpus_table
 from corvane.operators.skew import use_all_cores
 from corvane.sources.tables import write_table
@@ -28,7 +29,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     The languages are learnt from the labelled documents, so without any, none is kept. Texts that
     are null or have no letters go.
     """
-    docs = use_all_cores(docs.select(*DOCUMENT_COLUMNS))
+    docs = use_all_cores(_prepared(docs))
     identified = identify_languages(docs, learn_languages(docs))
     kept = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
@@ -36,7 +37,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def keep_one_of_each_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of near copies or repeated rows."""
-    return drop_near_copies(docs.select(*DOCUMENT_COLUMNS), shingle=3, radius=2)
+    return drop_near_copies(_prepared(docs), shingle=3, radius=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes; one that had none stays as it is.
     """
-    cleaned = remove_repeats(docs.select(*DOCUMENT_COLUMNS), window=50)
+    cleaned = remove_repeats(_prepared(docs), window=50)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     kept = cleaned.where("n_removed = 0 OR n_removed < n_words")
     return kept.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
@@ -53,13 +54,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the benchmark table, verbatim or edited."""
     items = read_corpus_table(spark, sf_dir, "benchmark")
-    checked = find_leaks(docs.select(*DOCUMENT_COLUMNS), items)
+    checked = find_leaks(_prepared(docs), items)
     return checked.where(~F.col("contaminated")).select(*DOCUMENT_COLUMNS)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the training mix: one row per use of a document, with its domain, epoch and order."""
-    return mix_by_recipe(docs.select(*DOCUMENT_COLUMNS))
+    return mix_by_recipe(_prepared(docs))
+
+
+def _prepared(docs: DataFrame) -> DataFrame:
+    limit_transfers(docs.sparkSession)
+    return docs.select(*DOCUMENT_COLUMNS)
 
 
 STAGES = [
