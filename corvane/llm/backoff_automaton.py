@@ -86,8 +86,8 @@ class _Ngrams:
     ) -> None:
         self._smoothing, self._share_name = smoothing, share_name
         words = split_words(pc.ascii_lower(texts))
-        self._tokens, self._owners, self._depths = words.marked_hashes(1)
-        self._weights = weights.astype(np.int8)[self._owners]
+        self._tokens, owners, self._depths = words.marked_hashes(1)
+        self._weights = weights.astype(np.int8)[owners]
 
     def entries(self) -> Entries:
         """First the empty n-gram, which counts all tokens, then each order by position."""
@@ -112,15 +112,16 @@ class _Ngrams:
             ending_here[-1][fits] = slots[taken : taken + len(fits)]
             taken += len(fits)
         scores = _Automaton(self._smoothing, totals, ending_here).traverse(ending_here[1])
-        counts = totals[ending_here[1]]
+        counts, is_token = totals.take(ending_here[1]), self._depths > 0
+        starts = np.flatnonzero(~is_token)
 
         def per_text(values: np.ndarray | int) -> np.ndarray:
-            return np.bincount(self._owners, np.where(self._depths > 0, values, 0))
+            return np.add.reduceat(np.where(is_token, values, 0), starts)
 
-        n_tokens = per_text(1).astype(np.int64)
+        n_tokens = per_text(1)
         return {
             "n_tokens": n_tokens,
-            "n_known": per_text(counts > 0).astype(np.int64),
+            "n_known": per_text(counts > 0),
             "train_tokens": np.full_like(n_tokens, totals[root]),
             "base_score": per_text(np.log10(counts + _UNSEEN)),
             "score": per_text(scores),
@@ -144,25 +145,26 @@ class _Automaton:
         self._failure_weights = np.log10(1 - smoothing.own_share(counts))
         self._failure_weights[self._root] = math.log10(_UNSEEN / root_mass)
         chances = np.ones(len(counts))
-        keys, arcs, targets = [], [], []
+        keys, weights, targets = [], [], []
         for n in range(1, self._order + 1):
-            at = _one_position_each(ending_here[n], counts)
-            ngram, shorter = ending_here[n][at], ending_here[n - 1][at]
-            history = ending_here[n - 1][at - 1]
+            ngram, at = _seen_ngrams(ending_here[n], counts)
+            history, shorter = ending_here[n - 1].take(at - 1), ending_here[n - 1].take(at)
+            seen = counts.take(ngram)
             if n == 1:
-                chances[ngram] = counts[ngram] / root_mass
+                chance = seen / root_mass
             else:
-                share = smoothing.own_share(counts[history])
-                frequency = counts[ngram] / np.maximum(counts[history], counts[ngram])
-                chances[ngram] = share * frequency + (1 - share) * chances[shorter]
-            self._failure_targets[ngram] = shorter
-            keys.append(_arc_key(history, ending_here[1][at]))
-            arcs.append(ngram)
+                history_seen = counts.take(history)
+                share = smoothing.own_share(history_seen)
+                frequency = seen / np.maximum(history_seen, seen)
+                chance = share * frequency + (1 - share) * chances.take(shorter)
+            chances[ngram], self._failure_targets[ngram] = chance, shorter
+            keys.append(_arc_key(history, ending_here[1].take(at)))
+            weights.append(np.log10(chance))
             targets.append(ngram if n < self._order else shorter)
         keys = np.concatenate(keys)
         by_key = np.argsort(keys)
         self._arc_keys = np.append(keys[by_key], np.iinfo(np.int64).max)
-        self._arc_weights = np.log10(chances[np.concatenate(arcs)[by_key]])
+        self._arc_weights = np.concatenate(weights)[by_key]
         self._arc_targets = np.concatenate(targets)[by_key]
 
     def traverse(self, labels: np.ndarray) -> np.ndarray:
@@ -189,9 +191,10 @@ class _Automaton:
             lanes, keys = lanes[by_key], keys[by_key]
             arcs = np.searchsorted(self._arc_keys, keys)
             has_arc = self._arc_keys[arcs] == keys
-            weights[lanes[has_arc]] += self._arc_weights[arcs[has_arc]]
-            states[lanes[has_arc]] = self._arc_targets[arcs[has_arc]]
-            lanes = lanes[~has_arc]
+            moving, arcs = lanes.compress(has_arc), arcs.compress(has_arc)
+            weights[moving] += self._arc_weights[arcs]
+            states[moving] = self._arc_targets[arcs]
+            lanes = lanes.compress(~has_arc)
             failing = states[lanes]
             weights[lanes] += self._failure_weights[failing]
             states[lanes] = self._failure_targets[failing]
@@ -204,8 +207,9 @@ def _arc_key(states: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return states.astype(np.int64) << 32 | labels
 
 
-def _one_position_each(ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A position for each distinct one of ``ngrams`` that training has seen."""
+def _seen_ngrams(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of ``ngrams`` that training has seen, and a position of each."""
     positions = np.full(len(counts) + 1, -1, np.int32)
-    positions[ngrams] = np.arange(len(ngrams))
-    return positions[:-1][(positions[:-1] >= 0) & (counts > 0)]
+    positions[ngrams] = np.arange(len(ngrams), dtype=np.int32)
+    seen = np.flatnonzero((positions[:-1] >= 0) & (counts > 0))
+    return seen, positions.take(seen)

@@ -124,10 +124,13 @@ class _Tally:
         keys = keys[order]
         is_new = np.ones(len(keys), bool)
         is_new[1:] = keys[1:] != keys[:-1]
-        self.keys = keys = keys[is_new]
-        self.values = reduce.reduceat(values[order], np.flatnonzero(is_new), dtype=np.int64)
-        self.slots = np.empty(len(order), np.int32)
-        self.slots[order] = np.cumsum(is_new, dtype=np.int32) - 1
+        firsts, repeats = np.flatnonzero(is_new), np.flatnonzero(~is_new)
+        self.keys = keys = keys.take(firsts)
+        values, slots = values.take(order), np.cumsum(is_new, dtype=np.int32) - 1
+        self.values = values.take(firsts).astype(np.int64, copy=False)
+        reduce.at(self.values, slots.take(repeats), values.take(repeats).astype(np.int64))
+        self.slots = np.empty_like(slots)
+        self.slots[order] = slots
 
     def totals(self, exits: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The corpus-wide value of each key, from the answers to the blocks that were sent."""
@@ -241,7 +244,7 @@ def _compressed(batch: pa.RecordBatch) -> bytes:
 def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Compress stretches of 64-bit values, with bytes of equal rank side by side."""
     compress, digits = ZstdCompressor(1).compress, values.view(np.uint8).reshape(-1, 8)
-    return pa.array([compress(digits[a:b].T.tobytes()) for a, b in pairwise(bounds)], pa.binary())
+    return pa.array([compress(digits[a:b].T.copy()) for a, b in pairwise(bounds)], pa.binary())
 
 
 def _unpack(blocks: pa.ChunkedArray) -> list[np.ndarray]:
