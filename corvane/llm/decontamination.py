@@ -13,16 +13,18 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
+from heapq import merge
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corvane.llm.support.batches import Fields, batch_bytes, per_text, valid_text
+from corvane.llm.support.batches import Fields, batch_bytes, per_text, unused_name, valid_text
 from corvane.llm.support.cgk import Walks, calibrated_walks, distance_within
 from corvane.llm.support.words import longer_ngrams, plain_words
 from corvane.workspace import Stored
@@ -73,26 +75,44 @@ def find_leaks(
     ``items`` has (item_id, text). Words are compared without case and punctuation. Null and empty
     texts match nothing, on either side; repeated item rows count once, and a null id is reported
     as such. About ``index_bytes`` of items are indexed and sent to the tasks at a time, so a larger
-    benchmark takes further passes over the documents.
+    benchmark takes further scans of the documents, of which only the matches are stored.
     """
     named = items.select(F.col("item_id").cast("long"), valid_text("text").alias("text"))
     distinct = named.where("text != ''").distinct()
     stored = Stored(distinct, "items", size=F.sum(F.octet_length("text")))
     n_passes = math.ceil((stored["size"] or 1) / index_bytes)
-    found, earlier = docs.withColumn("leaks", F.array().cast(_LEAKS)), None
-    walks = cache(matching.walks)
-    for number in range(n_passes):
-        if number:
-            progress = Stored(found, "leaks")
-            if earlier:
-                earlier.release()
-            found, earlier = progress.frame, progress
+    walks, limit = cache(matching.walks), batch_bytes(docs.sparkSession)
+
+    def leaks_of_block(number: int) -> Column:
         block = stored.frame.where(F.pmod(F.xxhash64("item_id", "text"), n_passes) == number)
         index = _Index(block.toArrow(), matching, walks)
-        new = per_text("text", index.search, f"leaks {_LEAKS}", batch_bytes(docs.sparkSession))
-        found = found.withColumn("leaks", F.sort_array(F.concat("leaks", new["leaks"])))
+        return per_text("text", index.search, f"leaks {_LEAKS}", limit)["leaks"]
+
+    found = docs.withColumn("leaks", leaks_of_block(0))
+    if n_passes > 1:
+        key, further = unused_name(), unused_name()
+        matches = _matches(docs, map(leaks_of_block, range(1, n_passes))).toDF(key, further)
+        joined = found.withColumn(key, _identity()).join(matches, key, "left")
+        leaks = F.coalesce(F.concat("leaks", further), "leaks")
+        found = joined.withColumn("leaks", leaks).drop(key, further)
     stored.release()
-    return found.withColumn("contaminated", F.size("leaks") > 0)
+    return found.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
+
+
+def _identity() -> Column:
+    """The text decides what a row matches; the id keeps its copies from making a hot key."""
+    return F.struct("doc_id", F.xxhash64("text").alias("content"))
+
+
+def _matches(docs: DataFrame, searches: Iterator[Column]) -> DataFrame:
+    """(identity, leaks) of the documents in which any search finds something, in a scan each."""
+    found = (docs.select(_identity().alias("identity"), F.explode(leaks)) for leaks in searches)
+    scans = [Stored(rows.distinct(), "leaks") for rows in found]
+    by_document = reduce(DataFrame.union, (scan.frame for scan in scans)).groupBy("identity")
+    merged = Stored(by_document.agg(F.collect_list("col").alias("leaks")), "leaks")
+    for scan in scans:
+        scan.release()
+    return merged.frame
 
 
 class _Index:
@@ -118,23 +138,27 @@ class _Index:
     def search(self, texts: pa.Array) -> Fields:
         words = plain_words(texts, digits=True)
         tokens = np.append(words.hashes(), np.zeros(_LONGEST_PIECE, np.uint64))
-        triples, candidates = _triples(tokens), set()
-        for table in self._tables:
-            for starts, items, offsets in table.collisions(tokens, triples, len(words.starts)):
-                owners = np.searchsorted(words.firsts, starts, side="right") - 1
-                candidates.update(zip(owners.tolist(), items.tolist(), (starts - offsets).tolist()))
+        triples, owners = _triples(tokens), words.owners
+        streams = [table.collisions(tokens, triples, owners) for table in self._tables]
         leaks: list[list[tuple[int, int]]] = [[] for _ in range(len(texts))]
-        for (owner, item), places in groupby(sorted(candidates), key=lambda found: found[:2]):
-            first, end = words.firsts[owner : owner + 2]
-            pattern = self._tokens[self._firsts[item] : self._firsts[item + 1]].tolist()
-            allowed = self._matching.max_edits(len(pattern))
-            margin = allowed + min(len(pattern), _LONGEST_PIECE)
-            regions = _regions([place - first for *_, place in places], len(pattern), margin)
-            edits = min(distance_within(pattern, tokens[first:end][r].tolist()) for r in regions)
-            if edits <= allowed:
-                leaks[owner].append((self._ids[item], edits))
+        # Items with a common template collide by the thousand, so only one text's are held.
+        for owner, found in groupby(merge(*streams, key=itemgetter(0)), key=itemgetter(0)):
+            first, end = words.firsts[owner : owner + 2].tolist()
+            candidates = sorted({(item, place - first) for _, item, place in found})
+            for item, places in groupby(candidates, key=itemgetter(0)):
+                edits = self._edits(item, tokens[first:end], [place for _, place in places])
+                if edits is not None:
+                    leaks[owner].append((self._ids[item], edits))
         return {"leaks": leaks}
 
+    def _edits(self, item: int, text: np.ndarray, places: list[int]) -> int | None:
+        """The exact distance of an item from a text around those places, if it is a match."""
+        pattern = self._tokens[self._firsts[item] : self._firsts[item + 1]].tolist()
+        allowed = self._matching.max_edits(len(pattern))
+        regions = _regions(places, len(pattern), allowed + min(len(pattern), _LONGEST_PIECE))
+        edits = min(distance_within(pattern, text[region].tolist()) for region in regions)
+        return edits if edits <= allowed else None
+
 
 class _Table:
     """The hash tables for one window size, as one sorted array of signatures."""
@@ -150,24 +174,30 @@ class _Table:
         self._signatures, self._pieces = signatures[order], (order % len(windows)).astype(np.int32)
 
     def collisions(
-        self, tokens: np.ndarray, triples: np.ndarray, n_windows: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The start of a window, an item, and the offset of the piece of it that they share."""
+        self, tokens: np.ndarray, triples: np.ndarray, owners: np.ndarray
+    ) -> Iterator[tuple[int, int, int]]:
+        """In text order: a text, an item that collides with it, and where the item would start."""
+        hopeful = self._hopeful(triples, len(owners))
+        at_once = _SIGNATURES_AT_ONCE // len(self._walks)
+        for first in range(0, len(hopeful), at_once):
+            starts = hopeful[first : first + at_once]
+            signatures = self._walks.signatures(sliding_window_view(tokens, self._size)[starts]).T
+            ends = np.searchsorted(self._signatures, signatures, side="right")
+            counts = ends - np.searchsorted(self._signatures, signatures)
+            collides = counts.any(axis=1)
+            for start, own_ends, sizes in zip(starts[collides], ends[collides], counts[collides]):
+                slots = np.repeat(own_ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+                pieces, owner = np.unique(self._pieces[slots]), int(owners[start])
+                found = zip(self._items[pieces].tolist(), (start - self._offsets[pieces]).tolist())
+                yield from ((owner, item, place) for item, place in found)
+
+    def _hopeful(self, triples: np.ndarray, n_windows: int) -> np.ndarray:
+        """The starts of the windows that hold enough of the items' triples."""
         is_listed = np.zeros(1 << _TRIPLE_BITS, bool)
         is_listed[self._triples] = True
         listed = np.cumsum(is_listed[triples], dtype=np.int32)
         inside = listed[self._size - 1 :][:n_windows] - listed[1:][:n_windows]
-        hopeful = np.flatnonzero(inside >= self._min_triples)
-        at_once = _SIGNATURES_AT_ONCE // len(self._walks)
-        for first in range(0, len(hopeful), at_once):
-            starts = hopeful[first : first + at_once]
-            windows = sliding_window_view(tokens, self._size)[starts]
-            signatures = self._walks.signatures(windows).ravel()
-            lows = np.searchsorted(self._signatures, signatures)
-            counts = np.searchsorted(self._signatures, signatures, side="right") - lows
-            hits = np.repeat(np.arange(len(signatures)), counts)
-            pieces = self._pieces[np.arange(len(hits)) + (lows + counts - np.cumsum(counts))[hits]]
-            yield starts[hits % len(starts)], self._items[pieces], self._offsets[pieces]
+        return np.flatnonzero(inside >= self._min_triples)
 
 
 def _triples(tokens: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 import random
 import re
+from pathlib import Path
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -81,6 +82,27 @@ def test_odd_rows_against_a_benchmark_in_several_blocks(spark, small_batches):
     assert all(row.contaminated == bool(row.leaks) and row.item_id == "mine" for row in found)
 
 
+def test_further_blocks_of_a_benchmark_store_no_copy_of_the_corpus(spark):
+    items = [(n, prose(30, 700 + n, 100_000)) for n in range(12)]
+    rows = [(n, f"{prose(8_000, n, 100_000)} {items[n % 12][1]}") for n in range(40)]
+    docs, benchmark = table(spark, rows), table(spark, items, ITEMS)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*.parquet"))
+    found = find_leaks(docs, benchmark, index_bytes=700).select("doc_id", "leaks.item_id")
+    assert_same_rows(found, [(n, [n % 12]) for n in range(40)])
+    written = sum(file.stat().st_size for file in set(shared.glob("*/*.parquet")) - before)
+    assert written < 0.01 * sum(len(text) for _, text in rows)
+
+
+def test_a_template_that_many_items_share_is_no_leak_by_itself(spark):
+    template = prose(60, 800, 100_000)
+    items = [(n, f"{template} {prose(60, 900 + n, 100_000)}") for n in range(300)]
+    rows = [(n, items[n][1] if n % 2 else f"{template} {prose(60, n)}") for n in range(20)]
+    found = find_leaks(table(spark, rows), table(spark, items, ITEMS))
+    expected = [(n, [n] if n % 2 else []) for n in range(20)]
+    assert_same_rows(found.select("doc_id", "leaks.item_id"), expected)
+
+
 def test_no_rows_on_either_side(spark):
     docs, items = table(spark, [(1, prose(20, 1))]), table(spark, [(1, prose(20, 1))], ITEMS)
     assert find_leaks(docs.limit(0), items).collect() == []
