@@ -7,6 +7,9 @@ cosine computed; the count is the highest that still gives the wanted recall at
 Windows cover a fixed share of a line, so the counting alone would be quadratic. A large group is
 therefore first dealt, several times over, into cells by the signs of further projections, as often
 as the recall demands. Cells are compared in tiles, and no pair of vectors ever becomes a row.
+
+No cell splits a group of copies. Exact copies are therefore folded into one vector, and the links
+inside a crowd of near copies are counted from its size; only its links to the outside are searched.
 """
 
 import math
@@ -19,12 +22,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corvane.llm.support.components import LINKS, star_links, with_components
+from corvane.llm.support.crowds import NO_CROWD, Crowds, unit_rows
 from corvane.operators.skew import join_evenly
 from corvane.workspace import Stored
 
 # Half a window's width, in standard deviations of the gap between two vectors at the threshold.
 _WINDOW = 1.5
 _MOST_SIGN_BITS = 30
+# Fewer tiles of near copies are compared sooner than they are set apart.
+_LEAST_CROWD_TILES = 4
+
+_GROUP = ["group", "dimensions"]
+_CELL = [*_GROUP, "deal", "cell"]
 
 
 @dataclass(frozen=True)
@@ -150,31 +159,60 @@ def _links(distinct: Stored, search: Search) -> DataFrame:
         result = np.empty(len(embeddings), object)
         for shape in np.unique(shapes, axis=0):
             rows = np.flatnonzero((shapes == shape).all(axis=1))
-            for row, own in zip(rows, search.cells(_units(embeddings.take(rows)), int(shape[1]))):
+            units = unit_rows(embeddings.take(rows))
+            for row, own in zip(rows, search.cells(units, int(shape[1]))):
                 result[row] = own
         return pa.array(result, pa.list_(pa.int64()))
 
-    group = ["group", "dimensions"]
-    plans = distinct.frame.groupBy(*group).agg(_sign_bits(F.count("*"), search).alias("sign_bits"))
-    planned = join_evenly(distinct, Stored(plans, "groups").frame, group)
+    crowds = Crowds.find(distinct, search.threshold, _LEAST_CROWD_TILES * search.tile_rows)
+    plans = distinct.frame.groupBy(*_GROUP).agg(_sign_bits(F.count("*"), search).alias("sign_bits"))
+    planned = join_evenly(distinct, Stored(plans, "groups").frame, _GROUP)
+    marked = planned.withColumn("crowd", crowds.number("embedding"))
     deals = F.posexplode(cells("embedding", "sign_bits")).alias("deal", "cell")
-    placed = Stored(planned.select("node", *group, "sign_bits", deals), "cells")
-
-    cell = [*group, "deal", "cell"]
-    sizes = placed.frame.groupBy(*cell).count().where("count > 1")
-    tiled = sizes.select(*cell, F.ceil(F.col("count") / search.tile_rows).alias("n_tiles"))
-    visits = join_evenly(placed, Stored(tiled, "cells").frame, cell).withColumns(
-        {
-            "tile": F.pmod(F.xxhash64("node"), F.col("n_tiles")),
-            "other": F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)),
-        }
-    )
-    meetings = visits.selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
-    loaded = meetings.join(distinct.frame.select("node", "copies", "embedding"), "node")
+    placed = Stored(marked.select("node", "copies", "crowd", *_GROUP, "sign_bits", deals), "cells")
+
+    meetings = _meetings(placed, search.tile_rows)
+    loaded = meetings.join(distinct.frame.select("node", "embedding"), "node")
     # Tiles are little data and much work, so their tasks must not be merged by size.
     n_tasks = int(loaded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = loaded.repartition(n_tasks, *cell, "low", "high").groupBy(*cell, "low", "high")
-    return pairs.applyInArrow(lambda rows: _compare(search, rows), f"{LINKS}, n_links long")
+    pairs = loaded.repartition(n_tasks, *_CELL, "low", "high").groupBy(*_CELL, "low", "high")
+    found = pairs.applyInArrow(lambda rows: _compare(search, rows), f"{LINKS}, n_links long")
+    return found.unionByName(_crowd_links(placed.frame)) if crowds.centres else found
+
+
+def _meetings(placed: Stored, tile_rows: int) -> DataFrame:
+    """Each vector with its ``tile``, once for every pair of tiles (low, high) that it is part of.
+
+    A cell's largest crowd has the last tiles to itself, and these meet only the ``n_open`` others.
+    """
+    crowd_size = F.when(F.col("crowd") != NO_CROWD, F.struct("count", "crowd"))
+    sizes = placed.frame.groupBy(*_CELL, "crowd").count().groupBy(*_CELL).agg(
+        F.sum("count").alias("n"), F.max(crowd_size).alias("main")
+    )
+    tiled = sizes.where("n > 1").selectExpr(
+        *_CELL,
+        "main.crowd AS main_crowd",
+        f"ceil(main.count / {tile_rows}) AS n_crowded",
+        f"ceil((n - zeroifnull(main.count)) / {tile_rows}) AS n_open",
+    )
+    visits = join_evenly(placed, Stored(tiled.where("n_open > 0"), "cells").frame, _CELL)
+    tile = "if(crowd = main_crowd, n_open + pmod(hash(node), n_crowded), pmod(hash(node), n_open))"
+    n_met = "if(crowd != main_crowd, n_open + n_crowded, n_open)"
+    met = visits.selectExpr("*", f"{tile} AS tile", f"explode(sequence(0, {n_met} - 1)) AS other")
+    return met.selectExpr(
+        *placed.frame.columns, "tile", "least(tile, other) AS low", "greatest(tile, other) AS high"
+    )
+
+
+def _crowd_links(placed: DataFrame) -> DataFrame:
+    """(node, root, n_links) for the links inside the crowds of each group."""
+    crowd = [*_GROUP, "crowd"]
+    members = Stored(placed.where(f"deal = 0 AND crowd != {NO_CROWD}"), "crowds")
+    totals = members.frame.groupBy(*crowd).agg(
+        F.min("node").alias("root"), F.sum("copies").alias("size")
+    )
+    sized = join_evenly(members, Stored(totals, "crowds").frame, crowd)
+    return sized.selectExpr("node", "nullif(root, node) AS root", "size - copies AS n_links")
 
 
 def _sign_bits(n_vectors: Column, search: Search) -> Column:
@@ -189,18 +227,11 @@ def _sign_bits(n_vectors: Column, search: Search) -> Column:
     return F.array_min(F.array(*options))["bits"]
 
 
-def _units(embeddings: pa.ListArray) -> np.ndarray:
-    matrix = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    # Scaling first keeps the squares of extreme components in range.
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _compare(search: Search, rows: pa.Table) -> pa.Table:
     """Link the vectors of two tiles of a cell, or of one tile among themselves."""
     deal, sign_bits, low, high = (rows[c][0].as_py() for c in ("deal", "sign_bits", "low", "high"))
-    nodes, copies, tiles = (rows[c].to_numpy() for c in ("node", "copies", "tile"))
-    units = _units(rows["embedding"].combine_chunks())
+    nodes, copies, crowds, tiles = (rows[c].to_numpy() for c in ("node", "copies", "crowd", "tile"))
+    units = unit_rows(rows["embedding"].combine_chunks())
     queries, targets = np.flatnonzero(tiles == low), np.flatnonzero(tiles == high)
 
     passes = search.collisions(units[queries], units[targets]) >= search.min_collisions
@@ -208,6 +239,7 @@ def _compare(search: Search, rows: pa.Table) -> pa.Table:
     asks, answers = passes.any(axis=1), passes.any(axis=0)
     queries, targets = queries[asks], targets[answers]
     linked = passes[asks][:, answers] & (units[queries] @ units[targets].T >= search.threshold)
+    linked &= (crowds[queries, None] != crowds[targets]) | (crowds[targets] == NO_CROWD)
     # A pair counts only in the first deal that brings it together.
     for cells in search.cells(units, sign_bits).T[:deal]:
         linked &= cells[queries, None] != cells[targets]

@@ -6,12 +6,12 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from corvane import settings
-from corvane.llm import jobs, jobs_sql, simhash
+from corvane.llm import embedding_dedup, jobs, jobs_sql, simhash
 from corvane.llm.embedding_dedup import Search, link_vectors
 from corvane.llm.support.components import with_components
+from corvane.llm.tables import read_corpus_table
 from corvane.sources.tables import table_path
 from corvane.workspace import Stored
-from corvane.llm.tables import read_corpus_table
 from tests.llm.corpora import ODD_ROWS, lower_words, prose, table, with_clashes
 from tests.support import assert_same_rows, configured, run_sql
 
@@ -123,6 +123,36 @@ def test_recall_near_the_threshold_in_cells_and_in_tiles(spark, tile_rows):
     assert found.sum() >= 0.98 * degrees.sum() > 1_000
 
 
+def test_crowds_keep_exact_degrees_with_their_fringes_copies_and_labels(spark):
+    spreads = [clustered_vectors(2, 60, spread) for spread in (0.02, 0.19, 0.3)]
+    vectors = np.concatenate([*spreads, spreads[0][:30], clustered_vectors(40, 2, 0.1, seed=1)])
+    labels = np.arange(len(vectors)) % 7 // 5
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    firsts = groups(len(vectors), zip(*np.nonzero(linked)))
+    rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
+    frame = table(spark, [*rows, (-1, [1.0, 2.0], 0)], VECTORS)
+    found = link_vectors(frame, Search(recall=1 - 1e-9, tile_rows=16))
+    expected = [(n, int(linked[n].sum()) - 1, first, n == first) for n, first in enumerate(firsts)]
+    assert_same_rows(found, [*expected, (-1, 0, -1, True)])
+
+
+def test_the_work_on_a_crowd_grows_with_its_size_and_not_its_pairs(spark, monkeypatch):
+    plan, sent = embedding_dedup._meetings, []
+
+    def counted(placed, tile_rows):
+        meetings = plan(placed, tile_rows)
+        sent.append(meetings.count() / placed.rows)
+        return meetings
+
+    monkeypatch.setattr(embedding_dedup, "_meetings", counted)
+    vectors = [*clustered_vectors(1, 3_000, 0.05).tolist(), *clustered_vectors(9, 1, 0, 1).tolist()]
+    frame = table(spark, [(n, vector, 1) for n, vector in enumerate(vectors)], VECTORS)
+    found = link_vectors(frame, Search(tile_rows=64)).groupBy("n_links").count()
+    assert_same_rows(found, [(2_999, 3_000), (0, 9)])
+    assert sent[0] < 2
+
+
 def test_the_count_rejects_nearly_all_unrelated_pairs():
     vectors, search = clustered_vectors(300, 1, 0), Search()
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
