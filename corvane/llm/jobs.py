@@ -89,10 +89,11 @@ def document_quality(
 ) -> DataFrame:
     """Keep the documents of each language that a model of trusted text finds least surprising.
 
-    The model learns from at most ``max_trusted`` of the documents that are labelled as good.
+    The model learns from at most ``max_trusted`` documents labelled as good and not as toxic.
     """
     docs = _documents(spark, data_dir, "lang")
-    trusted = read_corpus_table(spark, data_dir, "labels").where("quality = 1")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    trusted = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1")
     return classify_quality(docs, fit_trusted_model(docs, trusted, max_trusted), quantile)
 
 

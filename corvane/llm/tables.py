@@ -4,7 +4,7 @@
 - embeddings: vec_id, embedding, label
 - pages: page_id, url, html
 - benchmark: item_id, text
-- labels: doc_id, quality (1 for trusted text)
+- labels: doc_id, quality (1 for good text), toxic (1 for text that no model should learn from)
 """
 
 from pyspark.sql import DataFrame, SparkSession
