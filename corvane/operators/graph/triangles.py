@@ -19,10 +19,11 @@ def triangle_counts(graph: Graph) -> DataFrame:
     links = _pointed_links(graph)
     closed = _close(graph, links.frame, _targets(links).frame)
     corners = closed.selectExpr(
-        "size(thirds) AS n", "posexplode(concat(array(src, dst), thirds)) AS (corner, id)"
-    ).selectExpr("id", "if(corner < 2, n, 1) AS triangles")
-    everyone = corners.unionByName(graph.vertices.selectExpr("id", "0 AS triangles"))
-    return everyone.groupBy("id").agg(F.sum("triangles").alias("triangles"))
+        "size(thirds) AS n", "posexplode(concat(ends, thirds)) AS (corner, serial)"
+    ).selectExpr("serial", "if(corner < 2, n, 1) AS triangles")
+    sums = corners.groupBy("serial").agg(F.sum("triangles").alias("triangles"))
+    everyone = graph.vertices.join(sums, "serial", "left")
+    return everyone.selectExpr("id", "zeroifnull(triangles) AS triangles")
 
 
 def estimate_triangles(
@@ -58,20 +59,23 @@ def _pointed_links(graph: Graph) -> Stored:
         .distinct()
     )
     counts = links.select(F.explode(F.array("src", "dst")).alias("id")).groupBy("id").count()
-    pointed = at_both_ends(links, counts, graph.hubs).selectExpr(
-        "if(src_count <= dst_count, src, dst) AS src", "if(src_count <= dst_count, dst, src) AS dst"
+    vertices = counts.join(graph.vertices.select("id", "serial"), "id")
+    forward = "struct(src, dst, array(src_serial, dst_serial) AS ends)"
+    backward = "struct(dst AS src, src AS dst, array(dst_serial, src_serial) AS ends)"
+    pointed = at_both_ends(links, vertices, graph.hubs).selectExpr(
+        f"if(src_count <= dst_count, {forward}, {backward}) AS link"
     )
-    return Stored(pointed, "links")
+    return Stored(pointed.select("link.*"), "links")
 
 
 def _targets(links: Stored) -> Stored:
     per_source = links.frame.groupBy(F.col("src").alias("id"))
-    targets = per_source.agg(F.collect_list("dst").alias("targets"))
+    targets = per_source.agg(F.collect_list(F.col("ends")[1]).alias("targets"))
     return Stored(targets, "targets", widest=F.max(F.size("targets")))
 
 
 def _close(graph: Graph, links: DataFrame, targets: DataFrame) -> DataFrame:
-    """(src, dst, thirds): the vertices that make a triangle of each link."""
+    """(ends, thirds): the serials of a link's vertices, and of those that make it a triangle."""
     return at_both_ends(links, targets, graph.hubs).select(
-        "src", "dst", F.array_intersect("src_targets", "dst_targets").alias("thirds")
+        "ends", F.array_intersect("src_targets", "dst_targets").alias("thirds")
     )
