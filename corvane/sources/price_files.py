@@ -18,10 +18,14 @@ LABELLED_FIELDS = f"{PRICE_FIELDS}, trend int"
 
 
 def stream_price_files(
-    spark: SparkSession, location: str, files_per_batch: int | None = 1, multi_line: bool = False
+    spark: SparkSession,
+    location: str,
+    files_per_batch: int | None = 1,
+    multi_line: bool = False,
+    line_sep: str | None = None,
 ) -> DataFrame:
     """Watch a folder of headed price files; None takes all waiting files in one batch."""
-    reader = file_stream(spark, PRICE_FIELDS).options(**read_options(True, multi_line))
+    reader = file_stream(spark, PRICE_FIELDS).options(**read_options(True, multi_line, line_sep))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(location)

@@ -25,13 +25,16 @@ def label_price_files(
     interval: str | None = "5 seconds",
     follow: bool = False,
     multi_line: bool = False,
+    crlf: bool = False,
 ) -> DataFrame:
     """Label the bars of a watched folder, each exactly once, and return all labelled so far.
 
     A restart with the same checkpoint skips the files that are done. Turn ``multi_line`` on if
-    fields hold line breaks; each file is then read by one task.
+    fields hold line breaks; each file is then read by one task. Add ``crlf`` if its records end in
+    CRLF, or a CRLF inside a field is read as LF.
     """
-    bars = _with_trend(stream_price_files(spark, prices, files_per_batch, multi_line))
+    line_sep = "\r\n" if crlf else None
+    bars = _with_trend(stream_price_files(spark, prices, files_per_batch, multi_line, line_sep))
     run_stream(labelled_bar_sink(bars, output), Target(output, checkpoint, interval, follow))
     return read_labelled_bars(spark, output, multi_line)
 
