@@ -4,8 +4,12 @@ A book's text is its lines in ``line_no`` order, joined by one space. Here a lin
 for that space, since no line holds one, so that every character can be traced to its line.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +21,24 @@ from corvane.workspace import Stored
 GAP = r"[ \n]"
 SENTENCE_END = r"[.!?]\s"
 
+_SCANNED_BLOCKS = (
+    "book_id long, block struct<file string, start long, place long>, "
+    "text string, line_nos array<long>"
+)
+
 
 def blocks(lines: DataFrame) -> DataFrame:
     """A bounded run of lines per row: (book_id, block, text, line_nos).
 
     A line feed follows every line of ``text``, and ``line_nos`` lists the lines' numbers.
+
+    The text files of `scan_books` need no shuffle, as their lines arrive in order. Their ``block``
+    is a struct that sorts in book order, and their ``line_nos`` only rise within a split.
     """
     size = settings.block_lines(lines.sparkSession)
+    if "line_no" not in lines.columns:
+        scanned = lines.select("book_id", "split.*", "place", "line")
+        return scanned.mapInArrow(partial(_join_runs, size), _SCANNED_BLOCKS)
     gathered = lines.groupBy("book_id", F.expr(f"line_no div {size}").alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines")
     )
@@ -33,6 +48,23 @@ def blocks(lines: DataFrame) -> DataFrame:
     )
 
 
+def _join_runs(size: int, arriving: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in arriving:
+        opens = np.arange(len(rows)) % size == 0
+        for key in rows.select(["file", "start"]).columns:
+            opens[1:] |= pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False)
+        firsts, bounds = rows.filter(opens), np.append(np.flatnonzero(opens), len(rows))
+        runs = partial(pa.ListArray.from_arrays, bounds.astype(np.int32))
+        joined = pc.binary_join(runs(rows["line"].cast(pa.string())), "\n")
+        block = {
+            "book_id": firsts["book_id"],
+            "block": firsts.select(["file", "start", "place"]).to_struct_array(),
+            "text": pc.binary_join_element_wise(joined, "", "\n"),
+            "line_nos": runs(rows["place"]),
+        }
+        yield pa.record_batch(block)
+
+
 def plain(text: Column | str) -> Column:
     """Block or passage text as the book has it, with spaces between the lines."""
     return F.replace(text, F.lit("\n"), F.lit(" "))
@@ -67,10 +99,11 @@ def passages(
     ends = running_totals(
         pieces.frame.drop("kept"), ["book_id"], ["block"], ["is_cut"], at_most=pieces.rows
     )
-    seam, place = F.col("is_cut_before"), F.col("block") * 3
+    seam = F.col("is_cut_before")
+    head, middle, tail = (F.struct("block", F.lit(part).alias("part")) for part in range(3))
     loose = F.array(
-        F.struct(seam.alias("seam"), place.alias("place"), F.col("head").alias("end")),
-        F.struct((seam + 1).alias("seam"), (place + 2).alias("place"), F.col("tail").alias("end")),
+        F.struct(seam.alias("seam"), head.alias("place"), F.col("head").alias("end")),
+        F.struct((seam + 1).alias("seam"), tail.alias("place"), F.col("tail").alias("end")),
     )
     seams = (
         ends.select("book_id", F.inline(F.slice(loose, 1, F.col("is_cut") + 1)))
@@ -80,7 +113,7 @@ def passages(
         .withColumn("line_nos", F.flatten("ends.line_nos"))
         .select("book_id", F.col("ends")[0]["place"].alias("passage_no"), *keep)
     )
-    middles = pieces.frame.select("book_id", (place + 1).alias("passage_no"), "kept.*")
+    middles = pieces.frame.select("book_id", middle.alias("passage_no"), "kept.*")
     return middles.unionByName(seams)
 
 

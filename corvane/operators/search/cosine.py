@@ -16,9 +16,9 @@ from corvane.sources.tables import write_table
 from corvane.workspace import Stored
 
 
-def fit_vocabulary(docs: DataFrame) -> Vocabulary:
+def fit_vocabulary(docs: DataFrame, n_docs: int | None = None) -> Vocabulary:
     """All terms of the documents, stop words included, with smoothed weights."""
-    return Vocabulary.fit(docs, cosine_terms("text"), smooth_idf)
+    return Vocabulary.fit(docs, cosine_terms("text"), smooth_idf, n_docs)
 
 
 def unit_vectors(texts: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
@@ -27,14 +27,14 @@ def unit_vectors(texts: DataFrame, key: str, vocabulary: Vocabulary) -> DataFram
     return _scaled(vocabulary.attach(counts), [key], F.lit(0.0))
 
 
-def cosine_scores(docs: DataFrame, queries: DataFrame) -> DataFrame:
+def cosine_scores(docs: DataFrame, queries: DataFrame, n_docs: int | None = None) -> DataFrame:
     """``query_id``, a document's columns but ``text``, and ``score``, where they share a term.
 
     Nearly all postings belong to common terms that no query asks for. Those only add to their
     document's length, so they are summed where the document is read and are never shuffled.
     """
     identity = docs.drop("text").columns
-    vocabulary = fit_vocabulary(docs)
+    vocabulary = fit_vocabulary(docs, n_docs)
     asked = _query_vectors(queries, vocabulary)
     unasked = vocabulary.common_terms().select("term", "idf").join(asked, "term", "left_anti")
     per_document = (

@@ -11,7 +11,7 @@ from corvane.operators.books.passages import whole_texts
 from corvane.operators.books.sentences import sentence_tokens
 from corvane.operators.ordering import number_rows, top_k_per_group
 from corvane.operators.skew import use_all_cores
-from corvane.sources.lines import read_books
+from corvane.sources.lines import scan_books
 from corvane.sources.tables import has_table, read_table, write_table
 from corvane.workspace import Stored
 
@@ -29,7 +29,7 @@ def count_book_entities(
     the recogniser that ``load_model`` returns. The mentions are counted a second time in SQL, and
     the job fails if the two counts differ.
     """
-    lines = read_books(spark, books)
+    lines = scan_books(spark, books)
     if trained := _given_model(spark, model, load_model):
         found = Stored(recognisers.recognised_mentions(lines, trained), "mentions").frame
     else:

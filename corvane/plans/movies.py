@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corvane.functions.text import clean_summary, tab_field
 from corvane.operators.ordering import number_rows
 from corvane.operators.skew import find_hot_keys, salted_join
-from corvane.sources.lines import read_lines, read_numbered_lines
+from corvane.sources.lines import read_lines, scanning_numbered_lines
 from corvane.sources.tables import read_table, table_path, write_table
 from corvane.workspace import Stored
 
@@ -49,9 +49,13 @@ def with_titles(hits: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def load_summaries(spark: SparkSession, summaries: str, output: str | None = None) -> DataFrame:
     """Store the summary file as a corpus table whose ``doc_id`` runs from 1 in file order."""
-    parsed = parse_summaries(read_numbered_lines(spark, summaries, "line_id"))
-    corpus = number_rows(parsed, ["line_id"], "doc_id")
-    return write_table(corpus.select("line_id", "doc_id", "movie_id", "summary"), output)
+    with scanning_numbered_lines(spark, summaries, "line_id") as (lines, n_numbered):
+        parsed = parse_summaries(lines)
+        if n_numbered is None:
+            corpus = number_rows(parsed, ["line_id"], "doc_id")
+        else:
+            corpus = parsed.withColumn("doc_id", F.col("line_id"))
+        return write_table(corpus.select("line_id", "doc_id", "movie_id", "summary"), output)
 
 
 def load_catalogue(spark: SparkSession, catalogue: str, output: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from corvane.operators.search import cosine, term_index, vocabulary
 from corvane.operators.search.neighbours import nearest_neighbours
 from corvane.operators.skew import use_all_cores
 from corvane.plans.movies import parse_catalogue, parse_summaries, with_titles
-from corvane.sources.lines import read_lines, read_numbered_lines
+from corvane.sources.lines import read_lines, read_numbered_lines, scanning_numbered_lines
 from corvane.sources.tables import local_table, read_stop_words, read_table, table_path, write_table
 from corvane.workspace import new_folder
 
@@ -43,21 +43,21 @@ def search_by_term(
     """Answer each one-word line of a query file with its best movies by TF-IDF, with titles."""
     if stop_words is None:
         stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    docs = documents(read_numbered_lines(spark, summaries, "line_id"))
     asked = _single_terms(read_numbered_lines(spark, queries, "query_id"))
-    hits = term_index.term_search(docs, asked, stop_words, k).withColumnRenamed("tfidf", "score")
-    return _answers(spark, hits, catalogue)
+    with scanning_numbered_lines(spark, summaries, "line_id") as (lines, n_docs):
+        hits = term_index.term_search(documents(lines), asked, stop_words, k, n_docs)
+        return _answers(spark, hits.withColumnRenamed("tfidf", "score"), catalogue)
 
 
 def search_by_cosine(
     spark: SparkSession, summaries: str, catalogue: str, queries: str, k: int = 10
 ) -> DataFrame:
     """Answer each longer line of a query file with the most similar summaries, with titles."""
-    docs = documents(read_numbered_lines(spark, summaries, "line_id"))
     asked = _phrases(read_numbered_lines(spark, queries, "query_id"))
-    hits = cosine.best_hits(cosine.cosine_scores(docs, asked), k)
-    hits = hits.join(asked.withColumnRenamed("text", "query"), "query_id")
-    return _answers(spark, hits, catalogue)
+    with scanning_numbered_lines(spark, summaries, "line_id") as (lines, n_docs):
+        hits = cosine.best_hits(cosine.cosine_scores(documents(lines), asked, n_docs), k)
+        hits = hits.join(asked.withColumnRenamed("text", "query"), "query_id")
+        return _answers(spark, hits, catalogue)
 
 
 def _single_terms(lines: DataFrame) -> DataFrame:

@@ -4,13 +4,19 @@ Every reader takes either text files or, if the location ends in ``.parquet``, a
 that was ingested earlier and carries its own line numbers.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvane.operators.ordering import running_totals
+from corvane.operators.skew import broadcast_if_few
 from corvane.sources.tables import SCHEMAS
 from corvane.workspace import Stored, hadoop_path
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """One row per ``line``, blank ones included, in no particular order."""
@@ -21,10 +27,23 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def read_numbered_lines(spark: SparkSession, location: str, number: str) -> DataFrame:
     """Each ``line`` with a column ``number`` that rises in file order. Files go by name."""
+    with scanning_numbered_lines(spark, location, number) as (lines, _):
+        return lines if _is_table(location) else Stored(lines, "lines").frame
+
+
+@contextmanager
+def scanning_numbered_lines(
+    spark: SparkSession, location: str, number: str
+) -> Iterator[tuple[DataFrame, int | None]]:
+    """As `read_numbered_lines`, but without a stored copy, and so for use inside the block only.
+
+    Also gives the number of lines, where numbering them has shown it.
+    """
     if _is_table(location):
-        return spark.read.schema(f"{number} long, line string").parquet(location)
-    lines = _number_lines(_scan(spark, location), groups=[])
-    return lines.select(F.col("line_no").alias(number), "line")
+        yield spark.read.schema(f"{number} long, line string").parquet(location), None
+        return
+    with _fixed_splits(spark), _numbering(_scan(spark, location), groups=[]) as (lines, n_lines):
+        yield lines.select(F.col("line_no").alias(number), "line"), n_lines
 
 
 def read_books(spark: SparkSession, location: str) -> DataFrame:
@@ -34,14 +53,26 @@ def read_books(spark: SparkSession, location: str) -> DataFrame:
     other in name order. The id of such a book is a hash of its name. A single file, or each file
     that a pattern matches, is a book too.
     """
+    scan = scan_books(spark, location)
+    if _is_table(location):
+        return scan
+    with _fixed_splits(spark), _numbering(scan, groups=["book_id"]) as (lines, _):
+        return Stored(lines.select("book_id", "line_no", "line"), "lines").frame
+
+
+def scan_books(spark: SparkSession, location: str) -> DataFrame:
+    """As `read_books`, but text files are neither numbered nor stored.
+
+    Instead of ``line_no``, their lines have the ``split`` that they come from and a rising
+    ``place`` in it. Splits sort in file order, and each arrives whole and in order in one task.
+    """
     if _is_table(location):
         return spark.read.schema(SCHEMAS["book_lines"]).parquet(location)
     file_system, path = hadoop_path(spark, location)
     depth = file_system.makeQualified(path).depth()
     # The scheme and the host, then the folders down to the library's own entries.
-    entry = F.regexp_extract("file", rf"^[^/]*(?://[^/]*)?((?:/[^/]+){{1,{depth + 1}}})", 1)
-    lines = _scan(spark, location).withColumn("book_id", F.xxhash64(entry))
-    return _number_lines(lines, groups=["book_id"]).select("book_id", "line_no", "line")
+    entry = F.regexp_extract("split.file", rf"^[^/]*(?://[^/]*)?((?:/[^/]+){{1,{depth + 1}}})", 1)
+    return _scan(spark, location).withColumn("book_id", F.xxhash64(entry))
 
 
 def _is_table(location: str) -> bool:
@@ -49,22 +80,44 @@ def _is_table(location: str) -> bool:
 
 
 def _scan(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.text(location, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
+    return spark.read.text(location, recursiveFileLookup=True).selectExpr(
+        "struct(_metadata.file_path AS file, _metadata.file_block_start AS start) AS split",
+        "xxhash64(_metadata.file_block_length, spark_partition_id()) AS layout",
+        "monotonically_increasing_id() AS place",
+        "value AS line",
     )
 
 
-def _number_lines(scan: DataFrame, groups: list[str]) -> DataFrame:
-    """Add ``line_no``, from 1 in each group. Only the splits' line counts are put in order."""
-    lines = Stored(scan, "lines")
-    split = ["file", "split_start"]
-    sizes = lines.frame.groupBy(*groups, *split).agg(
+@contextmanager
+def _fixed_splits(spark: SparkSession) -> Iterator[None]:
+    """Have all scans cut files alike. By default that depends on how many executors are alive."""
+    if spark.conf.get(_MIN_SPLITS, None):
+        yield
+        return
+    spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_MIN_SPLITS)
+
+
+@contextmanager
+def _numbering(scan: DataFrame, groups: list[str]) -> Iterator[tuple[DataFrame, int]]:
+    """The scan with ``line_no``, from 1 in each group, and its number of lines.
+
+    A first scan counts the lines of each split, and only those counts are stored and put in order.
+    """
+    split_id = F.xxhash64("split", "layout").alias("split_id")
+    counts = scan.groupBy(*groups, "split", "layout").agg(
         F.count("*").alias("lines"), F.min("place").alias("first_place")
     )
-    starts = running_totals(sizes, groups, split, ["lines"], at_most=lines.rows).select(
-        *split, (F.col("lines_before") + 1 - F.col("first_place")).alias("shift")
+    sizes = Stored(counts, "splits", lines=F.zeroifnull(F.sum("lines")))
+    shifts = running_totals(sizes.frame, groups, ["split"], ["lines"], at_most=sizes.rows).select(
+        split_id, (F.col("lines_before") + 1 - F.col("first_place")).alias("shift")
+    )
+    shifted = scan.select("*", split_id).join(
+        broadcast_if_few(shifts, sizes.rows), "split_id", "left"
     )
-    return lines.frame.join(starts, split).withColumn("line_no", F.col("place") + F.col("shift"))
+    shift = F.coalesce("shift", F.raise_error(F.lit("Two scans cut the text files differently")))
+    yield shifted.withColumn("line_no", F.col("place") + shift), sizes["lines"]
+    sizes.release()

@@ -1,11 +1,13 @@
 import csv
 import random
 from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from corvane import settings
+from corvane.operators.books import passages
 from corvane.plans import movies, tweets, tweets_sql
 from corvane.sources import csv_files, lines
 from corvane.sources.price_files import read_labelled_bars
@@ -40,6 +42,15 @@ def test_quoted_line_breaks_stay_whatever_ends_the_records(spark, tmp_path, endi
     assert_same_rows(csv_files.read_csv_with_header(spark, str(tmp_path)), rows)
 
 
+def test_the_feed_keeps_line_breaks_inside_the_fields_of_crlf_files(spark, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    (feed / "bars.csv").write_bytes(b'header\r\nd,1,,,2,,"A\r\nB\nC"\r\nd,2,,,1,,D\r\n')
+    locations = map(str, (feed, tmp_path / "output", tmp_path / "checkpoint"))
+    bars = label_price_files(spark, *locations, interval=None, multi_line=True, crlf=True)
+    assert_same_rows(bars.select("ticker", "trend"), [("A\r\nB\nC", 1), ("D", 0)])
+
+
 def test_several_tasks_share_one_price_file(spark, tmp_path):
     feed, output = tmp_path / "feed", tmp_path / "output"
     feed.mkdir()
@@ -84,6 +95,39 @@ def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path, tight_l
     assert_same_rows(numbered, enumerate(text, start=1))
 
 
+def test_scanned_lines_are_numbered_without_a_copy_and_never_wrongly(spark, tmp_path):
+    text = [random.Random(no).randbytes(100).hex() for no in range(2_000)]
+    (tmp_path / "a.txt").write_text("\n".join(text))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*.parquet"))
+    with lines.scanning_numbered_lines(spark, str(tmp_path), "no") as (numbered, n_lines):
+        assert_same_rows(numbered, enumerate(text, start=1))
+        written = sum(file.stat().st_size for file in set(shared.glob("*/*.parquet")) - before)
+        assert n_lines == len(text) and written < 10_000
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": 100_000}):
+            with pytest.raises(PySparkException, match="cut the text files differently"):
+                numbered.select("no").collect()
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_scanned_books_form_blocks_in_order_without_a_shuffle(spark, tmp_path, tight_limits):
+    text = "".join(f"línea {no}{'.' * (no % 3 == 0)}\n" if no % 5 else "\n" for no in range(90))
+    (tmp_path / "long").mkdir()
+    for name, own in {"long/2.txt": text, "long/1.txt": "a\r\nb", "short.txt": "d\n"}.items():
+        (tmp_path / name).write_bytes(own.encode())
+    small = {
+        "spark.sql.files.maxPartitionBytes": 200,
+        "spark.sql.files.openCostInBytes": 0,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+    }
+    with configured(spark, small):
+        scan = lines.scan_books(spark, str(tmp_path))
+        assert "Exchange" not in physical_plan(passages.blocks(scan))
+        rows = sorted(passages.passages(scan, [passages.SENTENCE_END]).collect())
+    spelt = {"".join(row.text for row in rows if row.book_id == own.book_id) for own in rows}
+    assert spelt == {f"a\nb\n{text}", "d\n"}
+
+
 def test_a_book_is_a_file_or_a_folder_of_parts(spark, tmp_path):
     (tmp_path / "long").mkdir()
     for name, text in {"long/2.txt": "c\n", "long/1.txt": "a\nb\n", "short.txt": "d\n"}.items():
