@@ -1,12 +1,16 @@
-"""Exact token counts under a SentencePiece BPE model, without encoding any document.
+"""Exact token counts, without encoding any document.
 
-Merges never cross from a word into the spaces after it, nor over a line feed, so a text's count
-is the sum over its pre-tokens: line feeds, and words with the spaces before them. Each distinct
-pre-token of the corpus is encoded once, and its count is joined to the documents' frequencies.
+A text's count is the sum over its pre-tokens. Each distinct pre-token of the corpus is encoded
+once, and its count is joined to the documents' frequencies.
+
+A ``tokenizer.json`` names its own pre-tokens. In a SentencePiece BPE model, merges never cross from
+a word into the spaces after it, nor over a line feed, so its pre-tokens are line feeds, and words
+with the spaces before them.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from corvane.llm.support.batches import batch_bytes, text_batches, valid_text
+from corvane.llm.support.json_tokenizer import JsonTokenizer
 from corvane.llm.support.weighted_sums import Occurrences, sum_weights
 from corvane.llm.support.words import Words, is_among, joined
 from corvane.workspace import Stored
@@ -24,19 +29,29 @@ from corvane.workspace import Stored
 # How SentencePiece writes a space; it reads this character in a text as one too.
 _SPACE_MARK = "▁"
 
+# From pre-tokens to how many pieces each becomes.
+PieceCounter = Callable[[list[bytes]], list[int]]
+
 
 def count_tokens(docs: DataFrame, model_file: str | Path) -> DataFrame:
     """Replace ``text`` by its size in UTF-8, ``n_bytes``, and its number of pieces, ``n_tokens``.
 
-    No begin or end tokens are added, and strings such as ``<s>`` are ordinary text. Null and empty
-    texts give 0 and 0. A model that cannot be counted by pre-token raises ValueError.
+    ``model_file`` is a ``.json`` file of the tokenizers library, or else a SentencePiece model. No
+    begin or end tokens are added. Special strings inside a text count as the library has it: as one
+    token in the former, and as ordinary text in the latter. Null and empty texts give 0 and 0. A
+    model that cannot be counted by pre-token raises ValueError.
     """
     model = Path(model_file).read_bytes()
-    _check_splittable(SentencePieceProcessor(model_proto=model))
-    pieces = Stored(_piece_counts(_vocabulary(docs), model), "pre-tokens")
+    if Path(model_file).suffix == ".json":
+        tokenizer = JsonTokenizer(model)
+        find, load_counter = tokenizer.occurrences, lambda: tokenizer.n_pieces
+    else:
+        _check_splittable(SentencePieceProcessor(model_proto=model))
+        find, load_counter = _pre_tokens, partial(_sentencepiece_counter, model)
+    pieces = Stored(_piece_counts(_vocabulary(docs, find), load_counter), "pre-tokens")
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
     row = F.struct("*").withField("n_bytes", n_bytes).dropFields("text", "n_tokens")
-    sums = sum_weights(docs, row, _pre_tokens, pieces.frame)
+    sums = sum_weights(docs, row, find, pieces.frame)
     return sums.select("row.*", F.col("total").cast("long").alias("n_tokens"))
 
 
@@ -65,13 +80,25 @@ def _pre_tokens(texts: pa.Array) -> Occurrences:
     return Occurrences(distinct, owners[is_real], codes[is_real], words.counts)
 
 
-def _vocabulary(docs: DataFrame) -> DataFrame:
+def _sentencepiece_counter(model: bytes) -> PieceCounter:
+    tokenizer = SentencePieceProcessor(model_proto=model)
+    # A line feed in front takes the space that the model adds, and merges with nothing.
+    lead = len(tokenizer.encode("\n"))
+
+    def count(keys: list[bytes]) -> list[int]:
+        led = ["\n" + key.decode() for key in keys]
+        return [len(pieces) - lead for pieces in tokenizer.encode(led, num_threads=1)]
+
+    return count
+
+
+def _vocabulary(docs: DataFrame, find: Callable[[pa.Array], Occurrences]) -> DataFrame:
     """(key, load): each distinct pre-token and how often it occurs."""
     limit = batch_bytes(docs.sparkSession)
 
     def tally(arriving: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(arriving, limit):
-            found = _pre_tokens(batch["text"])
+            found = find(batch["text"])
             loads = np.bincount(found.codes, minlength=len(found.keys))
             yield pa.record_batch({"key": found.keys, "load": loads}).filter(loads > 0)
 
@@ -80,15 +107,11 @@ def _vocabulary(docs: DataFrame) -> DataFrame:
     return tallies.groupBy("key").agg(F.sum("load").alias("load"))
 
 
-def _piece_counts(vocabulary: DataFrame, model: bytes) -> DataFrame:
+def _piece_counts(vocabulary: DataFrame, load_counter: Callable[[], PieceCounter]) -> DataFrame:
     @F.arrow_udf("long")
     def n_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = SentencePieceProcessor(model_proto=model)
-        # A line feed in front takes the space that the model adds, and merges with nothing.
-        lead = len(tokenizer.encode("\n"))
+        count = load_counter()
         for keys in batches:
-            led = ["\n" + key.decode() for key in keys.to_numpy(zero_copy_only=False)]
-            counts = [len(pieces) - lead for pieces in tokenizer.encode(led, num_threads=1)]
-            yield pa.array(counts, pa.int64())
+            yield pa.array(count(keys.to_numpy(zero_copy_only=False).tolist()), pa.int64())
 
     return vocabulary.withColumn("weight", n_pieces("key"))

@@ -3,6 +3,7 @@ from itertools import product
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import AddedToken, Tokenizer
 
 from corvane.llm import jobs
 from corvane.llm.tables import read_corpus_table
@@ -35,5 +36,24 @@ def test_odd_rows_and_every_arrangement_of_spaces(spark, small_batches, model_fi
     assert_same_rows(counted.select("doc_id", "n_bytes", "n_tokens", "key"), expected)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_json_tokenizers_count_as_their_library_does(spark, small_batches, name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    # Made-up texts with the tokenizers' special strings in every position.
+    parts = [" ", "\n", "It's", "<|endoftext|>", "<|startoftext|>", "<|STARTOFTEXT|>"]
+    rows = [*ODD_ROWS, *enumerate(map("".join, product(parts, repeat=3)))]
+    encode = Tokenizer.from_file(path).encode
+    expected = [(n, len(encode(text or "", add_special_tokens=False))) for n, text in rows]
+    assert_same_rows(count_tokens(table(spark, rows), path).select("doc_id", "n_tokens"), expected)
+
+
+def test_a_token_that_swallows_spaces_is_refused(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.add_tokens([AddedToken("<mask>", lstrip=True)])
+    tokenizer.save(str(tmp_path / "masking.json"))
+    with pytest.raises(ValueError, match="sum over its pre-tokens"):
+        count_tokens(table(spark, []), tmp_path / "masking.json")
+
+
 def test_no_rows(spark, model_file):
     assert count_tokens(table(spark, []), model_file).collect() == []
