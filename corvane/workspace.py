@@ -10,7 +10,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cached_property
@@ -89,6 +89,18 @@ class Stored:
         frame.write.parquet(self._folder)
         self.frame: DataFrame = spark.read.schema(frame.schema).parquet(self._folder)
 
+    @classmethod
+    def result_of(
+        cls, spark: SparkSession, compute: Callable[[], DataFrame], purpose: str
+    ) -> "Stored":
+        """Store what ``compute`` returns, and delete the tables that it made on the way."""
+        outer = _made_in_block.get([])
+        with cleaned_up(spark):
+            result = cls(compute(), purpose)
+            _made_in_block.get().remove(result._folder)
+            outer.append(result._folder)
+        return result
+
     @cached_property
     def _measures(self) -> Row:
         is_small = len(self.frame.inputFiles()) <= _FILES_PER_MEASURING_TASK
