@@ -106,5 +106,11 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def folders(spark: SparkSession) -> set[Path]:
+    """The finished tables in the session's shared folder."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    return {marker.parent for marker in shared.glob("*/_SUCCESS")}
+
+
 def file_times(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}

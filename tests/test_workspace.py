@@ -1,5 +1,4 @@
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,11 +11,7 @@ from corvane.concurrency import run_together
 from corvane.plans import routes
 from corvane.sources.csv_files import write_csv
 from corvane.sources.tables import read_table, write_table
-
-
-def folders(spark) -> set[Path]:
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    return {marker.parent for marker in shared.glob("*/_SUCCESS")}
+from tests.support import folders
 
 
 def test_tables_are_stored_in_the_configured_folder(spark):
@@ -57,6 +52,24 @@ def test_cleaning_up_spares_everything_that_was_not_made_for_the_block(spark, tm
     assert result.count() == 3
 
 
+def test_a_result_outlives_its_steps_but_not_the_block_around_it(spark):
+    def evens():
+        return workspace.Stored(spark.range(10), "step").frame.where("id % 2 = 0")
+
+    def failing():
+        evens()
+        raise LookupError
+
+    before = folders(spark)
+    with workspace.cleaned_up(spark):
+        result = workspace.Stored.result_of(spark, evens, "result")
+        with pytest.raises(LookupError):
+            workspace.Stored.result_of(spark, failing, "nothing")
+        assert [folder.name.split("-")[0] for folder in folders(spark) - before] == ["result"]
+        assert result.rows == 5
+    assert folders(spark) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
