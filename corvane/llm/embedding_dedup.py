@@ -126,7 +126,7 @@ def link_vectors(
         F.first("embedding").alias("embedding"), F.count("*").alias("copies")
     )
     distinct = Stored(folded.withColumn("node", F.monotonically_increasing_id()), "vectors")
-    found = Stored(_links(distinct, search), "links")
+    found = Stored.result_of(vectors.sparkSession, lambda: _links(distinct, search), "links")
     own = distinct.frame.select("node", "digest", (F.col("copies") - 1).alias("n_links"))
     sums = (
         own.unionByName(found.frame.drop("root"), allowMissingColumns=True)

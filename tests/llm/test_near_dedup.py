@@ -13,7 +13,7 @@ from corvane.llm.tables import read_corpus_table
 from corvane.sources.tables import table_path
 from corvane.workspace import Stored
 from tests.llm.corpora import ODD_ROWS, lower_words, prose, table, with_clashes
-from tests.support import assert_same_rows, configured, run_sql
+from tests.support import assert_same_rows, configured, folders, run_sql
 
 VECTORS = "vec_id long, embedding array<float>, label int"
 
@@ -106,7 +106,11 @@ def test_the_embedding_job_matches_its_sql(spark, tmp_path):
     vectors = clustered_vectors(30, 10, 0.15).tolist()
     rows = [(n, vector, n % 3 or None) for n, vector in enumerate(vectors + vectors[:30])]
     table(spark, rows, VECTORS).write.parquet(table_path(tmp_path, "embeddings"))
-    found = jobs.embedding_duplicates(spark, tmp_path).toArrow()
+    before = folders(spark)
+    linked = jobs.embedding_duplicates(spark, tmp_path)
+    still_read = {file.split("/")[-2] for file in linked.inputFiles()}
+    assert {folder.name for folder in folders(spark) - before} <= still_read
+    found = linked.toArrow()
     assert_same_rows(found, run_sql(jobs_sql.EMBEDDING_DUPLICATES, tmp_path))
     assert not all(found["kept"].to_pylist())
 
