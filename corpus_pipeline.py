@@ -5,19 +5,21 @@ the stage before it kept. All but the last return the columns of the documents t
 are dropped. No rows in give no rows out.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvane.llm.decontamination import find_leaks
 from corvane.llm.jobs import mix_by_recipe
 from corvane.llm.language_id import identify_languages, learn_languages
+from corvane.llm.resumable import run_resumably
 from corvane.llm.simhash import drop_near_copies
 from corvane.llm.substring_dedup import remove_repeats
 from corvane.llm.support.batches import limit_transfers
 from corvane.llm.tables import read_corpus_table
 from corvane.operators.skew import use_all_cores
-from corvane.sources.tables import write_table
-from corvane.workspace import cleaned_up, new_folder
+from corvane.workspace import Stored
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
@@ -78,10 +80,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder, storing each result as Parquet."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to the documents of a data folder, storing each result as Parquet.
+
+    A result is deleted once the next one is written, so at most two are stored at a time.
+    """
+    docs, spent = read_corpus_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        output = new_folder(spark, name)
-        with cleaned_up(spark):
-            docs = write_table(stage(spark, docs, sf_dir), output)
+        result = Stored.result_of(spark, partial(stage, spark, docs, sf_dir), name)
+        if spent:
+            spent.release()
+        docs, spent = result.frame, result
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """As `run`, but keep every result under ``output``, so that a failed run can be resumed.
+
+    Returns where each result lies and how much text it holds; see `run_resumably`.
+    """
+    return run_resumably(spark, STAGES, sf_dir, output)

@@ -3,9 +3,10 @@ from itertools import cycle
 import pytest
 
 import corpus_pipeline
-from corvane.sources.tables import table_path, write_table
+from corvane.sources.tables import table_path
 from tests.llm.corpora import ODD_ROWS, table, with_clashes, words
 from tests.llm.test_language_id import speak
+from tests.support import folders
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 QUESTION = speak("aa", 20, seed=-100)
@@ -37,22 +38,24 @@ def data_dir(spark, tmp_path_factory, planted):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir, planted):
-    docs, lost = spark.read.parquet(table_path(data_dir, "documents")), []
-    schema, rows = docs.dtypes, planted
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = write_table(stage(spark, docs, data_dir), None)
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir, planted, tmp_path):
+    source, *filters, _ = corpus_pipeline.run_into(spark, data_dir, tmp_path).sort("step").collect()
+    schema, rows, lost = spark.read.parquet(source.location).dtypes, planted, []
+    for stage in filters:
+        docs = spark.read.parquet(stage.location)
         before, rows = rows, {row.doc_id: row for row in docs.collect()}
         lost.append(sorted(before.keys() - rows.keys()))
-        assert docs.dtypes == schema
+        assert docs.dtypes == schema and stage.n_rows == len(rows)
     assert lost == [[100, 101], [102], [106], [104]]
     assert rows.pop(103)[1::3] == (text := speak("aa", 100, 103) + "\n", len(text))
     assert rows[105].lang == "bb"
     assert all(row.text == planted[n][0] for n, row in rows.items())
 
 
-def test_the_whole_run_mixes_what_was_kept(spark, data_dir):
+def test_the_whole_run_mixes_what_was_kept_and_leaves_only_that(spark, data_dir):
+    before = folders(spark)
     mixed = corpus_pipeline.run(spark, data_dir).collect()
+    assert len(folders(spark) - before) == 1
     assert {row.lang for row in mixed} == {"aa", "bb", "cc"}
     assert {row.doc_id for row in mixed} <= {*range(12), 103, 105}
 
