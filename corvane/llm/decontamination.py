@@ -11,9 +11,9 @@ that holds too few triples of any items cannot match one, and is not embedded.
 import math
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from heapq import merge
 from itertools import groupby
 from operator import itemgetter
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from corvane.llm.support.batches import Fields, batch_bytes, per_text, unused_name, valid_text
 from corvane.llm.support.cgk import Walks, calibrated_walks, distance_within
-from corvane.llm.support.words import longer_ngrams, plain_words
+from corvane.llm.support.words import START, longer_ngrams, plain_words
 from corvane.workspace import Stored
 
 # Window sizes in words. An item takes the largest that it fills, so similar items share windows.
@@ -43,9 +43,9 @@ _LEAKS = "array<struct<item_id long, edits int>>"
 class Matching:
     """An item of n words matches a passage within ``max_edit_rate * n`` edits of whole words.
 
-    ``recall`` is the chance to find a passage with that many edits; an unedited one is always
-    found. A signature samples ``n_samples`` symbols. Items under ``min_words`` words are too
-    short to prove anything, and match nothing.
+    ``recall`` is the chance to find a passage with that many edits, scattered or in one run; an
+    unedited one is always found. A signature samples ``n_samples`` symbols. Items under
+    ``min_words`` words are too short to prove anything, and match nothing.
     """
 
     max_edit_rate: float = 0.15
@@ -81,11 +81,11 @@ def find_leaks(
     distinct = named.where("text != ''").distinct()
     stored = Stored(distinct, "items", size=F.sum(F.octet_length("text")))
     n_passes = math.ceil((stored["size"] or 1) / index_bytes)
-    walks, limit = cache(matching.walks), batch_bytes(docs.sparkSession)
+    limit = batch_bytes(docs.sparkSession)
 
     def leaks_of_block(number: int) -> Column:
         block = stored.frame.where(F.pmod(F.xxhash64("item_id", "text"), n_passes) == number)
-        index = _Index(block.toArrow(), matching, walks)
+        index = _Index(block.toArrow(), matching)
         return per_text("text", index.search, f"leaks {_LEAKS}", limit)["leaks"]
 
     found = docs.withColumn("leaks", leaks_of_block(0))
@@ -118,7 +118,7 @@ def _matches(docs: DataFrame, searches: Iterator[Column]) -> DataFrame:
 class _Index:
     """The signatures of a block of items, by window size."""
 
-    def __init__(self, items: pa.Table, matching: Matching, walks: Callable[..., Walks]) -> None:
+    def __init__(self, items: pa.Table, matching: Matching) -> None:
         words = plain_words(items["text"].combine_chunks(), digits=True)
         self._matching, self._ids = matching, items["item_id"].to_pylist()
         self._tokens, self._firsts = words.hashes(), words.firsts
@@ -133,17 +133,19 @@ class _Index:
             size, edits = _SIZES[grade], matching.max_edits((*_SIZES, _LONGEST_PIECE)[grade + 1])
             numbers, offsets = np.array(members).T
             windows = sliding_window_view(self._tokens, size)[words.firsts[numbers] + offsets]
-            self._tables.append(_Table(windows, numbers, offsets, edits, walks(size, edits)))
+            walks = matching.walks(size, edits)
+            self._tables.append(_Table(windows, numbers, offsets, edits, walks))
 
     def search(self, texts: pa.Array) -> Fields:
         words = plain_words(texts, digits=True)
-        tokens = np.append(words.hashes(), np.zeros(_LONGEST_PIECE, np.uint64))
+        # A passage that lacks words is best matched by a window that reaches out of its text.
+        tokens = np.pad(words.hashes(), _LONGEST_PIECE, constant_values=START)
         triples, owners = _triples(tokens), words.owners
         streams = [table.collisions(tokens, triples, owners) for table in self._tables]
         leaks: list[list[tuple[int, int]]] = [[] for _ in range(len(texts))]
         # Items with a common template collide by the thousand, so only one text's are held.
         for owner, found in groupby(merge(*streams, key=itemgetter(0)), key=itemgetter(0)):
-            first, end = words.firsts[owner : owner + 2].tolist()
+            first, end = (words.firsts[owner : owner + 2] + _LONGEST_PIECE).tolist()
             candidates = sorted({(item, place - first) for _, item, place in found})
             for item, places in groupby(candidates, key=itemgetter(0)):
                 edits = self._edits(item, tokens[first:end], [place for _, place in places])
@@ -176,8 +178,12 @@ class _Table:
     def collisions(
         self, tokens: np.ndarray, triples: np.ndarray, owners: np.ndarray
     ) -> Iterator[tuple[int, int, int]]:
-        """In text order: a text, an item that collides with it, and where the item would start."""
-        hopeful = self._hopeful(triples, len(owners))
+        """In text order: a text, an item that collides with it, and where the item would start.
+
+        There is a window around each word, and it belongs to that word's text.
+        """
+        earliest = _LONGEST_PIECE - self._size // 2
+        hopeful = earliest + self._hopeful(triples[earliest:], len(owners))
         at_once = _SIGNATURES_AT_ONCE // len(self._walks)
         for first in range(0, len(hopeful), at_once):
             starts = hopeful[first : first + at_once]
@@ -187,7 +193,7 @@ class _Table:
             collides = counts.any(axis=1)
             for start, own_ends, sizes in zip(starts[collides], ends[collides], counts[collides]):
                 slots = np.repeat(own_ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-                pieces, owner = np.unique(self._pieces[slots]), int(owners[start])
+                pieces, owner = np.unique(self._pieces[slots]), int(owners[start - earliest])
                 found = zip(self._items[pieces].tolist(), (start - self._offsets[pieces]).tolist())
                 yield from ((owner, item, place) for item, place in found)
 

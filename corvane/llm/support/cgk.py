@@ -8,9 +8,12 @@ small Hamming distance. A signature samples a few coordinates of one such embedd
 
 import math
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 _TRIALS = 1_000
 _WALKS_AT_ONCE = 32
@@ -56,26 +59,52 @@ class Walks:
         return signatures
 
 
+@cache
 def calibrated_walks(size: int, edits: int, recall: float, n_samples: int, seed: int) -> Walks:
-    """The fewest walks with which the share ``recall`` of pairs ``edits`` apart collide.
+    """The fewest walks that find the share ``recall`` of copies with ``edits`` edits of each shape.
 
     The published bounds on distortion are far too loose to size an index, so this is measured on
-    random sequences with random substitutions, insertions and deletions.
+    random sequences. Scattered insertions and deletions largely cancel. One run of them puts two
+    walks furthest out of step, and is hardest where a stratum begins, just before a sample.
     """
-    rng = random.Random(seed)
-    originals = [[rng.getrandbits(64) for _ in range(size + edits)] for _ in range(_TRIALS)]
-    missed = np.array([[s[:size], _edited(s, size, edits, rng)] for s in originals], np.uint64)
+    rng, n_strata = random.Random(seed), min(n_samples, size)
+    sequences = [[rng.getrandbits(64) for _ in range(size + edits)] for _ in range(_TRIALS)]
+    originals = np.array(sequences, np.uint64)[:, :size]
+    shapes = [np.array([_edited(s, size, edits, rng) for s in sequences], np.uint64)]
+    others = np.random.default_rng(seed).integers(2**64, size=(2, _TRIALS, edits), dtype=np.uint64)
+    for place in size * np.arange(n_strata) // n_strata:
+        cut = max(place - edits // 2, 0)
+        head, tail = originals[:, :cut], originals[:, cut + edits :]
+        shapes.append(np.hstack([others[0], head, tail, others[1]]))
+        shapes.append(np.hstack([originals[:, :place], others[0], originals[:, place:]]))
+        shapes.append(np.hstack([originals[:, :place], others[0], originals[:, place + edits :]]))
+    draw = cache(partial(Walks.draw, size, n_samples, seed))
+    needed = max(_walks_needed(originals, texts, recall, draw) for texts in shapes)
+    if needed > _MOST_WALKS:
+        raise ValueError(f"Recall {recall} at {edits} edits in {size} symbols needs fewer samples")
+    return draw(range(needed))
+
+
+def _walks_needed(
+    originals: np.ndarray, texts: np.ndarray, recall: float, draw: Callable[[range], Walks]
+) -> float:
+    """After how many walks the share ``recall`` of originals has met a window of its own text."""
+    size = originals.shape[1]
+    missed = np.hstack([originals[:, None], sliding_window_view(texts, size, axis=1)])
+    # Two standard errors more, so that lucky trials do not leave the index too small.
+    margin = 2 * math.sqrt(recall * (1 - recall) / _TRIALS)
+    wanted = math.ceil(min(recall + margin, 1) * _TRIALS)
     found_at: list[int] = []
     for first in range(0, _MOST_WALKS, _WALKS_AT_ONCE):
-        walks = Walks.draw(size, n_samples, seed, range(first, first + _WALKS_AT_ONCE))
-        collides = walks.signatures(missed[:, 0]) == walks.signatures(missed[:, 1])
+        walks = draw(range(first, first + _WALKS_AT_ONCE))
+        signatures = walks.signatures(missed.reshape(-1, size)).reshape(len(walks), len(missed), -1)
+        collides = (signatures[:, :, :1] == signatures[:, :, 1:]).any(axis=2)
         is_found = collides.any(axis=0)
         found_at += sorted(first + collides.argmax(axis=0)[is_found])
         missed = missed[~is_found]
-        if len(found_at) >= recall * _TRIALS:
-            last_needed = found_at[math.ceil(recall * _TRIALS) - 1]
-            return Walks.draw(size, n_samples, seed, range(last_needed + 1))
-    raise ValueError(f"Recall {recall} at {edits} edits in {size} symbols needs fewer samples")
+        if len(found_at) >= wanted:
+            return found_at[wanted - 1] + 1
+    return math.inf
 
 
 def _edited(sequence: list[int], size: int, edits: int, rng: random.Random) -> list[int]:

@@ -2,6 +2,7 @@ import random
 import re
 from pathlib import Path
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -63,6 +64,24 @@ def test_recall_at_the_most_edits_allowed(spark):
     assert sum(row.contaminated for row in found) >= matching.recall * len(rows)
 
 
+@pytest.mark.parametrize(
+    "n_old, n_new, where", [(1, 0, 0.0), (1, 0, 0.25), (1, 0, 0.5), (0, 1, 0.5)]
+)
+def test_recall_with_one_phrase_left_out_or_put_in(spark, n_old, n_new, where):
+    matching, sizes = Matching(), [27, 47, 50, 60] * 50
+    items = [(n, prose(size, 2_000 + n, 100_000)) for n, size in enumerate(sizes)]
+    rows = []
+    for n, text in items:
+        passage, run = text.split(), matching.max_edits(sizes[n])
+        place = round(where * (len(passage) - n_old * run))
+        passage[place : place + n_old * run] = [f"edited{k}" for k in range(n_new * run)]
+        around = prose(40 if n % 3 else 0, n)
+        rows.append((n, f"{around} {' '.join(passage)} {around}"))
+    found = find_leaks(table(spark, rows), table(spark, items, ITEMS)).collect()
+    assert all(leak.item_id == row.doc_id for row in found for leak in row.leaks)
+    assert sum(row.contaminated for row in found) >= matching.recall * len(rows)
+
+
 def test_odd_rows_against_a_benchmark_in_several_blocks(spark, small_batches):
     question = "Which café on the Rue Neuve first served crêpes to the king, and in what year?"
     other = "one two three four five six seven eight nine ten"
