@@ -11,9 +11,9 @@ that holds too few triples of any items cannot match one, and is not embedded.
 import math
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, partial, reduce
 from heapq import merge
 from itertools import groupby
 from operator import itemgetter
@@ -67,6 +67,10 @@ class Matching:
         return calibrated_walks(size, edits, self.recall, self.n_samples, self.seed)
 
 
+# A cache is pickled by name, so no code that is sent to the tasks may refer to this one.
+_cached_walks = cache(Matching.walks)
+
+
 def find_leaks(
     docs: DataFrame, items: DataFrame, matching: Matching = Matching(), index_bytes: int = 4 << 20
 ) -> DataFrame:
@@ -81,11 +85,11 @@ def find_leaks(
     distinct = named.where("text != ''").distinct()
     stored = Stored(distinct, "items", size=F.sum(F.octet_length("text")))
     n_passes = math.ceil((stored["size"] or 1) / index_bytes)
-    limit = batch_bytes(docs.sparkSession)
+    walks, limit = partial(_cached_walks, matching), batch_bytes(docs.sparkSession)
 
     def leaks_of_block(number: int) -> Column:
         block = stored.frame.where(F.pmod(F.xxhash64("item_id", "text"), n_passes) == number)
-        index = _Index(block.toArrow(), matching)
+        index = _Index(block.toArrow(), matching, walks)
         return per_text("text", index.search, f"leaks {_LEAKS}", limit)["leaks"]
 
     found = docs.withColumn("leaks", leaks_of_block(0))
@@ -118,7 +122,7 @@ def _matches(docs: DataFrame, searches: Iterator[Column]) -> DataFrame:
 class _Index:
     """The signatures of a block of items, by window size."""
 
-    def __init__(self, items: pa.Table, matching: Matching) -> None:
+    def __init__(self, items: pa.Table, matching: Matching, walks: Callable[..., Walks]) -> None:
         words = plain_words(items["text"].combine_chunks(), digits=True)
         self._matching, self._ids = matching, items["item_id"].to_pylist()
         self._tokens, self._firsts = words.hashes(), words.firsts
@@ -133,8 +137,8 @@ class _Index:
             size, edits = _SIZES[grade], matching.max_edits((*_SIZES, _LONGEST_PIECE)[grade + 1])
             numbers, offsets = np.array(members).T
             windows = sliding_window_view(self._tokens, size)[words.firsts[numbers] + offsets]
-            walks = matching.walks(size, edits)
-            self._tables.append(_Table(windows, numbers, offsets, edits, walks))
+            own_walks = walks(size, edits)
+            self._tables.append(_Table(windows, numbers, offsets, edits, own_walks))
 
     def search(self, texts: pa.Array) -> Fields:
         words = plain_words(texts, digits=True)

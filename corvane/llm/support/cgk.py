@@ -59,7 +59,6 @@ class Walks:
         return signatures
 
 
-@cache
 def calibrated_walks(size: int, edits: int, recall: float, n_samples: int, seed: int) -> Walks:
     """The fewest walks that find the share ``recall`` of copies with ``edits`` edits of each shape.
 
