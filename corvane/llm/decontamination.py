@@ -9,6 +9,7 @@ that holds too few triples of any items cannot match one, and is not embedded.
 """
 
 import math
+import warnings
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -20,13 +21,14 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corvane.llm.support.batches import Fields, batch_bytes, per_text, unused_name, valid_text
 from corvane.llm.support.cgk import Walks, calibrated_walks, distance_within
-from corvane.llm.support.words import START, longer_ngrams, plain_words
+from corvane.llm.support.words import START, Words, longer_ngrams, plain_words, scramble
 from corvane.workspace import Stored
 
 # Window sizes in words. An item takes the largest that it fills, so similar items share windows.
@@ -35,6 +37,8 @@ _SIZES = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 18, 22, 27, 33, 40, 48, 58)
 _LONGEST_PIECE = 64
 _TRIPLE_BITS = 23
 _SIGNATURES_AT_ONCE = 1 << 16
+# Scripts without spaces between words. As in Han, each of their characters counts as a word.
+_UNSPACED = r"[\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 _LEAKS = "array<struct<item_id long, edits int>>"
 
@@ -45,7 +49,8 @@ class Matching:
 
     ``recall`` is the chance to find a passage with that many edits, scattered or in one run; an
     unedited one is always found. A signature samples ``n_samples`` symbols. Items under
-    ``min_words`` words are too short to prove anything, and match nothing.
+    ``min_words`` words match only without edits. Those that are also under ``min_chars`` letters
+    and digits, such as "yes", are too short to prove anything: they are skipped with a warning.
     """
 
     max_edit_rate: float = 0.15
@@ -53,14 +58,19 @@ class Matching:
     n_samples: int = 4
     min_words: int = 8
     seed: int = 0
+    min_chars: int = 8
 
     def __post_init__(self) -> None:
         if not (0 <= self.max_edit_rate < 0.5 and 0 < self.recall < 1):
             raise ValueError(f"Need 0 <= max_edit_rate < 0.5 and 0 < recall < 1, not {self}")
-        if self.n_samples < 1 or self.min_words < 1:
-            raise ValueError(f"Need at least one sample and one word, not {self}")
+        if min(self.n_samples, self.min_words, self.min_chars) < 1:
+            raise ValueError(f"Need at least one sample, one word and one character, not {self}")
 
     def max_edits(self, n_words: int) -> int:
+        return self.edits_in(n_words) if n_words >= self.min_words else 0
+
+    def edits_in(self, n_words: int) -> int:
+        """The edits that fall to so many words of an item that may be edited."""
         return math.floor(self.max_edit_rate * n_words + 1e-9)
 
     def walks(self, size: int, edits: int) -> Walks:
@@ -119,29 +129,47 @@ def _matches(docs: DataFrame, searches: Iterator[Column]) -> DataFrame:
     return merged.frame
 
 
+def _words(texts: pa.Array) -> Words:
+    return plain_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "), digits=True)
+
+
+def _long_enough(words: Words, ids: list[int | None], matching: Matching) -> np.ndarray:
+    """The numbers of the items to search for. A warning names all the others."""
+    is_kept = words.counts >= matching.min_words
+    for item in np.flatnonzero(~is_kept):
+        own = slice(*words.firsts[item : item + 2])
+        spellings = (words.data[a:b].decode() for a, b in zip(words.starts[own], words.ends[own]))
+        is_kept[item] = sum(map(len, spellings)) >= matching.min_chars
+    if skipped := [ids[item] for item in np.flatnonzero(~is_kept)]:
+        problem = f"Items under min_chars={matching.min_chars} are not searched for: {skipped}"
+        warnings.warn(problem, stacklevel=2)
+    return np.flatnonzero(is_kept)
+
+
 class _Index:
     """The signatures of a block of items, by window size."""
 
     def __init__(self, items: pa.Table, matching: Matching, walks: Callable[..., Walks]) -> None:
-        words = plain_words(items["text"].combine_chunks(), digits=True)
+        words = _words(items["text"].combine_chunks())
         self._matching, self._ids = matching, items["item_id"].to_pylist()
         self._tokens, self._firsts = words.hashes(), words.firsts
         pieces = defaultdict(list)
-        for item in np.flatnonzero(words.counts >= matching.min_words):
+        for item in _long_enough(words, self._ids, matching):
             n_pieces = math.ceil(words.counts[item] / _LONGEST_PIECE)
             length = words.counts[item] // n_pieces
             grade = bisect_right(_SIZES, length) - 1
-            pieces[grade] += [(item, no * length) for no in range(n_pieces)]
+            longest = (*_SIZES, _LONGEST_PIECE)[grade + 1]
+            edits = matching.edits_in(longest) if matching.max_edits(words.counts[item]) else 0
+            pieces[_SIZES[grade], edits] += [(item, no * length) for no in range(n_pieces)]
         self._tables = []
-        for grade, members in pieces.items():
-            size, edits = _SIZES[grade], matching.max_edits((*_SIZES, _LONGEST_PIECE)[grade + 1])
+        for (size, edits), members in pieces.items():
             numbers, offsets = np.array(members).T
             windows = sliding_window_view(self._tokens, size)[words.firsts[numbers] + offsets]
-            own_walks = walks(size, edits)
+            own_walks = walks(size, edits) if edits else _Verbatim()
             self._tables.append(_Table(windows, numbers, offsets, edits, own_walks))
 
     def search(self, texts: pa.Array) -> Fields:
-        words = plain_words(texts, digits=True)
+        words = _words(texts)
         # A passage that lacks words is best matched by a window that reaches out of its text.
         tokens = np.pad(words.hashes(), _LONGEST_PIECE, constant_values=START)
         triples, owners = _triples(tokens), words.owners
@@ -166,11 +194,26 @@ class _Index:
         return edits if edits <= allowed else None
 
 
+class _Verbatim:
+    """In place of walks where no edit is allowed: one signature, of all the words of a window."""
+
+    def __len__(self) -> int:
+        return 1
+
+    def signatures(self, windows: np.ndarray) -> np.ndarray:
+        return reduce(lambda hashes, words: scramble(hashes) ^ words, windows.T)[None]
+
+
 class _Table:
     """The hash tables for one window size, as one sorted array of signatures."""
 
     def __init__(
-        self, windows: np.ndarray, items: np.ndarray, offsets: np.ndarray, edits: int, walks: Walks
+        self,
+        windows: np.ndarray,
+        items: np.ndarray,
+        offsets: np.ndarray,
+        edits: int,
+        walks: Walks | _Verbatim,
     ) -> None:
         self._size, self._items, self._offsets = windows.shape[1], items, offsets
         self._min_triples = self._size - 2 - 3 * edits

@@ -101,6 +101,39 @@ def test_odd_rows_against_a_benchmark_in_several_blocks(spark, small_batches):
     assert all(row.contaminated == bool(row.leaks) and row.item_id == "mine" for row in found)
 
 
+def test_short_items_match_without_edits(spark):
+    # The questions are made up for the test.
+    items = [(1, "Who founded Velmora?"), (2, "Quillwortish"), (3, "Is a tarn as deep as fjords?")]
+    planted = {
+        (1, "He asked: WHO founded  Velmora, and when?"): [(1, 0)],
+        (2, "who founded Velmoras"): [],
+        (3, "who founded"): [],
+        (4, "Velmora"): [],
+        (5, "quillwortish"): [(2, 0)],
+        (6, f"{prose(50, 1)} is a tarn as deep as fjords"): [(3, 0)],
+        (7, "Is a tarn as deep as seas?"): [],
+    }
+    found = find_leaks(table(spark, list(planted)), table(spark, items, ITEMS)).collect()
+    assert {(row.doc_id, row.text): list(map(tuple, row.leaks)) for row in found} == planted
+
+
+def test_items_are_found_inside_text_without_spaces(spark):
+    # The sentences are made up for the test.
+    thai, kana = "แมวสีดำนอนอยู่บนหลังคาบ้านของใคร", "くろいネコはだれのうちでねていますか"
+    rows = [(1, f"เขาถามว่า{thai}กันแน่"), (2, f"では{kana}ときいた"), (3, kana.replace("く", "し"))]
+    docs = table(spark, [*rows, (4, thai[:12] + kana[:9])])
+    found = find_leaks(docs, table(spark, [(1, thai), (2, kana)], ITEMS))
+    expected = [(1, [1], [0]), (2, [2], [0]), (3, [2], [1]), (4, [], [])]
+    assert_same_rows(found.select("doc_id", "leaks.item_id", "leaks.edits"), expected)
+
+
+def test_items_under_the_floor_are_named_and_the_floor_can_be_lowered(spark):
+    docs, items = table(spark, [(1, "oh yes it is")]), table(spark, [(7, "Yes!")], ITEMS)
+    with pytest.warns(UserWarning, match=r"not searched for: \[7\]"):
+        assert not find_leaks(docs, items).first().contaminated
+    assert find_leaks(docs, items, Matching(min_chars=1)).first().contaminated
+
+
 def test_further_blocks_of_a_benchmark_store_no_copy_of_the_corpus(spark):
     items = [(n, prose(30, 700 + n, 100_000)) for n in range(12)]
     rows = [(n, f"{prose(8_000, n, 100_000)} {items[n % 12][1]}") for n in range(40)]
