@@ -7,16 +7,13 @@ travel in packed blocks instead, at six to eight bytes each:
 2. Each shard reduces what it gets and answers every block, value for value, without the keys.
 3. Each batch is grouped with its answers and works out its results.
 
-There are as many shards as batches, so both stay the same size as a corpus grows. When a batch
-would have to write to more than ``spark.corvane.fanOut`` shards, layers of relays reduce the
-blocks on their way. So blocks stay large, and even a key that is in every text reaches a task only
-about that many times.
+There are as many shards as batches, so both hold about the same number of keys as a corpus grows.
+A key that is in every text reaches its shard once per batch.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -27,7 +24,6 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from corvane import settings
 from corvane.llm.support.batches import (
     ROW_BYTES,
     Fields,
@@ -39,10 +35,8 @@ from corvane.llm.support.batches import (
 )
 from corvane.llm.support.words import joined
 
-FAN_OUT = "spark.corvane.fanOut"
-
-_QUESTIONS = "node long, sender long, keys binary, values binary"
-_ANSWERS = "node long, sender long, changes binary"
+_QUESTIONS = "shard long, sender long, keys binary, values binary"
+_ANSWERS = "shard long, sender long, changes binary"
 
 
 class Entries(NamedTuple):
@@ -82,7 +76,7 @@ def with_corpus_totals(
         valid_text("text").alias("text"), number.cast("long").alias("number"), others.alias("row")
     )
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 1
-    network = _Network.of(math.ceil(size / limit), settings.positive(spark, FAN_OUT, 8192), reduce)
+    n_shards = math.ceil(size / limit)
 
     def prepare(batch: pa.RecordBatch) -> tuple[Reading, _Tally, np.ndarray]:
         reading = read(batch["text"], batch["number"].to_numpy())
@@ -90,11 +84,15 @@ def with_corpus_totals(
         tally = _Tally(keys, values, reduce)
         distinct_routes = np.empty(len(tally.keys), routes.dtype)
         distinct_routes[tally.slots] = routes
-        return reading, tally, network.exits(distinct_routes)
+        shards = distinct_routes % np.uint32(n_shards)
+        return reading, tally, shards.astype(np.min_scalar_type(n_shards))
 
     def ask(arriving: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, batch in _named(text_batches(arriving, limit)):
-            yield from network.questions(name, *prepare(batch)[1:]).to_batches()
+            yield from _questions(name, *prepare(batch)[1:]).to_batches()
+
+    def answer(blocks: pa.Table) -> pa.Table:
+        return _answers(blocks, reduce)
 
     def wrap(arriving: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, batch in _named(text_batches(arriving, limit)):
@@ -103,14 +101,15 @@ def with_corpus_totals(
     def finish(wrapped: pa.Table, answers: pa.Table) -> pa.Table:
         _require_repeatable(len(wrapped) == 1)
         batch = pa.ipc.open_stream(wrapped["batch"][0].as_buffer()).read_next_batch()
-        reading, tally, exits = prepare(batch)
-        totals, slots = tally.totals(exits, answers), tally.slots
+        reading, tally, shards = prepare(batch)
+        totals, slots = tally.totals(shards, answers), tally.slots
         del tally
         found = as_struct(reading.results(totals, slots), kind)
         return pa.table({"row": batch["row"], "found": found})
 
     ordered = rows.sortWithinPartitions("number", "text")
-    answered = network.answers(ordered.mapInArrow(ask, _QUESTIONS)).groupBy("sender")
+    asked = ordered.mapInArrow(ask, _QUESTIONS).groupBy("shard")
+    answered = asked.applyInArrow(answer, _ANSWERS).groupBy("sender")
     batches = ordered.mapInArrow(wrap, "sender long, batch binary").groupBy("sender")
     schema = rows.select("row", F.lit(None).cast(f"struct<{fields}>").alias("found")).schema
     return batches.cogroup(answered).applyInArrow(finish, schema).select("row.*", "found.*")
@@ -132,91 +131,47 @@ class _Tally:
         self.slots = np.empty_like(slots)
         self.slots[order] = slots
 
-    def totals(self, exits: np.ndarray, answers: pa.Table) -> np.ndarray:
+    def totals(self, shards: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The corpus-wide value of each key, from the answers to the blocks that were sent."""
-        changes = _unpack(answers.sort_by("node")["changes"])
+        changes = _unpack(answers.sort_by("shard")["changes"])
         _require_repeatable(sum(map(len, changes)) == len(self.keys))
         totals = self.values.copy()
         if changes:
-            totals[np.argsort(exits, kind="stable")] ^= np.concatenate(changes)
+            totals[np.argsort(shards, kind="stable")] ^= np.concatenate(changes)
         return totals
 
 
-class _Inbox(_Tally):
-    """The blocks that reached one shard or relay."""
-
-    def __init__(self, blocks: pa.Table, reduce: np.ufunc) -> None:
-        gaps = _unpack(blocks["keys"])
-        self._addresses = blocks.select(["node", "sender"])
-        self._bounds = np.cumsum([0, *map(len, gaps)])
-        self._sent = np.concatenate(_unpack(blocks["values"]))
-        keys = np.concatenate([np.cumsum(block.view(np.uint64)) for block in gaps])
-        del gaps
-        super().__init__(keys, self._sent, reduce)
-
-    def answer(self, totals: np.ndarray) -> pa.Table:
-        """Most keys occur in one batch only, so the bits by which totals differ are mostly zero."""
-        changes = _pack(totals[self.slots] ^ self._sent, self._bounds)
-        return self._addresses.append_column("changes", changes)
+def _questions(sender: int, tally: _Tally, shards: np.ndarray) -> pa.Table:
+    """A block of a batch's keys and values for each shard that has any of them."""
+    order = np.argsort(shards, kind="stable")
+    keys, shards = tally.keys[order], shards[order]
+    firsts = np.flatnonzero(np.diff(shards, prepend=-1))
+    bounds = np.append(firsts, len(keys))
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    gaps[firsts] = keys[firsts]
+    return pa.table(
+        {
+            "shard": shards[firsts].astype(np.int64),
+            "sender": np.full(len(firsts), sender),
+            "keys": _pack(gaps, bounds),
+            "values": _pack(tally.values[order], bounds),
+        }
+    )
 
 
-@dataclass(frozen=True)
-class _Network:
-    """``layers`` layers of ``fan_out ** layers`` groups; the last holds the shards.
+def _answers(blocks: pa.Table, reduce: np.ufunc) -> pa.Table:
+    """For each block that reached one shard, the bits by which the totals differ from its values.
 
-    At each step a block's group number loses a digit that came from its batch and gains one that
-    comes from its keys, so equal keys from anywhere end in the same shard.
+    Most keys occur in one batch only, so these are mostly zero.
     """
-
-    fan_out: int
-    layers: int
-    reduce: np.ufunc
-
-    @classmethod
-    def of(cls, shards: int, most: int, reduce: np.ufunc) -> "_Network":
-        layers = next(n for n in count(1) if max(most, 2) ** n >= shards)
-        return cls(math.ceil(shards ** (1 / layers)), layers, reduce)
-
-    def exits(self, routes: np.ndarray) -> np.ndarray:
-        return (routes % np.uint32(self.fan_out)).astype(np.min_scalar_type(self.fan_out))
-
-    def questions(self, sender: int, tally: _Tally, exits: np.ndarray) -> pa.Table:
-        order, sizes = np.argsort(exits, kind="stable"), np.bincount(exits)
-        used = np.flatnonzero(sizes)
-        bounds = np.append(0, np.cumsum(sizes[used]))
-        keys = tally.keys[order]
-        gaps = np.diff(keys, prepend=np.uint64(0))
-        gaps[bounds[:-1]] = keys[bounds[:-1]]
-        return pa.table(
-            {
-                "node": sender * self.fan_out % self.fan_out**self.layers + used,
-                "sender": np.full(len(used), sender),
-                "keys": _pack(gaps, bounds),
-                "values": _pack(tally.values[order], bounds),
-            }
-        )
-
-    def answers(self, questions: DataFrame, layer: int = 1) -> DataFrame:
-        def settle(blocks: pa.Table) -> pa.Table:
-            inbox = _Inbox(blocks, self.reduce)
-            return inbox.answer(inbox.values)
-
-        def relay(blocks: pa.Table) -> tuple[_Inbox, np.ndarray]:
-            inbox = _Inbox(blocks, self.reduce)
-            return inbox, self.exits(inbox.keys // self.fan_out ** (layer - 1))
-
-        def pass_on(blocks: pa.Table) -> pa.Table:
-            return self.questions(blocks["node"][0].as_py(), *relay(blocks))
-
-        def pass_back(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-            inbox, exits = relay(blocks)
-            return inbox.answer(inbox.totals(exits, answers))
-
-        nodes = questions.groupBy("node")
-        if layer == self.layers:
-            return nodes.applyInArrow(settle, _ANSWERS)
-        answered = self.answers(nodes.applyInArrow(pass_on, _QUESTIONS), layer + 1)
-        return nodes.cogroup(answered.groupBy("sender")).applyInArrow(pass_back, _ANSWERS)
+    gaps = _unpack(blocks["keys"])
+    bounds = np.cumsum([0, *map(len, gaps)])
+    sent = np.concatenate(_unpack(blocks["values"]))
+    keys = np.concatenate([np.cumsum(block.view(np.uint64)) for block in gaps])
+    del gaps
+    tally = _Tally(keys, sent, reduce)
+    changes = _pack(tally.values[tally.slots] ^ sent, bounds)
+    return blocks.select(["shard", "sender"]).append_column("changes", changes)
 
 
 def _named(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

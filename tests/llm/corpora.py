@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvane.llm.support.batches import BATCH_BYTES
-from corvane.llm.support.corpus_totals import FAN_OUT
 from corvane.llm.support.weighted_sums import HOT_KEYS
 from corvane.sources.tables import local_table, write_table
 
-# Limits so low that a few rows make many batches, two layers of shards, and rare keys.
+# Limits so low that a few rows make many batches, many shards, and rare keys.
 SMALL_BATCHES = {
     BATCH_BYTES: 20_000,
-    FAN_OUT: 4,
     HOT_KEYS: 20,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
     "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from corvane.llm import jobs, jobs_sql
 from corvane.llm.substring_dedup import remove_repeats, rolling_hashes
+from corvane.llm.support.batches import BATCH_BYTES
 from tests.llm.corpora import ODD_ROWS, prose, table, with_clashes, words
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, configured, run_sql
 
 
 def brute_force(rows, size):
@@ -47,6 +48,15 @@ def test_odd_rows_match_brute_force(spark, small_batches, size):
     assert {row.number for row in cleaned} == {"mine"}
 
 
+def test_any_number_of_shards_takes_one_grouping_step(spark, capsys):
+    rows = [(n, f"{prose(20, n)} {prose(10, 7)} {'x' * 2_000}") for n in range(10)]
+    with configured(spark, {BATCH_BYTES: 1}):
+        cleaned = remove_repeats(table(spark, rows), 3).select("doc_id", "n_words", "n_removed")
+    cleaned.explain()
+    assert capsys.readouterr().out.count("FlatMapGroupsInArrow") == 1
+    assert_same_rows(cleaned, [row[:3] for row in brute_force(rows, 3)])
+
+
 def test_the_layout_around_a_cut_stays(spark):
     rows = [(1, "a b c"), (2, " x\n\na  b\tc\ny é "), (3, "z a b c\n"), (4, "a b c")]
     cleaned = remove_repeats(table(spark, rows), 3).select("doc_id", "text")
