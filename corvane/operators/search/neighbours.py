@@ -1,27 +1,31 @@
 """Each document's most similar other documents, by exact prefix filtering.
 
 1. Documents with the same term counts are folded into one, so copies cost nothing.
-2. Each unit vector lists its terms from rare to common. Its tail is the common end that is too
-   short to give the least score alone, and its prefix is the rest (Bayardo et al., 2007).
-3. Only prefixes are joined, and their products are summed per pair. Tails can add no more than the
-   length of the longer one, so pairs that would still fall short are dropped.
-4. The few others are scored on all their terms.
+2. Their vectors are dealt into blocks of bounded size, which are stored once.
+3. Tasks read the blocks two at a time. They sum the products of the rarer terms per pair, drop the
+   pairs that the commoner terms could not lift to the least score, and score the others in full.
+4. Only a document's best partners leave a task, so no candidate pair is shuffled or stored.
 
-No neighbour is missed. The work grows with the number of pairs that share a prefix term.
+No neighbour is missed. Disk use grows with the corpus, and time with the pairs of blocks.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corvane import settings
 from corvane.functions.text import cosine_terms, term_counts
 from corvane.operators.ordering import best_first, top_k_per_group
+from corvane.operators.search.vector_blocks import BLOCKS, PAIRS, Block, closest_pairs, pack_block
 from corvane.operators.search.vocabulary import Vocabulary, smooth_idf, term_totals
-from corvane.operators.skew import find_hot_keys, join_evenly, salted_join
+from corvane.operators.skew import find_hot_keys, salted_join
 from corvane.workspace import Stored
 
-# A tail's greatest length, as a share of the least score. What it leaves is the bar of step 3.
-_TAIL_SHARE = 0.85
-_SCORE_SLACK = 1e-12
+# A packed posting is so small that this many count as one row of a task's load.
+_POSTINGS_PER_ROW = 5
 
 
 def nearest_neighbours(docs: DataFrame, k: int = 10, min_score: float = 0.5) -> DataFrame:
@@ -40,10 +44,9 @@ def nearest_neighbours(docs: DataFrame, k: int = 10, min_score: float = 0.5) ->
         "originals",
     ).frame
 
-    vectors = Stored(_vectors(bags, originals, _TAIL_SHARE * min_score), "vectors").frame
-    candidates = Stored(_candidates(vectors, bags.rows, min_score), "candidates")
-    pairs = Stored(_close_pairs(candidates, vectors, min_score), "pairs").frame
-    candidates.release()
+    blocks = Stored(_blocks(bags, originals), "blocks")
+    pairs = Stored(_close_pairs(blocks.frame, k + 1, min_score), "pairs").frame
+    blocks.release()
     lists = _shared_lists(pairs, originals, k + 1)
 
     many_copies = find_hot_keys(members, ["bag_id"], at_most=bags.rows)
@@ -55,53 +58,39 @@ def _closest(pairs: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(pairs, ["doc_id"], [best_first("score"), "partner"], k)
 
 
-def _vectors(bags: Stored, originals: DataFrame, longest_tail: float) -> DataFrame:
-    """(doc_id, term, weight, in_prefix, tail), where ``tail`` is the length of the document's."""
+def _blocks(bags: Stored, originals: DataFrame) -> DataFrame:
+    """The vectors of the originals, a row per block."""
+    spark = originals.sparkSession
     counts = bags.frame.select("doc_id", F.inline("bag"))
     vocabulary = Vocabulary.store(term_totals(counts, F.lit(bags.rows), smooth_idf))
-    distinct = bags.frame.join(originals, "doc_id", "left_semi").select("doc_id", F.inline("bag"))
-    document, weight = Window.partitionBy("doc_id"), F.col("tf") * F.col("idf")
-    length, so_far = (
-        F.sqrt(F.sum(weight * weight).over(terms))
-        for terms in (document, document.orderBy(F.desc("df"), "term"))
-    )
-    scaled = vocabulary.attach(distinct).select(
-        "doc_id", "term", (weight / length).alias("weight"), (so_far / length).alias("end")
+    n_blocks = max(
+        math.ceil(vocabulary.n_postings / (_POSTINGS_PER_ROW * settings.task_rows(spark))),
+        math.isqrt(4 * spark.sparkContext.defaultParallelism),
     )
-    in_prefix = F.col("end") > longest_tail
-    tail = F.max(F.when(in_prefix, 0.0).otherwise(F.col("end"))).over(document)
-    return scaled.withColumns({"in_prefix": in_prefix, "tail": tail}).drop("end")
-
-
-def _candidates(vectors: DataFrame, n_docs: int, min_score: float) -> DataFrame:
-    """The (doc_id, partner) pairs that their tails could still lift to the least score."""
-    prefixes = vectors.where("in_prefix").drop("in_prefix")
-    sizes = prefixes.groupBy("term").agg((F.count("*") * F.count("*")).alias("pairs"))
-    crowded = find_hot_keys(sizes, ["term"], at_most=n_docs**2, weight="pairs")
-    partners = prefixes.toDF("partner", "term", "partner_weight", "partner_tail")
-    return (
-        salted_join(prefixes, partners, ["term"], crowded)
-        .where("doc_id < partner")
-        .groupBy("doc_id", "partner")
-        .agg(F.expr("sum(weight * partner_weight) + max(greatest(tail, partner_tail)) AS bound"))
-        .where(F.col("bound") >= min_score - _SCORE_SLACK)
-        .drop("bound")
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block")
+    distinct = bags.frame.join(originals, "doc_id", "left_semi")
+    terms = distinct.select(block, F.explode("bag.term").alias("term")).distinct()
+    docs, held = (
+        side.repartition(n_blocks, "block").groupBy("block")
+        for side in (distinct.select(block, "doc_id", "bag"), vocabulary.attach(terms))
     )
+    return docs.cogroup(held).applyInArrow(pack_block, BLOCKS)
 
 
-def _close_pairs(candidates: Stored, vectors: DataFrame, min_score: float) -> DataFrame:
-    """(doc_id, partner, score) in both directions."""
-    own = vectors.select("doc_id", "term", "weight")
-    scored = (
-        join_evenly(candidates, own, ["doc_id"])
-        .join(own.toDF("partner", "term", "partner_weight"), ["partner", "term"])
-        .groupBy("doc_id", "partner")
-        .agg(F.expr("sum(weight * partner_weight) AS score"))
-        .where(F.col("score") >= min_score - _SCORE_SLACK)
-    )
-    score = F.least(F.greatest("score", F.lit(min_score)), F.lit(1.0)).alias("score")
-    both_ways = F.expr("stack(2, doc_id, partner, partner, doc_id) AS (doc_id, partner)")
-    return scored.select(both_ways, score)
+def _close_pairs(blocks: DataFrame, k: int, min_score: float) -> DataFrame:
+    """(doc_id, partner, score): each vector's ``k`` best partners."""
+
+    def search(arriving: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arriving:
+            for row in zip(*batch.columns):
+                left = Block(row[1].as_py(), row[2].as_py())
+                right = left if row[0] == row[3] else Block(row[4].as_py(), row[5].as_py())
+                yield closest_pairs(left, right, k, min_score)
+
+    # With this hint both sides are read from their files, and neither is shuffled or broadcast.
+    others = blocks.toDF("other", "other_terms", "other_vectors").hint("shuffle_replicate_nl")
+    tiles = blocks.join(others, F.col("block") <= F.col("other"))
+    return _closest(tiles.mapInArrow(search, PAIRS), k).drop("rank")
 
 
 def _shared_lists(pairs: DataFrame, originals: DataFrame, length: int) -> DataFrame:

@@ -13,6 +13,7 @@ from corvane.operators.search.neighbours import nearest_neighbours
 from corvane.operators.search.term_index import build_index
 from corvane.plans import search, search_sql
 from corvane.sources.tables import local_table, read_table
+from corvane.workspace import Stored
 from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, configured, physical_plan, rows_of, run_sql
 
@@ -168,3 +169,17 @@ def test_a_few_plain_texts_find_each_other_among_many_distinctive_ones(spark, tm
     lines = [(no, "1\t" + " ".join(text)) for no, text in enumerate(texts)]
     found = search.similar_movies_approx(spark, write_tables(tmp_path, plot_lines=lines))
     assert len(expected) > 100 and {row[:2] for row in rows_of(found)} == expected
+
+
+def test_pairs_that_only_share_a_word_are_never_stored(spark, monkeypatch):
+    sizes = []
+
+    def measured(frame, purpose):
+        table = Stored(frame, purpose)
+        sizes.append(table.rows)
+        return table
+
+    monkeypatch.setattr("corvane.operators.search.neighbours.Stored", measured)
+    texts = [(no, f"own{no}" + f" theme{no % 2}" * 3) for no in range(400)]
+    found = nearest_neighbours(local_table(spark, texts, "doc_id long, text string"))
+    assert found.isEmpty() and max(sizes) <= len(texts)
