@@ -85,11 +85,12 @@ def mix_by_recipe(docs: DataFrame, total_tokens: int | None = None, seed: int =
 
 
 def document_quality(
-    spark: SparkSession, data_dir: str, quantile: float = 0.9, max_trusted: int = 2_000
+    spark: SparkSession, data_dir: str, quantile: float = 0.9, max_trusted: int | None = None
 ) -> DataFrame:
     """Keep the documents of each language that a model of trusted text finds least surprising.
 
-    The model learns from at most ``max_trusted`` documents labelled as good and not as toxic.
+    The model learns from all documents labelled as good and not as toxic, unless a trial asks for
+    only ``max_trusted`` of them.
     """
     docs = _documents(spark, data_dir, "lang")
     labels = read_corpus_table(spark, data_dir, "labels")

@@ -14,15 +14,20 @@ _STEPS_PER_BAND = 200
 
 
 def fit_trusted_model(
-    docs: DataFrame, trusted: DataFrame, max_documents: int = 2_000, order: int = 3, seed: int = 0
+    docs: DataFrame,
+    trusted: DataFrame,
+    max_documents: int | None = None,
+    order: int = 3,
+    seed: int = 0,
 ) -> KneserNey:
-    """Train on the documents whose ``doc_id`` is in ``trusted``, or on a seeded sample of them.
+    """Train on every document whose ``doc_id`` is in ``trusted``.
 
-    The sample has at most ``max_documents`` ids. Null and repeated ids in ``trusted`` add nothing.
+    Null and repeated ids add nothing. A trial may ask for a seeded sample of ``max_documents`` ids.
     """
     ids = trusted.select("doc_id").dropna().distinct()
-    sample = ids.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_documents)
-    chosen = docs.join(broadcast_if_few(sample, max_documents), "doc_id", "left_semi")
+    if max_documents is not None:
+        ids = ids.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_documents)
+    chosen = docs.join(broadcast_if_few(ids, ids.count()), "doc_id", "left_semi")
     return KneserNey.fit(chosen, order)
 
 

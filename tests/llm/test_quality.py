@@ -114,3 +114,13 @@ def test_nothing_trusted_and_no_rows(spark):
     model = fit_trusted_model(docs, docs.limit(0))
     assert_same_rows(classify_quality(docs, model).select("perplexity", "kept"), [(1.0, True)] * 2)
     assert classify_quality(docs.limit(0), model).collect() == []
+
+
+def test_the_job_learns_from_every_trusted_document(spark, tmp_path):
+    docs = [(no, f"a own{no} b", "x") for no in range(2_100)]
+    labels = table(spark, [(row[0], 1, 0) for row in docs], "doc_id long, quality int, toxic int")
+    table(spark, docs, DOCS).write.parquet(table_path(tmp_path, "documents"))
+    labels.write.parquet(table_path(tmp_path, "labels"))
+    textbook = Textbook([text for _, text, _ in docs], 3)
+    found = jobs.document_quality(spark, tmp_path).select("n_tokens", "perplexity")
+    assert_same_rows(found, [textbook.results("a own0 b")] * len(docs))
