@@ -18,6 +18,7 @@ from corvane import settings
 from corvane.operators.ordering import running_totals
 from corvane.operators.trees.large_nodes import NODES, TreeTops
 from corvane.operators.trees.points import NO_SPLIT, Rules, grow_subtrees
+from corvane.operators.trees.sorted_blocks import small_transfers
 from corvane.workspace import Stored
 
 MAX_DEPTH = 80
@@ -145,25 +146,43 @@ def _grow(points: Stored, rules: Rules) -> DataFrame:
         return _finish_subtrees(at_roots, rules, tasks)
     is_large = F.col("tree").isin(list(large))
     grower = TreeTops(points.frame.where(is_large), large, rules, task_points)
-    tops, handed_down = zip(*grower.grow())
+    with small_transfers(spark):
+        tops, handed_down = zip(*grower.grow())
     remaining = reduce(DataFrame.unionByName, handed_down, at_roots.where(~is_large))
     return reduce(DataFrame.unionByName, tops, _finish_subtrees(remaining, rules, tasks))
 
 
 def _finish_subtrees(points: DataFrame, rules: Rules, tasks: int) -> DataFrame:
     """Deal whole subtrees, (path, tree, features..., counts...), over tasks and grow them."""
+    limit = min(settings.task_rows(points.sparkSession), MIN_SHARED_POINTS)
 
-    def finish(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(frames)
-        if not frames:
-            return
-        rows = pd.concat(frames)
+    def grow(rows: pd.DataFrame) -> pd.DataFrame:
         node, roots = pd.MultiIndex.from_frame(rows[["tree", "path"]]).factorize()
         trees, paths = (roots.get_level_values(level).to_numpy() for level in (0, 1))
         x = np.ascontiguousarray(rows.iloc[:, 2 : 2 + rules.n_features].to_numpy().T)
         counts = np.ascontiguousarray(rows.iloc[:, 2 + rules.n_features :].to_numpy().T)
         levels = grow_subtrees(x, counts, node, paths, rules)
         root, path, feature, threshold, totals = map(np.hstack, zip(*levels))
-        yield pd.DataFrame(dict(enumerate([trees[root], path, feature, threshold, list(totals.T)])))
+        columns = [trees[root], path, feature, threshold, list(totals.T)]
+        return pd.DataFrame(dict(enumerate(columns)))
 
-    return points.repartition(tasks, "tree", "path").mapInPandas(finish, NODES)
+    def finish(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return map(grow, _whole_subtrees(frames, limit))
+
+    dealt = points.repartition(tasks, "tree", "path").sortWithinPartitions("tree", "path")
+    return dealt.mapInPandas(finish, NODES)
+
+
+def _whole_subtrees(frames: Iterator[pd.DataFrame], limit: int) -> Iterator[pd.DataFrame]:
+    """Regroup sorted points into portions that end with the subtree which reaches the limit."""
+    held, n_held, last = [], 0, [None, None]
+    for frame in frames:
+        roots, start = frame[["tree", "path"]].to_numpy(), 0
+        for cut in np.flatnonzero((roots != np.vstack([last, roots[:-1]])).any(axis=1)):
+            if n_held + cut - start >= limit:
+                yield pd.concat([*held, frame.iloc[start:cut]])
+                held, n_held, start = [], 0, cut
+        held.append(frame.iloc[start:])
+        n_held, last = n_held + len(frame) - start, roots[-1]
+    if held:
+        yield pd.concat(held)

@@ -60,7 +60,7 @@ class TreeTops:
         while self._waiting:
             if len(self._finished) >= self._budget:
                 nodes, points = self._hand_over()
-                yield Stored(nodes, "nodes").frame, Stored(points, "points").frame
+                yield Stored(nodes, "nodes").frame, points
             batch, spare_levels = self._next_batch()
             boxes = [node.box for node in batch]
             outcomes = self._blocks.search(boxes + self._guess(batch, spare_levels, gained))
@@ -73,7 +73,8 @@ class TreeTops:
     def _hand_over(self) -> tuple[DataFrame, DataFrame]:
         finished, small = self._finished, self._small
         self._finished, self._small = [], []
-        return local_table(self._spark, finished, NODES), self._blocks.points(small)
+        points = Stored(self._blocks.points(small), "points").frame
+        return local_table(self._spark, finished, NODES), points
 
     def _next_batch(self) -> tuple[list[_Waiting], int]:
         """At least one waiting node, and how many guessed levels the budget leaves room for."""

@@ -9,6 +9,7 @@ Both scans skip the blocks that no box meets, and only each box's winning split
 import io
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
@@ -16,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvane.functions.information import GAIN_TOLERANCE
@@ -27,6 +28,24 @@ from corvane.workspace import Stored
 # The most value ranges per feature that a scan's filter lists.
 _MOST_RANGES = 32
 _BLOCKS = "block long, tree string, feature int, lowest double, highest double, points binary"
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 1 << 20
+
+
+@contextmanager
+def small_transfers(spark: SparkSession) -> Iterator[None]:
+    """Have Spark send Python full blocks one at a time, unless the session sets another size.
+
+    By default a task gets many at once, and holds them all in Arrow and again in pandas.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_TRANSFER_SETTING)
 
 
 @dataclass(frozen=True)

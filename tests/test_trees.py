@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 
 from corvane import settings
 from corvane.functions.prices import PRICE_FEATURES
-from corvane.operators.trees.fitting import fit_tree
+from corvane.operators.trees.fitting import fit_tree, grow_trees
+from corvane.operators.trees.points import grow_subtrees
 from corvane.operators.trees.scoring import TreeScorer
 from corvane.operators.trees.sorted_blocks import SortedBlocks
 from corvane.plans import prices, trees
@@ -248,3 +249,33 @@ def test_large_nodes_are_searched_in_batches_under_a_low_broadcast_limit(spark):
     chessboard = [(float(x), float(y), (x // 4 + y // 4) % 2) for x in range(8) for y in range(8)]
     with configured(spark, {settings.TASK_ROWS: 20, settings.BROADCAST_ROWS: 2}):
         assert_exact_tree(spark, chessboard, max_depth=5)
+
+
+def test_a_task_grows_its_subtrees_a_few_at_a_time(spark, monkeypatch):
+    def bounded(x, *others):
+        if x.shape[1] >= 40:
+            raise MemoryError(f"{x.shape[1]} points at once")
+        return grow_subtrees(x, *others)
+
+    monkeypatch.setattr("corvane.operators.trees.fitting.grow_subtrees", bounded)
+    rows = [(tree, float(x), int(x > 8)) for tree in range(30) for x in range(18)]
+    frame = local_table(spark, rows, "own int, f0 double, label int")
+    limits = {settings.TASK_ROWS: 20, "spark.sql.execution.arrow.maxRecordsPerBatch": 12}
+    with configured(spark, limits):
+        nodes = rows_of(grow_trees(frame, ["f0"], "label", group="own").select("path", "counts"))
+    assert nodes == [("", [9, 9])] * 30 + [("0", [9, 0])] * 30 + [("1", [0, 9])] * 30
+
+
+def test_transfers_are_small_while_blocks_are_scanned_and_only_then(spark, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    sizes, search = set(), SortedBlocks.search
+
+    def recording(blocks, boxes):
+        sizes.add(spark.conf.get(setting, None))
+        return search(blocks, boxes)
+
+    monkeypatch.setattr(SortedBlocks, "search", recording)
+    with configured(spark, {settings.TASK_ROWS: 20, setting: 1 << 26}):
+        spark.conf.unset(setting)
+        assert_exact_tree(spark, [(float(x), int(x > 8)) for x in range(30)])
+        assert sizes == {str(1 << 20)} and spark.conf.get(setting, None) is None
