@@ -1,113 +1,116 @@
-"""An interpolated modified Kneser-Ney model (Chen and Goodman, 1998), kept as a Spark table.
+"""An interpolated modified Kneser-Ney model (Chen and Goodman, 1998), kept as Spark tables.
 
-The table is arranged so that a text's log-probability is a plain sum over its n-grams. Every token
-first pays the price of an unknown word. A known history adds its log backoff weight, and a known
-n-gram adds the log ratio by which its own count raises the backed-off probability. Scoring is then
-a join of n-gram frequencies with the table.
+No n-gram is pruned, so the model is as large as its training text. It holds counts, which take far
+less room than probabilities, in one table per n-gram length. To be scored, a batch of texts looks
+up the counts of its distinct n-grams and interpolates them. These lookups are several times the
+size of the text, so a corpus is scored in portions, each of which frees its disk for the next.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-
-from corvane.llm.support.batches import batch_bytes, text_batches, valid_text
-from corvane.llm.support.weighted_sums import Occurrences, sum_weights
-from corvane.llm.support.words import longer_ngrams, split_words
-from corvane.workspace import Stored
+from pyspark.sql.types import ArrayType, StructType
+
+from corvane.llm.support.batches import ROW_BYTES, batch_bytes, text_batches, valid_text
+from corvane.llm.support.corpus_totals import pack, require_repeatable, unpack
+from corvane.llm.support.count_tables import (
+    COUNT_BLOCKS,
+    KEY_BLOCKS,
+    CountTable,
+    from_answers,
+    to_blocks,
+)
+from corvane.llm.support.words import END, START, longer_ngrams, split_words
+from corvane.workspace import Bucketed, Stored, short_lived_shuffles
 
 # The discounts of counts 1, 2 and 3 or more where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# The Bloom filter has at most 2 ** 22 cells of 64 bits. A key sets the bits that these shifts name.
-_MOST_FILTER_BITS = 22
-_FILTER_SHIFTS = (0, 6, 12, 18)
+# The longest n-grams have one count, that of their occurrences. Shorter ones have five: their
+# distinct predecessors, their followers with counts 1, 2 and 3 or more, and the sum of those last.
+_HISTORY_WIDTH = 5
+# Every portion reads the corpus and the model once, so their number must not grow with the corpus.
+_MOST_PORTIONS = 10
+_FEWEST_BATCHES_PER_PORTION = 3
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """``table`` has (key, weight, load) by n-gram hash; ``unknown`` is a log10 probability.
+    """``levels`` has the counts of the n-grams by their hashes, from n = 1 up.
 
     Tokens are the runs of anything but ASCII white space, with A-Z in lower case, and an end mark.
     """
 
     order: int
-    table: Stored
-    unknown: float
+    levels: Sequence[CountTable]
 
     @classmethod
     def fit(cls, texts: DataFrame, order: int = 3) -> "KneserNey":
         """Estimate the model from every non-null ``text``. Without any, all texts are certain."""
         if order < 1:
             raise ValueError(f"The order must be at least 1, not {order}")
-        levels = _count_levels(texts, order)
-        discount, uniform = _discount(levels[0]), 1 / (levels[0].rows + 1)
-        total = levels[0]["total"] or 1
-        unknown = uniform * (levels[0].frame.agg(F.sum(discount)).first()[0] or 1) / total
-        chance = (F.col("count") - discount) / total + unknown
-        estimates = levels[0].frame.select("w1", chance.alias("chance"))
-        weights = [estimates.select("w1", F.log10(F.col("chance") / unknown), "chance")]
-        for level in levels[1:]:
-            words, history = level.frame.columns[:-1], level.frame.columns[:-2]
-            discount = _discount(level)
-            histories = level.frame.groupBy(*history).agg(
-                F.sum("count").alias("seen"), (F.sum(discount) / F.sum("count")).alias("backoff")
-            )
-            shorter = estimates.select(*words[1:], F.col("chance").alias("shorter"))
-            backed_off = F.col("backoff") * F.col("shorter")
-            chance = (F.col("count") - discount) / F.col("seen") + backed_off
-            joined = level.frame.join(histories, history).join(shorter, words[1:])
-            estimates = joined.withColumn("chance", chance)
-            reached = F.col("seen") / (level["total"] or 1)
-            gain = F.log10(F.col("chance") / backed_off)
-            weights.append(histories.select(_key(history), F.log10("backoff"), F.lit(0.0)))
-            weights.append(estimates.select(_key(words), gain, reached * F.col("shorter")))
-        merged = reduce(DataFrame.union, weights).toDF("key", "weight", "load").groupBy("key")
-        # Only histories of start marks are no n-grams themselves, and every text has those.
-        load = F.coalesce(F.nullifzero(F.max("load")), F.lit(1.0)).cast("float")
-        table = Stored(merged.agg(F.sum("weight").alias("weight"), load.alias("load")), "model")
-        for level in levels:
-            level.release()
-        return cls(order, table, math.log10(unknown))
+        texts = texts.where("text IS NOT NULL")
+        with short_lived_shuffles(texts.sparkSession):
+            _, n_batches = _rows_and_batches(texts)
+            batches = _store_batches(texts, F.lit(0), order, n_batches)
+            levels = [_count_longest(batches, order, n_batches)]
+            for n in range(order - 1, 0, -1):
+                levels.insert(0, _count_shorter(batches, n, levels[0]))
+        batches.release()
+        return cls(order, levels)
 
     def perplexities(self, docs: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``n_tokens`` and ``perplexity``. An empty text has one token."""
-        find = partial(_listed_ngrams, self.order, _bloom_filter(self.table))
-        row = F.struct("*").dropFields("text", "n_tokens", "perplexity")
-        sums = sum_weights(docs, row, find, self.table.frame)
-        perplexity = F.pow(10, -F.col("total") / F.col("length") - self.unknown)
-        n_tokens = F.col("length").alias("n_tokens")
-        return sums.select("row.*", n_tokens, perplexity.alias("perplexity"))
-
-
-def _tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return split_words(pc.ascii_lower(texts)).marked_hashes(order - 1)
-
-
-def _count_levels(texts: DataFrame, order: int) -> list[Stored]:
-    """Tables of (wn, ..., w1, count) from n = 1 up. All but the last count predecessors."""
-    words, limit = [f"w{n}" for n in range(order, 0, -1)], batch_bytes(texts.sparkSession)
-
-    def ngrams(arriving: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(arriving, limit):
-            tokens, _, depths = _tokens(batch["text"], order)
-            starts = np.flatnonzero(depths >= order - 1) - (order - 1)
-            yield pa.record_batch([tokens.view(np.int64)[starts + n] for n in range(order)], words)
-
-    rows = texts.where("text IS NOT NULL").select(valid_text("text").alias("text"))
-    rows = rows.mapInArrow(ngrams, ", ".join(f"{word} long" for word in words))
-    spectrum = {f"n{count}": F.count_if(F.col("count") == count) for count in range(1, 5)}
-    levels = []
-    for n in range(order):
-        counts = rows.groupBy(*words[n:]).count()
-        levels.insert(0, Stored(counts, "counts", total=F.sum("count"), **spectrum))
-        rows = levels[0].frame
-    return levels
+        """Replace ``text`` by ``n_tokens`` and ``perplexity``. An empty text has one token.
+
+        ``docs`` is scanned more than once and must give the same rows each time, as a table does.
+        """
+        row, portions = F.struct("*").dropFields("text", "n_tokens", "perplexity"), []
+        with short_lived_shuffles(docs.sparkSession):
+            n_rows, all_batches = _rows_and_batches(docs)
+            n_portions = min(max(all_batches // _FEWEST_BATCHES_PER_PORTION, 1), _MOST_PORTIONS)
+            n_batches = math.ceil(all_batches / n_portions)
+            for number in range(n_portions):
+                chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(n_portions)) == number)
+                batches = _store_batches(chosen, row, self.order, n_batches)
+                portions.append(Stored(self._scored(batches, n_batches), "scores"))
+                batches.release()
+        scored = reduce(DataFrame.union, [portion.frame for portion in portions])
+        require_repeatable(scored.count() == n_rows)
+        return scored.select("row.*", "n_tokens", "perplexity")
+
+    def _scored(self, batches: Stored, n_batches: int) -> DataFrame:
+        widths = [level.width for level in self.levels]
+        spectra, total = [level.spectrum for level in self.levels], self.levels[0].total
+
+        def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
+            tokens = _tokens(batch)
+
+            def counts_by_token() -> Iterator[np.ndarray]:
+                for n, width in enumerate(widths, 1):
+                    slots = np.unique(_ngrams(tokens, n), return_inverse=True)[1]
+                    yield from_answers(answers.filter(pc.field("n") == n), width).take(slots, 1)
+
+            logs = np.log10(_chances(counts_by_token(), spectra, total))[tokens != START]
+            ends = np.flatnonzero(tokens[tokens != START] == END) + 1
+            lengths = np.diff(ends, prepend=0)
+            perplexities = 10 ** (-np.add.reduceat(logs, ends - lengths) / lengths)
+            rows = pc.list_flatten(batch["rows"])
+            return pa.table({"n_tokens": lengths, "perplexity": perplexities, "row": rows})
+
+        found = []
+        for n, level in enumerate(self.levels, 1):
+            asked = _key_blocks(batches, n, level.n_shards)
+            found.append(level.look_up(asked, n_batches).withColumn("n", F.lit(n)))
+        answered = reduce(DataFrame.union, found).groupBy("batch")
+        row_type = batches.frame.schema["rows"].dataType.elementType
+        schema = StructType.fromDDL("n_tokens long, perplexity double").add("row", row_type)
+        return batches.frame.groupBy("batch").cogroup(answered).applyInArrow(score, schema)
 
 
 def discounts(spectrum: Sequence[int]) -> Sequence[float]:
@@ -120,44 +123,101 @@ def discounts(spectrum: Sequence[int]) -> Sequence[float]:
     return _FALLBACK_DISCOUNTS
 
 
-def _discount(level: Stored) -> Column:
-    one, two, more = discounts([level[f"n{count}"] for count in range(1, 5)])
-    return F.when(F.col("count") == 1, one).when(F.col("count") == 2, two).otherwise(more)
-
-
-def _key(words: Sequence[str]) -> Column:
-    """An n-gram's hash from those of its words, as `longer_ngrams` computes it."""
-    key = F.col(words[-1])
-    for turn, word in enumerate(reversed(words[:-1]), 1):
-        rotated = F.shiftleft(word, turn).bitwiseOR(F.shiftrightunsigned(word, 64 - turn))
-        key = key.bitwiseXOR(rotated)
-    return key
-
-
-def _bloom_filter(table: Stored) -> np.ndarray:
-    """Keeps most unlisted n-grams out of the join. A fuller filter only lets more of them in."""
-    bits = min(max(table.rows.bit_length() - 1, 1), _MOST_FILTER_BITS)
-    mask = F.expr(" | ".join(f"shiftleft(1L, int(key >> {n} & 63))" for n in _FILTER_SHIFTS))
-    by_cell = table.frame.groupBy(F.shiftrightunsigned("key", 64 - bits)).agg(F.bit_or(mask))
-    numbers, masks = map(np.asarray, by_cell.toArrow().columns)
-    cells = np.zeros(1 << bits, np.int64)
-    cells[numbers] = masks
-    return cells.view(np.uint64)
-
-
-def _listed_ngrams(order: int, cells: np.ndarray, texts: pa.Array) -> Occurrences:
-    tokens, owners, depths = _tokens(texts, order)
-    ngrams, keys, holders = np.zeros_like(tokens), [], []
-    for n_before in range(order):
-        ngrams = longer_ngrams(ngrams, tokens)
-        # The n-grams that end at the last start mark are the histories of the first token.
-        passes = depths >= max(n_before, order - 2)
-        cell = cells[(ngrams >> 65 - len(cells).bit_length()).view(np.int64)]
-        for shift in _FILTER_SHIFTS:
-            passes &= (cell >> (ngrams >> shift & 63) & 1).astype(bool)
-        keys.append(ngrams[passes])
-        holders.append(owners[passes])
-    encoded = pa.array(np.concatenate(keys).view(np.int64)).dictionary_encode()
-    lengths = np.bincount(owners) - (order - 1)
-    codes = encoded.indices.to_numpy()
-    return Occurrences(encoded.dictionary, np.concatenate(holders), codes, lengths)
+def _chances(
+    levels: Iterable[np.ndarray], spectra: Sequence[Sequence[int]], total: int
+) -> np.ndarray:
+    """Each token's probability, from the counts of the n-grams that end at it, from n = 1 up."""
+    once, twice, *others = spectra[0]
+    chances, more, seen = 1 / (sum(spectra[0]) + 1), sum(others), total
+    for counts, spectrum in zip(levels, spectra):
+        taken = np.array([0, *discounts(spectrum[:4])])
+        freed = taken[1] * once + taken[2] * twice + taken[3] * more
+        mass = counts[0] - taken.take(counts[0], mode="clip") + freed * chances
+        chances = np.where(seen > 0, mass / np.maximum(seen, 1), chances)
+        del freed, mass
+        if len(counts) == _HISTORY_WIDTH:
+            once, twice, more, more_seen = np.roll(counts[1:], 1, axis=1)
+            seen = once + 2 * twice.astype(np.int64) + more_seen
+    return chances
+
+
+def _rows_and_batches(docs: DataFrame) -> tuple[int, int]:
+    sizes = F.zeroifnull(F.octet_length("text")) + F.lit(ROW_BYTES)
+    n_rows, size = docs.agg(F.count("*"), F.sum(sizes)).first()
+    return n_rows, math.ceil((size or 1) / batch_bytes(docs.sparkSession))
+
+
+def _store_batches(docs: DataFrame, row: Column, order: int, n_batches: int) -> Stored:
+    """A row per batch of texts: its number, its tokens, and the ``row`` of each text."""
+    spark, limit = docs.sparkSession, batch_bytes(docs.sparkSession)
+
+    def tokenise(arriving: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(arriving, limit):
+            tokens, _, _ = split_words(pc.ascii_lower(batch["text"])).marked_hashes(order - 1)
+            encoded = pa.array(tokens).dictionary_encode()
+            codes = pack(encoded.indices.to_numpy().astype(np.int64), np.array([0, len(tokens)]))
+            words = [encoded.dictionary.to_numpy().tobytes()]
+            rows = pa.ListArray.from_arrays([0, len(batch)], batch["row"])
+            yield pa.record_batch({"words": words, "codes": codes, "rows": rows})
+
+    texts = docs.select(valid_text("text").alias("text"), row.alias("row"))
+    # A filtered scan leaves thin partitions, and small batches repeat more of each other's n-grams.
+    texts = texts.coalesce(max(n_batches // 2, spark.sparkContext.defaultParallelism))
+    schema = StructType.fromDDL("words binary, codes binary")
+    schema.add("rows", ArrayType(texts.schema["row"].dataType))
+    batches = texts.mapInArrow(tokenise, schema)
+    numbered = batches.withColumn("batch", F.monotonically_increasing_id())
+    return Bucketed(numbered, "tokens", "batch", 2 * n_batches)
+
+
+def _each(batches: Stored) -> GroupedData:
+    return batches.frame.drop("rows").groupBy("batch")
+
+
+def _tokens(batch: pa.Table) -> np.ndarray:
+    return np.frombuffer(batch["words"][0].as_py(), np.uint64)[unpack(batch["codes"])[0]]
+
+
+def _ngrams(tokens: np.ndarray, n: int) -> np.ndarray:
+    """The hash of the n-gram that ends at each token. Only those at start marks span two texts."""
+    return reduce(longer_ngrams, [tokens] * n)
+
+
+def _key_blocks(batches: Stored, n: int, n_shards: int) -> DataFrame:
+    def ask(batch: pa.Table) -> pa.Table:
+        keys = np.sort(_ngrams(_tokens(batch), n))
+        is_new = np.append(True, keys[1:] != keys[:-1])
+        return to_blocks(batch["batch"][0].as_py(), n_shards, keys[is_new])
+
+    return _each(batches).applyInArrow(ask, KEY_BLOCKS)
+
+
+def _count_longest(batches: Stored, n: int, n_shards: int) -> CountTable:
+    def count(batch: pa.Table) -> pa.Table:
+        tokens = _tokens(batch)
+        keys, slots = np.unique(_ngrams(tokens, n), return_inverse=True)
+        counts = np.bincount(slots[tokens != START], minlength=len(keys))
+        return to_blocks(batch["batch"][0].as_py(), n_shards, keys, counts[np.newaxis])
+
+    return CountTable.add_up(_each(batches).applyInArrow(count, COUNT_BLOCKS), n_shards, 1)
+
+
+def _count_shorter(batches: Stored, n: int, longer: CountTable) -> CountTable:
+    """A longer n-gram adds to its suffix and its history once, in the batch told of its count."""
+    n_shards = longer.n_shards
+
+    def count(batch: pa.Table, receipts: pa.Table) -> pa.Table:
+        tokens, told = _tokens(batch), from_answers(receipts, 1)[0]
+        _, longer_slots = np.unique(_ngrams(tokens, n + 1), return_inverse=True)
+        places = np.empty(len(told), np.int64)
+        places[longer_slots] = np.arange(len(tokens))
+        places, told = places[told > 0], told[told > 0]
+        keys, slots = np.unique(_ngrams(tokens, n), return_inverse=True)
+        counts, histories = np.zeros((_HISTORY_WIDTH, len(keys)), np.int64), slots[places - 1]
+        counts[0] = np.bincount(slots[places], minlength=len(keys))
+        for sums, parts in zip(counts[1:], (told == 1, told == 2, told > 2, told * (told > 2))):
+            np.add.at(sums, histories, parts.astype(np.int64))
+        return to_blocks(batch["batch"][0].as_py(), n_shards, keys, counts)
+
+    paired = _each(batches).cogroup(longer.receipts().groupBy("batch"))
+    return CountTable.add_up(paired.applyInArrow(count, COUNT_BLOCKS), n_shards, _HISTORY_WIDTH)

@@ -99,7 +99,7 @@ def with_corpus_totals(
             yield pa.record_batch({"sender": [name], "batch": [_compressed(batch)]})
 
     def finish(wrapped: pa.Table, answers: pa.Table) -> pa.Table:
-        _require_repeatable(len(wrapped) == 1)
+        require_repeatable(len(wrapped) == 1)
         batch = pa.ipc.open_stream(wrapped["batch"][0].as_buffer()).read_next_batch()
         reading, tally, shards = prepare(batch)
         totals, slots = tally.totals(shards, answers), tally.slots
@@ -133,8 +133,8 @@ class _Tally:
 
     def totals(self, shards: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The corpus-wide value of each key, from the answers to the blocks that were sent."""
-        changes = _unpack(answers.sort_by("shard")["changes"])
-        _require_repeatable(sum(map(len, changes)) == len(self.keys))
+        changes = unpack(answers.sort_by("shard")["changes"])
+        require_repeatable(sum(map(len, changes)) == len(self.keys))
         totals = self.values.copy()
         if changes:
             totals[np.argsort(shards, kind="stable")] ^= np.concatenate(changes)
@@ -153,8 +153,8 @@ def _questions(sender: int, tally: _Tally, shards: np.ndarray) -> pa.Table:
         {
             "shard": shards[firsts].astype(np.int64),
             "sender": np.full(len(firsts), sender),
-            "keys": _pack(gaps, bounds),
-            "values": _pack(tally.values[order], bounds),
+            "keys": pack(gaps, bounds),
+            "values": pack(tally.values[order], bounds),
         }
     )
 
@@ -164,13 +164,13 @@ def _answers(blocks: pa.Table, reduce: np.ufunc) -> pa.Table:
 
     Most keys occur in one batch only, so these are mostly zero.
     """
-    gaps = _unpack(blocks["keys"])
+    gaps = unpack(blocks["keys"])
     bounds = np.cumsum([0, *map(len, gaps)])
-    sent = np.concatenate(_unpack(blocks["values"]))
+    sent = np.concatenate(unpack(blocks["values"]))
     keys = np.concatenate([np.cumsum(block.view(np.uint64)) for block in gaps])
     del gaps
     tally = _Tally(keys, sent, reduce)
-    changes = _pack(tally.values[tally.slots] ^ sent, bounds)
+    changes = pack(tally.values[tally.slots] ^ sent, bounds)
     return blocks.select(["shard", "sender"]).append_column("changes", changes)
 
 
@@ -183,7 +183,8 @@ def _named(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBa
         yield digest.intdigest() >> 1, batch
 
 
-def _require_repeatable(holds: bool) -> None:
+def require_repeatable(holds: bool) -> None:
+    """Fail unless two scans of the documents agree."""
     if not holds:
         raise RuntimeError("The documents changed between two scans; write them to a table first")
 
@@ -196,13 +197,14 @@ def _compressed(batch: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Compress stretches of 64-bit values, with bytes of equal rank side by side."""
     compress, digits = ZstdCompressor(1).compress, values.view(np.uint8).reshape(-1, 8)
     return pa.array([compress(digits[a:b].T.copy()) for a, b in pairwise(bounds)], pa.binary())
 
 
-def _unpack(blocks: pa.ChunkedArray) -> list[np.ndarray]:
+def unpack(blocks: pa.ChunkedArray) -> list[np.ndarray]:
+    """The stretches that `pack` compressed."""
     decompress = ZstdDecompressor().decompress
     digits = (np.frombuffer(decompress(block), np.uint8) for block in blocks.to_numpy())
     return [block.reshape(8, -1).T.copy().view(np.int64).ravel() for block in digits]

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MOST_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 # One task reads a column or two of this many files sooner than a second stage could start.
 _FILES_PER_MEASURING_TASK = 16
 
@@ -63,6 +65,23 @@ def cleaned_up(spark: SparkSession) -> Iterator[None]:
             _delete(spark, folder)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, have Spark drop the shuffle files of each query as soon as that query ends.
+
+    Otherwise they stay until a garbage collection, and those of successive steps add up.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system and path of a location, whatever its scheme."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -83,11 +102,13 @@ class Stored:
     """
 
     def __init__(self, frame: DataFrame, purpose: str, **measures: Column) -> None:
-        spark = frame.sparkSession
-        self._folder = new_folder(spark, purpose)
+        self._folder = new_folder(frame.sparkSession, purpose)
         self._aggregates = [measure.alias(name) for name, measure in measures.items()]
+        self.frame = self._written(frame)
+
+    def _written(self, frame: DataFrame) -> DataFrame:
         frame.write.parquet(self._folder)
-        self.frame: DataFrame = spark.read.schema(frame.schema).parquet(self._folder)
+        return frame.sparkSession.read.schema(frame.schema).parquet(self._folder)
 
     @classmethod
     def result_of(
@@ -117,3 +138,24 @@ class Stored:
     def release(self) -> None:
         """Delete the files, once nothing reads or measures ``frame`` any more."""
         _delete(self.frame.sparkSession, self._folder)
+
+
+class Bucketed(Stored):
+    """A stored table that can be grouped or joined by ``key`` without being shuffled."""
+
+    def __init__(
+        self, frame: DataFrame, purpose: str, key: str, n_buckets: int, **measures: Column
+    ) -> None:
+        self._key = key
+        self._n_buckets = min(n_buckets, int(frame.sparkSession.conf.get(_MOST_BUCKETS)))
+        super().__init__(frame, purpose, **measures)
+
+    def _written(self, frame: DataFrame) -> DataFrame:
+        spark, name = frame.sparkSession, f"corvane_{uuid.uuid4().hex}"
+        writer = frame.write.bucketBy(self._n_buckets, self._key)
+        writer.saveAsTable(name, "parquet", path=self._folder)
+        # Only the catalog can tell a reader of the buckets. Frame and files outlive its entry.
+        try:
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")

@@ -1,5 +1,8 @@
 import math
+import os
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,10 +10,12 @@ from pyspark.sql import functions as F
 from corvane.llm import jobs
 from corvane.llm.kneser_ney import KneserNey, discounts
 from corvane.llm.quality import classify_quality, fit_trusted_model
+from corvane.llm.support.batches import BATCH_BYTES
+from corvane.llm.support.count_tables import KEY_BLOCKS
 from corvane.llm.tables import read_corpus_table
 from corvane.sources.tables import table_path
 from tests.llm.corpora import ODD_ROWS, SMALL_BATCHES, lower_words, prose, table, with_clashes
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows, configured, physical_plan
 
 DOCS = "doc_id long, text string, lang string"
 
@@ -124,3 +129,53 @@ def test_the_job_learns_from_every_trusted_document(spark, tmp_path):
     textbook = Textbook([text for _, text, _ in docs], 3)
     found = jobs.document_quality(spark, tmp_path).select("n_tokens", "perplexity")
     assert_same_rows(found, [textbook.results("a own0 b")] * len(docs))
+
+
+@pytest.mark.parametrize("order", [3, 4])
+def test_counts_are_exact_across_batches_shards_and_portions(spark, order):
+    rows = [(n, prose(150, seed=n % 70, vocabulary=60)) for n in range(90)]
+    trusted = rows[:30] + rows[60:] + [(90, "w1 " * 40_000)]
+    textbook = Textbook([text for _, text in trusted], order)
+    with configured(spark, {BATCH_BYTES: 8_000}):
+        found = KneserNey.fit(table(spark, trusted), order).perplexities(table(spark, rows))
+    assert_same_rows(found, [(doc_id, *textbook.results(text)) for doc_id, text in rows])
+
+
+def test_a_small_model_is_copied_so_that_no_task_answers_the_whole_corpus(spark):
+    rows = [(n, prose(40, seed=n, vocabulary=30)) for n in range(250)]
+    textbook = Textbook([text for _, text in rows[:3]], 2)
+    with configured(spark, {BATCH_BYTES: 1_000}):
+        model = KneserNey.fit(table(spark, rows[:3]), order=2)
+        found = model.perplexities(table(spark, rows))
+    assert_same_rows(found, [(doc_id, *textbook.results(text)) for doc_id, text in rows])
+    asked = spark.createDataFrame([], KEY_BLOCKS)
+    assert "copy" in physical_plan(model.levels[0].look_up(asked, n_batches=5))
+    assert physical_plan(model.levels[0].look_up(asked, n_batches=1)).count("Exchange") == 1
+
+
+def file_sizes(roots):
+    sizes = {}
+    for folder, _, names in (found for root in roots for found in os.walk(root)):
+        for path in (os.path.join(folder, name) for name in names):
+            with suppress(FileNotFoundError):
+                sizes[path] = os.path.getsize(path)
+    return sizes
+
+
+def test_scratch_disk_stays_near_the_size_of_the_text(spark):
+    rows = [(n, prose(1_000, seed=n, vocabulary=50_000), "x") for n in range(400)]
+    docs = table(spark, rows, DOCS)
+    shuffles = spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    roots = [spark.conf.get("spark.checkpoint.dir"), *(folder.getPath() for folder in shuffles)]
+    earlier, peak = file_sizes(roots), 0
+
+    def judge():
+        return classify_quality(docs, fit_trusted_model(docs, docs.where("doc_id % 3 = 0"))).count()
+
+    with configured(spark, {BATCH_BYTES: 150_000}), ThreadPoolExecutor(1) as pool:
+        job = pool.submit(judge)
+        while wait([job], timeout=0.05).not_done:
+            sizes = file_sizes(roots)
+            peak = max(peak, sum(sizes[path] for path in sizes.keys() - earlier.keys()))
+    assert job.result() == len(rows)
+    assert 0 < peak < 3 * sum(len(text) for _, text, _ in rows)

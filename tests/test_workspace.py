@@ -11,7 +11,7 @@ from corvane.concurrency import run_together
 from corvane.plans import routes
 from corvane.sources.csv_files import write_csv
 from corvane.sources.tables import read_table, write_table
-from tests.support import folders
+from tests.support import folders, physical_plan
 
 
 def test_tables_are_stored_in_the_configured_folder(spark):
@@ -23,6 +23,17 @@ def test_tables_are_stored_in_the_configured_folder(spark):
     assert folders(spark) == before
 
 
+def test_a_bucketed_table_is_grouped_in_place_and_leaves_the_session_as_it_was(spark):
+    before = folders(spark), spark.catalog.listTables(), spark.conf.getAll
+    with workspace.short_lived_shuffles(spark):
+        stored = workspace.Bucketed(spark.range(30).selectExpr("id % 3 AS key"), "keys", "key", 4)
+    sizes = stored.frame.groupBy("key").count()
+    assert sorted(sizes.collect()) == [(0, 10), (1, 10), (2, 10)]
+    assert "Exchange" not in physical_plan(sizes)
+    stored.release()
+    assert (folders(spark), spark.catalog.listTables(), spark.conf.getAll) == before
+
+
 def test_a_job_leaves_the_session_fit_for_the_callers_own_models(spark, small_dir):
     assert not routes.airport_pagerank(spark, small_dir).isEmpty()
     rows = [(float(x > 2), Vectors.dense([x])) for x in range(6)]
